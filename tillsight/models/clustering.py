@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -103,13 +103,12 @@ def flag_outliers(
     return scaler.transform(customers).select(*customers.columns, flag)
 
 
-def refine_model(model: SegmentModel, customers: DataFrame) -> tuple[SegmentModel, DataFrame]:
-    """Refit a model's centres under their present ids; also returns a report per cluster."""
+def refined(model: SegmentModel, customers: DataFrame) -> DataFrame:
+    """A centres table refitted under the model's ids, with members, inertia and steps taken."""
     with _points(customers, model.scaler) as points:
         clustering, steps = kmeans.refine(points, model.centres)
     rows = ((*row, steps) for row in _centre_rows(model.cluster_ids, clustering))
-    report = small_table(customers.sparkSession, rows, {**_CENTRE_REPORT, "rounds": "int"})
-    return replace(model, centres=clustering.centres), report
+    return small_table(customers.sparkSession, rows, {**_CENTRE_REPORT, "rounds": "int"})
 
 
 def separation(model: SegmentModel, customers: DataFrame) -> DataFrame:

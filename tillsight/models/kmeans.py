@@ -67,10 +67,11 @@ class Clustering:
         gain = self.sizes @ self.squared_moves
         return self.sizes.all() and gain <= TOLERANCE * self.inertias.sum() + 1e-12
 
-    def recentred(self) -> Clustering:
-        """The same members around their own means."""
-        inertias = np.maximum(self.inertias - self.sizes * self.squared_moves, 0.0)
-        return Clustering(self.means, self.sizes, self.sums, inertias)
+    def moved_by(self, share: float) -> Clustering:
+        """The same members, with each centre moved that share of the way to their mean."""
+        centres = (1 - share) * self.centres + share * self.means
+        gains = share * (2 - share) * self.sizes * self.squared_moves
+        return Clustering(centres, self.sizes, self.sums, np.maximum(self.inertias - gains, 0.0))
 
     def take(self, places: np.ndarray) -> Clustering:
         """Only the clusters at ``places``, in that order."""
@@ -118,7 +119,7 @@ def refine(
         centres = clustering.means
         if clustering.squared_moves.sum() <= tolerance:
             break
-    return clustering.recentred(), step
+    return clustering.moved_by(1.0), step
 
 
 def distinct_vectors(points: DataFrame, at_most: int) -> np.ndarray:

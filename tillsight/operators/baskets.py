@@ -252,8 +252,9 @@ def _named(baskets: Baskets, bundles: DataFrame, size: int) -> DataFrame:
     codes = [f"product_{place}" for place in range(1, LARGEST_BUNDLE + 1)]
     for member, code in zip(_members(size), codes, strict=False):
         bundles = baskets.describe(bundles, member, **{code: "stock_code"})
+    ascending = F.sort_array(F.array(*codes[:size]))
     return bundles.select(
-        *codes[:size],
+        *(ascending[place].alias(code) for place, code in enumerate(codes[:size])),
         *(F.lit("").alias(code) for code in codes[size:]),
         F.lit(size).alias("size"),
         "baskets",

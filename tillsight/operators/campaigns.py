@@ -6,12 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions import rules
-from tillsight.functions.numbers import finite_or, percent
+from tillsight.functions.numbers import MONEY, finite_or, percent
 from tillsight.operators.joins import as_of_join
 from tillsight.operators.ordered import RunningSum, Total, over_ordered_groups
 from tillsight.operators.purchases import follows_within
 from tillsight.sources.scratch import materialize
 
+CONVERSION = {
+    "contact_id": "bigint",
+    "campaign_id": "bigint",
+    "customer_id": "bigint",
+    "sent_at": "timestamp_ntz",
+    "converted_at": "timestamp_ntz",
+    "purchase_value": MONEY,
+}
+
 
 def _part_of_cluster(divisor: int) -> Column:
     return F.floor(F.col("cluster_size") / divisor)
@@ -105,6 +114,17 @@ def sent_contacts(contacts: DataFrame) -> DataFrame:
     return contacts.where("customer_id IS NOT NULL AND sent_at IS NOT NULL")
 
 
+def conversions(contacts: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Give each message the time and value of the first purchase within 30 complete days of it."""
+    in_time = follows_within("sent_at", "invoice_date")
+    return (
+        as_of_join(contacts, purchases, ["customer_id"], "sent_at", "invoice_date", "after")
+        .withColumn("converted_at", F.when(in_time, F.col("invoice_date")))
+        .withColumn("purchase_value", F.when(in_time, F.col("total_price")))
+        .select(*CONVERSION)
+    )
+
+
 def measured_roi(purchases: DataFrame, contacts: DataFrame, campaigns: DataFrame) -> DataFrame:
     """What each campaign earned when a purchase is credited to the last message before it.
 

@@ -69,19 +69,12 @@ def totals_of(codes: DataFrame, is_new: Column | bool = True) -> DataFrame:
 
 
 def add_totals(earlier: DataFrame, increment: DataFrame) -> DataFrame:
-    """The up-to-date totals of the customers that occur in ``increment``."""
+    """Two tables of customer totals added together."""
     sums = ("frequency", "monetary", "total_items", "unique_products")
     return (
-        earlier.withColumn("is_changed", F.lit(False))
-        .unionByName(increment.withColumn("is_changed", F.lit(True)))
+        earlier.unionByName(increment)
         .groupBy("customer_id")
-        .agg(
-            F.max("last_sale").alias("last_sale"),
-            *(F.sum(column).alias(column) for column in sums),
-            F.bool_or("is_changed").alias("is_changed"),
-        )
-        .where("is_changed")
-        .select(*TOTALS)
+        .agg(F.max("last_sale").alias("last_sale"), *(F.sum(name).alias(name) for name in sums))
     )
 
 

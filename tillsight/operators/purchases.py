@@ -9,13 +9,28 @@ from tillsight.functions.dates import calendar_predictors, elapsed_days
 from tillsight.functions.draws import SEED, TEST_SHARE, is_held_out
 from tillsight.functions.rules import REPURCHASE_DAYS
 from tillsight.operators.customers import snapshot_of
-from tillsight.operators.ordered import Following, Measure, Previous, Total, over_ordered_groups
+from tillsight.operators.ordered import (
+    Following,
+    Measure,
+    Previous,
+    RunningSum,
+    Total,
+    over_ordered_groups,
+)
 from tillsight.sources.schemas import PREDICTORS, PURCHASE_KEY
 from tillsight.sources.scratch import materialize
 
 # The days until the next purchase when there is none.
 NO_NEXT_PURCHASE = 999
 
+SETTLED_LABEL = {
+    "customer_id": "bigint",
+    "invoice_date": "timestamp_ntz",
+    "total_price": "double",
+    "days_since_prev_purchase": "bigint",
+    "will_purchase_next_month": "int",
+}
+
 _BASKET = ("quantity", "total_price", "unique_products")
 
 
@@ -77,17 +92,20 @@ def follows_within(
     return F.coalesce(elapsed_days(earlier, later) <= horizon_days, F.lit(False))
 
 
-def prediction_data(purchases: DataFrame, horizon_days: int = REPURCHASE_DAYS) -> DataFrame:
+def prediction_data(
+    purchases: DataFrame, horizon_days: int = REPURCHASE_DAYS, count_future: bool = True
+) -> DataFrame:
     """Each repeat purchase with the basket before it and whether another followed in time.
 
     ``purchase_count`` is the customer's lifetime total and so includes purchases that still lie
-    ahead; test figures on this data are optimistic, which the backtest corrects.
+    ahead, which makes test figures optimistic; without ``count_future`` it stops at the row's own
+    purchase. Pass ``purchase_events`` as a written table.
     """
     linked = along_history(
-        materialize(purchases),
+        purchases,
         previous=Previous(F.struct("invoice_date", *_BASKET)),
         next_purchase_date=Following("invoice_date"),
-        purchase_count=Total(F.lit(1)),
+        purchase_count=Total(F.lit(1)) if count_future else RunningSum(F.lit(1)),
     )
     days_until = elapsed_days("invoice_date", "next_purchase_date")
     label = follows_within("invoice_date", "next_purchase_date", horizon_days)
@@ -104,6 +122,22 @@ def prediction_data(purchases: DataFrame, horizon_days: int = REPURCHASE_DAYS) -
     )
 
 
+def settled_labels(purchases: DataFrame, now: Column) -> DataFrame:
+    """The repeat purchases whose outcome is known at ``now``, with it; pass a written table."""
+    is_settled = F.isnotnull("next_purchase_date") | ~follows_within("invoice_date", now)
+    label = follows_within("invoice_date", "next_purchase_date")
+    return (
+        with_neighbour_times(purchases)
+        .where(F.isnotnull("prev_purchase_date") & is_settled)
+        .select(
+            *PURCHASE_KEY,
+            F.col("total_price").cast("double"),
+            elapsed_days("prev_purchase_date", "invoice_date").alias("days_since_prev_purchase"),
+            label.cast("int").alias("will_purchase_next_month"),
+        )
+    )
+
+
 def next_value_data(prediction_rows: DataFrame) -> DataFrame:
     """The predictors with the value of a following purchase as target.
 

@@ -46,3 +46,10 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     system, location = _resolve(spark, path)
     system.create(location, False).close()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not yet in use."""
+    system, location = _resolve(spark, source)
+    if not system.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}.")

@@ -10,7 +10,7 @@ import tempfile
 import threading
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillsight.errors import TillsightError
 from tillsight.sources import filesystem
@@ -52,3 +52,10 @@ def materialize(df: DataFrame) -> DataFrame:
     path = new_path(df.sparkSession, "table")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def split_into_folders(df: DataFrame, part: Column, folder: str) -> dict[str, str]:
+    """Write each ``part`` of ``df`` below a new folder in one scan; return their paths by name."""
+    df.withColumn("part", part).write.partitionBy("part").parquet(folder)
+    found = filesystem.find(df.sparkSession, folder, "part=*")
+    return {name.removeprefix("part="): f"{folder}/{name}" for name in found}

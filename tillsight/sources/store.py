@@ -38,6 +38,10 @@ class Store:
         markers = filesystem.find(self.spark, self.root, f"{pattern}/{VERSION_PATTERN}/{COMPLETE}")
         return dict(marker.rsplit("/", 2)[:2] for marker in markers)
 
+    def is_empty(self) -> bool:
+        """Whether nothing at all has been written yet, not even in part."""
+        return not filesystem.find(self.spark, self.root, "*")
+
     def has(self, name: str) -> bool:
         """Whether ``name`` has ever been written to the end."""
         return bool(self.versions(name))
@@ -55,12 +59,16 @@ class Store:
         if missing:
             raise MissingInputError(f"{self.root} lacks {missing}; run the {stage} stage first.")
 
+    def next_folder(self, name: str) -> str:
+        """An unused path for the next version of ``name``."""
+        taken = filesystem.find(self.spark, self.path(name), VERSION_PATTERN)
+        number = int(taken[-1][1:]) + 1 if taken else 1
+        return f"{self.path(name)}/v{number:06d}"
+
     @contextmanager
     def replacing(self, name: str) -> Iterator[str]:
         """Yield an unused path whose contents replace ``name`` if the block ends normally."""
-        taken = filesystem.find(self.spark, self.path(name), VERSION_PATTERN)
-        number = int(taken[-1][1:]) + 1 if taken else 1
-        folder = f"{self.path(name)}/v{number:06d}"
+        folder = self.next_folder(name)
         yield folder
         filesystem.touch(self.spark, f"{folder}/{COMPLETE}")
 

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
@@ -12,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillsight.plans.catalog import sql_statement
+from tillsight.plans.catalog import jobs, sql_statement
 from tillsight.sources.schemas import INPUT_TABLES, ddl
 from tillsight.sources.tables import small_table
 
@@ -77,6 +78,16 @@ def rows(df, *columns):
     return sorted(map(tuple, records), key=lambda row: [(v is None, v) for v in row])
 
 
+def run_jobs(spark, data_dir, names):
+    """Run jobs a few at a time; each future holds an Arrow table or that job's own failure."""
+
+    def run(name):
+        return jobs()[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 def run_sql(data_dir, name):
     """The result of a job's SQL statement in DuckDB, as an Arrow table."""
     with duckdb.connect() as connection:

@@ -11,6 +11,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillsight.functions.columns import as_column
+
 # English day and month names, as the scoring form sends them.
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 MONTH_NAMES = (
@@ -29,10 +31,6 @@ MONTH_NAMES = (
 )
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
 def shop_time(moment: datetime | None) -> Column:
     """A literal timestamp without zone."""
     return F.lit(moment and moment.isoformat(" ")).cast("timestamp_ntz")
@@ -45,17 +43,17 @@ def days(count: int) -> Column:
 
 def elapsed_days(earlier: Column | str, later: Column | str) -> Column:
     """Complete 24-hour periods between two times, so 30 days and 23 hours is 30."""
-    return F.extract(F.lit("DAY"), _column(later) - _column(earlier)).cast("long")
+    return F.extract(F.lit("DAY"), as_column(later) - as_column(earlier)).cast("long")
 
 
 def since_epoch(time: Column | str) -> Column:
     """A time as an interval from 1970, which unlike a timestamp can be negated or divided."""
-    return _column(time) - shop_time(datetime(1970, 1, 1))
+    return as_column(time) - shop_time(datetime(1970, 1, 1))
 
 
 def day_of(time: Column | str) -> Column:
     """The calendar date of a time."""
-    return _column(time).cast("date")
+    return as_column(time).cast("date")
 
 
 def period_start(time: Column | str, period: str = "month") -> Column:
@@ -84,7 +82,7 @@ def calendar_predictors(time: Column | str) -> dict[str, Column]:
 
 
 def _place_in(names: tuple[str, ...], name: Column | str) -> Column:
-    return F.nullifzero(F.array_position(F.lit(list(names)), _column(name))).cast("int")
+    return F.nullifzero(F.array_position(F.lit(list(names)), as_column(name))).cast("int")
 
 
 def day_number(name: Column | str) -> Column:

@@ -7,10 +7,15 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillsight.functions.columns import as_column
+
 # Amounts are summed as decimals: a floating-point sum depends on row order and could move a
 # customer across a quartile edge from one run to the next.
 MONEY = "decimal(38,3)"
 
+# Magnitudes, reached through mistyped quantities, whose labels have more than 15 digits.
+_LONG_NUMBERS = (2.0**43, 2.0**90)
+
 
 def line_total() -> Column:
     """Exactly ``quantity`` times ``unit_price``."""
@@ -34,8 +39,7 @@ def finite_or(value: Column, default: float | None) -> Column:
 
 def ratio(part: Column | str, whole: Column | str) -> Column:
     """``part / whole`` in double arithmetic; null when ``whole`` is 0."""
-    operands = (F.col(side) if isinstance(side, str) else side for side in (part, whole))
-    return F.try_divide(*(side.cast("double") for side in operands))
+    return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:
@@ -43,9 +47,20 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     return ratio(part, whole) * 100
 
 
+def _all_digits(value: Column) -> Column:
+    """A double of ``_LONG_NUMBERS`` size as an exact decimal; a cast would keep only 17 digits."""
+    word = 2**32
+    low = F.pmod(value, F.lit(word))
+    whole = F.floor(value / word).cast("decimal(19,0)") * word + F.floor(low)
+    return whole.cast("decimal(28,0)") + (low % 1).cast("decimal(9,9)")
+
+
 def number_label(value: Column | str, decimals: int, commas: bool = False) -> Column:
     """A number as text, rounding its exact binary value to nearest with ties to even."""
-    text = F.format_number(value, decimals)
+    value = as_column(value)
+    text = F.when(
+        F.abs(value).between(*_LONG_NUMBERS), F.format_number(_all_digits(value), decimals)
+    ).otherwise(F.format_number(value, decimals))
     return text if commas else F.replace(text, F.lit(","), F.lit(""))
 
 

@@ -125,7 +125,7 @@ def refine(
 def distinct_vectors(points: DataFrame, at_most: int) -> np.ndarray:
     """Up to ``at_most`` different vectors, the same ones on every run."""
     distinct = points.select(*SCALED_FEATURES).distinct()
-    return as_matrix(distinct.orderBy(F.xxhash64(*SCALED_FEATURES)).limit(at_most).toArrow())
+    return as_matrix(distinct.orderBy(*SCALED_FEATURES).limit(at_most).toArrow())
 
 
 def fit(

@@ -10,11 +10,11 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions.columns import all_present
 from tillsight.functions.numbers import ratio
 from tillsight.models import trees
 from tillsight.operators.evaluation import classification_metrics
 from tillsight.operators.marketing import with_propensity
-from tillsight.operators.requests import has_predictors
 from tillsight.session import run_together
 from tillsight.sources.schemas import PREDICTORS
 from tillsight.sources.store import Store
@@ -139,5 +139,5 @@ class PurchaseModels:
         inputs = {f"input_{name}": F.zeroifnull(name) for name in PREDICTORS}
         scored = trees.with_probability(cases.withColumns(inputs), self.classifier, list(inputs))
         scored = trees.with_estimate(scored, self.regressor, "predicted_value", list(inputs))
-        scores = (F.when(has_predictors(), F.col(name)).alias(name) for name in _SCORES)
+        scores = (F.when(all_present(PREDICTORS), F.col(name)).alias(name) for name in _SCORES)
         return with_propensity(scored.select(*cases.columns, *scores))

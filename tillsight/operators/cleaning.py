@@ -2,22 +2,15 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.functions.columns import all_present
 from tillsight.functions.dates import period_start
 from tillsight.functions.numbers import line_total, money_or_zero, percent
 from tillsight.sources.schemas import INVOICE_LINE
 
 
-def _is_complete() -> Column:
-    """Spelled out per column because, unlike ``dropna``, this reaches the Parquet scan."""
-    return reduce(and_, (F.col(column).isNotNull() for column in INVOICE_LINE))
-
-
 def _is_cancellation() -> Column:
     return F.col("invoice_no").startswith("C")
 
@@ -26,7 +19,7 @@ def line_outcome() -> Column:
     """What cleaning does with a raw line: ``sale``, ``return``, or why it is dropped."""
     return (
         F.when(F.col("customer_id").isNull(), "no_customer")
-        .when(~_is_complete(), "incomplete")
+        .when(~all_present(INVOICE_LINE), "incomplete")
         .when(F.col("quantity") <= 0, "bad_quantity")
         .when(F.col("unit_price") <= 0, "bad_price")
         .when(_is_cancellation(), "return")
@@ -35,7 +28,7 @@ def line_outcome() -> Column:
 
 
 def _clean(lines: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-    usable = _is_complete() & (F.col("quantity") > 0) & (F.col("unit_price") > 0)
+    usable = all_present(INVOICE_LINE) & (F.col("quantity") > 0) & (F.col("unit_price") > 0)
     return lines.where(usable).select(
         *INVOICE_LINE,
         F.year("invoice_date").alias("year"),

@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tillsight.functions.columns import as_column
 from tillsight.functions.draws import SEED
 from tillsight.session import parallelism, task_rows
 
@@ -30,7 +32,7 @@ class Measure(ABC):
     """A value derived from the other rows of an ordered group."""
 
     def __init__(self, value: Column | str) -> None:
-        self.value = F.col(value) if isinstance(value, str) else value
+        self.value = as_column(value)
 
     @abstractmethod
     def within(self, value: str, rows: WindowSpec) -> Column:
@@ -107,18 +109,18 @@ def over_ordered_groups(
     Keys and order must be non-null, and rows that tie in both interchangeable. Without keys the
     table is one group. ``df`` is scanned more than once, so it should be a written table.
     """
-    position = _numbered_struct([*keys, *order])
-    cuts, cut_count = _find_cuts(df, keys, position)
+    position = _position([*keys, *order])
+    cuts = _find_cuts(df, keys, position)
     rows = df.withColumns({name: measure.value for name, measure in measures.items()})
-    if not cut_count:
+    if cuts is None:
         group = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: m.within(name, group) for name, m in measures.items()})
 
-    rows = _with_slice(rows, position, cuts, cut_count)
+    rows = rows.withColumn("_slice", F.when(cuts.group_is_cut, cuts.passed(position)).otherwise(0))
     slice_key = [*keys, "_slice"]
     slices = Window.partitionBy(*keys).orderBy("_slice")
     carried = (
-        rows.where(_group_is_cut(keys, cuts))
+        rows.where(cuts.group_is_cut)
         .groupBy(*slice_key)
         .agg(*(m.summary(name, position).alias(name) for name, m in measures.items()))
         .select(*slice_key, *(m.across(n, slices).alias(f"_{n}") for n, m in measures.items()))
@@ -133,50 +135,48 @@ def over_ordered_groups(
     )
 
 
-def _numbered_struct(parts: Sequence[Column | str]) -> Column:
-    columns = (F.col(part) if isinstance(part, str) else part for part in parts)
-    return F.struct(*(column.alias(f"part_{index}") for index, column in enumerate(columns)))
+def _position(parts: Sequence[Column | str]) -> Column:
+    return F.struct(*(as_column(part).alias(f"part_{index}") for index, part in enumerate(parts)))
 
 
-def _find_cuts(df: DataFrame, keys: Sequence[str], position: Column) -> tuple[Column, int]:
-    """The positions at which oversized groups are cut, as a sorted array, and their number."""
+@dataclass(frozen=True, eq=False)
+class _Cuts:
+    """The sorted array of ``count`` positions at which groups are cut, and a test for those groups."""
+
+    positions: Column
+    count: int
+    group_is_cut: Column
+
+    def passed(self, position: Column) -> Column:
+        """The number of cuts at or before a position, found by binary search."""
+
+        def advance(passed: Column, stride: Column) -> Column:
+            is_reached = F.get(self.positions, passed + stride - 1) <= position
+            return F.when(is_reached, passed + stride).otherwise(passed)
+
+        strides = [2**power for power in reversed(range(self.count.bit_length()))]
+        return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+
+def _find_cuts(df: DataFrame, keys: Sequence[str], position: Column) -> _Cuts | None:
+    """Choose cuts from a sample of bounded size; none if every group fits into a task."""
     spark = df.sparkSession
     row_count = df.count()
     if row_count <= task_rows(spark):
-        return F.array(), 0
+        return None
     most_slices = min(SLICES_PER_TASK * parallelism(spark), MAX_CUTS // 2)
     slice_rows = max(task_rows(spark) // 2, row_count // most_slices, 1)
     step = min(SAMPLES_PER_SLICE, slice_rows)
+    group = F.xxhash64(F.lit(SEED), *keys)
     sample = df.select(*keys, position.alias("position")).sample(step / slice_rows, SEED)
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("position"))
     cuts = (
-        sample.withColumn("rank", rank)
+        sample.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy("position")))
         .where(F.col("rank") % step == 0)
-        .select(F.to_json("position", _JSON_OPTIONS))
+        .select(F.to_json("position", _JSON_OPTIONS).alias("json"), group.alias("group"))
         .take(MAX_CUTS)
     )
-    text = F.lit(f"[{','.join(cut[0] for cut in cuts)}]")
-    array_type = ArrayType(sample.schema["position"].dataType)
-    return F.sort_array(F.from_json(text, array_type, _JSON_OPTIONS)), len(cuts)
-
-
-def _with_slice(df: DataFrame, position: Column, cuts: Column, cut_count: int) -> DataFrame:
-    """Add ``_slice``, the number of cuts at or before the row, found by binary search."""
-    df = df.withColumn("_slice", F.lit(0))
-    for power in reversed(range(cut_count.bit_length())):
-        further = F.col("_slice") + 2**power
-        is_passed = F.get(cuts, further - 1) <= position
-        df = df.withColumn("_slice", F.when(is_passed, further).otherwise(F.col("_slice")))
-    return df
-
-
-def _group_is_cut(keys: Sequence[str], cuts: Column) -> Column:
-    """Whether the cut before or after a row's slice falls inside the row's own group."""
-    if not keys:
-        return F.lit(True)
-    before, after = (
-        _numbered_struct([cut[f"part_{index}"] for index in range(len(keys))])
-        for cut in (F.get(cuts, F.col("_slice") - 1), F.get(cuts, F.col("_slice")))
-    )
-    group = _numbered_struct(keys)
-    return (group == before) | (group == after)
+    if not cuts:
+        return None
+    text = F.lit(f"[{','.join(cut.json for cut in cuts)}]")
+    positions = F.from_json(text, ArrayType(sample.schema["position"].dataType), _JSON_OPTIONS)
+    return _Cuts(F.sort_array(positions), len(cuts), group.isin({cut.group for cut in cuts}))

@@ -2,22 +2,15 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.columns import all_present
 from tillsight.functions.dates import day_number, month_number, weekend_flag
 from tillsight.functions.numbers import finite_or
 from tillsight.sources.schemas import PREDICTORS
 
 
-def has_predictors() -> Column:
-    """Whether none of the eight predictors is null."""
-    return reduce(and_, (F.col(predictor).isNotNull() for predictor in PREDICTORS))
-
-
 def with_predictors(requests: DataFrame) -> DataFrame:
     """Add the numeric calendar predictors and ``is_valid``; works on streams as well.
 
@@ -31,7 +24,7 @@ def with_predictors(requests: DataFrame) -> DataFrame:
         "month": month_number("month_name"),
         "is_weekend": weekend_flag(day_of_week),
     }
-    return requests.withColumns(encoded).withColumn("is_valid", has_predictors())
+    return requests.withColumns(encoded).withColumn("is_valid", all_present(PREDICTORS))
 
 
 def encode(requests: DataFrame) -> DataFrame:

@@ -28,5 +28,9 @@ SELECT
     avg(value) FILTER (learned = 1) AS training_mean,
     avg(value) FILTER (learned = 0) AS request_mean,
     max(abs(gap)) AS max_gap
-FROM gaps
+FROM unnest([
+    'days_since_prev_purchase', 'prev_quantity', 'prev_total_price',
+    'prev_unique_products', 'purchase_count', 'day_of_week', 'month', 'is_weekend'
+]) AS features (feature)
+LEFT JOIN gaps USING (feature)
 GROUP BY feature

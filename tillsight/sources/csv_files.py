@@ -117,13 +117,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         for name in _FIELD_FORMS
     )
     fault = F.coalesce(F.when(~_has_form(line, _RECORD), "structure"), *field_faults)
+    is_skipped = (line == "") | line.startswith(f"{HEADER[0]},")
+    record = F.struct(
+        *INVOICE_LINE, is_skipped.alias("is_skipped"), F.when(~is_skipped, fault).alias("reason")
+    )
+    # Filters do not move below a generator, so they test these results instead of parsing again.
     return (
         lines.withColumn("fields", fields)
         .withColumns(texts)
         .withColumns({name: _typed(name) for name in INVOICE_LINE})
-        .withColumn("is_skipped", (line == "") | line.startswith(f"{HEADER[0]},"))
-        .withColumn("reason", F.when(~F.col("is_skipped"), fault))
-        .drop("fields", *texts)
+        .select(*lines.columns, F.inline(F.array(record)))
     )
 
 

@@ -34,25 +34,15 @@ def customer_codes(sales: DataFrame) -> DataFrame:
     Both distinct counts follow from this single shuffle, whose key spreads even the largest
     account over all tasks.
     """
-    invoice = F.struct(
-        F.lit(True).alias("is_invoice"),
-        F.col("invoice_no").alias("code"),
-        "invoice_date",
-        "total_price",
-        "quantity",
-    )
-    product = F.struct(
-        F.lit(False).alias("is_invoice"),
-        F.col("stock_code").alias("code"),
-        *(F.lit(None).alias(name) for name in ("invoice_date", "total_price", "quantity")),
-    )
+    is_invoice = F.col("is_invoice")
+    code = F.when(is_invoice, F.col("invoice_no")).otherwise(F.col("stock_code"))
     return (
-        sales.select("customer_id", F.inline(F.array(invoice, product)))
-        .groupBy(*CUSTOMER_CODE)
+        sales.withColumn("is_invoice", F.explode(F.lit([True, False])))
+        .groupBy("customer_id", "is_invoice", code.alias("code"))
         .agg(
-            F.max("invoice_date").alias("last_sale"),
-            F.sum("total_price").alias("monetary"),
-            F.sum("quantity").alias("total_items"),
+            F.max(F.when(is_invoice, F.col("invoice_date"))).alias("last_sale"),
+            F.sum(F.when(is_invoice, F.col("total_price"))).alias("monetary"),
+            F.sum(F.when(is_invoice, F.col("quantity"))).alias("total_items"),
         )
     )
 

@@ -35,29 +35,12 @@ _BASKET = ("quantity", "total_price", "unique_products")
 
 
 def purchase_events(sales: DataFrame) -> DataFrame:
-    """One purchase per customer and exact time, with its first invoice and basket figures.
-
-    Lines are reduced per invoice and per product first. That keeps the big steps as hash
-    aggregates and leaves the minimum of a text, which needs a sort, to the last and smallest.
-    """
-    is_invoice = F.col("invoice_no").isNotNull()
-    per_invoice, per_product = [*PURCHASE_KEY, "invoice_no"], [*PURCHASE_KEY, "stock_code"]
-    return (
-        sales.groupingSets([per_invoice, per_product], *PURCHASE_KEY, "invoice_no", "stock_code")
-        .agg(F.sum("quantity").alias("quantity"), F.sum("total_price").alias("total_price"))
-        .groupBy(*per_invoice)
-        .agg(
-            F.sum(F.when(is_invoice, F.col("quantity"))).alias("quantity"),
-            F.sum(F.when(is_invoice, F.col("total_price"))).alias("total_price"),
-            F.count("stock_code").alias("unique_products"),
-        )
-        .groupBy(*PURCHASE_KEY)
-        .agg(
-            F.min("invoice_no").alias("invoice_no"),
-            F.sum("quantity").alias("quantity"),
-            F.sum("total_price").cast("double").alias("total_price"),
-            F.sum("unique_products").alias("unique_products"),
-        )
+    """One purchase per customer and exact time, with its first invoice and basket figures."""
+    return sales.groupBy(*PURCHASE_KEY).agg(
+        F.min("invoice_no").alias("invoice_no"),
+        F.sum("quantity").alias("quantity"),
+        F.sum("total_price").cast("double").alias("total_price"),
+        F.count_distinct("stock_code").alias("unique_products"),
     )
 
 

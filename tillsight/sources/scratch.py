@@ -13,10 +13,14 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillsight.errors import TillsightError
+from tillsight.session import parallelism
 from tillsight.sources import filesystem
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_FILES_PER_TASK = 8
+_FILE_ROWS = 30_000
+
 _application_folders: dict[str, str] = {}
 _lock = threading.Lock()
 
@@ -55,7 +59,12 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def split_into_folders(df: DataFrame, part: Column, folder: str) -> dict[str, str]:
-    """Write each ``part`` of ``df`` below a new folder in one scan; return their paths by name."""
-    df.withColumn("part", part).write.partitionBy("part").parquet(folder)
+    """Write each ``part`` of a table below a new folder in one go; return their paths by name.
+
+    A part that comes from one stretch of the table is still cut into enough files for all tasks.
+    """
+    rows_per_file = max(df.count() // (_FILES_PER_TASK * parallelism(df.sparkSession)), _FILE_ROWS)
+    writer = df.withColumn("part", part).write.option("maxRecordsPerFile", rows_per_file)
+    writer.partitionBy("part").parquet(folder)
     found = filesystem.find(df.sparkSession, folder, "part=*")
     return {name.removeprefix("part="): f"{folder}/{name}" for name in found}

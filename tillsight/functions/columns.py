@@ -1,4 +1,4 @@
-"""General helpers for building column expressions."""
+"""General helpers for working with columns."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,3 +18,8 @@ def as_column(value: Column | str) -> Column:
 def all_present(columns: Iterable[str]) -> Column:
     """Whether none of the columns is null; unlike ``dropna``, this reaches a Parquet scan."""
     return reduce(and_, map(F.isnotnull, columns))
+
+
+def stacked(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all tables, matched by column name, with nulls where a table lacks a column."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

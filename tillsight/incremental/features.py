@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators import customers
-from tillsight.operators.customers import CUSTOMER_CODE, TOTALS
-from tillsight.operators.joins import of_customers
-from tillsight.session import run_together
+from tillsight.operators.customers import CODE_KEY, CUSTOMER_CODE, TOTALS
 from tillsight.sources.batches import AppendTable, KeyedTable
 from tillsight.sources.scratch import materialize
 from tillsight.sources.store import Store
@@ -29,14 +27,21 @@ class CustomerLedger:
 
     def merge(self, sales: DataFrame, batch: int) -> None:
         """Add a batch of sales, however old; merging the same batch again changes nothing."""
-        codes = self._with_novelty(materialize(customers.customer_codes(sales)), batch)
-        increment = customers.totals_of(codes, F.col("is_new"))
-        earlier = of_customers(self.totals.read(before=batch), codes)
-        run_together(
-            sales.sparkSession,
-            lambda: self.counted.add(codes.where("is_new"), batch),
-            lambda: self.totals.upsert(customers.add_totals(earlier, increment), batch),
+        codes = customers.customer_codes(sales)
+        if not self.counted.batches(before=batch):
+            self.totals.upsert(customers.totals_of(self.counted.add(codes, batch)), batch)
+            return
+        codes, key = materialize(codes), list(CODE_KEY)
+        # Joined this way round, a small batch is broadcast and the history is only scanned.
+        seen = self.counted.read(before=batch).join(codes, key, "semi")
+        new = self.counted.add(codes.join(seen, key, "anti"), batch)
+        buyers = codes.where("is_invoice").select("customer_id").distinct()
+        parts = (
+            self.totals.read(before=batch).join(buyers, "customer_id", "semi"),
+            codes.where("is_invoice").drop("is_invoice", "code"),
+            customers.totals_of(new).select("customer_id", "frequency", "unique_products"),
         )
+        self.totals.upsert(customers.add_totals(*parts), batch)
 
     def features(self, before: float = math.inf) -> DataFrame:
         """Everybody's features as of the latest sale merged so far."""
@@ -57,10 +62,3 @@ class CustomerLedger:
             .join(touched, "customer_id", "left")
             .select(*features.columns, change.alias("change"))
         )
-
-    def _with_novelty(self, codes: DataFrame, batch: int) -> DataFrame:
-        if not self.counted.batches(before=batch):
-            return codes.withColumn("is_new", F.lit(True))
-        counted = of_customers(self.counted.read(before=batch), codes)
-        marked = codes.join(counted.withColumn("is_new", F.lit(False)), list(CUSTOMER_CODE), "left")
-        return materialize(marked.fillna(True, "is_new"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.columns import stacked
 from tillsight.functions.dates import elapsed_days, shop_time, since_epoch
-from tillsight.functions.numbers import ratio
+from tillsight.functions.numbers import MONEY, ratio
 from tillsight.sources.scratch import materialize
 
 # Everything about a customer that can be brought up to date by adding newer figures to it.
@@ -14,13 +15,21 @@ TOTALS = {
     "customer_id": "bigint",
     "last_sale": "timestamp_ntz",
     "frequency": "bigint",
-    "monetary": "decimal(38,3)",
+    "monetary": MONEY,
     "total_items": "bigint",
     "unique_products": "bigint",
 }
 
-# An invoice or a product that a customer is known to have.
-CUSTOMER_CODE = {"customer_id": "bigint", "is_invoice": "boolean", "code": "string"}
+# An invoice or a product that a customer is known to have; only invoices carry the sums.
+CUSTOMER_CODE = {
+    "customer_id": "bigint",
+    "is_invoice": "boolean",
+    "code": "string",
+    "last_sale": "timestamp_ntz",
+    "monetary": MONEY,
+    "total_items": "bigint",
+}
+CODE_KEY = ("customer_id", "is_invoice", "code")
 
 
 def snapshot_of(table: DataFrame, time: str) -> Column:
@@ -47,22 +56,22 @@ def customer_codes(sales: DataFrame) -> DataFrame:
     )
 
 
-def totals_of(codes: DataFrame, is_new: Column | bool = True) -> DataFrame:
-    """Add up ``customer_codes`` per customer, counting only invoices and products that are new."""
+def totals_of(codes: DataFrame) -> DataFrame:
+    """Add up ``customer_codes`` per customer."""
     return codes.groupBy("customer_id").agg(
         F.max("last_sale").alias("last_sale"),
-        F.count_if(F.col("is_invoice") & is_new).alias("frequency"),
+        F.count_if("is_invoice").alias("frequency"),
         F.sum("monetary").alias("monetary"),
         F.sum("total_items").alias("total_items"),
-        F.count_if(~F.col("is_invoice") & is_new).alias("unique_products"),
+        F.count_if(~F.col("is_invoice")).alias("unique_products"),
     )
 
 
-def add_totals(earlier: DataFrame, increment: DataFrame) -> DataFrame:
-    """Two tables of customer totals added together."""
+def add_totals(*parts: DataFrame) -> DataFrame:
+    """Tables of customer totals added together; each may leave some of the columns out."""
     sums = ("frequency", "monetary", "total_items", "unique_products")
     return (
-        earlier.unionByName(increment)
+        stacked(parts)
         .groupBy("customer_id")
         .agg(F.max("last_sale").alias("last_sale"), *(F.sum(name).alias(name) for name in sums))
     )

@@ -56,11 +56,6 @@ def _salts_of_hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def of_customers(history: DataFrame, news: DataFrame) -> DataFrame:
-    """The rows of ``history`` whose customer occurs in the written table ``news``."""
-    return lookup_join(history, news.select("customer_id").distinct(), ["customer_id"], "semi")
-
-
 def as_of_join(
     rows: DataFrame,
     events: DataFrame,

@@ -49,6 +49,16 @@ def purchase_values(sales: DataFrame) -> DataFrame:
     return sales.groupBy(*PURCHASE_KEY).agg(F.sum("total_price").alias("total_price"))
 
 
+def purchases_after(sales: DataFrame, start: Column) -> DataFrame:
+    """The ``purchase_values`` after ``start``, each customer's older ones folded into their last."""
+    recent_time = F.when(F.col("invoice_date") > start, F.col("invoice_date"))
+    return (
+        sales.groupBy("customer_id", recent_time.alias("recent_time"))
+        .agg(F.max("invoice_date").alias("invoice_date"), F.sum("total_price").alias("total_price"))
+        .drop("recent_time")
+    )
+
+
 def purchase_times(sales: DataFrame) -> DataFrame:
     """The distinct times at which each customer bought."""
     return sales.select(*PURCHASE_KEY).distinct()

@@ -18,7 +18,7 @@ SPELL = {
     "revenue": MONEY,
     "is_lapsed": "boolean",
 }
-SPELL_KEY = ("customer_id", "started_at")
+SPELL_KEY = ("customer_id", "started_at", "ended_at")
 
 
 def fragments(sales: DataFrame) -> DataFrame:

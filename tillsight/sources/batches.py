@@ -20,6 +20,10 @@ from tillsight.sources.store import Store
 BATCHES_PER_SNAPSHOT = 16
 
 
+def _in_layout(rows: DataFrame, layout: Mapping[str, str]) -> DataFrame:
+    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in layout.items()))
+
+
 class AppendTable:
     """A table to which every batch adds rows."""
 
@@ -41,8 +45,7 @@ class AppendTable:
 
     def add(self, rows: DataFrame, batch: int) -> DataFrame:
         """Make ``rows`` the content of a batch and return them as stored."""
-        typed = rows.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in self.layout.items()))
-        return self.store.write(f"{self._stem}{batch:010d}", typed)
+        return self.store.write(f"{self._stem}{batch:010d}", _in_layout(rows, self.layout))
 
     def read(self, before: float = math.inf, since: int = 0) -> DataFrame:
         """The rows of the batches from ``since`` up to but excluding ``before``."""
@@ -57,13 +60,14 @@ class KeyedTable:
     """A table in which every batch inserts, replaces or deletes rows by key.
 
     A batch writes only its changes, and readers keep the newest row of each key. An occasional
-    full snapshot keeps the number of batches to merge small.
+    full snapshot keeps the number of batches to merge small. Filters on key columns reach the
+    files, so a table with a time in its key can be read from a point in time onwards.
     """
 
     def __init__(
         self, store: Store, name: str, layout: Mapping[str, str], key: Sequence[str]
     ) -> None:
-        self.columns = list(layout)
+        self.layout = dict(layout)
         self.key = list(key)
         stored = {**layout, "_batch": "bigint", "_is_deleted": "boolean"}
         self._changes = AppendTable(store, name, stored)
@@ -73,23 +77,37 @@ class KeyedTable:
         """The number of the newest batch, if any."""
         return max(self._changes.batches(), default=None)
 
-    def upsert(self, rows: DataFrame, batch: int, deleted: DataFrame | None = None) -> None:
-        """Insert or replace ``rows``, and remove the other keys that are listed in ``deleted``."""
-        changes = rows.withColumn("_is_deleted", F.lit(False))
-        if deleted is not None:
-            removals = deleted.select(*self.key, F.lit(True).alias("_is_deleted"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._snapshot_if_due(batch)
-        self._changes.add(changes.withColumn("_batch", F.lit(batch)), batch)
+    def upsert(self, rows: DataFrame, batch: int) -> None:
+        """Insert ``rows``, replacing those with the same key."""
+        self._apply(rows.withColumn("_is_deleted", F.lit(False)), batch)
+
+    def revise(self, stored: DataFrame, revised: DataFrame, batch: int) -> None:
+        """Replace some ``stored`` rows with ``revised`` ones, writing only what differs."""
+
+        def as_side(rows: DataFrame, name: str) -> DataFrame:
+            whole_row = F.struct(*self.layout).alias(name)
+            return _in_layout(rows, self.layout).select(*self.key, whole_row)
+
+        changes = (
+            as_side(stored, "old")
+            .join(as_side(revised, "new"), self.key, "full")
+            .where("old IS DISTINCT FROM new")
+            .select(F.coalesce("new", "old").alias("row"), F.isnull("new").alias("_is_deleted"))
+        )
+        self._apply(changes.select("row.*", "_is_deleted"), batch)
 
     def changed_by(self, batch: int) -> DataFrame:
         """The rows that one batch inserted or replaced."""
         changes = self._changes.read(before=batch + 1, since=batch)
-        return changes.where("NOT _is_deleted").select(*self.columns)
+        return changes.where("NOT _is_deleted").select(*self.layout)
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The table as the batches below ``before`` left it."""
-        return self._merged(before).select(*self.columns)
+        return self._merged(before).select(*self.layout)
+
+    def _apply(self, changes: DataFrame, batch: int) -> None:
+        self._snapshot_if_due(batch)
+        self._changes.add(changes.withColumn("_batch", F.lit(batch)), batch)
 
     def _since_snapshot(self, before: float) -> tuple[int | None, list[int]]:
         """The batch that the newest snapshot reaches up to, and the batches that follow it."""

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -33,13 +36,25 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def make_session_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed again when the Spark application ends."""
+def make_session_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new name below ``parent`` that is removed when the application ends."""
+    path = f"{parent}/tillsight-{uuid4().hex}"
     system, location = _resolve(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder with a new name below ``parent`` that is removed when the block ends."""
+    path = f"{parent}/step-{uuid4().hex}"
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +26,7 @@ _FILE_ROWS = 30_000
 
 _application_folders: dict[str, str] = {}
 _lock = threading.Lock()
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,15 +41,35 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path that lasts until the Spark application ends."""
+def _application_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _application_folders:
-            folder = f"{shared_folder(spark)}/tillsight-{uuid4().hex}"
-            filesystem.make_session_folder(spark, folder)
+            folder = filesystem.make_session_folder(spark, shared_folder(spark))
             _application_folders[application] = folder
-    return f"{_application_folders[application]}/{purpose}-{uuid4().hex}"
+        return _application_folders[application]
+
+
+def new_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path that lasts until the current ``step`` or else the application ends."""
+    return f"{_step_folder.get() or _application_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def step(spark: SparkSession) -> Iterator[None]:
+    """Give a block working space of its own, so that a job that never ends does not fill the disk."""
+    with filesystem.temporary_folder(spark, _application_folder(spark)) as folder:
+        outer = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(outer)
+
+
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib cut its lineage, also where the shared folder was named after the start."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(_application_folder(spark))
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.columns import stacked
 from tillsight.functions.numbers import money_or_zero
 from tillsight.operators import cleaning
 from tillsight.session import run_together
@@ -69,7 +68,7 @@ class FileIngestion(StreamJob):
             self.sales.read().select("file_name", F.lit(1).alias("n_sales"), "total_price"),
         )
         return (
-            reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), fates)
+            stacked(fates)
             .groupBy("file_name")
             .agg(
                 *(F.zeroifnull(F.sum(fate)).alias(fate) for fate in _FATES),

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillsight.sources import filesystem
+from tillsight.sources import filesystem, scratch
 from tillsight.sources.schemas import INPUT_TABLES, ddl
 from tillsight.sources.store import Store
 
@@ -37,6 +37,11 @@ class Flow:
     store_batch: Callable[[DataFrame, int], Any]
     output_mode: str = "append"
 
+    def handle(self, rows: DataFrame, batch: int) -> None:
+        """Store one batch and give its working space back."""
+        with scratch.step(rows.sparkSession):
+            self.store_batch(rows, batch)
+
 
 class StreamJob(ABC):
     """A job that follows Parquet files as they arrive in ``inbox/<input table>/``.
@@ -66,7 +71,7 @@ class StreamJob(ABC):
             return [
                 flow.stream.writeStream.outputMode(flow.output_mode)
                 .option("checkpointLocation", self.store.path(f"progress/{flow.name}"))
-                .foreachBatch(flow.store_batch)
+                .foreachBatch(flow.handle)
                 .trigger(**trigger)
                 .start()
                 for flow in flows

@@ -3,6 +3,9 @@
 These jobs keep their state in tables with one row per purchase or spell. State per customer would
 put the whole history of the largest account into one task, and Spark's session windows and
 stream-to-stream joins need a watermark, which drops whatever comes after it.
+
+No rule here looks further than 31 days, so a batch reworks only the rows from 31 days before its
+oldest line onwards, however long the history has grown.
 """
 
 from __future__ import annotations
@@ -10,21 +13,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.dates import shop_time
 from tillsight.functions.numbers import MONEY
 from tillsight.operators import cleaning, spells
 from tillsight.operators.campaigns import CONVERSION, conversions, sent_contacts
-from tillsight.operators.customers import snapshot_of
-from tillsight.operators.joins import of_customers
+from tillsight.operators.joins import lookup_join
 from tillsight.operators.purchases import (
     SETTLED_LABEL,
-    follows_within,
     purchase_values,
+    purchases_after,
     settled_labels,
 )
 from tillsight.sources.batches import AppendTable, KeyedTable
 from tillsight.sources.schemas import PURCHASE_KEY
 from tillsight.sources.scratch import materialize
 from tillsight.sources.store import Store
+from tillsight.streaming.clock import SalesClock, horizon_of
 from tillsight.streaming.job import Flow, StreamJob
 
 _PURCHASE = {"customer_id": "bigint", "invoice_date": "timestamp_ntz", "total_price": MONEY}
@@ -35,6 +39,14 @@ def _sale_amounts(lines: DataFrame) -> DataFrame:
     return cleaning.sales(lines).select(*_PURCHASE)
 
 
+def _customers_in(rows: DataFrame) -> DataFrame:
+    return materialize(rows.select("customer_id").distinct())
+
+
+def _of_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    return lookup_join(rows, customers, ["customer_id"], "semi")
+
+
 class RepurchaseLabels(StreamJob):
     """Labels each repeat purchase once its outcome is known, and corrects it for late lines."""
 
@@ -42,6 +54,7 @@ class RepurchaseLabels(StreamJob):
 
     def __init__(self, store: Store) -> None:
         super().__init__(store)
+        self.clock = SalesClock(store, "label_clock")
         self.purchase_parts = AppendTable(store, "purchase_parts", _PURCHASE)
         self.labels = KeyedTable(store, "repurchase_labels", SETTLED_LABEL, PURCHASE_KEY)
 
@@ -50,17 +63,15 @@ class RepurchaseLabels(StreamJob):
 
     def store_batch(self, sales: DataFrame, batch: int) -> None:
         """Relabel the customers who bought, and those whose waiting time has just run out."""
+        time = F.col("invoice_date")
         arrived = self.purchase_parts.add(purchase_values(sales), batch)
-        earlier = self.purchase_parts.read(before=batch)
-        known = earlier.unionByName(arrived)
-        then, now = snapshot_of(earlier, "invoice_date"), snapshot_of(known, "invoice_date")
-        has_run_out = follows_within("invoice_date", then) & ~follows_within("invoice_date", now)
-        affected = materialize(
-            earlier.where(has_run_out).unionByName(arrived).select("customer_id").distinct()
-        )
-        labels = settled_labels(materialize(purchase_values(of_customers(known, affected))), now)
-        stored = of_customers(self.labels.read(before=batch), affected)
-        self.labels.upsert(labels.exceptAll(stored), batch)
+        clock = self.clock.advance(arrived, "invoice_date", "invoice_date", batch)
+        known = self.purchase_parts.read(before=batch + 1)
+        has_run_out = (time > horizon_of(clock.previous)) & (time <= horizon_of(clock.latest))
+        affected = _customers_in(known.where(has_run_out).unionByName(arrived))
+        recent = materialize(purchases_after(_of_customers(known, affected), clock.horizon))
+        stored = _of_customers(self.labels.read(before=batch).where(time > clock.horizon), affected)
+        self.labels.revise(stored, settled_labels(recent, clock.latest), batch)
 
     def result(self) -> DataFrame:
         return self.labels.read()
@@ -73,22 +84,19 @@ class ActiveSpells(StreamJob):
 
     def __init__(self, store: Store) -> None:
         super().__init__(store)
+        self.clock = SalesClock(store, "spell_clock")
         self.spells = KeyedTable(store, "active_spells", spells.SPELL, spells.SPELL_KEY)
 
     def flows(self, lines: DataFrame) -> list[Flow]:
         return [Flow("active_spells", _sale_amounts(lines), self.store_batch)]
 
     def store_batch(self, sales: DataFrame, batch: int) -> None:
-        """Rebuild the spells of the customers who bought, and flag those that have just lapsed."""
+        """Extend and join the recent spells, and flag those that have just lapsed."""
         arrived = materialize(spells.fragments(sales))
-        earlier = self.spells.read(before=batch)
-        running = materialize(earlier.where("NOT is_lapsed").select(*arrived.columns))
-        now = snapshot_of(running.unionByName(arrived), "ended_at")
-        affected = running.where(spells.is_lapsed(now)).unionByName(arrived)
-        stored = materialize(of_customers(earlier, affected))
-        rebuilt = materialize(spells.merge(stored.drop("is_lapsed").unionByName(arrived), now))
-        superseded = stored.join(rebuilt, list(spells.SPELL_KEY), "anti")
-        self.spells.upsert(rebuilt.exceptAll(stored), batch, deleted=superseded)
+        clock = self.clock.advance(arrived, "started_at", "ended_at", batch)
+        recent = self.spells.read(before=batch).where(F.col("ended_at") > clock.horizon)
+        pieces = recent.drop("is_lapsed").unionByName(arrived)
+        self.spells.revise(recent, spells.merge(pieces, clock.latest), batch)
 
     def result(self) -> DataFrame:
         return self.spells.read()
@@ -103,25 +111,26 @@ class CampaignConversions(StreamJob):
         super().__init__(store)
         activity = {**_PURCHASE, **{column: CONVERSION[column] for column in _CONTACT}}
         self.activity = AppendTable(store, "contacts_and_purchases", activity)
-        self.conversions = KeyedTable(
-            store, "campaign_conversions", CONVERSION, ["customer_id", "contact_id"]
-        )
+        self.conversions = KeyedTable(store, "campaign_conversions", CONVERSION, _CONTACT)
 
     def flows(self, contacts: DataFrame, lines: DataFrame) -> list[Flow]:
         both = sent_contacts(contacts).unionByName(_sale_amounts(lines), allowMissingColumns=True)
         return [Flow("campaign_conversions", both, self.store_batch)]
 
     def store_batch(self, both: DataFrame, batch: int) -> None:
-        """Match the messages of every customer who was contacted or bought in this batch."""
+        """Match the recent messages of every customer who was contacted or bought in this batch."""
         reduced = both.groupBy(*_CONTACT, "invoice_date").agg(
             F.sum("total_price").alias("total_price")
         )
         arrived = self.activity.add(reduced, batch)
-        known = of_customers(self.activity.read(before=batch + 1), arrived)
-        contacts = known.where("contact_id IS NOT NULL").select(*_CONTACT).distinct()
-        matched = conversions(contacts, purchase_values(known.where("contact_id IS NULL")))
-        stored = of_customers(self.conversions.read(before=batch), arrived).select(*CONVERSION)
-        self.conversions.upsert(matched.exceptAll(stored), batch)
+        oldest = arrived.agg(F.min(F.coalesce("sent_at", "invoice_date"))).first()[0]
+        horizon, affected = horizon_of(shop_time(oldest)), _customers_in(arrived)
+        is_recent = F.col("sent_at") > horizon
+        known = _of_customers(self.activity.read(before=batch + 1), affected)
+        contacts = known.where(is_recent).select(*_CONTACT).distinct()
+        purchases = purchase_values(known.where(F.col("invoice_date") > horizon))
+        stored = _of_customers(self.conversions.read(before=batch).where(is_recent), affected)
+        self.conversions.revise(stored, conversions(contacts, purchases), batch)
 
     def result(self) -> DataFrame:
         return self.conversions.read()

@@ -7,16 +7,16 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward_shop import HEADER
 from tests.support import at, line, rows, table, write_tables
 from tillsight.errors import MissingInputError, TillsightError
 from tillsight.plans import ingestion
-from tillsight.sources import csv_files, scratch
+from tillsight.session import run_together
+from tillsight.sources import csv_files, filesystem, scratch
 from tillsight.sources.batches import AppendTable, KeyedTable
 from tillsight.sources.store import Store
 from tillsight.sources.tables import read_input, small_table
 
-HEADER = ",".join(csv_files.HEADER[:8])
-
 # Characters from which the tests make up deliberately troublesome text.
 TROUBLE = ["a", " ", '"', ",", "\\", "\r", "\n", "\0", "#", "\ufeff", "\t", "é", "\u2028", "😀"]
 
@@ -91,7 +91,10 @@ def test_exported_text_survives_spark_and_an_independent_reader(spark, tmp_path)
     found = []
     for path in Path(Store(spark, f"{tmp_path}/out").location("sales_csv")).glob("*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
-            found += [(int(row["CustomerID"]), row["Description"]) for row in csv.DictReader(file)]
+            reader = csv.DictReader(file)
+            found += [(int(row["CustomerID"]), row["Description"]) for row in reader]
+        titles = f"{HEADER},Year,Month,Day,DayOfWeek,Hour,TotalPrice,IsReturn"
+        assert reader.fieldnames == titles.split(",")
     assert sorted(found) == list(enumerate(texts))
 
 
@@ -124,15 +127,32 @@ def test_a_keyed_table_follows_upserts_and_deletes_across_snapshots(spark, monke
     for batch in range(9):
         *changed, removed = rng.sample(range(6), 3)
         upserts = dict.fromkeys(changed, batch)
-        deleted = small_table(spark, [(removed, None)], layout)
         for _ in range(1 + (batch % 3 == 0)):
-            keyed.upsert(small_table(spark, upserts.items(), layout), batch, deleted)
+            stored = keyed.read(before=batch).where(f"key IN ({changed[0]}, {removed})")
+            keyed.revise(stored, small_table(spark, upserts.items(), layout), batch)
         states.append({k: v for k, v in {**states[-1], **upserts}.items() if k != removed})
         assert rows(keyed.read()) == sorted(states[-1].items())
     assert rows(keyed.read(before=5)) == sorted(states[5].items())
     assert len(store.versions("keyed/snapshot-*")) == 2
 
 
+def test_a_revision_writes_only_the_rows_that_differ(spark):
+    layout = {"key": "int", "value": "int"}
+    keyed = KeyedTable(Store(spark), "keyed", layout, ["key"])
+    keyed.upsert(small_table(spark, [(1, None), (2, None), (3, 3)], layout), 0)
+    keyed.revise(keyed.read(), small_table(spark, [(1, None), (2, 2), (3, 3)], layout), 1)
+    assert rows(keyed.changed_by(1)) == [(2, 2)]
+
+
+def test_a_step_removes_its_own_working_tables_and_no_others(spark):
+    lasting = scratch.materialize(spark.range(2))
+    with scratch.step(spark):
+        (path,) = run_together(spark, lambda: scratch.new_path(spark, "table"))
+        lasting.write.parquet(path)
+    assert not filesystem.exists(spark, path)
+    assert lasting.count() == 2
+
+
 class FakeSession:
     """Just enough of a session on a cluster to ask it for its checkpoint folder."""
 

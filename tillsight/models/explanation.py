@@ -1,4 +1,4 @@
-"""Why a customer's repurchase probability differs from that of a typical customer."""
+"""What the repurchase classifier relies on, overall and for each customer."""
 
 from __future__ import annotations
 
@@ -8,10 +8,12 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.functions.draws import SEED, uniform_draw
 from tillsight.models import trees
+from tillsight.operators.ordered import Following, over_ordered_groups
 from tillsight.operators.quantiles import exact_quantiles
 from tillsight.session import parallelism
-from tillsight.sources.schemas import CALENDAR_PREDICTORS
+from tillsight.sources.schemas import CALENDAR_PREDICTORS, PREDICTORS
 from tillsight.sources.schemas import HISTORY_PREDICTORS as FACTORS
 
 # A blend is a bit mask that says which factors keep the customer's own value.
@@ -85,3 +87,40 @@ def explain(cases: DataFrame, classifier: RandomForestClassificationModel) -> Da
         .select("customer_id", "probability", "typical_probability", F.inline("contributions"))
         .withColumns({"effect": effect, "position": F.row_number().over(strongest_first)})
     )
+
+
+def permutation_importances(
+    held_out: DataFrame, classifier: RandomForestClassificationModel, label: str
+) -> DataFrame:
+    """How much the Brier score on unseen rows worsens when one predictor is shuffled among them.
+
+    Impurity importances favour predictors with many different values even if those are noise;
+    this measure does not. The rows are put in a pseudo-random order and each borrows from the
+    next. Pass a written table.
+    """
+    own, draw = F.struct(*PREDICTORS), uniform_draw(held_out.columns, SEED + 1)
+    paired = over_ordered_groups(held_out, [], [draw], lender=Following(own))
+    borrowed = F.coalesce("lender", own)
+    trials = (
+        paired.repartition(parallelism(held_out.sparkSession), draw)
+        .withColumn("feature", F.explode(F.lit([None, *PREDICTORS])))
+        .select(
+            "feature",
+            label,
+            *(
+                F.when(F.col("feature") == name, borrowed[name]).otherwise(F.col(name)).alias(name)
+                for name in PREDICTORS
+            ),
+        )
+    )
+    miss = F.col("probability") - F.col(label)
+    unshuffled = F.max(F.when(F.isnull("feature"), F.col("brier"))).over(Window.partitionBy())
+    strongest_first = Window.orderBy(F.desc("brier_increase"), "feature")
+    return (
+        trees.with_probability(trials, classifier)
+        .groupBy("feature")
+        .agg(F.avg(miss * miss).alias("brier"))
+        .withColumn("brier_increase", F.col("brier") - unshuffled)
+        .where("feature IS NOT NULL")
+        .withColumn("position", F.row_number().over(strongest_first))
+    )

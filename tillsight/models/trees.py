@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.draws import SEED
 from tillsight.session import parallelism
 from tillsight.sources.schemas import PREDICTORS
-from tillsight.sources.scratch import materialize
+from tillsight.sources.scratch import enable_checkpoints, materialize
 from tillsight.sources.tables import small_table
 
 FOREST_TREES = 100
@@ -30,10 +30,10 @@ FOREST_DEPTH = 10
 # then has at most 1,000 leaves, which bounds the model that is sent to the executors.
 MIN_LEAF_SHARE = 0.001
 
-# Rows that make a task worth starting. A forest pass works on all trees at once, while boosting
-# makes hundreds of light passes whose cost is mostly that of launching tasks.
-_FOREST_TASK_ROWS = 1000
-_BOOSTING_TASK_ROWS = 10_000
+# Rows that make a training task worth starting. A forest task builds statistics for every open node
+# of every tree however few rows it has, and boosting launches its tasks hundreds of times.
+_FOREST_TASK_ROWS = 5000
+_BOOSTING_TASK_ROWS = 25_000
 
 # Declaring both classes keeps the probability of class 1 defined when no row has that label.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -43,20 +43,20 @@ def _assembled(rows: DataFrame, predictors: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(predictors), outputCol="features").transform(rows)
 
 
-def _examples(rows: DataFrame, predictors: Sequence[str], target: str, task_rows: int) -> DataFrame:
+def _examples(
+    rows: DataFrame, predictors: Sequence[str], target: str, task_rows: int, fits: int = 1
+) -> DataFrame:
     """Training input whose partitions and row order depend only on its values.
 
     MLlib seeds its bootstrap per partition, so this is what makes a fit repeatable, also after
     the loss of an executor. Without rows, a single row of zeros gives a model that predicts 0.
     """
     spark = rows.sparkSession
-    values = rows.select(*predictors, F.col(target).cast("double").alias("label"))
-    count = values.count()
+    count = rows.count()
     if not count:
-        zeros = [[0.0] * len(values.columns)]
-        layout = dict.fromkeys(values.columns, "double")
-        return _assembled(small_table(spark, zeros, layout), predictors)
-    tasks = min(math.ceil(count / task_rows), parallelism(spark))
+        layout = dict.fromkeys((*predictors, "label"), "double")
+        return _assembled(small_table(spark, [[0.0] * len(layout)], layout), predictors)
+    tasks = math.ceil(min(count / task_rows, parallelism(spark) * min(2 / fits, 1)))
     place = F.xxhash64(*rows.columns)
     spread = rows.repartition(tasks, place).sortWithinPartitions(place)
     stored = materialize(spread.select(*predictors, F.col(target).cast("double").alias("label")))
@@ -80,9 +80,13 @@ def fit_forest_classifier(
     trees: int = FOREST_TREES,
     max_depth: int = FOREST_DEPTH,
     seed: int = SEED,
+    fits: int = 1,
 ) -> RandomForestClassificationModel:
-    """A random forest for a 0/1 label that tries the square root of the predictors per split."""
-    examples = _examples(rows, predictors, label, _FOREST_TASK_ROWS)
+    """A random forest for a 0/1 label that tries the square root of the predictors per split.
+
+    ``fits`` is the number of forests that are being fitted side by side and share the cores.
+    """
+    examples = _examples(rows, predictors, label, _FOREST_TASK_ROWS, fits)
     forest = RandomForestClassifier(
         featureSubsetStrategy=str(math.isqrt(len(predictors))),
         **_forest_settings(trees, max_depth, seed),
@@ -117,6 +121,7 @@ def fit_boosted_regressor(
     boosting = GBTRegressor(
         maxIter=stages, maxDepth=max_depth, stepSize=learning_rate / 2, seed=seed
     )
+    enable_checkpoints(rows.sparkSession)
     return boosting.fit(_examples(rows, predictors, target, _BOOSTING_TASK_ROWS))
 
 

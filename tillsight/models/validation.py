@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.columns import stacked
 from tillsight.functions.dates import elapsed_days
 from tillsight.functions.draws import fold_of
 from tillsight.functions.rules import REPURCHASE_DAYS
@@ -62,16 +64,19 @@ def cross_validate_depths(
             F.col(LABEL).alias("label"),
         )
     )
+    trials = list(product(depths, range(folds)))
 
     def predict_fold(depth: int, fold: int) -> DataFrame:
         is_held_out = F.col("fold") == fold
-        forest = trees.fit_forest_classifier(rows.where(~is_held_out), "label", max_depth=depth)
+        forest = trees.fit_forest_classifier(
+            rows.where(~is_held_out), "label", max_depth=depth, fits=len(trials)
+        )
         scored = trees.with_probability(rows.where(is_held_out), forest)
         columns = (*PURCHASE_KEY, "fold", "label", "probability")
         return materialize(scored.select(F.lit(depth).alias("max_depth"), *columns))
 
-    fits = (partial(predict_fold, depth, fold) for depth in depths for fold in range(folds))
-    predictions = reduce(DataFrame.unionByName, run_together(rows.sparkSession, *fits))
+    fits = (partial(predict_fold, *trial) for trial in trials)
+    predictions = stacked(run_together(rows.sparkSession, *fits))
     miss = F.col("probability") - F.col("label")
     brier = predictions.groupBy("max_depth").agg(F.avg(miss * miss).alias("brier"))
     winner = brier.orderBy("brier", "max_depth").first()

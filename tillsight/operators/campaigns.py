@@ -6,10 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions import rules
-from tillsight.functions.numbers import MONEY, finite_or, percent
+from tillsight.functions.dates import days, shop_time
+from tillsight.functions.numbers import (
+    MONEY,
+    finite_or,
+    money_label,
+    money_or_zero,
+    percent,
+    percent_label,
+)
 from tillsight.operators.joins import as_of_join
 from tillsight.operators.ordered import RunningSum, Total, over_ordered_groups
-from tillsight.operators.purchases import follows_within
+from tillsight.operators.purchases import along_history, follows_within
 from tillsight.sources.scratch import materialize
 
 CONVERSION = {
@@ -86,6 +94,27 @@ def projected_roi(clustered: DataFrame, campaigns: DataFrame) -> DataFrame:
     )
 
 
+def break_even(clustered: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """The conversions with which each projected campaign covers its cost, beside the planned ones.
+
+    Revenue, profit and return come as labels, ready for a campaign brief.
+    """
+    projected = projected_roi(clustered, campaigns).where("cluster_size > 0")
+    needed = F.ceil(F.greatest(_cost(), F.lit(0.0)) / F.col("avg_purchase"))
+    return projected.join(campaigns.select("campaign_id", "cost"), "campaign_id").select(
+        "campaign_id",
+        "cluster_id",
+        "reached",
+        F.col("conversions").alias("planned_conversions"),
+        needed.alias("needed_conversions"),
+        percent(needed, F.greatest("reached", F.lit(0))).alias("needed_conversion_pct"),
+        (needed <= F.least("reached", "cluster_size")).alias("is_attainable"),
+        money_label("revenue", commas=True).alias("revenue_label"),
+        money_label("profit", commas=True).alias("profit_label"),
+        percent_label("roi_pct").alias("roi_label"),
+    )
+
+
 def audience(clustered: DataFrame, propensity: DataFrame) -> DataFrame:
     """The better half of each cluster by expected value, then spend; unscored customers last."""
     candidates = clustered.select("customer_id", "cluster_id", "monetary").join(
@@ -158,3 +187,44 @@ def measured_roi(purchases: DataFrame, contacts: DataFrame, campaigns: DataFrame
             rules.roi_percent(F.col("revenue"), _cost()).alias("roi_pct"),
         )
     )
+
+
+def spend_before_and_after(
+    purchases: DataFrame, contacts: DataFrame, period_days: int = rules.REPURCHASE_DAYS
+) -> DataFrame:
+    """Per campaign, what its recipients spent in the days up to and after their first message.
+
+    Crediting purchases to messages flatters campaigns sent to those who would have bought anyway;
+    here each recipient is their own yardstick. Only messages with both periods inside the span of
+    the sales count. A period's spend is the difference of two running totals, so no message is
+    paired with all the purchases around it. Pass ``purchase_values`` as a written table.
+    """
+    span = purchases.agg(F.min("invoice_date"), F.max("invoice_date")).first()
+    period, (opening, closing) = days(period_days), map(shop_time, span)
+    marks = (
+        sent_contacts(contacts)
+        .groupBy("campaign_id", "customer_id")
+        .agg(F.min("sent_at").alias("sent_at"))
+        .where(F.col("sent_at").between(opening + period, closing - period))
+        .withColumn("step", F.explode(F.lit([-1, 0, 1])))
+        .withColumn("marked_at", F.col("sent_at") + period * F.col("step"))
+        .drop("sent_at")
+    )
+    running = along_history(purchases, spent=RunningSum("total_price")).drop("total_price")
+    start, middle, end = (
+        money_or_zero(F.max(F.when(F.col("step") == step, F.col("spent")))) for step in (-1, 0, 1)
+    )
+    return (
+        as_of_join(marks, running, ["customer_id"], "marked_at", "invoice_date", "at_or_before")
+        .groupBy("campaign_id", "customer_id")
+        .agg((middle - start).alias("before"), (end - middle).alias("after"))
+        .groupBy("campaign_id")
+        .agg(
+            F.count("*").alias("recipients"),
+            F.count_if(F.col("before") > 0).alias("buyers_before"),
+            F.count_if(F.col("after") > 0).alias("buyers_after"),
+            F.sum("before").alias("spend_before"),
+            F.sum("after").alias("spend_after"),
+        )
+        .withColumn("change_pct", percent(F.expr("spend_after - spend_before"), "spend_before"))
+    )

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tillsight.functions import rules
 from tillsight.functions.dates import elapsed_days
-from tillsight.functions.numbers import is_finite, ratio
+from tillsight.functions.numbers import is_finite, percent, ratio
 from tillsight.operators.customers import snapshot_of
 from tillsight.operators.joins import as_of_join
-from tillsight.operators.ordered import RunningSum, Total, over_ordered_groups
+from tillsight.operators.ordered import Measure, RunningSum, Total, over_ordered_groups
 from tillsight.operators.purchases import follows_within, purchase_times, purchase_values
 from tillsight.sources.scratch import materialize
 
@@ -70,23 +70,29 @@ def calibration(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def ranking_quality(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The exact area under the ROC curve and average precision.
-
-    Both follow from running counts down the distinct probabilities, so neither pairs of scores
-    nor bins are needed.
-    """
+def _down_the_ranking(scored: DataFrame, by: Sequence[str], **measures: Measure) -> DataFrame:
+    """Per distinct probability its ``hits`` and ``misses``, and their sums from the highest down."""
     levels = scored.groupBy(*by, "probability").agg(
         F.count_if(F.col("label") == 1).alias("hits"),
         F.count_if(F.col("label") == 0).alias("misses"),
     )
-    ranked = over_ordered_groups(
+    return over_ordered_groups(
         materialize(levels),
         by,
         [-F.col("probability")],
         hits_so_far=RunningSum("hits"),
         misses_so_far=RunningSum("misses"),
+        **measures,
     )
+
+
+def ranking_quality(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The exact area under the ROC curve and average precision.
+
+    Both follow from running counts down the distinct probabilities, so neither pairs of scores
+    nor bins are needed.
+    """
+    ranked = _down_the_ranking(scored, by)
     hits, hits_so_far = F.col("hits"), F.col("hits_so_far")
     pairs_won = F.sum(F.col("misses") * (hits_so_far - hits / 2))
     precision = ratio(hits_so_far, hits_so_far + F.col("misses_so_far"))
@@ -98,6 +104,26 @@ def ranking_quality(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def gains(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per tenth of the scores from the top, the share of all repurchases reached up to there.
+
+    Equal probabilities stay together in the tenth where they begin, so ``threshold`` is a cut-off
+    that can really be applied.
+    """
+    size, size_so_far = F.expr("hits + misses"), F.expr("hits_so_far + misses_so_far")
+    ranked = _down_the_ranking(scored, by, all_hits=Total("hits"), all_scores=Total(size))
+    decile = F.floor((size_so_far - size) * 10 / F.col("all_scores")).cast("int") + 1
+    rate = ratio(F.sum("hits"), F.sum(size))
+    return ranked.groupBy(*by, decile.alias("decile")).agg(
+        F.min("probability").alias("threshold"),
+        F.sum(size).alias("n_scores"),
+        rate.alias("repurchase_rate"),
+        ratio(rate, ratio(F.max("all_hits"), F.max("all_scores"))).alias("lift"),
+        percent(F.max(size_so_far), F.max("all_scores")).alias("contacted_pct"),
+        percent(F.max("hits_so_far"), F.max("all_hits")).alias("captured_pct"),
+    )
+
+
 def value_error(score_log: DataFrame, sales: DataFrame) -> DataFrame:
     """Per model, how far served values were from the customer's next purchase, however late."""
     predicted, actual = F.col("predicted_value"), F.col("total_price").cast("double")

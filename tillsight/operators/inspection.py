@@ -26,3 +26,9 @@ def preview(table: DataFrame, first_by: str, rows: int = 5) -> DataFrame:
     """The first rows by one column; the others break ties, so every run shows the same."""
     order = [first_by, *(column for column in table.columns if column != first_by)]
     return table.orderBy(*map(F.asc_nulls_last, order)).limit(rows)
+
+
+def fingerprint(table: DataFrame) -> DataFrame:
+    """One row with ``n_rows`` and a ``checksum`` of all values that does not depend on row order."""
+    checksum = F.sum(F.hash(*table.columns).cast("decimal(18,0)"))
+    return table.agg(F.count("*").alias("n_rows"), checksum.alias("checksum"))

@@ -13,6 +13,7 @@ from tillsight.operators.purchases import purchase_times, with_neighbour_times
 from tillsight.sources.scratch import materialize
 
 ACTIVE_DAYS = 30
+REMINDER_LEAD_DAYS = 7
 
 
 def cohort_retention(sales: DataFrame) -> DataFrame:
@@ -139,3 +140,28 @@ def overdue_customers(sales: DataFrame, rfm_results: DataFrame) -> DataFrame:
         .where("recency > 2 * median_gap")
         .select(*rhythm.columns, "recency", "monetary", "rfm_segment")
     )
+
+
+def replenishments_due(sales: DataFrame, lead_days: int = REMINDER_LEAD_DAYS) -> DataFrame:
+    """The products that customers buy regularly and are about to need, or have just missed.
+
+    Regular means on three days or more, and the cycle is the mean number of days between those.
+    A reminder runs from ``lead_days`` before the due day until a whole further cycle has passed.
+    """
+    today = day_of(snapshot_of(sales, "invoice_date"))
+    cycle = ratio(F.datediff("last_day", "first_day"), F.col("days_bought") - 1)
+    return (
+        sales.select("customer_id", "stock_code", day_of("invoice_date").alias("sale_day"))
+        .groupBy("customer_id", "stock_code")
+        .agg(
+            F.count_distinct("sale_day").alias("days_bought"),
+            F.min("sale_day").alias("first_day"),
+            F.max("sale_day").alias("last_day"),
+        )
+        .where("days_bought >= 3")
+        .withColumn("cycle_days", F.ceil(cycle).cast("int"))
+        .withColumn("due_day", F.date_add("last_day", "cycle_days"))
+        .withColumn("days_overdue", F.datediff(today, "due_day"))
+        .where(F.col("days_overdue").between(-lead_days, F.col("cycle_days")))
+        .drop("first_day")
+    )

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import period_start
-from tillsight.functions.numbers import percent, ratio
+from tillsight.functions.numbers import money_or_zero, percent, ratio
 from tillsight.operators.joins import lookup_join
 from tillsight.operators.ordered import RunningSum, Total, over_ordered_groups
 from tillsight.operators.rfm import segment_sizes
@@ -64,6 +64,55 @@ def rollup(sales: DataFrame) -> DataFrame:
     )
 
 
+def bridge(sales: DataFrame) -> DataFrame:
+    """Explain each month's revenue from that of the month before, by what customers did.
+
+    revenue = previous + new + won_back + expansion - contraction - lost. Won back are those who
+    skipped the month before, and lost is what last month's buyers spent who skip this one.
+    Windows run over one customer's months or over the calendar.
+    """
+    own_months = Window.partitionBy("customer_id").orderBy("sale_month")
+    spent, spent_before = F.col("spent"), F.col("spent_before")
+    has_stayed = F.add_months("month_before", 1) == F.col("sale_month")
+
+    def total(condition: Column, amount: Column) -> Column:
+        return F.sum(F.when(condition, amount))
+
+    movements = {
+        "new": total(F.isnull("month_before"), spent),
+        "won_back": total(~has_stayed, spent),
+        "expansion": total(has_stayed & (spent > spent_before), spent - spent_before),
+        "contraction": total(has_stayed & (spent < spent_before), spent_before - spent),
+        "carried": total(has_stayed, spent_before),
+        "revenue": F.sum(spent),
+    }
+    monthly = materialize(
+        sales.groupBy("customer_id", period_start("invoice_date").alias("sale_month"))
+        .agg(F.sum("total_price").alias("spent"))
+        .withColumn("month_before", F.lag("sale_month").over(own_months))
+        .withColumn("spent_before", F.lag("spent").over(own_months))
+        .groupBy("sale_month")
+        .agg(*(amount.alias(name) for name, amount in movements.items()))
+    )
+    months = F.sequence(F.min("sale_month"), F.max("sale_month"), F.expr("INTERVAL 1 MONTH"))
+    calendar = monthly.agg(months.alias("months")).select(F.explode("months").alias("sale_month"))
+    previous = money_or_zero(F.lag("revenue").over(Window.orderBy("sale_month")))
+    return (
+        calendar.join(monthly, "sale_month", "left")
+        .withColumns({name: money_or_zero(name) for name in movements})
+        .select(
+            "sale_month",
+            previous.alias("previous"),
+            "new",
+            "won_back",
+            "expansion",
+            "contraction",
+            (previous - F.col("carried")).alias("lost"),
+            "revenue",
+        )
+    )
+
+
 def _with_segment(rows: DataFrame, rfm_results: DataFrame) -> DataFrame:
     return lookup_join(rows, rfm_results.select("customer_id", "rfm_segment"), ["customer_id"])
 

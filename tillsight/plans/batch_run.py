@@ -8,8 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions.columns import stacked
 from tillsight.operators import cleaning, customers, purchases, rfm
 from tillsight.plans import stages
+from tillsight.plans.inputs import Inputs
 from tillsight.session import run_together
 from tillsight.sources import csv_files
 from tillsight.sources.scratch import materialize
@@ -64,7 +66,7 @@ def resume_stopped_run(spark: SparkSession, data_dir: str, out_dir: str | None =
         build_missing_tables(store, lines, finished)
         RESUMABLE_TABLES[unfinished](lines, store).write.parquet(store.next_folder(unfinished))
     reused = build_missing_tables(store, lines)
-    return reduce(DataFrame.unionByName, (_control_totals(store, *it) for it in reused.items()))
+    return stacked(_control_totals(store, name, reused[name]) for name in reused)
 
 
 def _rows_per_customer(store: Store, name: str, column: str) -> DataFrame:
@@ -87,3 +89,18 @@ def run_all_stages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
     joined = reduce(lambda left, right: left.join(right, "customer_id", "left"), parts)
     return joined.fillna(0, ["n_returns", "prediction_rows"])
+
+
+def export_stage_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Hand the sales, customer, cluster and prediction tables to other tools as checked CSV."""
+    inputs, store = Inputs(spark, data_dir), Store(spark, out_dir)
+    features = stages.preprocess(store, inputs.table("invoice_lines"))
+    run_together(
+        spark,
+        lambda: store.write("rfm_results", rfm.rfm_results(features)),
+        lambda: stages.describe_clusters(store, inputs.segment_model().assign(features)),
+        lambda: store.write("prediction_data", inputs.prediction_data()),
+    )
+    return stages.export(store)

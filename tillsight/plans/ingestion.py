@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import cleaning, inspection
+from tillsight.operators import cleaning, inspection, typos
 from tillsight.plans import stages
 from tillsight.sources import csv_files
+from tillsight.sources.schemas import SALE
 from tillsight.sources.store import Store
 from tillsight.sources.tables import read_input
 
@@ -21,8 +22,9 @@ def ingest_invoice_files(
 
 def ingest_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List each malformed delivered line with its position and fault, for the sender to fix."""
-    parsed = csv_files.parse_lines(csv_files.read_delivered_lines(spark, data_dir))
-    return Store(spark, out_dir).write("quarantine", csv_files.rejected_lines(parsed).distinct())
+    lines = csv_files.read_delivered_lines(spark, data_dir, keep_resent=True)
+    rejected = csv_files.rejected_lines(csv_files.parse_lines(lines))
+    return Store(spark, out_dir).write("quarantine", rejected.distinct())
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +52,11 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.audit(read_input(spark, data_dir, "invoice_lines"))
 
 
+def unusual_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the sales that look mistyped for their product, before they distort the segments."""
+    return typos.unusual_lines(clean_sales(spark, data_dir))
+
+
 def build_customer_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -60,5 +67,5 @@ def build_customer_features(
 def export_sales_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export clean sales as CSV files for other tools and return what the files hold."""
     with Store(spark, out_dir).replacing("sales_csv") as folder:
-        csv_files.write_sales(clean_sales(spark, data_dir), folder)
-    return csv_files.read_sales(spark, folder)
+        csv_files.write_table(clean_sales(spark, data_dir), folder)
+    return csv_files.read_table(spark, folder, SALE)

@@ -30,6 +30,11 @@ def score_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.ranking_quality(_judged_scores(Inputs(spark, data_dir)), _PER_MODEL)
 
 
+def score_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many returning customers each model finds in its top tenth, top fifth and so on."""
+    return evaluation.gains(_judged_scores(Inputs(spark, data_dir)), _PER_MODEL)
+
+
 def value_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each model's served values were from the purchases that followed."""
     inputs = Inputs(spark, data_dir)

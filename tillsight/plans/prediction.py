@@ -15,6 +15,10 @@ from tillsight.sources.scratch import materialize
 from tillsight.sources.store import Store
 
 
+def _split_prediction_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(purchases.with_split(Inputs(spark, data_dir).prediction_data()))
+
+
 def purchase_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse sale lines into one purchase per customer and time."""
     return purchases.purchase_events(Inputs(spark, data_dir).sales())
@@ -51,7 +55,7 @@ def repurchase_classifier(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Learn whether a purchase is followed by another in 30 days, and predict every row."""
-    rows = materialize(purchases.with_split(Inputs(spark, data_dir).prediction_data()))
+    rows = _split_prediction_data(spark, data_dir)
     classifier = purchase.fit_classifier(rows)
     purchase.save_model(Store(spark, out_dir), purchase.CLASSIFIER, classifier)
     return trees.with_probability(rows, classifier).select(
@@ -67,11 +71,18 @@ def feature_importances(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Rank the predictors by how much the repurchase classifier relies on them."""
-    rows = materialize(purchases.with_split(Inputs(spark, data_dir).prediction_data()))
+    rows = _split_prediction_data(spark, data_dir)
     ranking = purchase.importances(spark, purchase.fit_classifier(rows))
     return Store(spark, out_dir).write("feature_importances", ranking)
 
 
+def permutation_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the predictors by how much the classifier's held-out predictions suffer without them."""
+    rows = _split_prediction_data(spark, data_dir)
+    classifier = purchase.fit_classifier(rows)
+    return explanation.permutation_importances(rows.where("is_test"), classifier, LABEL)
+
+
 def next_value_regressor(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.models import recommendation
-from tillsight.operators import baskets, revenue
+from tillsight.operators import baskets, retention, revenue
 from tillsight.operators.baskets import Baskets
 from tillsight.plans.inputs import Inputs
 from tillsight.sources.store import Store
@@ -28,6 +28,11 @@ def frequent_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.bundles(Baskets.of(sales, min_together=5, min_share=0.001))
 
 
+def replenishment_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the regularly bought products that customers are due to buy again, for reminders."""
+    return retention.replenishments_due(Inputs(spark, data_dir).sales())
+
+
 def recommend_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Recommend ten new products to each customer and check them against later purchases."""
     recommended = recommendation.recommend_and_check(Inputs(spark, data_dir).sales())

@@ -57,6 +57,11 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.rollup(Inputs(spark, data_dir).sales())
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each month's change in revenue into new, won-back, grown, shrunk and lost custom."""
+    return revenue.bridge(Inputs(spark, data_dir).sales())
+
+
 def weekday_hour_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show at which hours of the week each RFM segment buys, for timing its messages."""
     invoices = customers.invoice_totals(Inputs(spark, data_dir).sales())

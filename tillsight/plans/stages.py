@@ -2,14 +2,18 @@
 
     import -> preprocess -+-> segment -> publish
                           +-> train   -> score
+
+``export`` can follow any of them and hands on whatever has been stored so far.
 """
 
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tillsight.errors import MissingInputError
 from tillsight.models import clustering, purchase
 from tillsight.models.purchase import PurchaseModels
 from tillsight.operators import (
@@ -27,10 +31,25 @@ from tillsight.sources import csv_files
 from tillsight.sources.schemas import INVOICE_LINE, PREDICTORS
 from tillsight.sources.scratch import materialize
 from tillsight.sources.store import Store
-from tillsight.sources.tables import require_columns
+from tillsight.sources.tables import require_columns, small_table
 
 log = logging.getLogger(__name__)
 
+EXPORTED_TABLES = (
+    "raw_lines",
+    "clean_sales",
+    "return_lines",
+    "customer_features",
+    "rfm_results",
+    "clustered_customers",
+    "cluster_statistics",
+    "cluster_profiles",
+    "prediction_data",
+    "feature_importances",
+)
+
+_MANIFEST = {"table_name": "string", "n_columns": "int", "n_rows": "bigint", "is_intact": "boolean"}
+
 
 def import_lines(store: Store, lines: DataFrame) -> DataFrame:
     """Store delivered CSV lines as ``raw_lines``, ``quarantine`` and ``raw_profile``."""
@@ -150,4 +169,26 @@ def publish(store: Store, playbook: DataFrame) -> DataFrame:
 def score(store: Store, scoring_requests: DataFrame, playbook: DataFrame) -> DataFrame:
     """Answer requests with the saved models and store them as ``scored_requests``."""
     scored = PurchaseModels.load(store).score(requests.encode(scoring_requests))
-    return store.write("scored_requests", marketing.with_actions(scored.drop(*PREDICTORS), playbook))
+    answers = marketing.with_actions(scored.drop(*PREDICTORS), playbook)
+    return store.write("scored_requests", answers)
+
+
+def _export_table(store: Store, name: str) -> tuple[str, int, int, bool]:
+    table = store.read(name)
+    with store.replacing(f"csv/{name}") as folder:
+        csv_files.write_table(table, folder)
+    exported, stored = run_together(
+        store.spark,
+        inspection.fingerprint(csv_files.read_table(store.spark, folder, dict(table.dtypes))).first,
+        inspection.fingerprint(csv_files.without_null_words(table)).first,
+    )
+    return name, len(table.columns), exported.n_rows, exported == stored
+
+
+def export(store: Store) -> DataFrame:
+    """Write the stored stage tables to ``csv/<table>``, read them back and store ``csv_manifest``."""
+    exports = [partial(_export_table, store, name) for name in EXPORTED_TABLES if store.has(name)]
+    if not exports:
+        raise MissingInputError(f"{store.root} holds no stage table; run the import stage first.")
+    manifest = small_table(store.spark, run_together(store.spark, *exports), _MANIFEST)
+    return store.write("csv_manifest", manifest)

@@ -1,35 +1,30 @@
-"""Invoice files in CSV: importing delivered lines and exporting clean sales."""
+"""CSV files: importing delivered invoice lines and exporting tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.errors import MissingInputError
-from tillsight.operators.ordered import RunningSum, over_ordered_groups
+from tillsight.operators.joins import lookup_join
 from tillsight.sources import filesystem
-from tillsight.sources.schemas import INVOICE_LINE, SALE, ddl
+from tillsight.sources.schemas import INVOICE_LINE, ddl
 from tillsight.sources.scratch import materialize
 from tillsight.sources.tables import input_path, read_input
 
-# Column titles of the CSV layout, in the order of the clean sales table.
-HEADER = (
-    "InvoiceNo",
-    "StockCode",
-    "Description",
-    "Quantity",
-    "InvoiceDate",
-    "UnitPrice",
-    "CustomerID",
-    "Country",
-    "Year",
-    "Month",
-    "Day",
-    "DayOfWeek",
-    "Hour",
-    "TotalPrice",
-    "IsReturn",
-)
+# The column titles that are not simply the column's name in CamelCase.
+_TITLES = {
+    "customer_id": "CustomerID",
+    "r_quartile": "R_Quartile",
+    "f_quartile": "F_Quartile",
+    "m_quartile": "M_Quartile",
+    "rfm_score": "RFM_Score",
+    "rfm_segment": "RFM_Segment",
+    "cluster_id": "Cluster",
+    "customers": "Count",
+}
 
 # Field values that stand for a missing value.
 NULL_WORDS = ("", "NA", "N/A", "null", "NaN")
@@ -59,22 +54,46 @@ _FIELD_FORMS = {
 }
 
 
-def read_delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the delivered files: the ``export_lines`` table, or else ``*.csv`` files."""
+def title_of(column: str) -> str:
+    """The heading of a column in CSV files."""
+    return _TITLES.get(column, column.title().replace("_", ""))
+
+
+def read_delivered_lines(
+    spark: SparkSession, data_dir: str, keep_resent: bool = False
+) -> DataFrame:
+    """The lines of the delivered files: the ``export_lines`` table, or else ``*.csv`` files.
+
+    Lines that were sent again count once. ``keep_resent`` spares the shuffle that this takes, for
+    callers that are about to discard most lines anyway.
+    """
     if filesystem.exists(spark, input_path(data_dir, "export_lines")):
-        return read_input(spark, data_dir, "export_lines")
+        lines = read_input(spark, data_dir, "export_lines")
+        return lines if keep_resent else lines.distinct()
     if not filesystem.find(spark, str(data_dir), "*.csv"):
         raise MissingInputError(f"{data_dir} holds neither 'export_lines' nor any CSV file.")
-    text = spark.read.text(str(data_dir), pathGlobFilter="*.csv").select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        F.regexp_replace("value", "^\ufeff", "").alias("line_text"),
+    return _numbered_lines(spark.read.text(str(data_dir), pathGlobFilter="*.csv"))
+
+
+def _numbered_lines(files: DataFrame) -> DataFrame:
+    """Number the lines of text files from the sizes of their blocks, without sorting the text."""
+    text = materialize(
+        files.select(
+            F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+            F.regexp_replace("value", "^\ufeff", "").alias("line_text"),
+        )
+    )
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
+    shifts = materialize(
+        text.groupBy("file_name", "block")
+        .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
+        .select("file_name", "block", (last_line_no - F.col("last_place")).alias("shift"))
     )
-    numbered = over_ordered_groups(
-        materialize(text), ["file_name"], ["block", "place"], line_no=RunningSum(F.lit(1))
+    return lookup_join(text, shifts, ["file_name", "block"]).select(
+        "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line_text"
     )
-    return numbered.select("file_name", "line_no", "line_text")
 
 
 def _has_form(text: Column, form: str) -> Column:
@@ -117,7 +136,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         for name in _FIELD_FORMS
     )
     fault = F.coalesce(F.when(~_has_form(line, _RECORD), "structure"), *field_faults)
-    is_skipped = (line == "") | line.startswith(f"{HEADER[0]},")
+    is_skipped = (line == "") | line.startswith(title_of("invoice_no") + ",")
     record = F.struct(
         *INVOICE_LINE, is_skipped.alias("is_skipped"), F.when(~is_skipped, fault).alias("reason")
     )
@@ -140,16 +159,20 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select("file_name", "line_no", "line_text", "reason")
 
 
-def write_sales(sales: DataFrame, folder: str) -> None:
-    """Write clean sales into a new folder of UTF-8 CSV files, each with a header."""
-    titled = sales.select(*SALE).toDF(*HEADER)
+def write_table(table: DataFrame, folder: str) -> None:
+    """Write a table into a new folder of UTF-8 CSV files, each with a header."""
+    titled = table.toDF(*map(title_of, table.columns))
     titled.write.options(**DIALECT, header=True, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
 
 
-def read_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Read exported sales back; text that spells a missing value becomes null."""
-    titled = ddl(dict(zip(HEADER, SALE.values(), strict=True)))
+def read_table(spark: SparkSession, folder: str, layout: Mapping[str, str]) -> DataFrame:
+    """Read an exported table back by its declared layout."""
+    titled = ddl({title_of(name): kind for name, kind in layout.items()})
     reader = spark.read.schema(titled).options(**DIALECT, header=True, multiLine=True)
-    sales = reader.csv(folder, mode="FAILFAST").toDF(*SALE)
-    texts = [name for name, kind in SALE.items() if kind == "string"]
-    return sales.withColumns({name: _unless_missing(F.col(name)) for name in texts})
+    return without_null_words(reader.csv(folder, mode="FAILFAST").toDF(*layout))
+
+
+def without_null_words(table: DataFrame) -> DataFrame:
+    """Turn text that spells a missing value into null, as CSV cannot tell the two apart."""
+    texts = [name for name, kind in table.dtypes if kind == "string"]
+    return table.withColumns({name: _unless_missing(F.col(name)) for name in texts})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.errors import InvalidModelError
@@ -69,21 +69,24 @@ class SegmentModel:
         return self.scaler.transform(customers).select("customer_id", *SCALED_FEATURES)
 
     def assign(self, customers: DataFrame) -> DataFrame:
-        """Add the nearest centre's ``cluster_id``, ties to the smallest, and its ``distance``."""
-        candidates = ", ".join(map(_candidate, self.cluster_ids, self.centres.tolist()))
-        typed = F.expr(f"array({candidates})").cast("array<struct<squared: double, id: bigint>>")
+        """Add the nearest centre's ``cluster_id``, ties to the smallest, and its ``distance``.
+
+        The centres are looped over as an array. Spelled out one by one, ten of them already make
+        the generated code too long for the JVM to compile.
+        """
+        centres, ids = F.lit(self.centres.tolist()), F.lit(list(self.cluster_ids))
         return (
             self.scaler.transform(customers)
-            .withColumn("nearest", F.array_min(typed))
+            .withColumn("nearest", F.array_min(F.zip_with(centres, ids, _candidate)))
             .select(
                 *customers.columns,
-                F.col("nearest.id").alias("cluster_id"),
+                F.col("nearest.id").cast("bigint").alias("cluster_id"),
                 F.sqrt("nearest.squared").alias("distance"),
             )
         )
 
 
-def _candidate(cluster_id: int, centre: list[float]) -> str:
-    """SQL for the squared distance to one centre, paired with its id."""
-    terms = (f"pow({z} - {at!r}D, 2)" for z, at in zip(SCALED_FEATURES, centre, strict=True))
-    return f"struct({' + '.join(terms)}, {cluster_id}L)"
+def _candidate(centre: Column, cluster_id: Column) -> Column:
+    """The squared distance to one centre, paired with its id."""
+    squared = sum((F.col(name) - centre[axis]) ** 2 for axis, name in enumerate(SCALED_FEATURES))
+    return F.struct(squared.alias("squared"), cluster_id.alias("id"))

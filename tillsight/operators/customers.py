@@ -37,17 +37,17 @@ def snapshot_of(table: DataFrame, time: str) -> Column:
     return shop_time(table.agg(F.max(time)).first()[0])
 
 
-def customer_codes(sales: DataFrame) -> DataFrame:
+def customer_codes(sales: DataFrame, *by: str) -> DataFrame:
     """One row per customer and invoice, with its sums, and one per customer and product.
 
     Both distinct counts follow from this single shuffle, whose key spreads even the largest
-    account over all tasks.
+    account over all tasks. ``by`` names further columns to tell rows apart by.
     """
     is_invoice = F.col("is_invoice")
     code = F.when(is_invoice, F.col("invoice_no")).otherwise(F.col("stock_code"))
     return (
         sales.withColumn("is_invoice", F.explode(F.lit([True, False])))
-        .groupBy("customer_id", "is_invoice", code.alias("code"))
+        .groupBy("customer_id", *by, "is_invoice", code.alias("code"))
         .agg(
             F.max(F.when(is_invoice, F.col("invoice_date"))).alias("last_sale"),
             F.sum(F.when(is_invoice, F.col("total_price"))).alias("monetary"),

@@ -165,7 +165,7 @@ def _find_cuts(df: DataFrame, keys: Sequence[str], position: Column) -> _Cuts |
     if row_count <= task_rows(spark):
         return None
     most_slices = min(SLICES_PER_TASK * parallelism(spark), MAX_CUTS // 2)
-    slice_rows = max(task_rows(spark) // 2, row_count // most_slices, 1)
+    slice_rows = max(task_rows(spark) // (2 * SLICES_PER_TASK), row_count // most_slices, 1)
     step = min(SAMPLES_PER_SLICE, slice_rows)
     group = F.xxhash64(F.lit(SEED), *keys)
     sample = df.select(*keys, position.alias("position")).sample(step / slice_rows, SEED)

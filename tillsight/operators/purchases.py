@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.dates import calendar_predictors, elapsed_days
 from tillsight.functions.draws import SEED, TEST_SHARE, is_held_out
 from tillsight.functions.rules import REPURCHASE_DAYS
-from tillsight.operators.customers import snapshot_of
+from tillsight.operators.customers import customer_codes, snapshot_of
 from tillsight.operators.ordered import (
     Following,
     Measure,
@@ -36,11 +36,16 @@ _BASKET = ("quantity", "total_price", "unique_products")
 
 def purchase_events(sales: DataFrame) -> DataFrame:
     """One purchase per customer and exact time, with its first invoice and basket figures."""
-    return sales.groupBy(*PURCHASE_KEY).agg(
-        F.min("invoice_no").alias("invoice_no"),
-        F.sum("quantity").alias("quantity"),
-        F.sum("total_price").cast("double").alias("total_price"),
-        F.count_distinct("stock_code").alias("unique_products"),
+    is_invoice = F.col("is_invoice")
+    return (
+        customer_codes(sales, "invoice_date")
+        .groupBy(*PURCHASE_KEY)
+        .agg(
+            F.min(F.when(is_invoice, F.col("code"))).alias("invoice_no"),
+            F.sum("total_items").alias("quantity"),
+            F.sum("monetary").cast("double").alias("total_price"),
+            F.count_if(~is_invoice).alias("unique_products"),
+        )
     )
 
 

@@ -12,6 +12,7 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillsight.errors import MissingInputError
 from tillsight.models import clustering, purchase
@@ -26,7 +27,7 @@ from tillsight.operators import (
     requests,
     rfm,
 )
-from tillsight.session import cached, run_together
+from tillsight.session import run_together
 from tillsight.sources import csv_files
 from tillsight.sources.schemas import INVOICE_LINE, PREDICTORS
 from tillsight.sources.scratch import materialize
@@ -53,13 +54,18 @@ _MANIFEST = {"table_name": "string", "n_columns": "int", "n_rows": "bigint", "is
 
 def import_lines(store: Store, lines: DataFrame) -> DataFrame:
     """Store delivered CSV lines as ``raw_lines``, ``quarantine`` and ``raw_profile``."""
-    with cached(csv_files.parse_lines(lines.distinct())) as parsed:
-        raw = store.write("raw_lines", csv_files.accepted_lines(parsed))
-        reports = store.write_all(
-            {"quarantine": csv_files.rejected_lines(parsed), "raw_profile": inspection.profile(raw)}
-        )
-    log.info("Imported %d lines as %s", reports["raw_profile"].first().n_rows, raw.dtypes)
-    return raw
+    text_if_rejected = F.when(F.isnotnull("reason"), F.col("line_text"))
+    parsed = materialize(csv_files.parse_lines(lines).withColumn("line_text", text_if_rejected))
+    accepted = csv_files.accepted_lines(parsed)
+    stored = store.write_all(
+        {
+            "raw_lines": accepted,
+            "quarantine": csv_files.rejected_lines(parsed),
+            "raw_profile": inspection.profile(accepted),
+        }
+    )
+    log.info("Imported %d lines as %s", stored["raw_profile"].first().n_rows, accepted.dtypes)
+    return stored["raw_lines"]
 
 
 def preprocess(store: Store, lines: DataFrame | None = None) -> DataFrame:

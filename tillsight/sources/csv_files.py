@@ -43,8 +43,10 @@ DIALECT = {
 ROWS_PER_FILE = 1_000_000
 
 # Spark's CSV reader and casts forgive stray quotes, spaces and partial dates; these forms do not.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
-_RECORD = rf"{_FIELD}(?:,{_FIELD}){{{len(INVOICE_LINE) - 1}}}"
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_PLAIN_TEXT = r'[^,"]*+'
+_FIELDS = rf'(?:(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT}),){{{len(INVOICE_LINE)}}}'
+_NEXT_FIELD = rf'\G"?((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?,'
 _WHOLE_NUMBER = r"-?[0-9]+(?:\.0)?"
 _FIELD_FORMS = {
     "quantity": _WHOLE_NUMBER,
@@ -104,16 +106,19 @@ def _unless_missing(text: Column) -> Column:
     return F.when(~text.isin(*NULL_WORDS), text)
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+def _fields(line: Column) -> Column:
+    """A line's fields without their enclosing quotes; null if it is quoted wrongly."""
+    ended = F.concat(line, F.lit(","))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(
+        _has_form(ended, _FIELDS), F.regexp_extract_all(ended, F.lit(_NEXT_FIELD), 1)
+    )
 
 
 def _typed(name: str) -> Column:
     """A field as its declared type; null if it is missing, malformed or does not fit."""
     text = F.col(f"{name}_text")
     if name not in _FIELD_FORMS:
-        return text
+        return F.replace(text, F.lit('""'), F.lit('"'))
     number = F.substring_index(text, ".", 1) if INVOICE_LINE[name] == "bigint" else text
     return F.when(_has_form(text, _FIELD_FORMS[name]), number.try_cast(INVOICE_LINE[name]))
 
@@ -126,23 +131,23 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     because ``from_csv`` keeps state between rows, so that one odd line can garble the next.
     """
     line = F.col("line_text")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
     texts = {
-        f"{name}_text": _unless_missing(_unquoted(F.get("fields", place)))
+        f"{name}_text": _unless_missing(F.get("fields", place))
         for place, name in enumerate(INVOICE_LINE)
     }
     field_faults = (
         F.when(F.col(name).isNull() & F.col(f"{name}_text").isNotNull(), name)
         for name in _FIELD_FORMS
     )
-    fault = F.coalesce(F.when(~_has_form(line, _RECORD), "structure"), *field_faults)
+    is_record = F.array_size("fields").eqNullSafe(len(INVOICE_LINE))
+    fault = F.coalesce(F.when(~is_record, "structure"), *field_faults)
     is_skipped = (line == "") | line.startswith(title_of("invoice_no") + ",")
     record = F.struct(
         *INVOICE_LINE, is_skipped.alias("is_skipped"), F.when(~is_skipped, fault).alias("reason")
     )
     # Filters do not move below a generator, so they test these results instead of parsing again.
     return (
-        lines.withColumn("fields", fields)
+        lines.withColumn("fields", _fields(line))
         .withColumns(texts)
         .withColumns({name: _typed(name) for name in INVOICE_LINE})
         .select(*lines.columns, F.inline(F.array(record)))

@@ -222,6 +222,15 @@ def test_contributions_are_the_mean_gain_over_all_orders_of_factors(spark, plant
     ]
 
 
+def test_shuffling_hurts_only_the_predictors_that_matter(planted, either_size):
+    is_test = F.xxhash64(*PREDICTORS) % 2 == 0
+    forest = trees.fit_forest_classifier(planted.where(~is_test), "label", trees=20)
+    ranking = explanation.permutation_importances(planted.where(is_test), forest, "label")
+    increases = dict(rows(ranking, "feature", "brier_increase"))
+    assert min(increases.pop("days_since_prev_purchase"), increases.pop("purchase_count")) > 0.1
+    assert list(increases.values()) == pytest.approx([0] * 6, abs=0.01)
+
+
 def test_a_fit_ignores_the_layout_and_survives_saving(spark, planted):
     forest = trees.fit_forest_classifier(planted, "label", trees=5)
     store = Store(spark)

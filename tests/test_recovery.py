@@ -1,7 +1,8 @@
 """Incremental and streaming jobs under late lines, repeats and failures halfway."""
 
+import random
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -9,7 +10,16 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import at, line, rows, table, write_rows
+from tests.support import (
+    assert_same_table,
+    at,
+    line,
+    rows,
+    run_sql,
+    table,
+    write_rows,
+    write_tables,
+)
 from tillsight.errors import TillsightError
 from tillsight.incremental.features import CustomerLedger
 from tillsight.incremental.sales import SalesTable
@@ -174,6 +184,40 @@ def test_conversions_do_not_depend_on_which_stream_runs_ahead(spark, tmp_path):
     assert rows(job.result()) == [(*contact, at("2021-01-05"), 10)]
 
 
+@pytest.mark.parametrize(
+    ("job_class", "name"),
+    [
+        (RepurchaseLabels, "stream_repurchase_labels"),
+        (ActiveSpells, "stream_active_spells"),
+        (CampaignConversions, "stream_campaign_conversions"),
+    ],
+)
+def test_timelines_are_right_after_every_batch(spark, tmp_path, monkeypatch, job_class, name):
+    """Batches reach back by different amounts, one has no sale, and gaps are often just 31 days."""
+    monkeypatch.setattr("tillsight.sources.batches.BATCHES_PER_SNAPSHOT", 3)
+    rng, feed, lines, contacts = random.Random(9), Feed(spark, tmp_path, job_class), [], []
+
+    def moments(steps):
+        for step in rng.choices(steps, k=12):
+            nudge = timedelta(microseconds=rng.choice((0, 0, 1)))
+            yield rng.randrange(6), at("2021-01-01") + step * timedelta(days=15.5) + nudge
+
+    for steps, quantity in [
+        (range(0, 6), 1),
+        (range(6, 10), 1),
+        (range(9, 13), 1),
+        (range(13, 15), 0),
+        (range(18, 20), 1),
+        (range(2, 19), 1),
+    ]:
+        sold = [line("1", customer, time, quantity=quantity) for customer, time in moments(steps)]
+        sent = [(n, 1, *moment) for n, moment in enumerate(moments(steps), len(contacts))]
+        job = feed.run(invoice_lines=sold, campaign_contacts=sent)
+        lines, contacts = lines + sold, contacts + sent
+        so_far = write_tables(tmp_path / "all", invoice_lines=lines, campaign_contacts=contacts)
+        assert_same_table(job.result().toArrow(), run_sql(so_far, name))
+
+
 def test_centres_move_halfway_per_batch_and_every_version_can_be_loaded(spark, tmp_path):
     along_spend = np.outer([0.0, 1000.0], np.eye(7)[2])
     model = SegmentModel(Scaler({"monetary": (0.0, 1.0)}), (4, 8), along_spend)

@@ -44,6 +44,13 @@ def test_the_whole_run_stores_every_stage_and_agrees_with_sql(spark, small_dir,
     for name in ("quarantine", "cluster_statistics", "feature_importances", "model_measures"):
         assert not store.read(name).isEmpty()
 
+    manifest = stages.export(store)
+    assert rows(manifest, "table_name", "is_intact") == [
+        (name, True) for name in sorted(stages.EXPORTED_TABLES)
+    ]
+    exported = next(Path(store.location("csv/rfm_results")).glob("*.csv")).read_text()
+    assert exported.startswith("CustomerID,Recency,Frequency,Monetary,R_Quartile,F_Quartile,")
+
 
 @pytest.mark.parametrize(
     ("stage", "message"),
@@ -52,6 +59,7 @@ def test_the_whole_run_stores_every_stage_and_agrees_with_sql(spark, small_dir,
         ("segment", "'customer_features'; run the preprocess stage"),
         ("train", "'clean_sales'; run the preprocess stage"),
         ("score", "'repurchase_model', 'next_value_model'; run the train stage"),
+        ("export", "no stage table; run the import stage"),
     ],
 )
 def test_a_stage_names_what_has_to_run_before_it(spark, tiny_dir, stage, message):

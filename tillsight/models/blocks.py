@@ -6,7 +6,6 @@ hand on a matrix of sums whose size does not depend on the number of customers.
 
 from __future__ import annotations
 
-import math
 import sys
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager
@@ -17,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.session import cached, parallelism
+from tillsight.session import cached, tasks_for
 
 BLOCK_ROWS = 4096
 ROWS_PER_TASK = 2000
@@ -36,8 +35,7 @@ ship_with_tasks(__name__)
 
 def kept_for_passes(points: DataFrame) -> AbstractContextManager[DataFrame]:
     """Spread vectors evenly over as many tasks as they can keep busy, and cache them there."""
-    tasks = min(math.ceil(points.count() / ROWS_PER_TASK), parallelism(points.sparkSession))
-    return cached(points.repartition(max(tasks, 1)))
+    return cached(points.repartition(tasks_for(points, ROWS_PER_TASK)))
 
 
 def as_matrix(table: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -95,6 +93,6 @@ def squared_distances(block: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return total
 
 
-def memberships(distances: np.ndarray) -> np.ndarray:
-    """1 where a centre is a point's nearest, ties going to the first, and otherwise 0."""
-    return (distances.argmin(axis=0) == np.arange(len(distances))[:, None]).astype(float)
+def memberships(labels: np.ndarray, clusters: int) -> np.ndarray:
+    """A row per cluster and a column per point: 1 where the point belongs, and otherwise 0."""
+    return (labels == np.arange(clusters)[:, None]).astype(float)

@@ -12,13 +12,16 @@ from tillsight.functions.draws import SEED, uniform_draw
 from tillsight.models import trees
 from tillsight.operators.ordered import Following, over_ordered_groups
 from tillsight.operators.quantiles import exact_quantiles
-from tillsight.session import parallelism
+from tillsight.session import tasks_for
 from tillsight.sources.schemas import CALENDAR_PREDICTORS, PREDICTORS
 from tillsight.sources.schemas import HISTORY_PREDICTORS as FACTORS
 
 # A blend is a bit mask that says which factors keep the customer's own value.
 _BLENDS = 2 ** len(FACTORS)
 
+# Cases that make a task worth starting; the forest scores each of them many times.
+_TASK_ROWS = 500
+
 # Contributions below this are rounding noise.
 _NEGLIGIBLE = 1e-12
 
@@ -54,7 +57,7 @@ def explain(cases: DataFrame, classifier: RandomForestClassificationModel) -> Da
         for place, factor in enumerate(FACTORS)
     }
     blends = (
-        cases.repartition(parallelism(cases.sparkSession), "customer_id")
+        cases.repartition(tasks_for(cases, _TASK_ROWS), "customer_id")
         .withColumn("blend", F.explode(F.lit(list(range(_BLENDS)))))
         .withColumns(blended)
     )
@@ -102,7 +105,7 @@ def permutation_importances(
     paired = over_ordered_groups(held_out, [], [draw], lender=Following(own))
     borrowed = F.coalesce("lender", own)
     trials = (
-        paired.repartition(parallelism(held_out.sparkSession), draw)
+        paired.repartition(tasks_for(held_out, _TASK_ROWS), draw)
         .withColumn("feature", F.explode(F.lit([None, *PREDICTORS])))
         .select(
             "feature",

@@ -61,6 +61,11 @@ class Clustering:
         """How far each centre is from its members' mean, squared."""
         return np.square(self.means - self.centres).sum(axis=1)
 
+    @property
+    def variances(self) -> np.ndarray:
+        """The mean squared distance of each cluster's members from their mean."""
+        return self.moved_by(1.0).inertias / np.maximum(self.sizes, 1)
+
     @property
     def is_settled(self) -> bool:
         """Whether no cluster is empty and another step would gain next to nothing."""
@@ -89,8 +94,9 @@ def as_points(vectors: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 def _member_totals(vectors: np.ndarray, weights: np.ndarray | float, centres: np.ndarray):
+    """Per centre its members' count, inertia and vector sum; ties go to the first centre."""
     distances = squared_distances(vectors, centres)
-    members = memberships(distances) * weights
+    members = memberships(distances.argmin(axis=0), len(centres)) * weights
     inertias = (members * distances).sum(axis=1)
     return np.column_stack([members.sum(axis=1), inertias, members @ vectors])
 

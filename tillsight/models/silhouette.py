@@ -3,9 +3,9 @@
 The exact figure compares everybody with everybody, and MLlib's shortcut needs squared distances,
 which rank clusterings differently. Instead, each cluster has a bounded number of randomly drawn
 anchors whose exact silhouette is measured against all customers. Every customer also gets a cheap
-rough score from the two nearest centres, and a regression on that score corrects the anchors'
-mean for whoever was drawn. The error is a few thousandths, and none for a cluster small enough to
-consist of anchors.
+rough score from the clusters' means and variances, and a regression on that score corrects the
+anchors' mean for whoever was drawn. The error is a few thousandths, and none for a cluster small
+enough to consist of anchors.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ def silhouettes(
     drawn = as_matrix(filter_blocks(points, is_any_anchor).toArrow())
 
     def totals(block: np.ndarray) -> np.ndarray:
-        return _totals_per_cluster(block[:, :-1], drawn[:, :-1], centre_sets)
+        return _totals_per_cluster(block[:, :-1], drawn[:, :-1], clusterings)
 
     ends = np.cumsum([len(centres) for centres in centre_sets])
     summed = sum_over_blocks(points, totals, (len(drawn) + 1, int(ends[-1])))
@@ -64,24 +64,29 @@ def silhouettes(
     return [_estimate(clustering, rate, drawn, sums) for clustering, rate, sums in parts]
 
 
+def _labels(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return squared_distances(vectors, centres).argmin(axis=0)
+
+
 def _is_anchor(points: np.ndarray, centres: np.ndarray, rates: np.ndarray) -> np.ndarray:
-    return points[:, -1] < rates[squared_distances(points[:, :-1], centres).argmin(axis=0)]
+    return points[:, -1] < rates[_labels(points[:, :-1], centres)]
 
 
-def _rough_scores(distances: np.ndarray) -> np.ndarray:
-    nearest, second = np.partition(distances, 1, axis=0)[:2]
-    return 1 - np.sqrt(nearest / second)
+def _rough_scores(vectors: np.ndarray, labels: np.ndarray, clustering: Clustering) -> np.ndarray:
+    """Silhouettes by root mean squared distance, which follows from a mean and a variance."""
+    typical = np.sqrt(squared_distances(vectors, clustering.means).T + clustering.variances)
+    return _scores(labels, typical * clustering.sizes, clustering.sizes)
 
 
 def _totals_per_cluster(
-    vectors: np.ndarray, anchors: np.ndarray, centre_sets: Sequence[np.ndarray]
+    vectors: np.ndarray, anchors: np.ndarray, clusterings: Sequence[Clustering]
 ) -> np.ndarray:
     """A column per cluster: the sum of rough scores, then each anchor's summed distances to it."""
     members, rough_sums = [], []
-    for centres in centre_sets:
-        distances = squared_distances(vectors, centres)
-        members.append(memberships(distances))
-        rough_sums.append(members[-1] @ _rough_scores(distances))
+    for clustering in clusterings:
+        labels = _labels(vectors, clustering.centres)
+        members.append(memberships(labels, len(clustering.centres)))
+        rough_sums.append(members[-1] @ _rough_scores(vectors, labels, clustering))
     in_cluster = np.vstack(members).T
 
     # |a - v|^2 = -2 a.v + |a|^2 + |v|^2, arranged as a single matrix product.
@@ -94,7 +99,8 @@ def _totals_per_cluster(
     return np.vstack(rows)
 
 
-def _exact_scores(labels: np.ndarray, distance_sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def _scores(labels: np.ndarray, distance_sums: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Silhouettes from each point's summed distances to every cluster; 0 for a lone member."""
     is_own = labels[:, None] == np.arange(len(sizes))
     fellows = sizes[labels] - 1
     within = distance_sums[is_own] / np.maximum(fellows, 1)
@@ -108,9 +114,10 @@ def _estimate(
     clustering: Clustering, rates: np.ndarray, drawn: np.ndarray, sums: np.ndarray
 ) -> Silhouette:
     is_anchor = _is_anchor(drawn, clustering.centres, rates)
-    distances = squared_distances(drawn[is_anchor, :-1], clustering.centres)
-    labels, rough = distances.argmin(axis=0), _rough_scores(distances)
-    exact = _exact_scores(labels, sums[1:][is_anchor], clustering.sizes)
+    anchors = drawn[is_anchor, :-1]
+    labels = _labels(anchors, clustering.centres)
+    rough = _rough_scores(anchors, labels, clustering)
+    exact = _scores(labels, sums[1:][is_anchor], clustering.sizes)
     means = np.array(
         [
             _corrected_mean(exact[labels == label], rough[labels == label], rough_mean)

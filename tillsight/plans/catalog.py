@@ -39,12 +39,13 @@ _SQL_FOLDER = resources.files("tillsight.plans") / "sql"
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every function of the job modules that takes ``(spark, data_dir)``, by name."""
+    """Every public function of the job modules that takes ``(spark, data_dir)``, by name."""
     return {
         name: function
         for module in JOB_MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function)
+        and not name.startswith("_")
         and function.__module__ == module.__name__
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }

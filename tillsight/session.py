@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -36,6 +37,11 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+def tasks_for(table: DataFrame, rows_per_task: int) -> int:
+    """How many tasks a written table can keep busy when ``rows_per_task`` make one worthwhile."""
+    return max(min(math.ceil(table.count() / rows_per_task), parallelism(table.sparkSession)), 1)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     in_session = inheritable_thread_target(spark)

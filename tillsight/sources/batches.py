@@ -10,9 +10,10 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.functions.dates import day_of
 from tillsight.sources.schemas import ddl
 from tillsight.sources.store import Store
 
@@ -25,13 +26,23 @@ def _in_layout(rows: DataFrame, layout: Mapping[str, str]) -> DataFrame:
 
 
 class AppendTable:
-    """A table to which every batch adds rows."""
+    """A table to which every batch adds rows.
+
+    ``time`` is an SQL expression that dates a row, for reading only the recent ones. Its day is
+    stored as well, because Spark skips Parquet files by dates but not by times without a zone.
+    """
 
     def __init__(
-        self, store: Store, name: str, layout: Mapping[str, str], prefix: str = "batch"
+        self,
+        store: Store,
+        name: str,
+        layout: Mapping[str, str],
+        time: str | None = None,
+        prefix: str = "batch",
     ) -> None:
         self.store = store
         self.layout = dict(layout)
+        self.time = time
         self._stem = f"{name}/{prefix}-"
 
     def batches(self, before: float = math.inf) -> dict[int, str]:
@@ -45,33 +56,45 @@ class AppendTable:
 
     def add(self, rows: DataFrame, batch: int) -> DataFrame:
         """Make ``rows`` the content of a batch and return them as stored."""
-        return self.store.write(f"{self._stem}{batch:010d}", _in_layout(rows, self.layout))
-
-    def read(self, before: float = math.inf, since: int = 0) -> DataFrame:
-        """The rows of the batches from ``since`` up to but excluding ``before``."""
+        typed = _in_layout(rows, self.layout)
+        if self.time:
+            typed = typed.withColumn("_day", day_of(F.expr(self.time))).sortWithinPartitions("_day")
+        return self.store.write(f"{self._stem}{batch:010d}", typed).drop("_day")
+
+    def read(
+        self, before: float = math.inf, since: int = 0, after: Column | None = None
+    ) -> DataFrame:
+        """The rows of batches ``since`` to ``before - 1``, optionally only ``after`` a time."""
         folders = [folder for batch, folder in self.batches(before).items() if batch >= since]
         if not folders:
             nulls = (f"CAST(NULL AS {kind}) AS {column}" for column, kind in self.layout.items())
             return self.store.spark.range(1).selectExpr(*nulls).limit(0)
-        return self.store.spark.read.schema(ddl(self.layout)).parquet(*folders)
+        rows = self.store.spark.read.schema(ddl({**self.layout, "_day": "date"})).parquet(*folders)
+        if after is not None:
+            rows = rows.where((F.col("_day") >= day_of(after)) & (F.expr(self.time) > after))
+        return rows.drop("_day")
 
 
 class KeyedTable:
     """A table in which every batch inserts, replaces or deletes rows by key.
 
     A batch writes only its changes, and readers keep the newest row of each key. An occasional
-    full snapshot keeps the number of batches to merge small. Filters on key columns reach the
-    files, so a table with a time in its key can be read from a point in time onwards.
+    full snapshot keeps the number of batches to merge small. ``time``, if any, is a key column.
     """
 
     def __init__(
-        self, store: Store, name: str, layout: Mapping[str, str], key: Sequence[str]
+        self,
+        store: Store,
+        name: str,
+        layout: Mapping[str, str],
+        key: Sequence[str],
+        time: str | None = None,
     ) -> None:
         self.layout = dict(layout)
         self.key = list(key)
         stored = {**layout, "_batch": "bigint", "_is_deleted": "boolean"}
-        self._changes = AppendTable(store, name, stored)
-        self._snapshots = AppendTable(store, name, stored, prefix="snapshot")
+        self._changes = AppendTable(store, name, stored, time)
+        self._snapshots = AppendTable(store, name, stored, time, prefix="snapshot")
 
     def last_batch(self) -> int | None:
         """The number of the newest batch, if any."""
@@ -101,9 +124,9 @@ class KeyedTable:
         changes = self._changes.read(before=batch + 1, since=batch)
         return changes.where("NOT _is_deleted").select(*self.layout)
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The table as the batches below ``before`` left it."""
-        return self._merged(before).select(*self.layout)
+    def read(self, before: float = math.inf, after: Column | None = None) -> DataFrame:
+        """The table as the batches below ``before`` left it, optionally only ``after`` a time."""
+        return self._merged(before, after).select(*self.layout)
 
     def _apply(self, changes: DataFrame, batch: int) -> None:
         self._snapshot_if_due(batch)
@@ -115,13 +138,13 @@ class KeyedTable:
         batches = self._changes.batches(before)
         return snapshot, [batch for batch in batches if snapshot is None or batch > snapshot]
 
-    def _merged(self, before: float) -> DataFrame:
+    def _merged(self, before: float, after: Column | None = None) -> DataFrame:
         snapshot, later = self._since_snapshot(before)
         if snapshot is None:
-            rows = self._changes.read(before)
+            rows = self._changes.read(before, after=after)
         else:
-            rows = self._snapshots.read(before, since=snapshot)
-            rows = rows.unionByName(self._changes.read(before, since=snapshot + 1))
+            rows = self._snapshots.read(before, snapshot, after)
+            rows = rows.unionByName(self._changes.read(before, snapshot + 1, after))
         if len(later) + (snapshot is not None) > 1:
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_batch")))
             rows = rows.withColumn("_age", age).where("_age = 1")

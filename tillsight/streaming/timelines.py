@@ -33,6 +33,7 @@ from tillsight.streaming.job import Flow, StreamJob
 
 _PURCHASE = {"customer_id": "bigint", "invoice_date": "timestamp_ntz", "total_price": MONEY}
 _CONTACT = ("contact_id", "campaign_id", "customer_id", "sent_at")
+_ACTIVITY_TIME = "coalesce(sent_at, invoice_date)"
 
 
 def _sale_amounts(lines: DataFrame) -> DataFrame:
@@ -55,22 +56,24 @@ class RepurchaseLabels(StreamJob):
     def __init__(self, store: Store) -> None:
         super().__init__(store)
         self.clock = SalesClock(store, "label_clock")
-        self.purchase_parts = AppendTable(store, "purchase_parts", _PURCHASE)
-        self.labels = KeyedTable(store, "repurchase_labels", SETTLED_LABEL, PURCHASE_KEY)
+        self.purchase_parts = AppendTable(store, "purchase_parts", _PURCHASE, time="invoice_date")
+        self.labels = KeyedTable(
+            store, "repurchase_labels", SETTLED_LABEL, PURCHASE_KEY, time="invoice_date"
+        )
 
     def flows(self, lines: DataFrame) -> list[Flow]:
         return [Flow("repurchase_labels", _sale_amounts(lines), self.store_batch)]
 
     def store_batch(self, sales: DataFrame, batch: int) -> None:
         """Relabel the customers who bought, and those whose waiting time has just run out."""
-        time = F.col("invoice_date")
         arrived = self.purchase_parts.add(purchase_values(sales), batch)
         clock = self.clock.advance(arrived, "invoice_date", "invoice_date", batch)
-        known = self.purchase_parts.read(before=batch + 1)
-        has_run_out = (time > horizon_of(clock.previous)) & (time <= horizon_of(clock.latest))
-        affected = _customers_in(known.where(has_run_out).unionByName(arrived))
-        recent = materialize(purchases_after(_of_customers(known, affected), clock.horizon))
-        stored = _of_customers(self.labels.read(before=batch).where(time > clock.horizon), affected)
+        waiting = self.purchase_parts.read(before=batch, after=horizon_of(clock.previous))
+        run_out = waiting.where(F.col("invoice_date") <= horizon_of(clock.latest))
+        affected = _customers_in(run_out.unionByName(arrived))
+        known = _of_customers(self.purchase_parts.read(before=batch + 1), affected)
+        recent = materialize(purchases_after(known, clock.horizon))
+        stored = _of_customers(self.labels.read(before=batch, after=clock.horizon), affected)
         self.labels.revise(stored, settled_labels(recent, clock.latest), batch)
 
     def result(self) -> DataFrame:
@@ -85,7 +88,9 @@ class ActiveSpells(StreamJob):
     def __init__(self, store: Store) -> None:
         super().__init__(store)
         self.clock = SalesClock(store, "spell_clock")
-        self.spells = KeyedTable(store, "active_spells", spells.SPELL, spells.SPELL_KEY)
+        self.spells = KeyedTable(
+            store, "active_spells", spells.SPELL, spells.SPELL_KEY, time="ended_at"
+        )
 
     def flows(self, lines: DataFrame) -> list[Flow]:
         return [Flow("active_spells", _sale_amounts(lines), self.store_batch)]
@@ -94,7 +99,7 @@ class ActiveSpells(StreamJob):
         """Extend and join the recent spells, and flag those that have just lapsed."""
         arrived = materialize(spells.fragments(sales))
         clock = self.clock.advance(arrived, "started_at", "ended_at", batch)
-        recent = self.spells.read(before=batch).where(F.col("ended_at") > clock.horizon)
+        recent = self.spells.read(before=batch, after=clock.horizon)
         pieces = recent.drop("is_lapsed").unionByName(arrived)
         self.spells.revise(recent, spells.merge(pieces, clock.latest), batch)
 
@@ -110,8 +115,10 @@ class CampaignConversions(StreamJob):
     def __init__(self, store: Store) -> None:
         super().__init__(store)
         activity = {**_PURCHASE, **{column: CONVERSION[column] for column in _CONTACT}}
-        self.activity = AppendTable(store, "contacts_and_purchases", activity)
-        self.conversions = KeyedTable(store, "campaign_conversions", CONVERSION, _CONTACT)
+        self.activity = AppendTable(store, "contacts_and_purchases", activity, time=_ACTIVITY_TIME)
+        self.conversions = KeyedTable(
+            store, "campaign_conversions", CONVERSION, _CONTACT, time="sent_at"
+        )
 
     def flows(self, contacts: DataFrame, lines: DataFrame) -> list[Flow]:
         both = sent_contacts(contacts).unionByName(_sale_amounts(lines), allowMissingColumns=True)
@@ -123,13 +130,12 @@ class CampaignConversions(StreamJob):
             F.sum("total_price").alias("total_price")
         )
         arrived = self.activity.add(reduced, batch)
-        oldest = arrived.agg(F.min(F.coalesce("sent_at", "invoice_date"))).first()[0]
-        horizon, affected = horizon_of(shop_time(oldest)), _customers_in(arrived)
-        is_recent = F.col("sent_at") > horizon
-        known = _of_customers(self.activity.read(before=batch + 1), affected)
-        contacts = known.where(is_recent).select(*_CONTACT).distinct()
-        purchases = purchase_values(known.where(F.col("invoice_date") > horizon))
-        stored = _of_customers(self.conversions.read(before=batch).where(is_recent), affected)
+        horizon = horizon_of(shop_time(arrived.agg(F.min(F.expr(_ACTIVITY_TIME))).first()[0]))
+        affected = _customers_in(arrived)
+        known = _of_customers(self.activity.read(before=batch + 1, after=horizon), affected)
+        contacts = known.where("contact_id IS NOT NULL").select(*_CONTACT).distinct()
+        purchases = purchase_values(known.where("contact_id IS NULL"))
+        stored = _of_customers(self.conversions.read(before=batch, after=horizon), affected)
         self.conversions.revise(stored, conversions(contacts, purchases), batch)
 
     def result(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """Companions, bundles and recommendations against counting by hand."""
 
+import math
 import random
 from collections import Counter
 from datetime import timedelta
@@ -70,6 +71,17 @@ def test_standing_orders_for_a_whole_catalogue_are_not_paired_up(spark):
     ]
 
 
+def test_the_subsets_of_a_repeated_order_are_looked_up_once(spark):
+    """Basket by basket, the bundles of four alone would take half a billion rows."""
+    sales = spark.range(600_000).selectExpr(
+        "string(id DIV 30) AS invoice_no", "string(id % 30) AS stock_code"
+    )
+    found = baskets.bundles(Baskets.of(sales, 5))
+    assert rows(found.groupBy("size", "baskets").count()) == [
+        (size, 20_000, math.comb(30, size)) for size in (2, 3, 4)
+    ]
+
+
 def test_recommendations_prefer_companions_and_fill_up_with_bestsellers(spark):
     contents = [{"pot", "lid"}] * 3 + [{"mug"}] * 9 + [{"pot"}, {"pot", "lid", "mug", "jar"}]
     found = recommendation.recommend(as_sales(spark, contents), count=2).where("customer_id > 10")

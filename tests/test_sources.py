@@ -110,6 +110,15 @@ def test_a_failed_write_leaves_the_earlier_table_in_force(spark, tmp_path):
     assert rows(store.read("numbers")) == [(1,)]
 
 
+def test_tables_written_together_are_replaced_together(spark):
+    store = Store(spark)
+    store.write("sound", spark.range(1))
+    faulty = spark.range(1).selectExpr("string(raise_error('made up for the test')) AS id")
+    with pytest.raises(Exception, match="made up for the test"):
+        store.write_all({"sound": spark.range(3), "faulty": faulty})
+    assert rows(store.read("sound")) == [(0,)] and not store.has("faulty")
+
+
 def test_a_repeated_batch_replaces_itself(spark):
     log = AppendTable(Store(spark), "log", {"id": "bigint"})
     assert rows(log.read()) == []

@@ -43,6 +43,7 @@ def test_the_whole_run_stores_every_stage_and_agrees_with_sql(spark, small_dir,
     assert PurchaseModels.load(store).classifier.getNumTrees == 100
     for name in ("quarantine", "cluster_statistics", "feature_importances", "model_measures"):
         assert not store.read(name).isEmpty()
+    assert stages.score_customers(store).count() == len(expected)
 
     manifest = stages.export(store)
     assert rows(manifest, "table_name", "is_intact") == [
@@ -59,6 +60,7 @@ def test_the_whole_run_stores_every_stage_and_agrees_with_sql(spark, small_dir,
         ("segment", "'customer_features'; run the preprocess stage"),
         ("train", "'clean_sales'; run the preprocess stage"),
         ("score", "'repurchase_model', 'next_value_model'; run the train stage"),
+        ("score_customers", "'next_value_model'; run the train stage"),
         ("export", "no stage table; run the import stage"),
     ],
 )

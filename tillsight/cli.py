@@ -35,6 +35,7 @@ STAGES: dict[str, Callable[[Store, Inputs], DataFrame | None]] = {
     "score": lambda store, data: stages.score(
         store, data.table("scoring_requests"), data.table("playbook_actions")
     ),
+    "score_customers": lambda store, _: stages.score_customers(store),
     "export": lambda store, _: stages.export(store),
 }
 

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from tillsight.errors import InvalidModelError
 from tillsight.models.scaler import Scaler
+from tillsight.session import run_together
 from tillsight.sources.schemas import INPUT_TABLES, SCALED_FEATURES
 from tillsight.sources.store import Store
-from tillsight.sources.tables import small_table
+from tillsight.sources.tables import input_path, read_input, small_table
+
+SEGMENT_MODEL = "segment_model"
 
 # Centres travel inside the query plan, which is only sensible for a model of bounded size.
 MAX_CENTRES = 1000
@@ -44,20 +47,28 @@ class SegmentModel:
             raise InvalidModelError("A centre of the segment model holds a non-finite value.")
         return cls(Scaler.from_table(scaler), tuple(row[0] for row in rows), positions)
 
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> SegmentModel:
+        """Load a model from the tables ``feature_scaler`` and ``segment_centres`` in a folder."""
+        scaler = read_input(spark, folder, "feature_scaler")
+        return cls.from_tables(scaler, read_input(spark, folder, "segment_centres"))
+
     @classmethod
     def load(cls, store: Store) -> SegmentModel:
         """Load the model that ``save`` left in a store."""
-        store.require("feature_scaler", "segment_centres", stage="segment")
-        return cls.from_tables(store.read("feature_scaler"), store.read("segment_centres"))
+        store.require(SEGMENT_MODEL, stage="segment")
+        return cls.read(store.spark, store.location(SEGMENT_MODEL))
 
     def save(self, store: Store) -> None:
-        """Store the model as two tables in the layout of the model input tables."""
-        store.write_all(
-            {
-                "feature_scaler": self.scaler.to_table(store.spark),
-                "segment_centres": self.centres_table(store.spark),
-            }
-        )
+        """Store both tables as one version, so that centres are never read with another scaler."""
+        spark = store.spark
+        scaler, centres = self.scaler.to_table(spark), self.centres_table(spark)
+        with store.replacing(SEGMENT_MODEL) as folder:
+            run_together(
+                spark,
+                lambda: scaler.write.parquet(input_path(folder, "feature_scaler")),
+                lambda: centres.write.parquet(input_path(folder, "segment_centres")),
+            )
 
     def centres_table(self, spark: SparkSession) -> DataFrame:
         """One row per cluster with its centre."""

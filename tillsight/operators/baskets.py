@@ -13,11 +13,11 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.functions.columns import stacked
 from tillsight.functions.numbers import ratio
 from tillsight.operators.joins import lookup_join
 from tillsight.operators.ordered import RunningSum, over_ordered_groups
@@ -87,6 +87,12 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct(*_PAIR), swapped)), *others)
 
 
+def _fingerprint(member: str) -> Column:
+    """An aggregate of 128 bits that tells sets apart without gathering their members."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), member)).alias(f"half_{half}") for half in (0, 1))
+    return F.struct(*halves).alias("fingerprint")
+
+
 def _leaders(rows: DataFrame, group: str, order: list[Column | str], count: int) -> DataFrame:
     """The first rows of each group; Spark thins them in every task before the shuffle."""
     position = F.row_number().over(Window.partitionBy(group).orderBy(*order))
@@ -158,15 +164,14 @@ def _large_basket_partners(
     """Partners that could reach a product's bar through large baskets alone.
 
     This concerns only products that are in at least that many large baskets. Those in the very
-    same ones, told by a 128-bit fingerprint, have the same partners there, so one of them is
-    counted for all: a standing order for the whole catalogue is read once, not once per product.
+    same ones have the same partners there, so one of them is counted for all: a standing order for
+    the whole catalogue is read once, not once per product.
     """
     exposed = bars.where("large_baskets >= bar").select("product", "bar")
-    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "basket")) for half in range(2)))
     groups = materialize(
         lookup_join(large, exposed, ["product"])
         .groupBy("product", "bar")
-        .agg(fingerprint.alias("fingerprint"))
+        .agg(_fingerprint("basket"))
     )
     delegates = groups.groupBy("fingerprint").agg(F.min("product").alias("product"))
     visits = materialize(lookup_join(large, delegates, ["product"]).drop("product"))
@@ -240,10 +245,29 @@ def _larger_candidates(bundles: DataFrame, size: int) -> DataFrame:
     return materialize(candidates.select(*members))
 
 
+def _bundle_entries(baskets: Baskets, pairs: DataFrame) -> DataFrame:
+    """The entries that bundles of three or more could use, given the bundles of two.
+
+    Baskets that agree in all those products are represented by one, with their number as
+    ``copies``, so that the subsets of a standing order are looked up only once.
+    """
+    paired = pairs.select(F.explode(F.array(*_members(2))).alias("product")).distinct()
+    entries = lookup_join(baskets.entries.select("basket", "product"), paired, ["product"], "semi")
+    representatives = materialize(
+        entries.groupBy("basket")
+        .agg(_fingerprint("product"), F.count("*").alias("size"))
+        .where("size > 2")
+        .groupBy("fingerprint")
+        .agg(F.min("basket").alias("basket"), F.count("*").alias("copies"))
+        .drop("fingerprint")
+    )
+    return materialize(lookup_join(entries, representatives, ["basket"]))
+
+
 def _grow(occurrences: DataFrame, candidates: DataFrame, entries: DataFrame) -> DataFrame:
     """The baskets that hold each candidate, given those that hold all but its last product."""
     *stem, newest = candidates.columns
-    holds_newest = entries.withColumnRenamed("product", newest)
+    holds_newest = entries.select("basket", F.col("product").alias(newest))
     grown = lookup_join(occurrences, candidates, stem)
     return grown.join(holds_newest.hint("shuffle_hash"), ["basket", newest], "semi")
 
@@ -270,10 +294,7 @@ def bundles(baskets: Baskets) -> DataFrame:
     found = materialize(
         _pair_counts(baskets).where("product < partner").toDF(*_members(2), "baskets")
     )
-    paired = found.select(F.explode(F.array(*_members(2))).alias("product")).distinct()
-    entries = materialize(
-        lookup_join(baskets.entries.select("basket", "product"), paired, ["product"], "semi")
-    )
+    entries = _bundle_entries(baskets, found)
     singles = entries.withColumnRenamed("product", "member_1")
     occurrences = _grow(singles, found.select(*_members(2)), entries)
     named = [_named(baskets, found, 2)]
@@ -283,8 +304,8 @@ def bundles(baskets: Baskets) -> DataFrame:
             occurrences = materialize(occurrences)
         found = materialize(
             occurrences.groupBy(*_members(size))
-            .agg(F.count("*").alias("baskets"))
+            .agg(F.sum("copies").alias("baskets"))
             .where(F.col("baskets") >= baskets.min_together)
         )
         named.append(_named(baskets, found, size))
-    return reduce(DataFrame.unionByName, named)
+    return stacked(named)

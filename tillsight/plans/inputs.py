@@ -36,7 +36,7 @@ class Inputs:
 
     def segment_model(self) -> SegmentModel:
         """The segment model in use."""
-        return SegmentModel.from_tables(self.table("feature_scaler"), self.table("segment_centres"))
+        return SegmentModel.read(self.spark, self.data_dir)
 
     def clustered(self) -> DataFrame:
         """The customers with their features and their cluster under the model in use."""

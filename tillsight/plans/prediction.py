@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.models import explanation, forecast, purchase, trees, validation
-from tillsight.models.purchase import LABEL, TARGET, PurchaseModels
+from tillsight.models.purchase import LABEL, TARGET
 from tillsight.operators import purchases, requests
 from tillsight.plans import stages
 from tillsight.plans.inputs import Inputs
@@ -127,8 +127,7 @@ def score_customers(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Train and save the models, then score every customer as of the latest sale."""
     store, events = Store(spark, out_dir), Inputs(spark, data_dir).purchases()
     stages.train_on(store, events)
-    scored = PurchaseModels.load(store).score(purchases.current_predictors(events))
-    return store.write("customer_scores", scored.drop("band"))
+    return stages.score_customers(store, events)
 
 
 def explain_customer_scores(

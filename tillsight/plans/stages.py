@@ -1,7 +1,7 @@
 """The stages of the batch run. Each reads stored results of earlier ones and stores its own.
 
     import -> preprocess -+-> segment -> publish
-                          +-> train   -> score
+                          +-> train   -> score, score_customers
 
 ``export`` can follow any of them and hands on whatever has been stored so far.
 """
@@ -150,10 +150,14 @@ def train_on(store: Store, purchase_events: DataFrame) -> DataFrame:
     return store.write("model_measures", purchase.measures_table(store.spark, *measures))
 
 
+def _stored_purchases(store: Store) -> DataFrame:
+    store.require("clean_sales", stage="preprocess")
+    return purchases.purchase_events(store.read("clean_sales"))
+
+
 def train(store: Store) -> DataFrame:
     """Train both purchase models on the stored ``clean_sales``; return their measures."""
-    store.require("clean_sales", stage="preprocess")
-    return train_on(store, materialize(purchases.purchase_events(store.read("clean_sales"))))
+    return train_on(store, materialize(_stored_purchases(store)))
 
 
 def publish(store: Store, playbook: DataFrame) -> DataFrame:
@@ -179,6 +183,18 @@ def score(store: Store, scoring_requests: DataFrame, playbook: DataFrame) -> Dat
     return store.write("scored_requests", answers)
 
 
+def score_customers(store: Store, purchase_events: DataFrame | None = None) -> DataFrame:
+    """Score every customer with the saved models and store them as ``customer_scores``.
+
+    Works on the stored ``clean_sales`` unless ``purchase_events`` are given.
+    """
+    models = PurchaseModels.load(store)
+    if purchase_events is None:
+        purchase_events = _stored_purchases(store)
+    scored = models.score(purchases.current_predictors(purchase_events))
+    return store.write("customer_scores", scored.drop("band"))
+
+
 def _export_table(store: Store, name: str) -> tuple[str, int, int, bool]:
     table = store.read(name)
     with store.replacing(f"csv/{name}") as folder:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,13 +76,19 @@ class Store:
         """Replace the table ``name`` and return it as stored."""
         with self.replacing(name) as folder:
             df.write.parquet(folder)
-        return self.spark.read.schema(df.schema).parquet(folder)
+        return self._as_stored(df, folder)
 
     def write_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace several independent tables side by side and return them as stored."""
-        writes = (partial(self.write, name, df) for name, df in tables.items())
-        return dict(zip(tables, run_together(self.spark, *writes), strict=True))
+        """Write tables side by side and return them as stored; if one fails, none is replaced."""
+        with ExitStack() as pending:
+            folders = {name: pending.enter_context(self.replacing(name)) for name in tables}
+            writes = (partial(df.write.parquet, folders[name]) for name, df in tables.items())
+            run_together(self.spark, *writes)
+        return {name: self._as_stored(df, folders[name]) for name, df in tables.items()}
 
     def read(self, name: str) -> DataFrame:
         """The table ``name`` as last written to the end."""
         return self.spark.read.parquet(self.location(name))
+
+    def _as_stored(self, df: DataFrame, folder: str) -> DataFrame:
+        return self.spark.read.schema(df.schema).parquet(folder)

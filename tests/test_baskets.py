@@ -38,10 +38,13 @@ def test_companions_do_not_depend_on_which_baskets_count_as_large(spark, ordinar
     counts = Counter(pair for basket in contents for pair in permutations(basket, 2))
     expected = []
     for code in sorted(set().union(*contents)):
-        partners = sorted((-n, other) for (own, other), n in counts.items() if own == code and n > 2)
+        partners = sorted(
+            (-n, other) for (own, other), n in counts.items() if own == code and n > 2
+        )
         expected += [(code, place, other, -n) for place, (n, other) in enumerate(partners[:3], 1)]
 
     indexed = Baskets.of(as_sales(spark, contents), 3, ordinary_size=ordinary_size)
+    assert indexed.has_large == (ordinary_size < 100)
     found = baskets.companions(indexed, best=3)
     assert rows(found, "stock_code", "position", "partner_code", "together") == expected
 
@@ -50,9 +53,11 @@ def test_companions_do_not_depend_on_which_baskets_count_as_large(spark, ordinar
 def test_no_bundle_is_missing(spark, ordinary_size):
     contents = random_baskets(1)
     counts = Counter(
-        subset for basket in contents for n in (2, 3, 4) for subset in combinations(sorted(basket), n)
+        codes for basket in contents for n in (2, 3, 4) for codes in combinations(sorted(basket), n)
+    )
+    expected = sorted(
+        (*(*codes, "", "")[:4], len(codes), n) for codes, n in counts.items() if n > 4
     )
-    expected = sorted((*(*codes, "", "")[:4], len(codes), n) for codes, n in counts.items() if n > 4)
     found = baskets.bundles(Baskets.of(as_sales(spark, contents), 5, ordinary_size=ordinary_size))
     assert rows(found.drop("support")) == expected
 
@@ -105,7 +110,8 @@ def test_recommendations_are_new_complete_and_beat_the_bestseller_list(spark, sm
     found = products.recommend_products(spark, small_dir).toPandas().sort_values("position")
     assert set(found.customer_id) == set(owned.index)
     assert set(found.stock_code) <= set(chart)
-    assert list(found.bought_later) == [p in later for p in zip(found.customer_id, found.stock_code)]
+    suggested = zip(found.customer_id, found.stock_code)
+    assert list(found.bought_later) == [item in later for item in suggested]
     bestseller_hits = 0
     for customer, own in found.groupby("customer_id"):
         assert list(own.position) == list(range(1, 11))

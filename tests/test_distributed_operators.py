@@ -35,10 +35,10 @@ def largest_task_share(df):
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_measures_match_a_loop_over_each_group(spark, either_size, keys):
     rng = random.Random(3)
-    records = [
-        (skewed_key(rng) if keys else "all", place, rng.randrange(9), rng.choice([None] * 15 + [place]))
-        for place in range(500)
-    ]
+    records = []
+    for place in range(500):
+        key = skewed_key(rng) if keys else "all"
+        records.append((key, place, rng.randrange(9), rng.choice([None] * 15 + [place])))
     expected = []
     for _, group in groupby(sorted(records), key=lambda record: record[0]):
         group = list(group)
@@ -69,7 +69,9 @@ def test_a_group_with_most_rows_is_windowed_by_many_tasks(spark):
 
 def test_quantiles_match_numpy_with_heavy_ties_and_tiny_groups(spark, either_size):
     rng = random.Random(4)
-    records = [(skewed_key(rng), rng.choice([1, 1, 1, rng.randrange(9)]), rng.random()) for _ in range(400)]
+    records = [
+        (skewed_key(rng), rng.choice([1, 1, 1, rng.randrange(9)]), rng.random()) for _ in range(400)
+    ]
     frame = stored(spark, records, key="string", tied="bigint", spread="double")
 
     grouped = exact_quantiles(frame, ["tied", "spread"], SHARES, by=["key"]).collect()
@@ -94,7 +96,10 @@ def test_lookup_join_matches_a_plain_join(spark, either_size, how):
 def test_a_hot_key_is_joined_by_many_tasks(spark):
     facts = spark.range(40_000).withColumn("key", F.greatest(F.col("id"), F.lit(36_000)))
     lookup = spark.range(40_000).toDF("key")
-    no_shortcuts = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    no_shortcuts = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     with settings(spark, {TASK_ROWS: "500", BROADCAST_ROWS: "0", **no_shortcuts}):
         assert largest_task_share(lookup_join(facts, lookup, ["key"])) < 0.3
 

@@ -39,6 +39,6 @@ def test_distinct_counts_from_sketches_are_within_five_percent(spark, data_dir):
         year = years[row.country, row.sale_month.year]
         month = year[year.month == row.sale_month.month]
         so_far = year[year.month <= row.sale_month.month]
-        exact = [month.customer_id.nunique(), month.invoice_no.nunique(), so_far.customer_id.nunique()]
+        exact = [ids.nunique() for ids in (month.customer_id, month.invoice_no, so_far.customer_id)]
         assert row.n_lines == len(month)
         assert list(row[3:]) == pytest.approx(exact, rel=0.05, abs=2)

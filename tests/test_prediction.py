@@ -70,7 +70,8 @@ def rank_correlation(first, second):
 
 def beats_the_training_mean(frame, actual, predicted):
     test, training_mean = frame[frame.is_test], frame[actual][~frame.is_test].mean()
-    return (test[actual] - test[predicted]).abs().mean() < (test[actual] - training_mean).abs().mean()
+    error = (test[actual] - test[predicted]).abs().mean()
+    return error < (test[actual] - training_mean).abs().mean()
 
 
 def same_rows(found, expected, key):
@@ -113,14 +114,16 @@ def test_reported_measures_are_those_of_the_held_out_rows(result):
     assert reported.f1 == pytest.approx(2 / (1 / reported.precision + 1 / reported.recall))
     test, reported = valued[valued.is_test], measures.loc["next_value"]
     assert reported.target_mean == pytest.approx(valued.next_purchase_value.mean())
-    assert reported.mae == pytest.approx((test.next_purchase_value - test.predicted_value).abs().mean())
+    errors = test.next_purchase_value - test.predicted_value
+    assert reported.mae == pytest.approx(errors.abs().mean())
     assert reported.mae < reported.baseline and pd.isna(reported.accuracy)
 
 
 def test_importances_rank_history_above_the_weekend(result):
     ranking = result("feature_importances").sort_values("position").set_index("feature")
     assert sorted(ranking.index) == sorted(PREDICTORS)
-    assert ranking.importance.sum() == pytest.approx(1) and ranking.importance.is_monotonic_decreasing
+    assert ranking.importance.sum() == pytest.approx(1)
+    assert ranking.importance.is_monotonic_decreasing
     history = ranking.position[["purchase_count", "days_since_prev_purchase"]]
     assert (history < ranking.position["is_weekend"]).all()
 
@@ -178,7 +181,8 @@ def test_tuning_keeps_customers_together_and_picks_the_lowest_brier_score(result
 def test_the_spend_forecast_beats_guessing(result, stated):
     events = stated("purchase_events")
     is_past = events.invoice_date <= events.invoice_date.max() - pd.Timedelta(days=365)
-    spend = events.assign(is_past=is_past).pivot_table("total_price", "customer_id", "is_past", "sum")
+    events = events.assign(is_past=is_past)
+    spend = events.pivot_table("total_price", "customer_id", "is_past", "sum")
     spend = spend.dropna(subset=[True]).fillna(0)
     found = result("forecast_customer_spend").set_index("customer_id").sort_index()
     np.testing.assert_allclose(found[["actual_spend", "past_spend"]], spend)

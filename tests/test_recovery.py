@@ -40,7 +40,7 @@ from tillsight.streaming.timelines import ActiveSpells, CampaignConversions, Rep
 
 @contextmanager
 def failing_at(name, after_commit=False):
-    """Make the block fail when a result in the folder ``name`` is about to be, or just was, complete."""
+    """Make the block fail just before, or just after, a result below ``name`` is complete."""
     touch = filesystem.touch
 
     def fail(spark, path):
@@ -92,7 +92,11 @@ def test_interrupted_and_replayed_loads_add_no_line_twice(spark, tmp_path):
 def test_a_failed_or_repeated_feature_merge_does_no_harm(spark):
     ledger = CustomerLedger(Store(spark))
     first = cleaning.sales(table(spark, "invoice_lines", [line("1", 1, "2021-03-01")]))
-    later = [line("1", 1, "2021-02-01", "A"), line("1", 1, "2021-02-01", "1"), line("2", 2, "2021-03-11")]
+    later = [
+        line("1", 1, "2021-02-01", "A"),
+        line("1", 1, "2021-02-01", "1"),
+        line("2", 2, "2021-03-11"),
+    ]
     second = cleaning.sales(table(spark, "invoice_lines", later))
     ledger.merge(first, 0)
     with failing_at("customer_totals"):

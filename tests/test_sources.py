@@ -58,7 +58,8 @@ def test_real_csv_files_are_imported_with_line_numbers(spark, tmp_path, either_s
         ("a.csv", 65, "quantity"),
         ("b.csv", 2, "invoice_date"),
     ]
-    assert ("country", 60, 60) in rows(store.read("raw_profile"), "column_name", "n_rows", "n_nulls")
+    profile = rows(store.read("raw_profile"), "column_name", "n_rows", "n_nulls")
+    assert ("country", 60, 60) in profile
 
 
 def test_any_text_is_imported_unchanged_and_no_line_affects_another(spark):
@@ -72,7 +73,8 @@ def test_any_text_is_imported_unchanged_and_no_line_affects_another(spark):
         for number, text in enumerate(texts)
     ]
     parsed = csv_files.parse_lines(table(spark, "export_lines", records))
-    assert rows(csv_files.accepted_lines(parsed, "line_no"), "line_no", "invoice_no", "country") == [
+    accepted = csv_files.accepted_lines(parsed, "line_no")
+    assert rows(accepted, "line_no", "invoice_no", "country") == [
         (number, text, text) for number, text in enumerate(texts)
     ]
 

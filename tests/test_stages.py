@@ -27,7 +27,8 @@ def test_the_whole_run_stores_every_stage_and_agrees_with_sql(spark, small_dir,
     def per_customer(name):
         return run_sql(tmp_path, name).to_pandas().groupby("customer_id")
 
-    expected = per_customer("rfm_scores").first()[["recency", "frequency", "monetary", "rfm_segment"]]
+    scores = per_customer("rfm_scores").first()
+    expected = scores[["recency", "frequency", "monetary", "rfm_segment"]].copy()
     counted = {
         "n_sales": "clean_sales",
         "n_returns": "return_lines",
@@ -81,7 +82,12 @@ def test_nothing_is_published_while_a_source_is_missing(spark, tiny_dir):
 def test_published_tables_equal_the_jobs_of_the_same_name(spark, tiny_dir):
     store = Store(spark)
     segmentation.refresh_dashboard_tables(spark, tiny_dir, store.root)
-    pages = ("segment_distribution", "cluster_comparison", "cluster_segment_mix", "cluster_strategies")
+    pages = (
+        "segment_distribution",
+        "cluster_comparison",
+        "cluster_segment_mix",
+        "cluster_strategies",
+    )
     for name in pages:
         assert_same_table(store.read(name).toArrow(), run_sql(tiny_dir, name))
 

@@ -1,4 +1,4 @@
-"""The business rules: RFM scores, cluster tiers, strategies, propensity bands and return on cost."""
+"""Business rules: RFM scores, cluster tiers, strategies, propensity bands and return on cost."""
 
 from __future__ import annotations
 

@@ -32,7 +32,7 @@ class CustomerLedger:
             self.totals.upsert(customers.totals_of(self.counted.add(codes, batch)), batch)
             return
         codes, key = materialize(codes), list(CODE_KEY)
-        # Joined this way round, a small batch is broadcast and the history is only scanned.
+        # In this direction, a small batch is broadcast and the history is only scanned.
         seen = self.counted.read(before=batch).join(codes, key, "semi")
         new = self.counted.add(codes.join(seen, key, "anti"), batch)
         buyers = codes.where("is_invoice").select("customer_id").distinct()

@@ -6,6 +6,7 @@ hand on a matrix of sums whose size does not depend on the number of customers.
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager
@@ -21,8 +22,8 @@ from tillsight.session import cached, tasks_for
 BLOCK_ROWS = 4096
 ROWS_PER_TASK = 2000
 
-# Up to this many tasks' sums are fetched as they are; more are first added up by a shuffle.
-DIRECT_SUMS = 16
+# Up to this many numbers are fetched straight from the tasks; more are first added up by a shuffle.
+DIRECT_SUMS = 1_000_000
 
 
 def ship_with_tasks(module_name: str) -> None:
@@ -75,7 +76,7 @@ def sum_over_blocks(
         yield _as_batch(np.column_stack([np.arange(shape[0]), total]), names)
 
     sums = points.mapInArrow(task_sum, ", ".join(f"{name} double" for name in names))
-    if points.rdd.getNumPartitions() > DIRECT_SUMS:
+    if points.rdd.getNumPartitions() * math.prod(shape) > DIRECT_SUMS:
         sums = sums.groupBy("row").agg(*map(F.sum, names[1:]))
     fetched = as_matrix(sums.toArrow())
     total = np.zeros(shape)

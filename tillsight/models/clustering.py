@@ -22,6 +22,9 @@ from tillsight.sources.tables import small_table
 CLUSTER_COUNTS = range(2, 11)
 OUTLIER_DEVIATIONS = 3.0
 
+# A sweep reports only means over all clusters, in which the clusters' errors partly cancel.
+SWEEP_ANCHORS = 400
+
 _CENTRE_REPORT = {**INPUT_TABLES["segment_centres"], "customers": "bigint", "inertia": "double"}
 
 
@@ -78,7 +81,7 @@ def sweep(
         if not feasible:
             return Sweep(scaler, {}, {})
         fitted = kmeans.fit(points, feasible, starts, seed)
-        scores = silhouettes(points, list(fitted.values()))
+        scores = silhouettes(points, list(fitted.values()), SWEEP_ANCHORS)
     return Sweep(scaler, fitted, {k: s.overall for k, s in zip(fitted, scores, strict=True)})
 
 

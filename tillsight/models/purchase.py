@@ -114,7 +114,8 @@ def judge_regressor(regressor: GBTRegressionModel, rows: DataFrame) -> dict:
 
 def measures_table(spark: SparkSession, *judgements: dict) -> DataFrame:
     """One row per judged model; measures that do not apply to a model are null."""
-    return small_table(spark, ([judged.get(m) for m in MEASURES] for judged in judgements), MEASURES)
+    rows = ([judged.get(measure) for measure in MEASURES] for judged in judgements)
+    return small_table(spark, rows, MEASURES)
 
 
 @dataclass(frozen=True)

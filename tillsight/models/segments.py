@@ -85,13 +85,14 @@ class SegmentModel:
         The centres are looped over as an array. Spelled out one by one, ten of them already make
         the generated code too long for the JVM to compile.
         """
-        centres, ids = F.lit(self.centres.tolist()), F.lit(list(self.cluster_ids))
+        centres = F.lit(self.centres.tolist()).cast("array<array<double>>")
+        ids = F.lit(list(self.cluster_ids)).cast("array<bigint>")
         return (
             self.scaler.transform(customers)
             .withColumn("nearest", F.array_min(F.zip_with(centres, ids, _candidate)))
             .select(
                 *customers.columns,
-                F.col("nearest.id").cast("bigint").alias("cluster_id"),
+                F.col("nearest.id").alias("cluster_id"),
                 F.sqrt("nearest.squared").alias("distance"),
             )
         )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.draws import SEED
 from tillsight.session import parallelism
-from tillsight.sources.schemas import PREDICTORS
+from tillsight.sources.schemas import PREDICTORS, PURCHASE_KEY
 from tillsight.sources.scratch import enable_checkpoints, materialize
 from tillsight.sources.tables import small_table
 
@@ -56,8 +56,10 @@ def _examples(
     if not count:
         layout = dict.fromkeys((*predictors, "label"), "double")
         return _assembled(small_table(spark, [[0.0] * len(layout)], layout), predictors)
+    # A fit leaves its cores idle between passes, so each may ask for twice its share of them.
     tasks = math.ceil(min(count / task_rows, parallelism(spark) * min(2 / fits, 1)))
-    place = F.xxhash64(*rows.columns)
+    key = [column for column in PURCHASE_KEY if column in rows.columns]
+    place = F.xxhash64(*key, *predictors, target)
     spread = rows.repartition(tasks, place).sortWithinPartitions(place)
     stored = materialize(spread.select(*predictors, F.col(target).cast("double").alias("label")))
     return _assembled(stored, predictors)
@@ -69,7 +71,6 @@ def _forest_settings(trees: int, max_depth: int, seed: int) -> dict:
         "maxDepth": max_depth,
         "seed": seed,
         "minWeightFractionPerNode": MIN_LEAF_SHARE,
-        "cacheNodeIds": True,
     }
 
 

@@ -71,7 +71,7 @@ def calibration(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _down_the_ranking(scored: DataFrame, by: Sequence[str], **measures: Measure) -> DataFrame:
-    """Per distinct probability its ``hits`` and ``misses``, and their sums from the highest down."""
+    """Per distinct probability its ``hits`` and ``misses``, and their sums from the top down."""
     levels = scored.groupBy(*by, "probability").agg(
         F.count_if(F.col("label") == 1).alias("hits"),
         F.count_if(F.col("label") == 0).alias("misses"),

@@ -29,6 +29,6 @@ def preview(table: DataFrame, first_by: str, rows: int = 5) -> DataFrame:
 
 
 def fingerprint(table: DataFrame) -> DataFrame:
-    """One row with ``n_rows`` and a ``checksum`` of all values that does not depend on row order."""
+    """One row with ``n_rows`` and a ``checksum`` of all values, whatever the order of the rows."""
     checksum = F.sum(F.hash(*table.columns).cast("decimal(18,0)"))
     return table.agg(F.count("*").alias("n_rows"), checksum.alias("checksum"))

@@ -18,18 +18,25 @@ SAMPLES_PER_SALT = 32
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: Literal["inner", "left", "semi", "anti"] = "inner",
+    costly_facts: bool = False,
 ) -> DataFrame:
     """Join ``facts`` with a narrow table that has one row, or a few, per key.
 
     The lookup is counted and broadcast if it is small. Otherwise both sides are shuffled, with
     the rows of hot keys salted over several tasks and their lookup rows repeated for each salt.
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Pass a written table as ``lookup``.
+    Finding those keys takes a scan, so ``costly_facts`` are written first rather than computed
+    twice. Pass a written table as ``lookup``.
     """
     keys = list(keys)
     if lookup.count() <= broadcast_rows(facts.sparkSession):
         return facts.join(F.broadcast(lookup), keys, how)
 
+    if costly_facts:
+        facts = materialize(facts)
     hot_keys = F.broadcast(_salts_of_hot_keys(facts, keys))
     salts = F.coalesce("_salts", F.lit(1))
     row_hash = F.xxhash64(*facts.columns)

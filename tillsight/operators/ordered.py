@@ -141,7 +141,7 @@ def _position(parts: Sequence[Column | str]) -> Column:
 
 @dataclass(frozen=True, eq=False)
 class _Cuts:
-    """The sorted array of ``count`` positions at which groups are cut, and a test for those groups."""
+    """The ``count`` sorted positions at which groups are cut, and a test for those groups."""
 
     positions: Column
     count: int
@@ -169,8 +169,9 @@ def _find_cuts(df: DataFrame, keys: Sequence[str], position: Column) -> _Cuts |
     step = min(SAMPLES_PER_SLICE, slice_rows)
     group = F.xxhash64(F.lit(SEED), *keys)
     sample = df.select(*keys, position.alias("position")).sample(step / slice_rows, SEED)
+    in_order = Window.partitionBy(*keys).orderBy("position")
     cuts = (
-        sample.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy("position")))
+        sample.withColumn("rank", F.row_number().over(in_order))
         .where(F.col("rank") % step == 0)
         .select(F.to_json("position", _JSON_OPTIONS).alias("json"), group.alias("group"))
         .take(MAX_CUTS)

@@ -55,7 +55,7 @@ def purchase_values(sales: DataFrame) -> DataFrame:
 
 
 def purchases_after(sales: DataFrame, start: Column) -> DataFrame:
-    """The ``purchase_values`` after ``start``, each customer's older ones folded into their last."""
+    """The ``purchase_values`` after ``start``, a customer's older ones folded into their last."""
     recent_time = F.when(F.col("invoice_date") > start, F.col("invoice_date"))
     return (
         sales.groupBy("customer_id", recent_time.alias("recent_time"))

@@ -114,7 +114,8 @@ def bridge(sales: DataFrame) -> DataFrame:
 
 
 def _with_segment(rows: DataFrame, rfm_results: DataFrame) -> DataFrame:
-    return lookup_join(rows, rfm_results.select("customer_id", "rfm_segment"), ["customer_id"])
+    segments = rfm_results.select("customer_id", "rfm_segment")
+    return lookup_join(rows, segments, ["customer_id"], costly_facts=True)
 
 
 def weekly_pattern(purchases: DataFrame, rfm_results: DataFrame) -> DataFrame:

@@ -50,3 +50,8 @@ class Inputs:
     def prediction_data(self) -> DataFrame:
         """Each repeat purchase with its predictors and label."""
         return purchases.prediction_data(self.purchases())
+
+    def training_rows(self) -> DataFrame:
+        """The prediction data without its invoice numbers, which no model uses and cost a sort."""
+        events = purchases.purchase_events(self.sales()).drop("invoice_no")
+        return purchases.prediction_data(materialize(events))

@@ -45,4 +45,4 @@ def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per predictor how far scoring requests differ from the data the models learned from."""
     inputs = Inputs(spark, data_dir)
     valid = requests.encode(inputs.table("scoring_requests")).where("is_valid")
-    return evaluation.drift(inputs.prediction_data(), valid, PREDICTORS)
+    return evaluation.drift(inputs.training_rows(), valid, PREDICTORS)

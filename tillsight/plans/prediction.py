@@ -16,7 +16,7 @@ from tillsight.sources.store import Store
 
 
 def _split_prediction_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(purchases.with_split(Inputs(spark, data_dir).prediction_data()))
+    return materialize(purchases.with_split(Inputs(spark, data_dir).training_rows()))
 
 
 def purchase_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,12 +33,12 @@ def repurchase_training_set(
 
 def next_value_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair the eight predictors with the value of a following purchase."""
-    return purchases.next_value_data(Inputs(spark, data_dir).prediction_data())
+    return purchases.next_value_data(Inputs(spark, data_dir).training_rows())
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out a quarter of the prediction data, the same rows on every run."""
-    rows = purchases.with_split(Inputs(spark, data_dir).prediction_data())
+    rows = purchases.with_split(Inputs(spark, data_dir).training_rows())
     return rows.select(*PURCHASE_KEY, LABEL, "is_test")
 
 
@@ -103,7 +103,7 @@ def tune_repurchase_classifier(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Choose the forest's depth by cross-validation over customers and save the refitted winner."""
-    rows = materialize(Inputs(spark, data_dir).prediction_data())
+    rows = materialize(Inputs(spark, data_dir).training_rows())
     best_depth, predictions = validation.cross_validate_depths(rows)
     tuned = trees.fit_forest_classifier(rows, LABEL, max_depth=best_depth)
     purchase.save_model(Store(spark, out_dir), purchase.CLASSIFIER, tuned)
@@ -133,7 +133,7 @@ def score_customers(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def explain_customer_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Tell for each customer which factors raise or lower the repurchase probability, and how far."""
+    """Tell how far each factor raises or lowers each customer's repurchase probability."""
     events = Inputs(spark, data_dir).purchases()
     rows = materialize(purchases.with_split(purchases.prediction_data(events)))
     cases = purchases.current_predictors(events)

@@ -1,6 +1,8 @@
 WITH spending AS (
     SELECT
-        customer_id, date_trunc('month', invoice_date)::DATE AS sale_month, sum(total_price) AS spent
+        customer_id,
+        date_trunc('month', invoice_date)::DATE AS sale_month,
+        sum(total_price) AS spent
     FROM {clean_sales}
     GROUP BY ALL
 ), grid AS (

@@ -208,7 +208,7 @@ def _export_table(store: Store, name: str) -> tuple[str, int, int, bool]:
 
 
 def export(store: Store) -> DataFrame:
-    """Write the stored stage tables to ``csv/<table>``, read them back and store ``csv_manifest``."""
+    """Write the stored stage tables to ``csv/<table>``, check them and store ``csv_manifest``."""
     exports = [partial(_export_table, store, name) for name in EXPORTED_TABLES if store.has(name)]
     if not exports:
         raise MissingInputError(f"{store.root} holds no stage table; run the import stage first.")

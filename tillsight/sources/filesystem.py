@@ -37,7 +37,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def make_session_folder(spark: SparkSession, parent: str) -> str:
-    """Create a folder with a new name below ``parent`` that is removed when the application ends."""
+    """Create a folder with a new name below ``parent`` that is removed with the application."""
     path = f"{parent}/tillsight-{uuid4().hex}"
     system, location = _resolve(spark, path)
     system.mkdirs(location)

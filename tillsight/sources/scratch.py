@@ -57,7 +57,7 @@ def new_path(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def step(spark: SparkSession) -> Iterator[None]:
-    """Give a block working space of its own, so that a job that never ends does not fill the disk."""
+    """Give a block working space of its own, so that an endless job does not fill the disk."""
     with filesystem.temporary_folder(spark, _application_folder(spark)) as folder:
         outer = _step_folder.set(folder)
         try:

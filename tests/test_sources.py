@@ -130,6 +130,15 @@ def test_a_repeated_batch_replaces_itself(spark):
     assert rows(log.read(before=1)) == [(0,), (1,)]
 
 
+def test_a_range_of_batches_is_found_across_changing_digits(spark):
+    log = AppendTable(Store(spark), "log", {"id": "bigint"})
+    for batch in (0, 98, 99, 100, 738_000):
+        log.add(spark.range(batch, batch + 1), batch)
+    assert list(log.batches(before=101, since=99)) == [99, 100]
+    assert list(log.batches(since=100)) == [100, 738_000]
+    assert list(log.batches(before=1, since=-1)) == [0] and not log.batches(before=0)
+
+
 def test_a_keyed_table_follows_upserts_and_deletes_across_snapshots(spark, monkeypatch):
     monkeypatch.setattr("tillsight.sources.batches.BATCHES_PER_SNAPSHOT", 3)
     layout = {"key": "int", "value": "int"}

@@ -1,9 +1,9 @@
 """Products that are bought together: exact companions and bundles.
 
 A basket of n products holds n² pairs, so one wholesale invoice could outweigh all others put
-together. Only baskets of bounded size are ever expanded, which keeps that work linear in the lines.
-Larger baskets count just as much, but are consulted by lookup, for the few pairs whose outcome they
-can still change.
+together. Only ordinary baskets, whose pairs fit into one task's share of rows, are ever expanded,
+which keeps that work linear in the lines. Larger baskets count just as much, but are consulted by
+lookup, for the pairs whose outcome they can still change.
 
 Products are numbered from the rarest up, so that the heavy steps handle integers and bundles grow
 from a rare product towards the few that are commoner.
@@ -21,15 +21,9 @@ from tillsight.functions.columns import stacked
 from tillsight.functions.numbers import ratio
 from tillsight.operators.joins import lookup_join
 from tillsight.operators.ordered import RunningSum, over_ordered_groups
-from tillsight.session import parallelism, run_together
+from tillsight.session import parallelism, run_together, task_rows
 from tillsight.sources.scratch import materialize
 
-ORDINARY_BASKET = 128
-
-# The lookup takes several passes. It is not worth starting while no basket exceeds this size and
-# the large ones hold fewer pairs than the ordinary ones.
-TOLERATED_BASKET = 1024
-
 LARGEST_BUNDLE = 4
 
 _PAIR = ["product", "partner"]
@@ -55,21 +49,21 @@ class Baskets:
         sales: DataFrame,
         min_together: int,
         min_share: float = 0.0,
-        ordinary_size: int = ORDINARY_BASKET,
+        ordinary_size: int | None = None,
     ) -> Baskets:
         """Index sales for sets that need ``min_together`` baskets and ``min_share`` of them all."""
+        if ordinary_size is None:
+            ordinary_size = math.isqrt(2 * task_rows(sales.sparkSession))
         items = materialize(
             sales.select(F.col("invoice_no").alias("basket"), "stock_code").distinct()
         )
-        sizes = materialize(items.groupBy("basket").agg(F.count("*").alias("size")))
-        is_large, pairs = F.col("size") > ordinary_size, F.col("size") ** 2
-        surplus = F.sum(F.when(is_large, pairs).otherwise(-pairs))
-        needs_lookup = F.bool_or(is_large) & ((F.max("size") > TOLERATED_BASKET) | (surplus > 0))
-        count, has_large = sizes.agg(F.count("*"), needs_lookup).first()
+        sizes = materialize(
+            items.groupBy("basket").agg((F.count("*") > ordinary_size).alias("is_large"))
+        )
+        count, large_count = sizes.agg(F.count("*"), F.count_if("is_large")).first()
         min_together = max(min_together, math.ceil(round(count * min_share, 6)))
-        if has_large:
-            large = sizes.where(is_large).select("basket", F.lit(True).alias("is_large"))
-            items = lookup_join(items, large, ["basket"], "left").fillna(False)
+        if large_count:
+            items = lookup_join(items, sizes.where("is_large"), ["basket"], "left").fillna(False)
         else:
             items = items.withColumn("is_large", F.lit(False))
         frequent = materialize(
@@ -82,7 +76,7 @@ class Baskets:
             over_ordered_groups(frequent, [], rarest_first, product=RunningSum(F.lit(1)))
         )
         entries = lookup_join(items, products.select("stock_code", "product"), ["stock_code"])
-        return cls(products, entries.drop("stock_code"), count, bool(has_large), min_together)
+        return cls(products, entries.drop("stock_code"), count, large_count > 0, min_together)
 
     def describe(self, rows: DataFrame, product: str, **details: str) -> DataFrame:
         """Add columns of ``products``, under new names, for the numbers in column ``product``."""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TASK_ROWS = "spark.tillsight.taskRows"
 BROADCAST_ROWS = "spark.tillsight.broadcastRows"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def build_session(app_name: str = "tillsight") -> SparkSession:
@@ -32,9 +33,11 @@ def broadcast_rows(spark: SparkSession) -> int:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """The number of tasks that a wide stage can have in this session."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    """The number of tasks that a wide stage should have; on one machine, by default its cores."""
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return context.defaultParallelism
+    return max(context.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def tasks_for(table: DataFrame, rows_per_task: int) -> int:

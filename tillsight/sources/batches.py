@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from tillsight.sources.store import Store
 # A keyed table is written out in full when reading it would mean merging this many batches.
 BATCHES_PER_SNAPSHOT = 16
 
+_LAST_BATCH = 9_999_999_999
+
 
 def _in_layout(rows: DataFrame, layout: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in layout.items()))
@@ -45,14 +48,19 @@ class AppendTable:
         self.time = time
         self._stem = f"{name}/{prefix}-"
 
-    def batches(self, before: float = math.inf) -> dict[int, str]:
-        """The folder of each complete batch with a number below ``before``."""
-        versions = self.store.versions(f"{self._stem}*").items()
+    def batches(self, before: float = math.inf, since: int = 0) -> dict[int, str]:
+        """The folder of each complete batch from ``since`` to ``before - 1``.
+
+        Only folders that share the leading digits of that range are looked into, so reading the
+        latest batches stays cheap as they pile up.
+        """
+        digits = commonprefix([f"{since:010d}", f"{min(before - 1, _LAST_BATCH):010d}"])
+        versions = self.store.versions(f"{self._stem}{digits}*").items()
         folders = {
             int(name.removeprefix(self._stem)): f"{self.store.path(name)}/{version}"
             for name, version in versions
         }
-        return {batch: folder for batch, folder in folders.items() if batch < before}
+        return {batch: folder for batch, folder in folders.items() if since <= batch < before}
 
     def add(self, rows: DataFrame, batch: int) -> DataFrame:
         """Make ``rows`` the content of a batch and return them as stored."""
@@ -65,7 +73,7 @@ class AppendTable:
         self, before: float = math.inf, since: int = 0, after: Column | None = None
     ) -> DataFrame:
         """The rows of batches ``since`` to ``before - 1``, optionally only ``after`` a time."""
-        folders = [folder for batch, folder in self.batches(before).items() if batch >= since]
+        folders = list(self.batches(before, since).values())
         if not folders:
             nulls = (f"CAST(NULL AS {kind}) AS {column}" for column, kind in self.layout.items())
             return self.store.spark.range(1).selectExpr(*nulls).limit(0)
@@ -135,8 +143,8 @@ class KeyedTable:
     def _since_snapshot(self, before: float) -> tuple[int | None, list[int]]:
         """The batch that the newest snapshot reaches up to, and the batches that follow it."""
         snapshot = max(self._snapshots.batches(before), default=None)
-        batches = self._changes.batches(before)
-        return snapshot, [batch for batch in batches if snapshot is None or batch > snapshot]
+        since = 0 if snapshot is None else snapshot + 1
+        return snapshot, list(self._changes.batches(before, since))
 
     def _merged(self, before: float, after: Column | None = None) -> DataFrame:
         snapshot, later = self._since_snapshot(before)

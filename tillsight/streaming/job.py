@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillsight.session import SHUFFLE_PARTITIONS, parallelism
 from tillsight.sources import filesystem, scratch
 from tillsight.sources.schemas import INPUT_TABLES, ddl
 from tillsight.sources.store import Store
@@ -67,7 +68,7 @@ class StreamJob(ABC):
     def start(self, inbox: str, **trigger: Any) -> list[StreamingQuery]:
         """Start following the inbox; ``trigger`` is passed on to ``DataStreamWriter.trigger``."""
         flows = self.flows(*(self._read(f"{inbox}/{name}", name) for name in self.inputs))
-        with _state_on_disk(self.spark):
+        with _state_defaults(self.spark):
             return [
                 flow.stream.writeStream.outputMode(flow.output_mode)
                 .option("checkpointLocation", self.store.path(f"progress/{flow.name}"))
@@ -95,11 +96,12 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let queries started in the block keep state in RocksDB, unless the session has chosen."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Say where queries started in the block keep their state, unless the session has chosen."""
+    defaults = {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(parallelism(spark))}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

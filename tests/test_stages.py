@@ -1,13 +1,15 @@
 """The staged batch run, its restart and the command line."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_table, rows, run_sql
+from tests.support import assert_same_table, line, rows, run_sql, write_tables
 from tillsight import cli
 from tillsight.errors import MissingInputError
+from tillsight.incremental.sales import SalesTable
 from tillsight.models.purchase import PurchaseModels
 from tillsight.models.segments import SegmentModel
 from tillsight.plans import batch_run, catalog, segmentation, stages
@@ -116,6 +118,25 @@ def test_the_command_line_runs_stages_and_jobs(spark, tiny_dir, tmp_path, capsys
     assert store.has("customer_features") and store.has("results/segment_distribution")
 
 
+def test_uploads_are_applied_once_and_in_order(spark, tmp_path, capsys):
+    store = Store(spark, f"{tmp_path}/out")
+
+    def upload(number):
+        lines = [line(str(number), 1, "2021-01-01")]
+        data_dir = write_tables(tmp_path / str(number), invoice_lines=lines)
+        return cli.main(["upload", str(number), "--data", data_dir, "--out", store.root])
+
+    assert [upload(number) for number in (1, 5, 1, 5, 3)] == [0, 0, 0, 0, 1]
+    assert "out of order" in capsys.readouterr().err
+    assert rows(SalesTable(store).read(), "invoice_no") == [("1",), ("5",)]
+    assert rows(store.read("customer_features"), "frequency", "monetary") == [(2, 10.0)]
+
+
+def test_every_job_is_documented():
+    guide = (Path(__file__).parents[1] / "docs/jobs.md").read_text(encoding="utf-8")
+    assert re.findall("^### (.+)", guide, re.MULTILINE) == list(catalog.jobs())
+
+
 def test_the_command_line_lists_every_job(capsys):
     assert cli.main(["list"]) == 0
     assert [row.split()[0] for row in capsys.readouterr().out.splitlines()] == list(catalog.jobs())

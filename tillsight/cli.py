@@ -1,4 +1,4 @@
-"""The command line: run a job, one stage of the batch run, or a streaming job."""
+"""The command line: run a job, a stage of the batch run or a stream, or apply an upload."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.errors import TillsightError
 from tillsight.models.purchase import PurchaseModels
-from tillsight.plans import catalog, stages
+from tillsight.plans import catalog, stages, updates
 from tillsight.plans.inputs import Inputs
 from tillsight.session import build_session
 from tillsight.sources.csv_files import read_delivered_lines
@@ -65,6 +65,11 @@ def _run_stage(spark: SparkSession, options: argparse.Namespace) -> DataFrame |
     return STAGES[options.name](Store(spark, options.out), Inputs(spark, options.data))
 
 
+def _apply_upload(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    lines = Inputs(spark, options.data).table("invoice_lines")
+    return updates.apply_upload(Store(spark, options.out), lines, options.number)
+
+
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     store = Store(spark, options.out)
     job = STREAMS[options.name](store, Inputs(spark, options.data))
@@ -82,18 +87,21 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
 
-    def add(command: str, names, run: Callable, summary: str) -> argparse.ArgumentParser:
-        is_job = command == "job"
+    def add(command: str, run: Callable, summary: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(command, help=summary)
-        sub.add_argument("name", choices=list(names), metavar="NAME" if is_job else None)
-        sub.add_argument("--data", required=is_job, default=".", help="folder of the input tables")
-        sub.add_argument("--out", required=not is_job, help="folder of stored tables and models")
-        sub.set_defaults(run=run)
+        sub.add_argument("--data", default=".", help="folder of the input tables")
+        sub.add_argument("--out", required=command != "job", help="folder of tables and models")
+        sub.set_defaults(run=run, name=command)
         return sub
 
-    add("job", catalog.jobs(), _run_job, "run a job from its input tables")
-    add("stage", STAGES, _run_stage, "run one stage on what earlier stages stored")
-    stream = add("stream", STREAMS, _run_stream, "process newly arrived files")
+    job = add("job", _run_job, "run a job from its input tables")
+    job.add_argument("name", choices=list(catalog.jobs()), metavar="NAME")
+    stage = add("stage", _run_stage, "run one stage on what earlier stages stored")
+    stage.add_argument("name", choices=list(STAGES))
+    upload = add("upload", _apply_upload, "add new invoice lines to the stored sales and features")
+    upload.add_argument("number", type=int, help="higher than that of any earlier upload")
+    stream = add("stream", _run_stream, "process newly arrived files")
+    stream.add_argument("name", choices=list(STREAMS))
     stream.add_argument("--inbox", help="folder in which files arrive (default: OUT/inbox)")
     stream.add_argument("--every", help="keep running with this interval, such as '5 minutes'")
     return parser

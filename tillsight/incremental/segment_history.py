@@ -20,8 +20,7 @@ class SegmentHistory:
 
     def merged_through(self) -> date | None:
         """The newest cutoff that the history holds."""
-        batch = self.table.last_batch()
-        return None if batch is None else date.fromordinal(batch)
+        return max(map(date.fromordinal, self.table.batches()), default=None)
 
     def merge(self, segments: DataFrame) -> None:
         """Merge the segments of one or more cutoffs, oldest first, skipping those merged before."""

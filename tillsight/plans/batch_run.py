@@ -74,7 +74,11 @@ def _rows_per_customer(store: Store, name: str, column: str) -> DataFrame:
 
 
 def run_all_stages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Take CSV invoice files through import, cleaning, segmentation and training, storing all."""
+    """Take CSV invoice files through import, cleaning, segmentation and training, storing all.
+
+    This is the whole batch run in one call. It returns one row per customer, gathered from the
+    stored tables, as a check that the stages agree with each other.
+    """
     store = Store(spark, out_dir)
     stages.import_lines(store, csv_files.read_delivered_lines(spark, data_dir))
     stages.preprocess(store)
@@ -94,7 +98,10 @@ def run_all_stages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def export_stage_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Hand the sales, customer, cluster and prediction tables to other tools as checked CSV."""
+    """Hand the sales, customer, cluster and prediction tables to other tools as checked CSV.
+
+    Returns the manifest: each table's shape, and whether its files read back to the same values.
+    """
     inputs, store = Inputs(spark, data_dir), Store(spark, out_dir)
     features = stages.preprocess(store, inputs.table("invoice_lines"))
     run_together(

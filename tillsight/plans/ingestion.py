@@ -15,57 +15,93 @@ from tillsight.sources.tables import read_input
 def ingest_invoice_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Import the delivered CSV files as the typed raw table and quarantine malformed lines."""
+    """Import the delivered CSV files as the typed raw table and quarantine malformed lines.
+
+    One bad line must not stop a delivery, so each is judged alone. Headers and empty lines are
+    skipped and resent lines count once. Returns the accepted lines.
+    """
     lines = csv_files.read_delivered_lines(spark, data_dir)
     return stages.import_lines(Store(spark, out_dir), lines)
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """List each malformed delivered line with its position and fault, for the sender to fix."""
+    """List each malformed delivered line with its position and fault, for the sender to fix.
+
+    The ``reason`` is ``structure`` for wrong quoting or a wrong number of fields, and otherwise the
+    name of the first field that is not a valid number or time.
+    """
     lines = csv_files.read_delivered_lines(spark, data_dir, keep_resent=True)
     rejected = csv_files.rejected_lines(csv_files.parse_lines(lines))
     return Store(spark, out_dir).write("quarantine", rejected.distinct())
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the shape, column types and missing values of the raw invoice lines."""
+    """Report the shape, column types and missing values of the raw invoice lines.
+
+    Cleaning drops a line for a null in any column, so this shows in advance where lines will go.
+    """
     return inspection.profile(read_input(spark, data_dir, "invoice_lines"))
 
 
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the five raw invoice lines that were uploaded first."""
+    """Show the five raw invoice lines that were uploaded first.
+
+    The other columns break ties, so the preview does not change with the layout of the files.
+    """
     return inspection.preview(read_input(spark, data_dir, "invoice_lines"), "received_at")
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the complete, positive sale lines, with calendar fields and line totals."""
+    """Keep the complete, positive sale lines, with calendar fields and line totals.
+
+    Every analysis starts from these lines. Repeats are real and stay; ``C`` invoices do not.
+    """
     return cleaning.sales(read_input(spark, data_dir, "invoice_lines"))
 
 
 def return_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the return lines that pass cleaning, in the layout of clean sales."""
+    """Keep the return lines that pass cleaning, in the layout of clean sales.
+
+    Most cancellations have a negative quantity and are not among them, so this can be empty.
+    """
     return cleaning.returns(read_input(spark, data_dir, "invoice_lines"))
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per upload month how many lines cleaning kept or dropped, and why."""
+    """Show per upload month how many lines cleaning kept or dropped, and why.
+
+    Each line counts once, under the first reason that applies, so a sudden rise in one share points
+    to a fault in the uploads.
+    """
     return cleaning.audit(read_input(spark, data_dir, "invoice_lines"))
 
 
 def unusual_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the sales that look mistyped for their product, before they distort the segments."""
+    """List the sales that look mistyped for their product, before they distort the segments.
+
+    A line is listed when its quantity is over 100 times the product's median, or its price is off
+    by more than a factor of ten. Nothing is corrected.
+    """
     return typos.unusual_lines(clean_sales(spark, data_dir))
 
 
 def build_customer_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store clean sales, returns and the seven behaviour features of each customer."""
+    """Store clean sales, returns and the seven behaviour features of each customer.
+
+    The features are what segmentation works on. Recency counts days back from the latest sale of
+    all rather than from today, so a rerun on the same data gives the same result.
+    """
     return stages.preprocess(Store(spark, out_dir), read_input(spark, data_dir, "invoice_lines"))
 
 
 def export_sales_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export clean sales as CSV files for other tools and return what the files hold."""
+    """Export clean sales as CSV files for other tools and return what the files hold.
+
+    Quotes, line breaks and outer spaces survive. Only text that spells a missing value, such as
+    ``NA``, comes back as null.
+    """
     with Store(spark, out_dir).replacing("sales_csv") as folder:
         csv_files.write_table(clean_sales(spark, data_dir), folder)
     return csv_files.read_table(spark, folder, SALE)

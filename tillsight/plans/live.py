@@ -19,21 +19,32 @@ from tillsight.streaming.timelines import ActiveSpells, CampaignConversions, Rep
 def stream_ingest_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Import and clean CSV lines as they arrive, and account for the lines of every file."""
+    """Import and clean CSV lines as they arrive, and account for the lines of every file.
+
+    Sales, returns and malformed lines go to tables of their own. A resent line is ignored however
+    late it comes.
+    """
     return replay(FileIngestion(Store(spark, out_dir)), data_dir)
 
 
 def stream_daily_revenue(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep daily revenue per country current, setting aside sales uploaded over a week late."""
+    """Keep daily revenue per country current, setting aside sales uploaded over a week late.
+
+    Late sales are totalled beside the others and kept in a side table, so that a day's figures stop
+    moving after a week.
+    """
     return replay(DailyRevenue(Store(spark, out_dir)), data_dir)
 
 
 def stream_customer_clusters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep customer features current as lines arrive and place each customer in a cluster."""
+    """Keep customer features current as lines arrive and place each customer in a cluster.
+
+    At any time the result equals that of ``assign_clusters`` on the lines received so far.
+    """
     model = Inputs(spark, data_dir).segment_model()
     return replay(CustomerClusters(Store(spark, out_dir), model), data_dir)
 
@@ -41,7 +52,11 @@ def stream_customer_clusters(
 def stream_update_centres(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Let the cluster centres follow the customers as sales arrive, saving every version."""
+    """Let the cluster centres follow the customers as sales arrive, saving every version.
+
+    After each batch a centre moves halfway to its members' mean. Returns one row per version and
+    centre, with the distance that it ``moved``.
+    """
     model = Inputs(spark, data_dir).segment_model()
     return replay(CentreUpdates(Store(spark, out_dir), model), data_dir)
 
@@ -49,28 +64,42 @@ def stream_update_centres(
 def stream_repurchase_labels(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Label purchases as their outcome becomes known, correcting labels for late lines."""
+    """Label purchases as their outcome becomes known, correcting labels for late lines.
+
+    An outcome is known once the customer buys again or 31 days have passed, so that retraining
+    never learns from labels that are merely premature.
+    """
     return replay(RepurchaseLabels(Store(spark, out_dir)), data_dir)
 
 
 def stream_active_spells(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Track each customer's spells of regular buying and flag those that have lapsed."""
+    """Track each customer's spells of regular buying and flag those that have lapsed.
+
+    A pause of 31 days ends a spell. A late sale that fills such a pause joins the two again.
+    """
     return replay(ActiveSpells(Store(spark, out_dir)), data_dir)
 
 
 def stream_campaign_conversions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Match the stream of messages with the stream of sales to see which led to a purchase."""
+    """Match the stream of messages with the stream of sales to see which led to a purchase.
+
+    Each message gets the customer's first purchase within 30 days, if any. Either stream may run
+    ahead of the other.
+    """
     return replay(CampaignConversions(Store(spark, out_dir)), data_dir)
 
 
 def stream_score_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Train and save the models, then answer each arriving request exactly once."""
+    """Train and save the models, then answer each arriving request exactly once.
+
+    Invalid requests go to a quarantine. The scores are those that a batch run would give.
+    """
     store = Store(spark, out_dir)
     stages.train_on(store, Inputs(spark, data_dir).purchases())
     return replay(RequestScoring(store, PurchaseModels.load(store)), data_dir)
@@ -79,5 +108,8 @@ def stream_score_requests(
 def stream_band_monitor(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Watch served scores: the daily mix of bands and faulty scores per model."""
+    """Watch served scores: the daily mix of bands and faulty scores per model.
+
+    Outcomes take a month to arrive, but a broken model shows in this mix within a day.
+    """
     return replay(BandMonitor(Store(spark, out_dir)), data_dir)

@@ -16,33 +16,56 @@ def _judged_scores(inputs: Inputs) -> DataFrame:
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report confusion counts, accuracy, precision, recall and F1 of each model's served scores."""
+    """Report confusion counts, accuracy, precision, recall and F1 of each model's served scores.
+
+    A probability above 0.5 promises a purchase within 30 days. Scores too recent to have an outcome
+    are left out.
+    """
     return evaluation.classification_metrics(_judged_scores(Inputs(spark, data_dir)), _PER_MODEL)
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare promised with observed repurchase rates per model and propensity band."""
+    """Compare promised with observed repurchase rates per model and propensity band.
+
+    Expected values multiply by the probability, so they are only as good as its calibration.
+    """
     return evaluation.calibration(_judged_scores(Inputs(spark, data_dir)), _PER_MODEL)
 
 
 def score_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure exactly how well each model ranks returning customers above the others."""
+    """Measure exactly how well each model ranks returning customers above the others.
+
+    Audiences are taken from the top of a ranking, so the area under the ROC curve and the average
+    precision matter even where the probabilities themselves are off.
+    """
     return evaluation.ranking_quality(_judged_scores(Inputs(spark, data_dir)), _PER_MODEL)
 
 
 def score_gains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many returning customers each model finds in its top tenth, top fifth and so on."""
+    """Show how many returning customers each model finds in its top tenth, top fifth and so on.
+
+    Each row gives a probability threshold with the share of scores above it and the share of
+    repurchases among those, for deciding how deep a campaign should go.
+    """
     return evaluation.gains(_judged_scores(Inputs(spark, data_dir)), _PER_MODEL)
 
 
 def value_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each model's served values were from the purchases that followed."""
+    """Measure how far each model's served values were from the purchases that followed.
+
+    A score is compared with the customer's next purchase, however late; ``n_matched`` says how many
+    had one.
+    """
     inputs = Inputs(spark, data_dir)
     return evaluation.value_error(inputs.table("score_log"), inputs.sales())
 
 
 def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per predictor how far scoring requests differ from the data the models learned from."""
+    """Show per predictor how far scoring requests differ from the data the models learned from.
+
+    ``max_gap`` is the Kolmogorov-Smirnov distance, from 0 for the same distribution to 1 for no
+    overlap. Scores deserve less trust where it is large.
+    """
     inputs = Inputs(spark, data_dir)
     valid = requests.encode(inputs.table("scoring_requests")).where("is_valid")
     return evaluation.drift(inputs.training_rows(), valid, PREDICTORS)

@@ -20,24 +20,39 @@ def _split_prediction_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse sale lines into one purchase per customer and time."""
+    """Collapse sale lines into one purchase per customer and time.
+
+    Two invoices at one moment are one visit to the shop, and it is visits that the models predict.
+    """
     return purchases.purchase_events(Inputs(spark, data_dir).sales())
 
 
 def repurchase_training_set(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store each repeat purchase with its previous basket and whether another came in 30 days."""
+    """Store each repeat purchase with its previous basket and whether another came in 30 days.
+
+    These are the classifier's examples. A first purchase has no previous basket and is left out; a
+    last one gets 999 days until the next and the label 0.
+    """
     return Store(spark, out_dir).write("prediction_data", Inputs(spark, data_dir).prediction_data())
 
 
 def next_value_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair the eight predictors with the value of a following purchase."""
+    """Pair the eight predictors with the value of a following purchase.
+
+    These are the regressor's examples. Purchases without a successor within 999 days are removed
+    before targets are taken, so they serve neither as example nor as target.
+    """
     return purchases.next_value_data(Inputs(spark, data_dir).training_rows())
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold out a quarter of the prediction data, the same rows on every run."""
+    """Hold out a quarter of the prediction data, the same rows on every run.
+
+    The side of a row follows from a hash of its customer and time, so it stays put when data is
+    added or repartitioned.
+    """
     rows = purchases.with_split(Inputs(spark, data_dir).training_rows())
     return rows.select(*PURCHASE_KEY, LABEL, "is_test")
 
@@ -45,7 +60,11 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_purchase_models(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Train and save both purchase models and report how they do on held-out rows."""
+    """Train and save both purchase models and report how they do on held-out rows.
+
+    Returns one row per model. ``baseline`` is what a constant guess achieves: an accuracy for the
+    classifier and a mean absolute error for the regressor.
+    """
     store = Store(spark, out_dir)
     store.write("clean_sales", Inputs(spark, data_dir).sales())
     return stages.train(store)
@@ -54,7 +73,10 @@ def train_purchase_models(
 def repurchase_classifier(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Learn whether a purchase is followed by another in 30 days, and predict every row."""
+    """Learn whether a purchase is followed by another in 30 days, and predict every row.
+
+    A random forest of 100 trees is fitted and saved. Only rows marked ``is_test`` were unseen.
+    """
     rows = _split_prediction_data(spark, data_dir)
     classifier = purchase.fit_classifier(rows)
     purchase.save_model(Store(spark, out_dir), purchase.CLASSIFIER, classifier)
@@ -70,14 +92,21 @@ def repurchase_classifier(
 def feature_importances(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Rank the predictors by how much the repurchase classifier relies on them."""
+    """Rank the predictors by how much the repurchase classifier relies on them.
+
+    The shares are those of the forest's decrease in impurity and add up to 1.
+    """
     rows = _split_prediction_data(spark, data_dir)
     ranking = purchase.importances(spark, purchase.fit_classifier(rows))
     return Store(spark, out_dir).write("feature_importances", ranking)
 
 
 def permutation_importances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the predictors by how much the classifier's held-out predictions suffer without them."""
+    """Rank the predictors by how much the classifier's held-out predictions suffer without them.
+
+    A second opinion on ``feature_importances``, which flatters predictors with many values. An
+    increase near 0 means that the predictor could be dropped.
+    """
     rows = _split_prediction_data(spark, data_dir)
     classifier = purchase.fit_classifier(rows)
     return explanation.permutation_importances(rows.where("is_test"), classifier, LABEL)
@@ -86,7 +115,10 @@ def permutation_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_value_regressor(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Learn the value of a customer's following purchase, and predict every row."""
+    """Learn the value of a customer's following purchase, and predict every row.
+
+    Gradient-boosted trees are fitted and saved. Only rows marked ``is_test`` were unseen.
+    """
     rows = materialize(purchases.with_split(next_value_training_set(spark, data_dir)))
     regressor = purchase.fit_regressor(rows)
     purchase.save_model(Store(spark, out_dir), purchase.REGRESSOR, regressor)
@@ -95,14 +127,22 @@ def next_value_regressor(
 
 
 def repurchase_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test the repurchase classifier without hindsight: learn from the past, predict later."""
+    """Test the repurchase classifier without hindsight: learn from the past, predict later.
+
+    Returns the predictions for the last half year, less the final 31 days whose outcome is open.
+    They show what to expect in use, which a split by row overstates.
+    """
     return validation.backtest(Inputs(spark, data_dir).purchases())
 
 
 def tune_repurchase_classifier(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Choose the forest's depth by cross-validation over customers and save the refitted winner."""
+    """Choose the forest's depth by cross-validation over customers and save the refitted winner.
+
+    Returns the held-out prediction of every row at each of the depths 5, 10 and 15, with
+    ``is_best`` on the depth that has the lowest Brier score.
+    """
     rows = materialize(Inputs(spark, data_dir).training_rows())
     best_depth, predictions = validation.cross_validate_depths(rows)
     tuned = trees.fit_forest_classifier(rows, LABEL, max_depth=best_depth)
@@ -111,12 +151,19 @@ def tune_repurchase_classifier(
 
 
 def encode_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn scoring requests into the eight predictors and mark those that cannot be scored."""
+    """Turn scoring requests into the eight predictors and mark those that cannot be scored.
+
+    Retries count once. Odd numbers pass, but day and month must be full English names.
+    """
     return requests.encode(Inputs(spark, data_dir).table("scoring_requests"))
 
 
 def score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train and save the models, then give each request a probability, value, band and actions."""
+    """Train and save the models, then give each request a probability, value, band and actions.
+
+    Invalid requests keep their row, without scores. To score with models that are already saved,
+    run the ``score`` stage instead.
+    """
     inputs, store = Inputs(spark, data_dir), Store(spark, out_dir)
     scoring_requests, playbook = inputs.table("scoring_requests"), inputs.table("playbook_actions")
     stages.train_on(store, inputs.purchases())
@@ -124,7 +171,11 @@ def score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def score_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train and save the models, then score every customer as of the latest sale."""
+    """Train and save the models, then score every customer as of the latest sale.
+
+    Each customer's last purchase stands in as the previous basket. To score with models that are
+    already saved, run the ``score_customers`` stage instead.
+    """
     store, events = Store(spark, out_dir), Inputs(spark, data_dir).purchases()
     stages.train_on(store, events)
     return stages.score_customers(store, events)
@@ -133,7 +184,11 @@ def score_customers(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def explain_customer_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Tell how far each factor raises or lowers each customer's repurchase probability."""
+    """Tell how far each factor raises or lowers each customer's repurchase probability.
+
+    Returns five rows per customer, whose contributions add up to the gap between their probability
+    and that of a customer with a median history.
+    """
     events = Inputs(spark, data_dir).purchases()
     rows = materialize(purchases.with_split(purchases.prediction_data(events)))
     cases = purchases.current_predictors(events)
@@ -142,5 +197,9 @@ def explain_customer_scores(
 
 
 def forecast_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each customer's spend over a coming year, as a guide for retention budgets."""
+    """Learn each customer's spend over a coming year, as a guide for retention budgets.
+
+    The forecast is made as of a year before the latest sale, so it comes with the ``actual_spend``
+    to judge it by on the customers marked ``is_test``.
+    """
     return forecast.forecast_spend(purchases.purchase_values(Inputs(spark, data_dir).sales()))

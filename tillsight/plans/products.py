@@ -12,28 +12,44 @@ from tillsight.sources.store import Store
 
 
 def segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ten products that reach the most customers in each RFM segment."""
+    """Find the ten products that reach the most customers in each RFM segment.
+
+    A ``lift`` above 1 marks a product that the segment favours more than customers at large do.
+    """
     inputs = Inputs(spark, data_dir)
     return revenue.top_products(inputs.sales(), inputs.rfm_results())
 
 
 def cross_sell_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each product's five best companions among those that share three invoices with it."""
+    """Find each product's five best companions among those that share three invoices with it.
+
+    ``confidence`` is the share of a product's invoices that also hold the partner, and ``lift``
+    says how many times likelier that is than on any invoice.
+    """
     return baskets.companions(Baskets.of(Inputs(spark, data_dir).sales(), min_together=3), best=5)
 
 
 def frequent_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find all sets of two to four products on at least five and one in a thousand invoices."""
+    """Find all sets of two to four products on at least five and one in a thousand invoices.
+
+    These are the candidates for bundle offers. Counts are exact and no set is left out.
+    """
     sales = Inputs(spark, data_dir).sales()
     return baskets.bundles(Baskets.of(sales, min_together=5, min_share=0.001))
 
 
 def replenishment_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the regularly bought products that customers are due to buy again, for reminders."""
+    """List the regularly bought products that customers are due to buy again, for reminders.
+
+    A negative ``days_overdue`` means that the due day still lies ahead.
+    """
     return retention.replenishments_due(Inputs(spark, data_dir).sales())
 
 
 def recommend_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Recommend ten new products to each customer and check them against later purchases."""
+    """Recommend ten new products to each customer and check them against later purchases.
+
+    The last 90 days are kept out of learning, so ``bought_later`` shows how well it works.
+    """
     recommended = recommendation.recommend_and_check(Inputs(spark, data_dir).sales())
     return Store(spark, out_dir).write("recommendations", recommended)

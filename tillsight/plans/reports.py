@@ -19,63 +19,102 @@ from tillsight.sources.store import Store
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each month's new customers: how many buy again and what they have spent."""
+    """Follow each month's new customers: how many buy again and what they have spent.
+
+    Comparing cohorts at the same age shows whether newer customers are better or worse than older
+    ones. Months without sales appear with zeros.
+    """
     return retention.cohort_retention(Inputs(spark, data_dir).sales())
 
 
 def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count daily, new and 30-day active customers exactly, for every calendar day."""
+    """Count daily, new and 30-day active customers exactly, for every calendar day.
+
+    A customer is active on the day of a sale and on the 29 days that follow it.
+    """
     return retention.rolling_activity(Inputs(spark, data_dir).sales())
 
 
 def approx_active_customers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Estimate customers and invoices per country, month and year to date from stored sketches."""
+    """Estimate customers and invoices per country, month and year to date from stored sketches.
+
+    Distinct counts cannot be added up across months, but their sketches can be merged, so longer
+    periods need no second look at the sales. The typical error is under 1%.
+    """
     summaries = sketches.monthly_summaries(Inputs(spark, data_dir).sales())
     return sketches.activity_estimates(Store(spark, out_dir).write("monthly_summaries", summaries))
 
 
 def repurchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how soon a purchase is followed by another, leaving last purchases open."""
+    """Estimate how soon a purchase is followed by another, leaving last purchases open.
+
+    ``survival`` is the share still waiting after so many days, for first and for repeat purchases.
+    Where it flattens, waiting no longer helps and a reminder might.
+    """
     return retention.repurchase_curve(Inputs(spark, data_dir).sales())
 
 
 def overdue_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List regular customers who have been silent for much longer than is usual for them."""
+    """List regular customers who have been silent for much longer than is usual for them.
+
+    These are the targets for a win-back campaign: at least three purchases, and none for over 30
+    days and over twice their median gap.
+    """
     invoices = customers.invoice_totals(Inputs(spark, data_dir).sales())
     return retention.overdue_customers(invoices, rfm.rfm_results(customers.rfm_features(invoices)))
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all customers by spend and show how much revenue rests on the top ones."""
+    """Rank all customers by spend and show how much revenue rests on the top ones.
+
+    Read off, for example, what share of revenue the top fifth of customers brings.
+    """
     return revenue.concentration(Inputs(spark, data_dir).sales())
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report revenue, invoices and customers by month and country, with subtotals and a total."""
+    """Report revenue, invoices and customers by month and country, with subtotals and a total.
+
+    ``grain`` names the level of a row. Invoices and customers are distinct within each row, so
+    unlike revenue they do not add up to the totals.
+    """
     return revenue.rollup(Inputs(spark, data_dir).sales())
 
 
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each month's change in revenue into new, won-back, grown, shrunk and lost custom."""
+    """Split each month's change in revenue into new, won-back, grown, shrunk and lost business.
+
+    Flat revenue can hide heavy losses that new customers make up for; this brings them to light.
+    """
     return revenue.bridge(Inputs(spark, data_dir).sales())
 
 
 def weekday_hour_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show at which hours of the week each RFM segment buys, for timing its messages."""
+    """Show at which hours of the week each RFM segment buys, for timing its messages.
+
+    Every segment has all 168 hours, so the result can be drawn as a heat map as it is.
+    """
     invoices = customers.invoice_totals(Inputs(spark, data_dir).sales())
     segments = rfm.rfm_results(customers.rfm_features(invoices))
     return revenue.weekly_pattern(purchases.purchase_values(invoices), segments)
 
 
 def match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace every cancellation back to the sale that it most likely undoes."""
+    """Trace every cancellation back to the sale that it most likely undoes.
+
+    That is the customer's latest sale of the product up to then. Cancellations with a negative
+    quantity, which cleaning drops, are included.
+    """
     lines = Inputs(spark, data_dir).table("invoice_lines")
     return cancellations.match_to_sales(cleaning.cancellations(lines), cleaning.sales(lines))
 
 
 def customer_net_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduct cancellations from each customer's spend, to expose overstated values."""
+    """Deduct cancellations from each customer's spend, to expose overstated values.
+
+    The RFM scores count a huge order even if it was cancelled minutes later; this shows for whom.
+    """
     lines = Inputs(spark, data_dir).table("invoice_lines")
     return cancellations.net_value(cleaning.sales(lines), cleaning.cancellations(lines))

@@ -19,22 +19,38 @@ ORDINARY_CLUSTERS = 5
 
 
 def rfm_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the exact quartile edges of each RFM metric and whether ties force the fallback."""
+    """Report the exact quartile edges of each RFM metric and whether ties force the fallback.
+
+    These are the boundaries behind the scores. If many customers bought just once, for example, two
+    frequency edges coincide and that metric is scored against its median instead.
+    """
     return rfm.edge_report(customers.rfm_features(Inputs(spark, data_dir).sales()))
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each customer from 1 to 4 on recency, frequency and spend, and name the segment."""
+    """Score each customer from 1 to 4 on recency, frequency and spend, and name the segment.
+
+    The sum of the three scores decides between Champions, Loyal Customers, Potential Loyalists and
+    At Risk. Customers with equal figures always get equal scores.
+    """
     return Inputs(spark, data_dir).rfm_results()
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score customers against quartiles estimated in one pass, and report the edges used."""
+    """Score customers against quartiles estimated in one pass, and report the edges used.
+
+    A cheaper stand-in for ``rfm_scores`` on very large customer bases; only customers right next to
+    an edge can score differently.
+    """
     return rfm.with_approximate_scores(customers.rfm_features(Inputs(spark, data_dir).sales()))
 
 
 def rfm_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score customers against their own country, so that small markets have champions too."""
+    """Score customers against their own country, so that small markets have champions too.
+
+    A customer belongs to the country of their latest sale. Their metrics still cover all their
+    sales; only the quartiles are local.
+    """
     invoices = customers.invoice_totals(Inputs(spark, data_dir).sales(), "country")
     homes = customers.home_countries(invoices)
     located = materialize(customers.rfm_features(invoices).join(homes, "customer_id"))
@@ -42,12 +58,19 @@ def rfm_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the customers in each RFM segment, with shares, largest first."""
+    """Count the customers in each RFM segment, with shares, largest first.
+
+    The quickest summary of the health of the customer base.
+    """
     return rfm.segment_distribution(Inputs(spark, data_dir).rfm_results())
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how customers move between RFM segments from one month to the next."""
+    """Count how customers move between RFM segments from one month to the next.
+
+    Everybody is scored anew at the start of each month from the sales known by then, which shows
+    where champions come from and how fast they fade. First-time customers come from ``New``.
+    """
     sales = Inputs(spark, data_dir).sales()
     return rfm_history.migration(rfm_history.segments_at_cutoffs(sales, "month"))
 
@@ -55,7 +78,11 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardized_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Bring the seven features to mean 0 and deviation 1, and store the scaler."""
+    """Bring the seven features to mean 0 and deviation 1, and store the scaler.
+
+    Without this, money would outweigh days and counts in every distance. A feature that does not
+    vary becomes 0.
+    """
     features = Inputs(spark, data_dir).features()
     scaler = Scaler.fit(features)
     Store(spark, out_dir).write("feature_moments", scaler.to_table(spark))
@@ -63,12 +90,20 @@ def standardized_features(
 
 
 def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit 2 to 10 clusters and compare them by silhouette to choose the number of segments."""
+    """Fit 2 to 10 clusters and compare them by silhouette to choose the number of segments.
+
+    Each size keeps the best of ten starts. Returns one row per size and cluster, with ``is_best``
+    on the size that ``segment_customers`` would choose.
+    """
     return clustering.sweep(Inputs(spark, data_dir).features()).to_table(spark)
 
 
 def segment_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score customers by RFM, fit the best clustering, and store the results and the model."""
+    """Score customers by RFM, fit the best clustering, and store the results and the model.
+
+    Returns each customer with both kinds of segment and the description of their cluster. Extreme
+    accounts stay in and can form clusters of their own.
+    """
     store = Store(spark, out_dir)
     store.write("customer_features", Inputs(spark, data_dir).features())
     stages.segment(store)
@@ -94,7 +129,11 @@ def segment_customers(spark: SparkSession, data_dir: str, out_dir: str | None =
 def kmeans_without_outliers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Set extreme accounts aside and divide the other customers into five clusters."""
+    """Set extreme accounts aside and divide the other customers into five clusters.
+
+    Extreme means over three deviations from the mean in any feature. The others are scaled anew
+    among themselves, so that their differences are no longer dwarfed.
+    """
     store = Store(spark, out_dir)
     features = Inputs(spark, data_dir).features()
     screen = Scaler.fit(features)
@@ -112,40 +151,66 @@ def kmeans_without_outliers(
 
 
 def assign_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Place every customer at the nearest centre of the segment model in use."""
+    """Place every customer at the nearest centre of the segment model in use.
+
+    Nothing is refitted, so cluster ids keep the meaning that campaigns rely on. A large
+    ``distance`` marks a customer whom the model describes poorly.
+    """
     return Store(spark, out_dir).write("assigned_customers", Inputs(spark, data_dir).clustered())
 
 
 def refine_centres(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Refit the centres in use to today's customers, keeping the ids that campaigns refer to."""
+    """Refit the centres in use to today's customers, keeping the ids that campaigns refer to.
+
+    K-means continues from the stored centres until they stop moving. The result is stored as a
+    proposal; the model in use is left as it is.
+    """
     inputs = Inputs(spark, data_dir)
     model, features = run_together(spark, inputs.segment_model, inputs.features)
     return Store(spark, out_dir).write("refined_centres", clustering.refined(model, features))
 
 
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how well the clusters in use still separate the customers."""
+    """Measure how well the clusters in use still separate the customers.
+
+    Values near 1 mean well-separated clusters and values near 0 overlapping ones, so a falling
+    silhouette is the sign to refit.
+    """
     inputs = Inputs(spark, data_dir)
     return clustering.separation(*run_together(spark, inputs.segment_model, inputs.features))
 
 
 def cluster_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each cluster by its mean features, size and share of the customers."""
+    """Summarise each cluster by its mean features, size and share of the customers.
+
+    Every customer weighs the same, however much they buy. Empty clusters are left out.
+    """
     return clusters.statistics(Inputs(spark, data_dir).clustered())
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each cluster in words, relative to the other clusters."""
+    """Describe each cluster in words, relative to the other clusters.
+
+    A cluster is High, Low, Recent or Inactive when its mean lies outside the middle half of all
+    cluster means. Strategies are chosen from these words.
+    """
     return clusters.profiles(cluster_statistics(spark, data_dir))
 
 
 def cluster_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the clusters on every feature, raw and on a scale from 0 to 1."""
+    """Compare the clusters on every feature, raw and on a scale from 0 to 1.
+
+    The scale runs from the lowest to the highest customer, so that features with different units
+    fit on one chart.
+    """
     return clusters.comparison(Inputs(spark, data_dir).clustered())
 
 
 def cluster_segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the share of each RFM segment within each cluster."""
+    """Show the share of each RFM segment within each cluster.
+
+    This tells how far the learned clusters agree with the rule-based segments.
+    """
     inputs = Inputs(spark, data_dir)
     model, features = run_together(spark, inputs.segment_model, inputs.features)
     return clusters.segment_mix(model.assign(rfm.with_scores(features)))
@@ -154,7 +219,11 @@ def cluster_segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_dashboard_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish the dashboard's tables under the segment model in use and return the overview."""
+    """Publish the dashboard's tables under the segment model in use and return the overview.
+
+    The pages are derived from the same stored customers and replaced together, so that they do not
+    contradict each other.
+    """
     inputs, store = Inputs(spark, data_dir), Store(spark, out_dir)
     clustered = inputs.clustered()
     run_together(

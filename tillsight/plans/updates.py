@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.errors import TillsightError
 from tillsight.functions.dates import days
 from tillsight.incremental.features import CustomerLedger
 from tillsight.incremental.sales import SalesTable
@@ -17,6 +18,21 @@ from tillsight.sources.store import Store
 INCREMENT_DAYS = 30
 
 
+def apply_upload(store: Store, lines: DataFrame, number: int) -> DataFrame:
+    """Add one upload of raw lines to the ``sales`` table and update ``customer_features``.
+
+    Uploads are numbered upwards. Offering one again only finishes what a failure left undone.
+    """
+    ledger = CustomerLedger(store)
+    merged = ledger.totals.batches()
+    if number not in merged and number < max(merged, default=0):
+        raise TillsightError(f"Upload {number} is out of order; give it a higher number.")
+    SalesTable(store).load(lines, f"upload-{number}")
+    if number not in merged:
+        ledger.merge(cleaning.sales(lines), number)
+    return store.write("customer_features", ledger.features())
+
+
 def load_sales_increments(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -37,7 +53,11 @@ def load_sales_increments(
 def upsert_customer_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store customer features without the last 30 days of uploads, then merge those in."""
+    """Store customer features without the last 30 days of uploads, then merge those in.
+
+    The result equals a full rebuild, and ``change`` says whether the merge inserted, updated or
+    merely carried each customer.
+    """
     lines, store = Inputs(spark, data_dir).table("invoice_lines"), Store(spark, out_dir)
     cut = customers.snapshot_of(lines, "received_at") - days(INCREMENT_DAYS)
     ledger = CustomerLedger(store)

@@ -104,9 +104,9 @@ class KeyedTable:
         self._changes = AppendTable(store, name, stored, time)
         self._snapshots = AppendTable(store, name, stored, time, prefix="snapshot")
 
-    def last_batch(self) -> int | None:
-        """The number of the newest batch, if any."""
-        return max(self._changes.batches(), default=None)
+    def batches(self) -> list[int]:
+        """The numbers of the complete batches."""
+        return list(self._changes.batches())
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert ``rows``, replacing those with the same key."""

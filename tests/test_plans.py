@@ -54,6 +54,7 @@ def test_cleaning_filters_reach_the_files(spark, tiny_dir, plan_of):
         ("encode_scoring_requests", 1),
         ("cleaning_audit", 2),
         ("purchase_events", 2),
+        ("customer_net_value", 2),
         ("revenue_rollup", 3),
     ],
 )

@@ -37,17 +37,16 @@ def match_to_sales(cancellations: DataFrame, sales: DataFrame) -> DataFrame:
     return matched.withColumn("days_after_sale", elapsed_days("sold_at", "invoice_date"))
 
 
-def net_value(sales: DataFrame, cancellations: DataFrame) -> DataFrame:
+def net_value(sales_and_cancellations: DataFrame) -> DataFrame:
     """Each customer's spend before and after cancellations, matched to a sale or not."""
-    gross = sales.groupBy("customer_id").agg(F.sum("total_price").alias("gross_value"))
-    cancelled = cancellations.groupBy("customer_id").agg(
-        F.sum("total_price").alias("cancelled_value"),
-        F.count_distinct("invoice_no").alias("cancelled_invoices"),
-    )
+    is_cancelled, amount = F.col("is_return") == 1, F.col("total_price")
     return (
-        gross.join(cancelled, "customer_id", "full")
-        .withColumns({value: money_or_zero(value) for value in ("gross_value", "cancelled_value")})
-        .fillna(0, "cancelled_invoices")
+        sales_and_cancellations.groupBy("customer_id")
+        .agg(
+            money_or_zero(F.sum(F.when(~is_cancelled, amount))).alias("gross_value"),
+            money_or_zero(F.sum(F.when(is_cancelled, amount))).alias("cancelled_value"),
+            F.count_distinct(F.when(is_cancelled, F.col("invoice_no"))).alias("cancelled_invoices"),
+        )
         .withColumn("net_value", (F.col("gross_value") - F.col("cancelled_value")).cast(MONEY))
         .withColumn("cancelled_pct", percent("cancelled_value", "gross_value"))
     )

@@ -64,6 +64,12 @@ def cancellations(lines: DataFrame) -> DataFrame:
     return returns(lines.withColumn("quantity", F.abs("quantity")))
 
 
+def sales_and_cancellations(lines: DataFrame) -> DataFrame:
+    """The ``sales`` and the ``cancellations`` from a single scan, told apart by ``is_return``."""
+    quantity = F.when(_is_cancellation(), F.abs("quantity")).otherwise(F.col("quantity"))
+    return _clean(lines.withColumn("quantity", quantity), ())
+
+
 def audit(lines: DataFrame) -> DataFrame:
     """Lines, share and signed amount of every cleaning outcome, per month of upload."""
     month = Window.partitionBy("received_month")

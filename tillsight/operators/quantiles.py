@@ -21,21 +21,22 @@ def exact_quantiles(
     The built-in ``percentile`` holds all distinct values of a group in one task, so it serves only
     tables that fit a task. ``df`` is scanned twice, so it should be a written table.
     """
-    values = df.select(*by, *(F.col(column).cast("double") for column in columns))
-    if values.count() > task_rows(df.sparkSession):
-        return _quantiles_by_rank(values, columns, shares, by)
+    if df.count() > task_rows(df.sparkSession):
+        return quantiles_by_rank(df, columns, shares, by)
     quantiles = (F.percentile(column, list(shares)).alias(column) for column in columns)
-    return (
-        values.groupBy(*by).agg(F.count("*").alias("row_count"), *quantiles).where("row_count > 0")
-    )
+    return df.groupBy(*by).agg(F.count("*").alias("row_count"), *quantiles).where("row_count > 0")
 
 
-def _quantiles_by_rank(
-    values: DataFrame, columns: Sequence[str], shares: Sequence[float], by: Sequence[str]
+def quantiles_by_rank(
+    df: DataFrame, columns: Sequence[str], shares: Sequence[float], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Rank the distinct values in parallel and interpolate between those at the wanted ranks."""
+    """``exact_quantiles`` of a large table in one scan.
+
+    The distinct values are ranked in parallel, and those at the wanted ranks are interpolated.
+    """
     histogram = (
-        values.unpivot(list(by), list(columns), "metric", "value")
+        df.select(*by, *(F.col(column).cast("double") for column in columns))
+        .unpivot(list(by), list(columns), "metric", "value")
         .groupBy(*by, "metric", "value")
         .agg(F.count("*").alias("copies"))
     )

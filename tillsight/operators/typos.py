@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.joins import lookup_join
-from tillsight.operators.quantiles import exact_quantiles
+from tillsight.operators.quantiles import quantiles_by_rank
 from tillsight.sources.scratch import materialize
 
 QUANTITY_FACTOR = 100
@@ -26,7 +26,7 @@ def unusual_lines(
     A single such line can make its customer a cluster of their own. ``excess_value`` is what the
     line would lose if the figure named in ``fault`` were replaced by the median.
     """
-    medians = exact_quantiles(sales, ["quantity", "unit_price"], [0.5], by=["stock_code"])
+    medians = quantiles_by_rank(sales, ["quantity", "unit_price"], [0.5], by=["stock_code"])
     norms = medians.where(F.col("row_count") >= MIN_LINES).select(
         "stock_code",
         F.col("quantity")[0].alias("usual_quantity"),

@@ -117,4 +117,4 @@ def customer_net_value(spark: SparkSession, data_dir: str) -> DataFrame:
     The RFM scores count a huge order even if it was cancelled minutes later; this shows for whom.
     """
     lines = Inputs(spark, data_dir).table("invoice_lines")
-    return cancellations.net_value(cleaning.sales(lines), cleaning.cancellations(lines))
+    return cancellations.net_value(cleaning.sales_and_cancellations(lines))

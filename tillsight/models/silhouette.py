@@ -30,6 +30,9 @@ ship_with_tasks(__name__)
 
 ANCHORS_PER_CLUSTER = 1000
 
+# Anchors are sent to every task, so very many clusters share this number at some loss of accuracy.
+MAX_ANCHORS = 50_000
+
 # Anchors compared with a block at a time; keeps the distance matrix within the processor's cache.
 _ANCHOR_CHUNK = 64
 
@@ -47,7 +50,8 @@ def silhouettes(
 ) -> list[Silhouette]:
     """Score clusterings of two or more non-empty clusters in two passes over the points."""
     centre_sets = [clustering.centres for clustering in clusterings]
-    rates = [anchors / clustering.sizes for clustering in clusterings]
+    per_cluster = min(anchors, MAX_ANCHORS / sum(map(len, centre_sets)))
+    rates = [per_cluster / clustering.sizes for clustering in clusterings]
 
     def is_any_anchor(block: np.ndarray) -> np.ndarray:
         pairs = zip(centre_sets, rates, strict=True)

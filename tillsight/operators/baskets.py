@@ -273,7 +273,8 @@ def _grow(occurrences: DataFrame, candidates: DataFrame, entries: DataFrame) ->
     *stem, newest = candidates.columns
     holds_newest = entries.select("basket", F.col("product").alias(newest))
     grown = lookup_join(occurrences, candidates, stem)
-    return grown.join(holds_newest.hint("shuffle_hash"), ["basket", newest], "semi")
+    # Entries compress so well that Spark would take them for small enough to broadcast.
+    return grown.join(holds_newest.hint("merge"), ["basket", newest], "semi")
 
 
 def _named(baskets: Baskets, bundles: DataFrame, size: int) -> DataFrame:

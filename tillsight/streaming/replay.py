@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,16 +17,17 @@ from tillsight.streaming.job import StreamJob
 
 DELIVERIES = 3
 
-_ARRIVAL_TIME = "received_at"
+# The time by which rows are delivered. Other tables are dealt at random, which parts their copies.
+_DELIVERED_BY = {"invoice_lines": "received_at", "campaign_contacts": "sent_at"}
 
 
-def _delivery_of(table: DataFrame, deliveries: int) -> Column:
-    """Rows go in order of arrival where that is recorded, and are otherwise dealt at random."""
-    if _ARRIVAL_TIME not in table.columns:
+def _delivery_of(table: DataFrame, time: str | None, deliveries: int) -> Column:
+    """The number of a row's delivery; deliveries cover equal stretches of ``time``."""
+    if time is None:
         return F.floor(F.rand(SEED) * deliveries)
-    first, last = table.agg(F.min(_ARRIVAL_TIME), F.max(_ARRIVAL_TIME)).first()
+    first, last = table.agg(F.min(time), F.max(time)).first()
     starts = [first + (last - first) * n / deliveries for n in range(1, deliveries) if first]
-    passed = ((F.col(_ARRIVAL_TIME) > shop_time(start)).cast("int") for start in starts)
+    passed = (F.when(F.col(time) > shop_time(start), 1).otherwise(0) for start in starts)
     return sum(passed, F.lit(0))
 
 
@@ -38,12 +41,13 @@ def replay(job: StreamJob, data_dir: str, deliveries: int = DELIVERIES) -> DataF
     if filesystem.exists(spark, inbox):
         raise TillsightError(f"{inbox} already holds deliveries; replay into a new folder.")
 
-    def split(name: str):
+    def split(name: str) -> dict[str, str]:
         table = read_input(spark, data_dir, name)
-        folder = job.store.path(f"undelivered/{name}")
-        return lambda: scratch.split_into_folders(table, _delivery_of(table, deliveries), folder)
+        delivery = _delivery_of(table, _DELIVERED_BY.get(name), deliveries)
+        return scratch.split_into_folders(table, delivery, job.store.path(f"undelivered/{name}"))
 
-    pending = dict(zip(job.inputs, run_together(spark, *map(split, job.inputs)), strict=True))
+    parts = run_together(spark, *(partial(split, name) for name in job.inputs))
+    pending = dict(zip(job.inputs, parts, strict=True))
     for delivery in map(str, range(deliveries)):
         for name, folders in pending.items():
             if delivery in folders:

@@ -27,7 +27,7 @@ from tillsight.incremental.segment_history import SegmentHistory
 from tillsight.models.scaler import Scaler
 from tillsight.models.segments import SegmentModel
 from tillsight.operators import cleaning
-from tillsight.plans import live
+from tillsight.plans import live, updates
 from tillsight.sources import filesystem
 from tillsight.sources.store import Store
 from tillsight.sources.tables import small_table
@@ -111,6 +111,17 @@ def test_a_failed_or_repeated_feature_merge_does_no_harm(spark):
     ]
 
 
+def test_a_half_applied_upload_must_be_finished_before_the_next(spark):
+    store, lines = Store(spark), table(spark, "invoice_lines", [line("1", 1, "2021-03-01")])
+    with failing_at("customer_totals"):
+        updates.apply_upload(store, lines, 1)
+    with pytest.raises(TillsightError, match="Upload 1 is unfinished"):
+        updates.apply_upload(store, lines, 2)
+    updates.apply_upload(store, lines, 1)
+    assert rows(updates.apply_upload(store, lines, 2), "frequency", "monetary") == [(1, 10.0)]
+    assert SalesTable(store).read().count() == 2
+
+
 def test_history_closes_changed_rows_and_ignores_a_cutoff_merged_twice(spark):
     history = SegmentHistory(Store(spark))
     april, july = date(2021, 4, 1), date(2021, 7, 1)

@@ -21,13 +21,17 @@ INCREMENT_DAYS = 30
 def apply_upload(store: Store, lines: DataFrame, number: int) -> DataFrame:
     """Add one upload of raw lines to the ``sales`` table and update ``customer_features``.
 
-    Uploads are numbered upwards. Offering one again only finishes what a failure left undone.
+    Uploads are numbered upwards. Offering one again only finishes what a failure left undone, and
+    no later one is taken until that has happened.
     """
-    ledger = CustomerLedger(store)
-    merged = ledger.totals.batches()
+    sales, ledger = SalesTable(store), CustomerLedger(store)
+    merged = set(ledger.totals.batches())
+    unfinished = {int(name) for name in sales.loaded() if name.isdigit()} - merged - {number}
+    if unfinished:
+        raise TillsightError(f"Upload {min(unfinished)} is unfinished; offer it again first.")
     if number not in merged and number < max(merged, default=0):
         raise TillsightError(f"Upload {number} is out of order; give it a higher number.")
-    SalesTable(store).load(lines, f"upload-{number}")
+    sales.load(lines, str(number))
     if number not in merged:
         ledger.merge(cleaning.sales(lines), number)
     return store.write("customer_features", ledger.features())

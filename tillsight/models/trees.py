@@ -52,6 +52,7 @@ def _examples(
     the loss of an executor. Without rows, a single row of zeros gives a model that predicts 0.
     """
     spark = rows.sparkSession
+    enable_checkpoints(spark)
     count = rows.count()
     if not count:
         layout = dict.fromkeys((*predictors, "label"), "double")
@@ -71,6 +72,8 @@ def _forest_settings(trees: int, max_depth: int, seed: int) -> dict:
         "maxDepth": max_depth,
         "seed": seed,
         "minWeightFractionPerNode": MIN_LEAF_SHARE,
+        # Costs an integer per row and tree, but spares walking every tree anew at each level.
+        "cacheNodeIds": True,
     }
 
 
@@ -122,7 +125,6 @@ def fit_boosted_regressor(
     boosting = GBTRegressor(
         maxIter=stages, maxDepth=max_depth, stepSize=learning_rate / 2, seed=seed
     )
-    enable_checkpoints(rows.sparkSession)
     return boosting.fit(_examples(rows, predictors, target, _BOOSTING_TASK_ROWS))
 
 

@@ -7,17 +7,15 @@ hand on a matrix of sums whose size does not depend on the number of customers.
 from __future__ import annotations
 
 import math
-import sys
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.session import cached, tasks_for
+from tillsight.session import cached, ship_with_tasks, tasks_for
 
 BLOCK_ROWS = 4096
 ROWS_PER_TASK = 2000
@@ -25,12 +23,6 @@ ROWS_PER_TASK = 2000
 # Up to this many numbers are fetched straight from the tasks; more are first added up by a shuffle.
 DIRECT_SUMS = 1_000_000
 
-
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's functions along with tasks, so executors need not have it installed."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
-
-
 ship_with_tasks(__name__)
 
 

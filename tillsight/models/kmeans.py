@@ -15,13 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.draws import SEED, uniform_draw
-from tillsight.models.blocks import (
-    as_matrix,
-    memberships,
-    ship_with_tasks,
-    squared_distances,
-    sum_over_blocks,
-)
+from tillsight.models.blocks import as_matrix, memberships, squared_distances, sum_over_blocks
+from tillsight.session import ship_with_tasks
 from tillsight.sources.schemas import SCALED_FEATURES
 
 ship_with_tasks(__name__)

@@ -20,11 +20,11 @@ from tillsight.models.blocks import (
     as_matrix,
     filter_blocks,
     memberships,
-    ship_with_tasks,
     squared_distances,
     sum_over_blocks,
 )
 from tillsight.models.kmeans import Clustering
+from tillsight.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 

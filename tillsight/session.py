@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 TASK_ROWS = "spark.tillsight.taskRows"
@@ -45,6 +46,11 @@ def tasks_for(table: DataFrame, rows_per_task: int) -> int:
     return max(min(math.ceil(table.count() / rows_per_task), parallelism(table.sparkSession)), 1)
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with tasks, so executors need not have it installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     in_session = inheritable_thread_target(spark)

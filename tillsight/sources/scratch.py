@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -77,7 +77,17 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Parquet also tells the optimizer the true size and lets later steps skip columns.
     """
-    path = new_path(df.sparkSession, "table")
+    return _written(df, new_path(df.sparkSession, "table"))
+
+
+def materialize_step(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Keep the result of ``build`` as a written table and free the working space that it used."""
+    path = new_path(spark, "table")
+    with step(spark):
+        return _written(build(), path)
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -27,13 +27,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def tiny_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def samples_dir():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def tiny_dir(samples_dir):
+    return f"{samples_dir}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def small_dir(samples_dir):
+    return f"{samples_dir}/sf0.01"
 
 
 @pytest.fixture

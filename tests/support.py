@@ -10,23 +10,46 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillsight.plans.catalog import jobs, sql_statement
+from tillsight.sources import filesystem
 from tillsight.sources.schemas import INPUT_TABLES, ddl
 from tillsight.sources.tables import small_table
 
 
 @contextmanager
 def settings(spark, values):
+    before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in values:
+        for name, value in before.items():
             spark.conf.unset(name)
+            if value is not None:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def failing_at(name, after_commit=False):
+    """Make the block fail just before, or just after, a result below ``name`` is complete."""
+    touch = filesystem.touch
+
+    def fail(spark, path):
+        if f"/{name}/" not in path or after_commit:
+            touch(spark, path)
+        if f"/{name}/" in path:
+            raise OSError("failure made up for the test")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(filesystem, "touch", fail)
+        with pytest.raises((OSError, StreamingQueryException), match="made up for the test"):
+            yield
 
 
 def at(text):
@@ -78,6 +101,13 @@ def rows(df, *columns):
     return sorted(map(tuple, records), key=lambda row: [(v is None, v) for v in row])
 
 
+def rows_decoded(df):
+    """How many rows the one file scan of a plan without shuffles has to decode."""
+    df.collect()
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().get("numOutputRows").get().value()
+
+
 def run_jobs(spark, data_dir, names):
     """Run jobs a few at a time; each future holds an Arrow table or that job's own failure."""
 

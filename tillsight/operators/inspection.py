@@ -32,3 +32,14 @@ def fingerprint(table: DataFrame) -> DataFrame:
     """One row with ``n_rows`` and a ``checksum`` of all values, whatever the order of the rows."""
     checksum = F.sum(F.hash(*table.columns).cast("decimal(18,0)"))
     return table.agg(F.count("*").alias("n_rows"), checksum.alias("checksum"))
+
+
+def signature(table: DataFrame) -> str:
+    """The ``fingerprint`` as text, to note with a result that was made from the table."""
+    return "{} rows, checksum {}".format(*fingerprint(table).first())
+
+
+def files_signature(table: DataFrame) -> str:
+    """A signature of the names, sizes and times of a table's files, none of which is opened."""
+    files = table.sparkSession.read.format("binaryFile").load(table.inputFiles())
+    return signature(files.drop("content"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -36,6 +36,17 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(match.split("/")[-depth:]) for match in matches)
 
 
+def walk(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The paths of all files at any depth below ``folder``, relative to it."""
+    system, location = _resolve(spark, folder)
+    for status in system.listStatus(location) if system.exists(location) else []:
+        name = status.getPath().getName()
+        if status.isDirectory():
+            yield from (f"{name}/{below}" for below in walk(spark, f"{folder}/{name}"))
+        else:
+            yield name
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and any missing parents."""
     system, location = _resolve(spark, path)
@@ -69,6 +80,20 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a path that is not yet in use."""
     system, location = _resolve(spark, source)

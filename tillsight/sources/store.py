@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from functools import partial
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillsight.errors import MissingInputError
 from tillsight.session import run_together
 from tillsight.sources import filesystem, scratch
 
 COMPLETE = "_COMPLETE"
+COMMITS = "_commits"
+NOTE = "_NOTE"
 VERSION_PATTERN = "v[0-9][0-9][0-9][0-9][0-9][0-9]"
 
 
@@ -23,6 +26,9 @@ class Store:
     complete last. Readers take the newest complete one, so a job that stops halfway leaves the
     earlier result in force and its own partial output is never read. Nothing is deleted here;
     superseded folders are left to the owner's retention rules. One job writes a name at a time.
+
+    Results that belong together are marked ``_COMPLETE.<id>`` instead, and all come into force
+    at once when the single marker ``_commits/<id>`` appears.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
@@ -35,8 +41,12 @@ class Store:
 
     def versions(self, pattern: str) -> dict[str, str]:
         """The version in force of every complete result whose name matches a glob pattern."""
-        markers = filesystem.find(self.spark, self.root, f"{pattern}/{VERSION_PATTERN}/{COMPLETE}")
-        return dict(marker.rsplit("/", 2)[:2] for marker in markers)
+        markers = filesystem.find(self.spark, self.root, f"{pattern}/{VERSION_PATTERN}/{COMPLETE}*")
+        in_force: dict[str, str] = {}
+        for name, version, marker in (path.rsplit("/", 2) for path in reversed(markers)):
+            if name not in in_force and self._is_committed(marker):
+                in_force[name] = version
+        return dict(reversed(in_force.items()))
 
     def is_empty(self) -> bool:
         """Whether nothing at all has been written yet, not even in part."""
@@ -66,25 +76,54 @@ class Store:
         return f"{self.path(name)}/v{number:06d}"
 
     @contextmanager
-    def replacing(self, name: str) -> Iterator[str]:
+    def replacing(self, name: str, note: str | None = None) -> Iterator[str]:
         """Yield an unused path whose contents replace ``name`` if the block ends normally."""
         folder = self.next_folder(name)
         yield folder
-        filesystem.touch(self.spark, f"{folder}/{COMPLETE}")
+        if note is not None:
+            filesystem.write_text(self.spark, f"{folder}/{NOTE}", note)
+        self._complete({name: folder})
+
+    @contextmanager
+    def replacing_together(self) -> Iterator[Store]:
+        """Yield a store whose writes all come into force when the block ends normally, or none.
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
+        Within the block, that store already reads what has been written to it.
+        """
+        group = _Group(self)
+        yield group
+        self._complete(group.pending)
+
+    def write(self, name: str, df: DataFrame, note: str | None = None) -> DataFrame:
         """Replace the table ``name`` and return it as stored."""
-        with self.replacing(name) as folder:
+        with self.replacing(name, note) as folder:
             df.write.parquet(folder)
         return self._as_stored(df, folder)
 
     def write_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write tables side by side and return them as stored; if one fails, none is replaced."""
-        with ExitStack() as pending:
-            folders = {name: pending.enter_context(self.replacing(name)) for name in tables}
-            writes = (partial(df.write.parquet, folders[name]) for name, df in tables.items())
-            run_together(self.spark, *writes)
-        return {name: self._as_stored(df, folders[name]) for name, df in tables.items()}
+        """Write tables side by side and return them as stored; all are replaced or none."""
+        with self.replacing_together() as group:
+            writes = (partial(group.write, name, df) for name, df in tables.items())
+            return dict(zip(tables, run_together(self.spark, *writes), strict=True))
+
+    def write_split(self, df: DataFrame, table: Column, *names: str) -> list[DataFrame]:
+        """In one pass, send each row to the one of the tables ``names`` that ``table`` gives."""
+        with filesystem.temporary_folder(self.spark, self.root) as staging:
+            df.withColumn("table", table).write.partitionBy("table").parquet(f"{staging}/rows")
+            for name in names:
+                with self.replacing(name) as folder:
+                    if filesystem.exists(self.spark, part := f"{staging}/rows/table={name}"):
+                        filesystem.make_folder(self.spark, self.path(name))
+                        filesystem.move(self.spark, part, folder)
+                    else:
+                        df.limit(0).write.parquet(folder)
+        return [self._as_stored(df, self.location(name)) for name in names]
+
+    def note(self, name: str) -> str | None:
+        """What was noted with the version in force, such as the input that it was made from."""
+        if self.has(name) and filesystem.exists(self.spark, path := f"{self.location(name)}/{NOTE}"):
+            return filesystem.read_text(self.spark, path)
+        return None
 
     def read(self, name: str) -> DataFrame:
         """The table ``name`` as last written to the end."""
@@ -92,3 +131,32 @@ class Store:
 
     def _as_stored(self, df: DataFrame, folder: str) -> DataFrame:
         return self.spark.read.schema(df.schema).parquet(folder)
+
+    def _complete(self, folders: dict[str, str]) -> None:
+        commit = uuid4().hex
+        marker = f"{COMPLETE}.{commit}" if len(folders) > 1 else COMPLETE
+        for folder in folders.values():
+            filesystem.touch(self.spark, f"{folder}/{marker}")
+        if len(folders) > 1:
+            filesystem.touch(self.spark, self.path(f"{COMMITS}/{commit}"))
+
+    def _is_committed(self, marker: str) -> bool:
+        commit = marker.partition(".")[2]
+        return not commit or filesystem.exists(self.spark, self.path(f"{COMMITS}/{commit}"))
+
+
+class _Group(Store):
+    """A view of a store that holds back the markers of what is written through it."""
+
+    def __init__(self, outer: Store) -> None:
+        super().__init__(outer.spark, outer.root)
+        self.outer = outer
+        self.pending: dict[str, str] = {}
+
+    def versions(self, pattern: str) -> dict[str, str]:
+        if pattern in self.pending:
+            return {pattern: self.pending[pattern].rsplit("/", 1)[1]}
+        return self.outer.versions(pattern)
+
+    def _complete(self, folders: dict[str, str]) -> None:
+        self.pending.update(folders)

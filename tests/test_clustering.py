@@ -121,6 +121,37 @@ def test_few_anchors_suffice_on_heavy_tails_and_sums_can_go_through_a_shuffle(sp
     assert estimate.overall == pytest.approx(exact.mean(), abs=0.01)
 
 
+def test_hundreds_of_clusters_keep_their_anchors(spark):
+    vectors = np.random.default_rng(2).lognormal(size=(12_000, 7))
+    model = unscaled(vectors[:300])
+    labels = nearest(vectors, model.centres)
+    found = clustering.separation(model, as_customers(spark, vectors))
+    exact = means_of(exact_silhouettes(vectors, labels), labels)
+    assert [row[2] for row in rows(found)] == pytest.approx(exact, abs=1e-6)
+
+
+def test_every_start_is_drawn_on_its_own_from_all_customers(spark, monkeypatch):
+    monkeypatch.setattr("tillsight.models.blocks.DIRECT_SUMS", 1)
+    vectors = np.r_[np.random.default_rng(3).normal(size=(5000, 7)), on_a_line(5000)]
+    points = kmeans.as_points(unscaled(vectors[:1]).vectors(as_customers(spark, vectors)))
+    starts = kmeans.starting_centres(points, [3] * 10, np.random.default_rng(0))
+    assert len({centres.tobytes() for centres in starts}) == 10
+    assert all(centres[1, 0] == 5000 for centres in starts)
+
+
+def test_saved_scalers_and_centres_give_the_reported_results(spark, tiny_dir):
+    store, features = Store(spark), Inputs(spark, tiny_dir).features()
+    scaled = segmentation.standardized_features(spark, tiny_dir, store.root)
+    scaler = Scaler.from_table(store.read("feature_moments"))
+    assert rows(scaler.transform(features), *scaled.columns) == rows(scaled)
+
+    placed = segmentation.kmeans_without_outliers(spark, tiny_dir, store.root)
+    saved = Store(spark, store.path("ordinary_customers_model"))
+    flagged = clustering.flag_outliers(features, Scaler.from_table(saved.read("outlier_scaler")))
+    again = SegmentModel.load(saved).assign(flagged.where("NOT is_outlier"))
+    assert rows(again, *placed.columns) == rows(placed.where("NOT is_outlier"))
+
+
 def test_every_size_of_the_sweep_is_settled_and_reported_truly(spark, small_dir, standardized):
     sweep = segmentation.kmeans_sweep(spark, small_dir).toPandas().sort_values(["k", "cluster_id"])
     assert sorted(set(sweep.k)) == list(range(2, 11))

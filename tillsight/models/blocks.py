@@ -9,10 +9,11 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.session import cached, ship_with_tasks, tasks_for
@@ -57,25 +58,59 @@ def filter_blocks(points: DataFrame, keeps: Callable[[np.ndarray], np.ndarray])
     return points.mapInArrow(kept, points.schema)
 
 
+def _per_task(
+    points: DataFrame,
+    summarise: Callable[[Iterator[np.ndarray]], np.ndarray],
+    shape: tuple[int, int],
+    merged: Callable[[list[str]], Column],
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of every task's summary matrix, and their row numbers; many are first ``merged``."""
+    names = [f"value_{column}" for column in range(shape[1])]
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbered = np.column_stack([np.arange(shape[0]), summarise(_blocks(batches))])
+        yield _as_batch(numbered, ["row", *names])
+
+    parts = points.mapInArrow(of_task, ", ".join(f"{name} double" for name in ["row", *names]))
+    if points.rdd.getNumPartitions() * math.prod(shape) > DIRECT_SUMS:
+        parts = parts.groupBy("row").agg(merged(names).alias("all")).select("row", "all.*")
+    fetched = as_matrix(parts.toArrow())
+    return fetched[:, 1:], fetched[:, 0].astype(int)
+
+
 def sum_over_blocks(
     points: DataFrame, measure: Callable[[np.ndarray], np.ndarray], shape: tuple[int, int]
 ) -> np.ndarray:
     """The sum over all blocks of rows of ``measure(block)``, a matrix of the given shape."""
-    names = ["row", *(f"sum_{column}" for column in range(shape[1]))]
-
-    def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(map(measure, _blocks(batches)), np.zeros(shape))
-        yield _as_batch(np.column_stack([np.arange(shape[0]), total]), names)
-
-    sums = points.mapInArrow(task_sum, ", ".join(f"{name} double" for name in names))
-    if points.rdd.getNumPartitions() * math.prod(shape) > DIRECT_SUMS:
-        sums = sums.groupBy("row").agg(*map(F.sum, names[1:]))
-    fetched = as_matrix(sums.toArrow())
+    sums, rows = _per_task(
+        points,
+        lambda blocks: sum(map(measure, blocks), np.zeros(shape)),
+        shape,
+        lambda names: F.struct(*map(F.sum, names)),
+    )
     total = np.zeros(shape)
-    np.add.at(total, fetched[:, 0].astype(int), fetched[:, 1:])
+    np.add.at(total, rows, sums)
     return total
 
 
+def best_over_blocks(
+    points: DataFrame, propose: Callable[[np.ndarray], np.ndarray], shape: tuple[int, int]
+) -> np.ndarray:
+    """For each row of ``propose(block)``, the block's proposal whose first value is the largest."""
+
+    def better(held: np.ndarray, offered: np.ndarray) -> np.ndarray:
+        return np.where(offered[:, :1] > held[:, :1], offered, held)
+
+    offers, rows = _per_task(
+        points,
+        lambda blocks: reduce(better, map(propose, blocks), np.full(shape, -np.inf)),
+        shape,
+        lambda names: F.max(F.struct(*names)),
+    )
+    best_first = np.argsort(-offers[:, 0])
+    return offers[best_first][np.unique(rows[best_first], return_index=True)[1]]
+
+
 def squared_distances(block: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Squared Euclidean distances, one row per centre and one column per point."""
     total = np.zeros((len(centres), len(block)))

@@ -12,10 +12,15 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillsight.functions.draws import SEED, uniform_draw
-from tillsight.models.blocks import as_matrix, memberships, squared_distances, sum_over_blocks
+from tillsight.models.blocks import (
+    as_matrix,
+    best_over_blocks,
+    memberships,
+    squared_distances,
+    sum_over_blocks,
+)
 from tillsight.session import ship_with_tasks
 from tillsight.sources.schemas import SCALED_FEATURES
 
@@ -25,8 +30,8 @@ STARTS = 10
 MAX_STEPS = 300
 TOLERANCE = 1e-4
 
-# Expected size of the weighted summary from which starting centres are taken.
-SUMMARY_POINTS = 1024
+# Points that compete for each starting centre.
+CANDIDATES = 4
 
 _WIDTH = len(SCALED_FEATURES)
 
@@ -88,10 +93,10 @@ def as_points(vectors: DataFrame, seed: int = SEED) -> DataFrame:
     return vectors.select(*SCALED_FEATURES, uniform_draw(["customer_id"], seed).alias("draw"))
 
 
-def _member_totals(vectors: np.ndarray, weights: np.ndarray | float, centres: np.ndarray):
+def _member_totals(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Per centre its members' count, inertia and vector sum; ties go to the first centre."""
     distances = squared_distances(vectors, centres)
-    members = memberships(distances.argmin(axis=0), len(centres)) * weights
+    members = memberships(distances.argmin(axis=0), len(centres))
     inertias = (members * distances).sum(axis=1)
     return np.column_stack([members.sum(axis=1), inertias, members @ vectors])
 
@@ -101,7 +106,7 @@ def measure(points: DataFrame, centre_sets: Sequence[np.ndarray]) -> list[Cluste
 
     def totals(block: np.ndarray) -> np.ndarray:
         vectors = np.asfortranarray(block[:, :_WIDTH])
-        return np.vstack([_member_totals(vectors, 1.0, centres) for centres in centre_sets])
+        return np.vstack([_member_totals(vectors, centres) for centres in centre_sets])
 
     ends = np.cumsum([len(centres) for centres in centre_sets])
     summed = sum_over_blocks(points, totals, (int(ends[-1]), _WIDTH + 2))
@@ -136,71 +141,90 @@ def fit(
 
     No size may exceed the number of distinct vectors. Clusters come largest first.
     """
-    sizes = list(sizes)
-    summary = _Summary.of(points, max(sizes))
-    random = np.random.default_rng(seed)
-    unfinished = [summary.starting_centres(k, random) for k in sizes for _ in range(starts)]
+    sizes, random = list(sizes), np.random.default_rng(seed)
+    unfinished = starting_centres(points, [k for k in sizes for _ in range(starts)], random)
     finished: list[Clustering] = []
     for step in range(1, MAX_STEPS + 1):
-        different = list({centres.tobytes(): centres for centres in unfinished}.values())
-        measured = measure(points, different)
+        measured = measure(points, unfinished)
         finished += [c for c in measured if c.is_settled or step == MAX_STEPS]
-        unfinished = [summary.next_centres(c) for c in measured if not c.is_settled]
+        unfinished = _next_centres(points, [c for c in measured if not c.is_settled], random)
         if not unfinished:
             break
     finished.sort(key=lambda clustering: clustering.inertias.sum())
     return {k: next(c for c in finished if len(c.centres) == k).largest_first() for k in sizes}
 
 
-@dataclass(frozen=True, eq=False)
-class _Summary:
-    """A few weighted vectors that stand in for all when starting centres are chosen.
+def starting_centres(
+    points: DataFrame, sizes: Sequence[int], random: np.random.Generator
+) -> list[np.ndarray]:
+    """Independent greedy k-means++ seeds from all points, one set for each entry of ``sizes``.
 
-    This is the lightweight coreset of Bachem, Lucic and Krause (KDD 2018). Far-out customers are
-    nearly certain to be in it, so starts lie close to a solution and few full passes remain.
+    All sets grow together. One pass draws a few candidates for the next centre of each, and a
+    second finds the candidate that lowers its inertia most.
     """
+    chosen = list(_draw(points, [np.empty((0, _WIDTH))] * len(sizes), 1, random))
+    while growing := [place for place, k in enumerate(sizes) if len(chosen[place]) < k]:
+        centre_sets = [chosen[place] for place in growing]
+        drawn = _draw(points, centre_sets, CANDIDATES, random)
+        inertias = _inertias_with(points, centre_sets, drawn)
+        for place, candidates, best in zip(growing, drawn, inertias.argmin(axis=1), strict=True):
+            chosen[place] = np.vstack([chosen[place], candidates[best]])
+    return chosen
 
-    vectors: np.ndarray
-    weights: np.ndarray
 
-    @classmethod
-    def of(cls, points: DataFrame, largest_k: int) -> _Summary:
-        spread = sum(F.col(name) * F.col(name) for name in SCALED_FEATURES)
-        count, total_spread = points.agg(F.count("*"), F.sum(spread)).first()
-        importance = (1 / count + spread / (total_spread or 1.0)) / 2
-        chance = F.least(SUMMARY_POINTS * importance, F.lit(1.0))
-        drawn = points.where(F.col("draw") < chance).select(*SCALED_FEATURES, 1 / chance)
-        spare = distinct_vectors(points, largest_k)
-        rows = np.vstack([as_matrix(drawn.toArrow()), np.c_[spare, np.ones(len(spare))]])
-        rows = rows[np.lexsort(rows.T)]
-        return cls(np.asfortranarray(rows[:, :_WIDTH]), rows[:, _WIDTH])
-
-    def starting_centres(self, k: int, random: np.random.Generator) -> np.ndarray:
-        """Greedy k-means++ seeds, settled on the summary."""
-        centres = self.vectors[self._draw(self.weights, 1, random)]
-        while len(centres) < k:
-            gaps = self._gaps(centres)
-            trials = self.vectors[self._draw(self.weights * gaps, 2 + int(np.log(k)), random)]
-            costs = np.minimum(squared_distances(self.vectors, trials), gaps) @ self.weights
-            centres = np.vstack([centres, trials[costs.argmin()]])
-        for _ in range(MAX_STEPS):
-            totals = _member_totals(self.vectors, self.weights, centres)
-            moved = self.next_centres(Clustering.from_totals(centres, totals))
-            if np.array_equal(moved, centres):
-                break
-            centres = moved
-        return centres[np.lexsort(centres.T)]
-
-    def next_centres(self, clustering: Clustering) -> np.ndarray:
-        """The clusters' means, with any empty cluster restarted at the worst-served vector."""
-        centres = clustering.means
-        for empty in np.flatnonzero(clustering.sizes == 0):
-            centres[empty] = self.vectors[self._gaps(centres).argmax()]
-        return centres
+def _gaps(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray | float:
+    return squared_distances(vectors, centres).min(axis=0) if len(centres) else 1.0
+
+
+def _draw(
+    points: DataFrame, centre_sets: Sequence[np.ndarray], count: int, random: np.random.Generator
+) -> np.ndarray:
+    """Per set, ``count`` vectors drawn in proportion to their squared distance from its centres.
+
+    Each draw is a race in which a point's weight is divided by an exponential waiting time. That
+    time comes from the point's own random number, so the winner does not depend on partitions.
+    """
+    multipliers = random.integers(2**64, size=(len(centre_sets), count, 1), dtype=np.uint64) | 1
+
+    def winners(block: np.ndarray) -> np.ndarray:
+        vectors = np.asfortranarray(block[:, :_WIDTH])
+        tickets = (block[:, _WIDTH] * 2**53).astype(np.uint64)
+        rows = []
+        for centres, multiplier in zip(centre_sets, multipliers, strict=True):
+            waits = -np.log(((tickets * multiplier >> 12) + 0.5) / 2**52)
+            paces = _gaps(vectors, centres) / waits
+            rows.append(np.c_[paces.max(axis=1), vectors[paces.argmax(axis=1)]])
+        return np.vstack(rows)
 
-    def _gaps(self, centres: np.ndarray) -> np.ndarray:
-        return squared_distances(self.vectors, centres).min(axis=0)
+    best = best_over_blocks(points, winners, (len(centre_sets) * count, 1 + _WIDTH))
+    return best[:, 1:].reshape(len(centre_sets), count, _WIDTH)
 
-    @staticmethod
-    def _draw(weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-        return random.choice(len(weights), count, p=weights / weights.sum())
+
+def _inertias_with(
+    points: DataFrame, centre_sets: Sequence[np.ndarray], candidates: np.ndarray
+) -> np.ndarray:
+    """The inertia that each set would have with each of its candidates as a further centre."""
+
+    def inertias(block: np.ndarray) -> np.ndarray:
+        vectors = np.asfortranarray(block[:, :_WIDTH])
+        return np.array(
+            [
+                np.minimum(squared_distances(vectors, own), _gaps(vectors, centres)).sum(axis=1)
+                for centres, own in zip(centre_sets, candidates, strict=True)
+            ]
+        )
+
+    return sum_over_blocks(points, inertias, candidates.shape[:2])
+
+
+def _next_centres(
+    points: DataFrame, clusterings: Sequence[Clustering], random: np.random.Generator
+) -> list[np.ndarray]:
+    """The clusters' means, with any empty cluster restarted at a newly drawn point."""
+    centre_sets = [clustering.means for clustering in clusterings]
+    gapped = [place for place, each in enumerate(clusterings) if not each.sizes.all()]
+    if gapped:
+        drawn = _draw(points, [centre_sets[place] for place in gapped], 1, random)
+        for place, (vector,) in zip(gapped, drawn, strict=True):
+            centre_sets[place][clusterings[place].sizes.argmin()] = vector
+    return centre_sets

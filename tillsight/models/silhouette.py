@@ -10,6 +10,7 @@ enough to consist of anchors.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -30,8 +31,8 @@ ship_with_tasks(__name__)
 
 ANCHORS_PER_CLUSTER = 1000
 
-# Anchors are sent to every task, so very many clusters share this number at some loss of accuracy.
-MAX_ANCHORS = 50_000
+# A task keeps a sum per anchor and cluster; anchors take as many turns as this number requires.
+SUMS_PER_TURN = 2_000_000
 
 # Anchors compared with a block at a time; keeps the distance matrix within the processor's cache.
 _ANCHOR_CHUNK = 64
@@ -48,24 +49,52 @@ class Silhouette:
 def silhouettes(
     points: DataFrame, clusterings: Sequence[Clustering], anchors: int = ANCHORS_PER_CLUSTER
 ) -> list[Silhouette]:
-    """Score clusterings of two or more non-empty clusters in two passes over the points."""
-    centre_sets = [clustering.centres for clustering in clusterings]
-    per_cluster = min(anchors, MAX_ANCHORS / sum(map(len, centre_sets)))
-    rates = [per_cluster / clustering.sizes for clustering in clusterings]
+    """Score clusterings of two or more non-empty clusters with ``anchors`` per cluster.
 
-    def is_any_anchor(block: np.ndarray) -> np.ndarray:
-        pairs = zip(centre_sets, rates, strict=True)
-        return np.any([_is_anchor(block, centres, rate) for centres, rate in pairs], axis=0)
+    However many clusters there are, each keeps its anchors; they are then measured in turns.
+    """
+    sizes = np.concatenate([clustering.sizes for clustering in clusterings])
+    turns = math.ceil(np.minimum(sizes, anchors).sum() * len(sizes) / SUMS_PER_TURN)
+    measured = (_measure(points, clusterings, anchors, turn, turns) for turn in range(turns))
+    return list(map(_estimate, clusterings, zip(*measured, strict=True)))
 
-    drawn = as_matrix(filter_blocks(points, is_any_anchor).toArrow())
+
+@dataclass(frozen=True, eq=False)
+class _Turn:
+    """Per anchor its cluster and its exact and rough score, and each cluster's mean rough score."""
+
+    labels: np.ndarray
+    exact: np.ndarray
+    rough: np.ndarray
+    rough_means: np.ndarray
+
+
+def _measure(
+    points: DataFrame, clusterings: Sequence[Clustering], anchors: int, turn: int, turns: int
+) -> list[_Turn]:
+    """In two passes, fetch one turn's anchors and measure them against all points."""
+    draws = [(clustering.centres, anchors / clustering.sizes) for clustering in clusterings]
+
+    def is_due(block: np.ndarray) -> np.ndarray:
+        has_turn = (block[:, -1] * 2**53).astype(np.int64) % turns == turn
+        return has_turn & np.any([_is_anchor(block, *draw) for draw in draws], axis=0)
+
+    drawn = as_matrix(filter_blocks(points, is_due).toArrow())
 
     def totals(block: np.ndarray) -> np.ndarray:
         return _totals_per_cluster(block[:, :-1], drawn[:, :-1], clusterings)
 
-    ends = np.cumsum([len(centres) for centres in centre_sets])
+    def scored(clustering: Clustering, draw: tuple, sums: np.ndarray) -> _Turn:
+        is_anchor = _is_anchor(drawn, *draw)
+        vectors = drawn[is_anchor, :-1]
+        labels = _labels(vectors, clustering.centres)
+        exact = _scores(labels, sums[1:][is_anchor], clustering.sizes)
+        rough = _rough_scores(vectors, labels, clustering)
+        return _Turn(labels, exact, rough, sums[0] / clustering.sizes)
+
+    ends = np.cumsum([len(clustering.centres) for clustering in clusterings])
     summed = sum_over_blocks(points, totals, (len(drawn) + 1, int(ends[-1])))
-    parts = zip(clusterings, rates, np.split(summed, ends[:-1], axis=1), strict=True)
-    return [_estimate(clustering, rate, drawn, sums) for clustering, rate, sums in parts]
+    return list(map(scored, clusterings, draws, np.split(summed, ends[:-1], axis=1)))
 
 
 def _labels(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -114,18 +143,12 @@ def _scores(labels: np.ndarray, distance_sums: np.ndarray, sizes: np.ndarray) ->
     return np.divide(between - within, larger, out=np.zeros(len(labels)), where=is_defined)
 
 
-def _estimate(
-    clustering: Clustering, rates: np.ndarray, drawn: np.ndarray, sums: np.ndarray
-) -> Silhouette:
-    is_anchor = _is_anchor(drawn, clustering.centres, rates)
-    anchors = drawn[is_anchor, :-1]
-    labels = _labels(anchors, clustering.centres)
-    rough = _rough_scores(anchors, labels, clustering)
-    exact = _scores(labels, sums[1:][is_anchor], clustering.sizes)
+def _estimate(clustering: Clustering, turns: Sequence[_Turn]) -> Silhouette:
+    labels, exact, rough = np.hstack([(turn.labels, turn.exact, turn.rough) for turn in turns])
     means = np.array(
         [
             _corrected_mean(exact[labels == label], rough[labels == label], rough_mean)
-            for label, rough_mean in enumerate(sums[0] / clustering.sizes)
+            for label, rough_mean in enumerate(turns[0].rough_means)
         ]
     )
     return Silhouette(means, float(np.average(means, weights=clustering.sizes)))

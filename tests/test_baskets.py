@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import timedelta
 from itertools import combinations, permutations
 
+import numpy as np
 import pytest
 
 from tests.support import rows, run_sql
@@ -76,6 +77,30 @@ def test_standing_orders_for_a_whole_catalogue_are_not_paired_up(spark):
     ]
 
 
+def test_different_wholesale_invoices_are_counted_without_listing_their_pairs(spark):
+    """Pairing these baskets would take over 200 million rows."""
+    holds = np.random.default_rng(1).random((24, 6000)) < 0.5
+    codes = np.array([f"{n:04d}" for n in range(6000)])
+    together = holds.T.astype(np.float32) @ holds
+    np.fill_diagonal(together, 0)
+    expected = [
+        (codes[own], place, codes[other], counts[other])
+        for own, counts in enumerate(together.astype(np.int8))
+        for place, other in enumerate(np.argsort(-counts, kind="stable")[:5], start=1)
+        if counts[other] >= 3
+    ]
+    sales = as_sales(spark, [codes[basket].tolist() for basket in holds])
+    found = baskets.companions(Baskets.of(sales, 3), best=5)
+    assert rows(found, "stock_code", "position", "partner_code", "together") == expected
+
+
+def test_bitmaps_of_many_words_in_many_blocks(spark, as_if_huge):
+    contents = [basket for seed in range(3) for basket in random_baskets(seed)]
+    sales = as_sales(spark, contents)
+    as_bitmaps, as_pairs = (Baskets.of(sales, 3, ordinary_size=size) for size in (1, 100))
+    assert rows(baskets.companions(as_bitmaps, 2)) == rows(baskets.companions(as_pairs, 2))
+
+
 def test_the_subsets_of_a_repeated_order_are_looked_up_once(spark):
     """Basket by basket, the bundles of four alone would take half a billion rows."""
     sales = spark.range(600_000).selectExpr(

@@ -2,8 +2,8 @@
 
 A basket of n products holds n² pairs, so one wholesale invoice could outweigh all others put
 together. Only ordinary baskets, whose pairs fit into one task's share of rows, are ever expanded,
-which keeps that work linear in the lines. Larger baskets count just as much, but are consulted by
-lookup, for the pairs whose outcome they can still change.
+which keeps that work linear in the lines. Larger baskets count just as much, but as bitmaps per
+product, and only for the pairs whose outcome they can still change.
 
 Products are numbered from the rarest up, so that the heavy steps handle integers and bundles grow
 from a rare product towards the few that are commoner.
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.columns import stacked
 from tillsight.functions.numbers import ratio
+from tillsight.operators import bitmaps
 from tillsight.operators.joins import lookup_join
 from tillsight.operators.ordered import RunningSum, over_ordered_groups
 from tillsight.session import parallelism, run_together, task_rows
@@ -91,9 +92,9 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct(*_PAIR), swapped)), *others)
 
 
-def _fingerprint(member: str) -> Column:
+def _fingerprint(*member: str) -> Column:
     """An aggregate of 128 bits that tells sets apart without gathering their members."""
-    halves = (F.bit_xor(F.xxhash64(F.lit(half), member)).alias(f"half_{half}") for half in (0, 1))
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), *member)).alias(f"half_{half}") for half in (0, 1))
     return F.struct(*halves).alias("fingerprint")
 
 
@@ -134,7 +135,7 @@ def _pair_counts(baskets: Baskets, best: int | None = None) -> DataFrame:
     hopeful, large = run_together(
         pairs.sparkSession,
         lambda: _both_ways(materialize(hopeful.where(F.col("at_most") >= baskets.min_together))),
-        lambda: materialize(baskets.entries.where("is_large").drop("is_large")),
+        lambda: bitmaps.of_products(baskets.entries.where("is_large").drop("is_large")),
     )
     bars = _bars(baskets, hopeful, best)
     contenders = materialize(
@@ -175,42 +176,37 @@ def _large_basket_partners(
     groups = materialize(
         lookup_join(large, exposed, ["product"])
         .groupBy("product", "bar")
-        .agg(_fingerprint("basket"))
+        .agg(_fingerprint("word", "bits"))
     )
-    delegates = groups.groupBy("fingerprint").agg(F.min("product").alias("product"))
-    visits = materialize(lookup_join(large, delegates, ["product"]).drop("product"))
-    shelves = large.withColumnRenamed("product", "partner")
-    met = (
-        lookup_join(
-            shelves.repartition(parallelism(large.sparkSession), "basket", "partner"),
-            visits,
-            ["basket"],
-        )
-        .groupBy("fingerprint", "partner")
-        .count()
-        .where(F.col("count") >= baskets.min_together)
+    delegates = materialize(
+        groups.groupBy("fingerprint").agg(*(F.min(name).alias(name) for name in ("product", "bar")))
+    )
+    able = baskets.products.where(F.col("large_baskets") >= baskets.min_together)
+    met = bitmaps.overlaps(
+        materialize(lookup_join(large, delegates.drop("fingerprint"), ["product"])),
+        materialize(lookup_join(large, able.select("product", "stock_code"), ["product"])),
+        None if best is None else best + 1,
     )
     if best is not None:
-        named = baskets.describe(met, "partner", partner_code="stock_code")
-        met = _leaders(named, "fingerprint", [F.desc("count"), "partner_code"], best + 1)
-    partners = materialize(met.select("fingerprint", "partner"))
+        met = _leaders(met, "product", [F.desc("together"), "partner_code"], best + 1)
+    partners = lookup_join(met.select(*_PAIR), delegates, ["product"], costly_facts=True)
     return (
-        lookup_join(groups, partners, ["fingerprint"])
+        lookup_join(groups, materialize(partners.select("fingerprint", "partner")), ["fingerprint"])
         .where("product != partner")
         .select(*_PAIR, "bar")
     )
 
 
 def _add_large_baskets(pairs: DataFrame, large: DataFrame) -> DataFrame:
-    """Raise ``together`` by the large baskets of a pair's rarer product that hold the other."""
+    """Raise ``together`` by the bits that a pair's rarer product shares with the other."""
     wanted = pairs.select(
         *_PAIR, "bar", F.least(*_PAIR).alias("rarer"), F.greatest(*_PAIR).alias("commoner")
     )
-    shared = lookup_join(large.withColumnRenamed("product", "rarer"), wanted, ["rarer"]).join(
-        large.withColumnRenamed("product", "commoner"), ["basket", "commoner"], "semi"
-    )
+    others = large.withColumnsRenamed({"product": "commoner", "bits": "other_bits"})
     return (
-        shared.select(*_PAIR, "bar", F.lit(1).alias("together"))
+        lookup_join(large.withColumnRenamed("product", "rarer"), wanted, ["rarer"])
+        .join(others, ["word", "commoner"])
+        .select(*_PAIR, "bar", F.expr("bit_count(bits & other_bits) AS together"))
         .unionByName(pairs)
         .groupBy(*_PAIR, "bar")
         .agg(F.sum("together").alias("together"))

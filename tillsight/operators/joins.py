@@ -13,6 +13,9 @@ from tillsight.operators.ordered import Following, Previous, over_ordered_groups
 from tillsight.session import broadcast_rows, parallelism, task_rows
 from tillsight.sources.scratch import materialize
 
+BROADCAST_TEXT_BYTES = 64 * 2**20
+
+# Any key beyond the heaviest so many holds less than a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
 SAMPLES_PER_SALT = 32
 
@@ -26,20 +29,21 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``facts`` with a narrow table that has one row, or a few, per key.
 
-    The lookup is counted and broadcast if it is small. Otherwise both sides are shuffled, with
+    The lookup is measured and broadcast if it is small. Otherwise both sides are shuffled, with
     the rows of hot keys salted over several tasks and their lookup rows repeated for each salt.
     Finding those keys takes a scan, so ``costly_facts`` are written first rather than computed
     twice. Pass a written table as ``lookup``.
     """
     keys = list(keys)
-    if lookup.count() <= broadcast_rows(facts.sparkSession):
+    if _is_small(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
 
     if costly_facts:
         facts = materialize(facts)
     hot_keys = F.broadcast(_salts_of_hot_keys(facts, keys))
     salts = F.coalesce("_salts", F.lit(1))
-    row_hash = F.xxhash64(*facts.columns)
+    # The input partition parts copies of one row, and unlike a random salt survives a retry.
+    row_hash = F.xxhash64(F.spark_partition_id(), *facts.columns)
     salted = facts.join(hot_keys, keys, "left").withColumn("_salt", F.pmod(row_hash, salts))
     repeated = lookup.join(hot_keys, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
@@ -47,6 +51,13 @@ def lookup_join(
     return salted.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _is_small(lookup: DataFrame) -> bool:
+    texts = (name for name, kind in lookup.dtypes if kind in ("string", "binary"))
+    rows, *sizes = lookup.agg(F.count("*"), *(F.sum(F.octet_length(t)) for t in texts)).first()
+    text_bytes = sum(size or 0 for size in sizes)
+    return rows <= broadcast_rows(lookup.sparkSession) and text_bytes <= BROADCAST_TEXT_BYTES
+
+
 def _salts_of_hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
     """Estimate how many tasks each of the ``MAX_HOT_KEYS`` heaviest keys needs."""
     spark = facts.sparkSession

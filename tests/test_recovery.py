@@ -1,21 +1,25 @@
 """Incremental and streaming jobs under late lines, repeats and failures halfway."""
 
+import gzip
 import random
-from contextlib import contextmanager
 from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from tests.awkward_shop import HEADER
 from tests.support import (
     assert_same_table,
     at,
+    failing_at,
     line,
     rows,
+    rows_decoded,
     run_sql,
+    settings,
     table,
     write_rows,
     write_tables,
@@ -29,6 +33,8 @@ from tillsight.models.segments import SegmentModel
 from tillsight.operators import cleaning
 from tillsight.plans import live, updates
 from tillsight.sources import filesystem
+from tillsight.sources.batches import buckets_of
+from tillsight.sources.scratch import materialize
 from tillsight.sources.store import Store
 from tillsight.sources.tables import small_table
 from tillsight.streaming.ingestion import FileIngestion
@@ -38,23 +44,6 @@ from tillsight.streaming.segments import CentreUpdates
 from tillsight.streaming.timelines import ActiveSpells, CampaignConversions, RepurchaseLabels
 
 
-@contextmanager
-def failing_at(name, after_commit=False):
-    """Make the block fail just before, or just after, a result below ``name`` is complete."""
-    touch = filesystem.touch
-
-    def fail(spark, path):
-        if f"/{name}/" not in path or after_commit:
-            touch(spark, path)
-        if f"/{name}/" in path:
-            raise OSError("failure made up for the test")
-
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(filesystem, "touch", fail)
-        with pytest.raises((OSError, StreamingQueryException), match="made up for the test"):
-            yield
-
-
 class Feed:
     """An inbox and a store on which a streaming job is started afresh for every run."""
 
@@ -111,6 +100,25 @@ def test_a_failed_or_repeated_feature_merge_does_no_harm(spark):
     ]
 
 
+def test_a_small_batch_reads_neither_all_history_nor_every_folder(spark, monkeypatch):
+    ledger = CustomerLedger(Store(spark))
+    sale = materialize(cleaning.sales(table(spark, "invoice_lines", [line("1", 0, "2021-01-01")])))
+    patterns, find = [], filesystem.find
+    monkeypatch.setattr(filesystem, "find", lambda *call: patterns.append(call[2]) or find(*call))
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "2000"}):
+        ledger.merge(sale.withColumn("customer_id", F.expr("explode(sequence(0L, 19999L))")), 0)
+        for batch in range(1, 41):
+            ledger.merge(sale.withColumn("customer_id", F.lit(batch % 30).cast("long")), batch)
+    assert not [pattern for pattern in patterns if "batch-*" in pattern]
+
+    everything = ledger.counted.read(before=41)
+    touched = ledger.counted.read(before=41, buckets=buckets_of(sale, "customer_id"))
+    assert rows_decoded(everything) == 40_000 and 0 < rows_decoded(touched) <= 4000
+    assert len({Path(file).parent for file in everything.inputFiles()}) == 6
+    spends = rows(ledger.features().groupBy("frequency", "monetary").count())
+    assert spends == [(1, 5.0, 19_970), (1, 10.0, 20), (1, 15.0, 10)]
+
+
 def test_a_half_applied_upload_must_be_finished_before_the_next(spark):
     store, lines = Store(spark), table(spark, "invoice_lines", [line("1", 1, "2021-03-01")])
     with failing_at("customer_totals"):
@@ -148,6 +156,24 @@ def test_ingestion_recovers_from_a_failure_between_its_tables(spark, tmp_path):
     assert rows(job.quarantine.read()) == [(*cut_off, "structure")]
 
 
+def test_csv_files_stream_in_beside_numbered_lines(spark, tmp_path):
+    # The cut-off line is made up for the test.
+    sale = "1,A,mug,2,2021-01-01 10:00:00,1.5,7,UK"
+    feed = Feed(spark, tmp_path, FileIngestion)
+    folder = Path(feed.inbox, "export_lines/day 1")
+    folder.mkdir(parents=True)
+    (folder / "a.csv").write_text(f"{HEADER}\n{sale}\n1,A\n{sale}\n")
+    feed.run(export_lines=[("f", 1, sale)])
+    (folder / "b.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{sale}\n".encode()))
+    job = feed.run()
+    assert rows(job.result()) == [
+        ("day 1/a.csv", 1, 1, 0, 0, 2, Decimal(6)),
+        ("day 1/b.csv.gz", 1, 0, 0, 0, 1, Decimal(3)),
+        ("f", 0, 0, 0, 0, 1, Decimal(3)),
+    ]
+    assert rows(job.quarantine.read()) == [("day 1/a.csv", 3, "1,A", "structure")]
+
+
 def test_running_totals_survive_a_batch_that_is_stored_but_not_acknowledged(spark, tmp_path):
     def score(number, probability):
         return (number, None, at("2021-01-01 10:00"), "m", probability, None)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillsight.operators import customers
 from tillsight.operators.customers import CODE_KEY, CUSTOMER_CODE, TOTALS
-from tillsight.sources.batches import AppendTable, KeyedTable
+from tillsight.sources.batches import AppendTable, KeyedTable, buckets_of
 from tillsight.sources.scratch import materialize
 from tillsight.sources.store import Store
 
@@ -18,30 +18,33 @@ class CustomerLedger:
     """Running totals per customer, and the invoices and products already counted in them.
 
     Those are rows rather than a set per customer, so no account is too large. The time of the last
-    sale is stored instead of recency, so a batch rewrites only the customers that it concerns.
+    sale is stored instead of recency, so a batch rewrites only the customers that it concerns, and
+    reads only their buckets.
     """
 
     def __init__(self, store: Store) -> None:
-        self.totals = KeyedTable(store, "customer_totals", TOTALS, ["customer_id"])
-        self.counted = AppendTable(store, "counted_codes", CUSTOMER_CODE)
+        key = "customer_id"
+        self.totals = KeyedTable(store, "customer_totals", TOTALS, [key], bucket_by=key)
+        self.counted = AppendTable(store, "counted_codes", CUSTOMER_CODE, bucket_by=key)
 
-    def merge(self, sales: DataFrame, batch: int) -> None:
+    def merge(self, sales: DataFrame, batch: int, note: str | None = None) -> None:
         """Add a batch of sales, however old; merging the same batch again changes nothing."""
         codes = customers.customer_codes(sales)
-        if not self.counted.batches(before=batch):
-            self.totals.upsert(customers.totals_of(self.counted.add(codes, batch)), batch)
+        if self.counted.last_before(batch) is None:
+            self.totals.upsert(customers.totals_of(self.counted.add(codes, batch)), batch, note)
             return
         codes, key = materialize(codes), list(CODE_KEY)
-        # In this direction, a small batch is broadcast and the history is only scanned.
-        seen = self.counted.read(before=batch).join(codes, key, "semi")
+        touched = buckets_of(codes, "customer_id")
+        # In this direction, a small batch is broadcast and its buckets are only scanned.
+        seen = self.counted.read(before=batch, buckets=touched).join(codes, key, "semi")
         new = self.counted.add(codes.join(seen, key, "anti"), batch)
         buyers = codes.where("is_invoice").select("customer_id").distinct()
         parts = (
-            self.totals.read(before=batch).join(buyers, "customer_id", "semi"),
+            self.totals.read(before=batch, buckets=touched).join(buyers, "customer_id", "semi"),
             codes.where("is_invoice").drop("is_invoice", "code"),
             customers.totals_of(new).select("customer_id", "frequency", "unique_products"),
         )
-        self.totals.upsert(customers.add_totals(*parts), batch)
+        self.totals.upsert(customers.add_totals(*parts), batch, note)
 
     def features(self, before: float = math.inf) -> DataFrame:
         """Everybody's features as of the latest sale merged so far."""

@@ -8,8 +8,8 @@ be stopped at any point and repeated without losing or doubling anything.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from os.path import commonprefix
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,21 +18,33 @@ from tillsight.functions.dates import day_of
 from tillsight.sources.schemas import ddl
 from tillsight.sources.store import Store
 
-# A keyed table is written out in full when reading it would mean merging this many batches.
-BATCHES_PER_SNAPSHOT = 16
-
-_LAST_BATCH = 9_999_999_999
+# So many batches are merged into a snapshot, so many of those into a larger one, and so on.
+BATCHES_PER_SNAPSHOT = 8
+BUCKETS = 4096
 
 
 def _in_layout(rows: DataFrame, layout: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in layout.items()))
 
 
+def _bucket(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(BUCKETS)).cast("int")
+
+
+def buckets_of(rows: DataFrame, column: str) -> list[int]:
+    """The buckets, at most ``BUCKETS``, in which tables keep the values of a column of ``rows``."""
+    return [bucket for (bucket,) in rows.select(_bucket(column)).distinct().collect()]
+
+
 class AppendTable:
     """A table to which every batch adds rows.
 
     ``time`` is an SQL expression that dates a row, for reading only the recent ones. Its day is
     stored as well, because Spark skips Parquet files by dates but not by times without a zone.
+    ``bucket_by`` names a column by whose hash rows are laid out, for reading only some values.
+
+    A table with either, or with a way to ``condense`` rows, is one that later batches read back.
+    Its old batches are merged into ever larger snapshots, so that a read opens only a few folders.
     """
 
     def __init__(
@@ -41,53 +53,105 @@ class AppendTable:
         name: str,
         layout: Mapping[str, str],
         time: str | None = None,
-        prefix: str = "batch",
+        bucket_by: str | None = None,
+        condense: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         self.store = store
+        self.name = name
         self.layout = dict(layout)
         self.time = time
-        self._stem = f"{name}/{prefix}-"
-
-    def batches(self, before: float = math.inf, since: int = 0) -> dict[int, str]:
-        """The folder of each complete batch from ``since`` to ``before - 1``.
-
-        Only folders that share the leading digits of that range are looked into, so reading the
-        latest batches stays cheap as they pile up.
-        """
-        digits = commonprefix([f"{since:010d}", f"{min(before - 1, _LAST_BATCH):010d}"])
-        versions = self.store.versions(f"{self._stem}{digits}*").items()
-        folders = {
-            int(name.removeprefix(self._stem)): f"{self.store.path(name)}/{version}"
-            for name, version in versions
-        }
-        return {batch: folder for batch, folder in folders.items() if since <= batch < before}
-
-    def add(self, rows: DataFrame, batch: int) -> DataFrame:
+        self.bucket_by = bucket_by
+        self.condense = condense
+
+    def batches(self) -> list[int]:
+        """The numbers of all complete batches, which takes a listing of the table's folder."""
+        return [int(name[-10:]) for name in self.store.versions(f"{self.name}/batch-*")]
+
+    def last_before(self, before: float, listed: Callable[[], list[int]] | None = None) -> int | None:
+        """The newest complete batch below a number; only a gap in the numbers takes a listing."""
+        if before <= 0:
+            return None
+        if before < math.inf and self.store.has(self._entry(before - 1)):
+            return before - 1
+        return max((batch for batch in (listed or self.batches)() if batch < before), default=None)
+
+    def note(self, batch: int) -> str | None:
+        """What was noted with a batch."""
+        return self.store.note(self._entry(batch))
+
+    def add(self, rows: DataFrame, batch: int, note: str | None = None) -> DataFrame:
         """Make ``rows`` the content of a batch and return them as stored."""
-        typed = _in_layout(rows, self.layout)
-        if self.time:
-            typed = typed.withColumn("_day", day_of(F.expr(self.time))).sortWithinPartitions("_day")
-        return self.store.write(f"{self._stem}{batch:010d}", typed).drop("_day")
+        if self.time or self.bucket_by or self.condense:
+            self._snapshot_if_due(batch)
+        return self._write(self._entry(batch), rows, note)
+
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows of one batch; none if it is not complete."""
+        is_there = batch >= 0 and self.store.has(self._entry(batch))
+        return self._rows([self._entry(batch)] if is_there else [])
 
     def read(
-        self, before: float = math.inf, since: int = 0, after: Column | None = None
+        self,
+        before: float = math.inf,
+        after: Column | None = None,
+        buckets: Sequence[int] | None = None,
+    ) -> DataFrame:
+        """The rows of the batches below ``before``; optionally ``after`` a time or in ``buckets``."""
+        return self._rows([entry for entry, _ in self._parts(before)], after, buckets)
+
+    def _entry(self, batch: int, kind: str = "batch") -> str:
+        return f"{self.name}/{kind}-{batch:010d}"
+
+    def _parts(self, before: float) -> list[tuple[str, tuple[int, int]]]:
+        """Newest first, the entries that cover all earlier batches, with their first and count."""
+        parts, listed = [], cache(self.batches)
+        while (batch := self.last_before(before, listed)) is not None:
+            covered = self.store.note(self._entry(batch, "snapshot"))
+            before, count = map(int, covered.split()) if covered else (batch, 1)
+            parts.append((self._entry(batch, "snapshot" if covered else "batch"), (before, count)))
+        return parts
+
+    def _snapshot_if_due(self, batch: int) -> None:
+        """Snapshots cover only earlier batches, since the current one may yet be repeated."""
+        parts, covered, due = self._parts(batch), 0, None
+        for number, (_, (first, count)) in enumerate(parts, start=1):
+            covered += count
+            if covered >= BATCHES_PER_SNAPSHOT * count:
+                due = [entry for entry, _ in parts[:number]], f"{first} {covered}"
+        if due:
+            entries, note = due
+            self._write(self._entry(self.last_before(batch), "snapshot"), self._rows(entries), note)
+
+    def _write(self, entry: str, rows: DataFrame, note: str | None) -> DataFrame:
+        rows = _in_layout(rows, self.layout)
+        if self.time:
+            rows = rows.withColumn("_day", day_of(F.expr(self.time))).sortWithinPartitions("_day")
+        if self.bucket_by:
+            rows = rows.withColumn("_bucket", _bucket(self.bucket_by))
+            rows = rows.hint("rebalance", "_bucket").sortWithinPartitions("_bucket")
+        return self.store.write(entry, rows, note).select(*self.layout)
+
+    def _rows(
+        self, entries: list[str], after: Column | None = None, buckets: Sequence[int] | None = None
     ) -> DataFrame:
-        """The rows of batches ``since`` to ``before - 1``, optionally only ``after`` a time."""
-        folders = list(self.batches(before, since).values())
-        if not folders:
+        if not entries:
             nulls = (f"CAST(NULL AS {kind}) AS {column}" for column, kind in self.layout.items())
             return self.store.spark.range(1).selectExpr(*nulls).limit(0)
-        rows = self.store.spark.read.schema(ddl({**self.layout, "_day": "date"})).parquet(*folders)
+        reader = self.store.spark.read.schema(ddl({**self.layout, "_day": "date", "_bucket": "int"}))
+        rows = reader.parquet(*map(self.store.location, entries))
         if after is not None:
             rows = rows.where((F.col("_day") >= day_of(after)) & (F.expr(self.time) > after))
-        return rows.drop("_day")
+        if buckets is not None and len(buckets) < BUCKETS:
+            rows = rows.where(f"_bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+        rows = rows.select(*self.layout)
+        return self.condense(rows) if self.condense and len(entries) > 1 else rows
 
 
 class KeyedTable:
     """A table in which every batch inserts, replaces or deletes rows by key.
 
-    A batch writes only its changes, and readers keep the newest row of each key. An occasional
-    full snapshot keeps the number of batches to merge small. ``time``, if any, is a key column.
+    A batch writes only its changes, and readers and snapshots keep the newest row of each key.
+    ``time`` and ``bucket_by``, if any, are key columns.
     """
 
     def __init__(
@@ -97,20 +161,21 @@ class KeyedTable:
         layout: Mapping[str, str],
         key: Sequence[str],
         time: str | None = None,
+        bucket_by: str | None = None,
     ) -> None:
         self.layout = dict(layout)
         self.key = list(key)
         stored = {**layout, "_batch": "bigint", "_is_deleted": "boolean"}
-        self._changes = AppendTable(store, name, stored, time)
-        self._snapshots = AppendTable(store, name, stored, time, prefix="snapshot")
+        self.changes = AppendTable(store, name, stored, time, bucket_by, self._newest)
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches."""
-        return list(self._changes.batches())
+        return self.changes.batches()
 
-    def upsert(self, rows: DataFrame, batch: int) -> None:
+    def upsert(self, rows: DataFrame, batch: int, note: str | None = None) -> None:
         """Insert ``rows``, replacing those with the same key."""
-        self._apply(rows.withColumn("_is_deleted", F.lit(False)), batch)
+        marks = {"_batch": F.lit(batch), "_is_deleted": F.lit(False)}
+        self.changes.add(rows.withColumns(marks), batch, note)
 
     def revise(self, stored: DataFrame, revised: DataFrame, batch: int) -> None:
         """Replace some ``stored`` rows with ``revised`` ones, writing only what differs."""
@@ -125,41 +190,22 @@ class KeyedTable:
             .where("old IS DISTINCT FROM new")
             .select(F.coalesce("new", "old").alias("row"), F.isnull("new").alias("_is_deleted"))
         )
-        self._apply(changes.select("row.*", "_is_deleted"), batch)
+        self.changes.add(changes.select("row.*", F.lit(batch).alias("_batch"), "_is_deleted"), batch)
 
     def changed_by(self, batch: int) -> DataFrame:
         """The rows that one batch inserted or replaced."""
-        changes = self._changes.read(before=batch + 1, since=batch)
-        return changes.where("NOT _is_deleted").select(*self.layout)
-
-    def read(self, before: float = math.inf, after: Column | None = None) -> DataFrame:
-        """The table as the batches below ``before`` left it, optionally only ``after`` a time."""
-        return self._merged(before, after).select(*self.layout)
-
-    def _apply(self, changes: DataFrame, batch: int) -> None:
-        self._snapshot_if_due(batch)
-        self._changes.add(changes.withColumn("_batch", F.lit(batch)), batch)
-
-    def _since_snapshot(self, before: float) -> tuple[int | None, list[int]]:
-        """The batch that the newest snapshot reaches up to, and the batches that follow it."""
-        snapshot = max(self._snapshots.batches(before), default=None)
-        since = 0 if snapshot is None else snapshot + 1
-        return snapshot, list(self._changes.batches(before, since))
-
-    def _merged(self, before: float, after: Column | None = None) -> DataFrame:
-        snapshot, later = self._since_snapshot(before)
-        if snapshot is None:
-            rows = self._changes.read(before, after=after)
-        else:
-            rows = self._snapshots.read(before, snapshot, after)
-            rows = rows.unionByName(self._changes.read(before, snapshot + 1, after))
-        if len(later) + (snapshot is not None) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_batch")))
-            rows = rows.withColumn("_age", age).where("_age = 1")
-        return rows.where("NOT _is_deleted")
+        return self.changes.read_batch(batch).where("NOT _is_deleted").select(*self.layout)
 
-    def _snapshot_if_due(self, batch: int) -> None:
-        """Snapshots cover only earlier batches, since the current one may yet be repeated."""
-        _, later = self._since_snapshot(batch)
-        if len(later) >= BATCHES_PER_SNAPSHOT:
-            self._snapshots.add(self._merged(batch), max(later))
+    def read(
+        self,
+        before: float = math.inf,
+        after: Column | None = None,
+        buckets: Sequence[int] | None = None,
+    ) -> DataFrame:
+        """The table as the batches below ``before`` left it; see ``AppendTable.read``."""
+        rows = self.changes.read(before, after, buckets)
+        return rows.where("NOT _is_deleted").select(*self.layout)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_batch")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")

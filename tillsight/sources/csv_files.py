@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,6 +16,8 @@ from tillsight.sources.schemas import INVOICE_LINE, ddl
 from tillsight.sources.scratch import materialize
 from tillsight.sources.tables import input_path, read_input
 
+log = logging.getLogger(__name__)
+
 # The column titles that are not simply the column's name in CamelCase.
 _TITLES = {
     "customer_id": "CustomerID",
@@ -36,12 +40,16 @@ DIALECT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
 # Files with line breaks inside fields cannot be split when read, so each is kept small.
 ROWS_PER_FILE = 1_000_000
 
+# The files that are imported. Spark passes over names that start with a dot or an underscore.
+_CSV_GLOB = "*.[cC][sS][vV]{,.gz,.bz2}"
+_CSV_PATH = r"([^._/][^/]*/)*[^._/][^/]*\.(?i:csv)(\.gz|\.bz2)?"
+
 # Spark's CSV reader and casts forgive stray quotes, spaces and partial dates; these forms do not.
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _PLAIN_TEXT = r'[^,"]*+'
@@ -64,37 +72,54 @@ def title_of(column: str) -> str:
 def read_delivered_lines(
     spark: SparkSession, data_dir: str, keep_resent: bool = False
 ) -> DataFrame:
-    """The lines of the delivered files: the ``export_lines`` table, or else ``*.csv`` files.
+    """The lines of the delivered files: the ``export_lines`` table, or else CSV files.
 
-    Lines that were sent again count once. ``keep_resent`` spares the shuffle that this takes, for
-    callers that are about to discard most lines anyway.
+    Those end in ``.csv`` in any case, may be compressed, and may lie in subfolders; any other file
+    is named in a warning. Lines that were sent again count once. ``keep_resent`` spares the
+    shuffle that this takes, for callers that are about to discard most lines anyway.
     """
     if filesystem.exists(spark, input_path(data_dir, "export_lines")):
         lines = read_input(spark, data_dir, "export_lines")
         return lines if keep_resent else lines.distinct()
-    if not filesystem.find(spark, str(data_dir), "*.csv"):
+    names = list(filesystem.walk(spark, str(data_dir)))
+    others = [name for name in names if not re.fullmatch(_CSV_PATH, name)]
+    if len(others) == len(names):
         raise MissingInputError(f"{data_dir} holds neither 'export_lines' nor any CSV file.")
-    return _numbered_lines(spark.read.text(str(data_dir), pathGlobFilter="*.csv"))
-
-
-def _numbered_lines(files: DataFrame) -> DataFrame:
-    """Number the lines of text files from the sizes of their blocks, without sorting the text."""
-    text = materialize(
-        files.select(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("place"),
-            F.regexp_replace("value", "^\ufeff", "").alias("line_text"),
-        )
+    if others:
+        log.warning("These files in %s are not imported: %s", data_dir, ", ".join(others))
+    text = spark.read.text(str(data_dir), pathGlobFilter=_CSV_GLOB, recursiveFileLookup=True)
+    return numbered(text_lines(text, str(data_dir)))
+
+
+def text_lines(text: DataFrame, folder: str) -> DataFrame:
+    """The lines of text files below ``folder``, with their file and block but no number yet."""
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    depth = len(re.findall("[^/]+", filesystem.address(text.sparkSession, folder)))
+    return text.select(
+        F.regexp_replace(path, f"^(?:[^/]+/+){{{depth}}}", "").alias("file_name"),
+        F.lit(None).cast("bigint").alias("line_no"),
+        F.regexp_replace("value", "^\ufeff(?=InvoiceNo,)", "").alias("line_text"),
+        F.col("_metadata.file_block_start").alias("block"),
     )
+
+
+def numbered(lines: DataFrame) -> DataFrame:
+    """Number ``text_lines`` from the sizes of their blocks, without sorting the text.
+
+    Lines that have a number already keep it. The text is written once, whoever reads the result.
+    """
+    text = materialize(lines.withColumn("place", F.monotonically_increasing_id()))
     last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
     shifts = materialize(
-        text.groupBy("file_name", "block")
+        text.where("line_no IS NULL")
+        .groupBy("file_name", "block")
         .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
         .select("file_name", "block", (last_line_no - F.col("last_place")).alias("shift"))
     )
-    return lookup_join(text, shifts, ["file_name", "block"]).select(
-        "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line_text"
+    return (
+        lookup_join(text, shifts, ["file_name", "block"], "left")
+        .withColumn("line_no", F.coalesce("line_no", F.col("place") + F.col("shift")))
+        .drop("block", "place", "shift")
     )
 
 
@@ -114,13 +139,13 @@ def _fields(line: Column) -> Column:
     )
 
 
-def _typed(name: str) -> Column:
+def _typed(name: str, forms: Mapping[str, str] = _FIELD_FORMS) -> Column:
     """A field as its declared type; null if it is missing, malformed or does not fit."""
     text = F.col(f"{name}_text")
-    if name not in _FIELD_FORMS:
+    if name not in forms:
         return F.replace(text, F.lit('""'), F.lit('"'))
     number = F.substring_index(text, ".", 1) if INVOICE_LINE[name] == "bigint" else text
-    return F.when(_has_form(text, _FIELD_FORMS[name]), number.try_cast(INVOICE_LINE[name]))
+    return F.when(_has_form(text, forms[name]), number.try_cast(INVOICE_LINE[name]))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -165,8 +190,12 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 
 def write_table(table: DataFrame, folder: str) -> None:
-    """Write a table into a new folder of UTF-8 CSV files, each with a header."""
-    titled = table.toDF(*map(title_of, table.columns))
+    """Write a table into a new folder of UTF-8 CSV files, each with a header.
+
+    Times carry a fraction of a second only where it is not zero.
+    """
+    times = {n: F.col(n).cast("string") for n, kind in table.dtypes if kind == "timestamp_ntz"}
+    titled = table.withColumns(times).toDF(*map(title_of, table.columns))
     titled.write.options(**DIALECT, header=True, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
 
 
@@ -174,7 +203,28 @@ def read_table(spark: SparkSession, folder: str, layout: Mapping[str, str]) -> D
     """Read an exported table back by its declared layout."""
     titled = ddl({title_of(name): kind for name, kind in layout.items()})
     reader = spark.read.schema(titled).options(**DIALECT, header=True, multiLine=True)
-    return without_null_words(reader.csv(folder, mode="FAILFAST").toDF(*layout))
+    table = reader.csv(folder, mode="FAILFAST", enforceSchema=False)
+    return without_null_words(table.toDF(*layout))
+
+
+def read_exported_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Import an export of raw lines, failing on any header or field that breaks the rules.
+
+    They are those of delivered lines, except that a quoted field may hold line breaks and a time
+    may have a fraction of a second.
+    """
+    forms = {**_FIELD_FORMS, "invoice_date": _FIELD_FORMS["invoice_date"] + r"(?:\.[0-9]{1,6})?"}
+
+    def checked(name: str) -> Column:
+        text = F.col(f"{name}_text")
+        if name not in forms:
+            return text
+        fault = F.raise_error(F.concat(F.lit(f"Malformed {name} in {folder}: "), text))
+        return F.coalesce(_typed(name, forms), F.when(text.isNotNull(), fault))
+
+    texts = read_table(spark, folder, dict.fromkeys(INVOICE_LINE, "string"))
+    texts = texts.toDF(*(f"{name}_text" for name in INVOICE_LINE))
+    return texts.select(*(checked(name).alias(name) for name in INVOICE_LINE))
 
 
 def without_null_words(table: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ class SalesClock:
 
     def advance(self, arrived: DataFrame, first: str, last: str, batch: int) -> Reading:
         """Take in a batch whose rows each cover the times from ``first`` to ``last``."""
-        earlier = self.readings.read(before=batch, since=batch - 1).select("latest")
+        earlier = self.readings.read_batch(batch - 1).select("latest")
         previous = F.max("latest")
         reading = earlier.unionByName(arrived, allowMissingColumns=True).agg(
             previous.alias("previous"),

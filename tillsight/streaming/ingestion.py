@@ -11,8 +11,7 @@ from tillsight.operators import cleaning
 from tillsight.session import run_together
 from tillsight.sources import csv_files
 from tillsight.sources.batches import AppendTable
-from tillsight.sources.schemas import INPUT_TABLES, SALE
-from tillsight.sources.scratch import materialize
+from tillsight.sources.schemas import INPUT_TABLES, SALE, ddl
 from tillsight.sources.store import Store
 from tillsight.streaming.job import Flow, StreamJob, first_arrivals
 
@@ -21,7 +20,11 @@ _FATES = ("n_skipped", "n_rejected", "n_dropped", "n_returns", "n_sales")
 
 
 class FileIngestion(StreamJob):
-    """Sends every delivered line, once, to the sales, returns or quarantine table."""
+    """Sends every delivered line, once, to the sales, returns or quarantine table.
+
+    A ``*.parquet`` file in the inbox holds numbered lines, of which resent ones are ignored. Any
+    other file is read as CSV text, once, under its path within the inbox.
+    """
 
     inputs = ("export_lines",)
 
@@ -35,12 +38,11 @@ class FileIngestion(StreamJob):
         self.discarded = AppendTable(store, "discarded_lines", discarded)
 
     def flows(self, lines: DataFrame) -> list[Flow]:
-        parsed = csv_files.parse_lines(first_arrivals(lines, list(_POSITION)))
-        return [Flow("file_ingestion", parsed, self.store_batch)]
+        return [Flow("file_ingestion", csv_files.parse_lines(lines), self.store_batch)]
 
     def store_batch(self, parsed: DataFrame, batch: int) -> None:
         """Append a batch of parsed lines to the tables that they belong in."""
-        parsed = materialize(parsed)
+        parsed = csv_files.numbered(parsed)
         accepted = csv_files.accepted_lines(parsed, *_POSITION)
         is_dropped = ~F.col("is_skipped") & ~cleaning.line_outcome().isin("sale", "return")
         discarded = (
@@ -75,3 +77,10 @@ class FileIngestion(StreamJob):
                 money_or_zero(F.sum("total_price")).alias("revenue"),
             )
         )
+
+    def _read(self, folder: str, table: str) -> DataFrame:
+        reader = self._arrivals(folder).schema(ddl(INPUT_TABLES[table]))
+        lines = first_arrivals(reader.parquet(folder, pathGlobFilter="*.parquet"), list(_POSITION))
+        is_text = ~F.col("_metadata.file_name").endswith(".parquet")
+        text = csv_files.text_lines(self._arrivals(folder).text(folder).where(is_text), folder)
+        return lines.unionByName(text, allowMissingColumns=True)

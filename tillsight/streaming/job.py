@@ -10,7 +10,7 @@ from typing import Any, ClassVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillsight.session import SHUFFLE_PARTITIONS, parallelism
 from tillsight.sources import filesystem, scratch
@@ -89,10 +89,12 @@ class StreamJob(ABC):
                 query.stop()
 
     def _read(self, folder: str, table: str) -> DataFrame:
+        return self._arrivals(folder).schema(ddl(INPUT_TABLES[table])).parquet(folder)
+
+    def _arrivals(self, folder: str) -> DataStreamReader:
         filesystem.make_folder(self.spark, folder)
-        reader = self.spark.readStream.schema(ddl(INPUT_TABLES[table]))
-        reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH)
-        return reader.parquet(folder)
+        reader = self.spark.readStream
+        return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH)
 
 
 @contextmanager

@@ -81,10 +81,10 @@ class CentreUpdates(StreamJob):
 
     def model(self, version: float = math.inf) -> SegmentModel:
         """The model as of a version, by default the newest; version 0 is the initial one."""
-        batch = max(self.versions.batches(before=version), default=None)
+        batch = self.versions.last_before(version)
         if batch is None:
             return self.initial
-        stored = self.versions.read(batch + 1, batch).select("cluster_id", *SCALED_FEATURES)
+        stored = self.versions.read_batch(batch).select("cluster_id", *SCALED_FEATURES)
         rows = sorted(stored.take(len(self.initial.cluster_ids)))
         return replace(self.initial, centres=np.array([row[1:] for row in rows]))
 

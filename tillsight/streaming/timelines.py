@@ -24,7 +24,7 @@ from tillsight.operators.purchases import (
     purchases_after,
     settled_labels,
 )
-from tillsight.sources.batches import AppendTable, KeyedTable
+from tillsight.sources.batches import AppendTable, KeyedTable, buckets_of
 from tillsight.sources.schemas import PURCHASE_KEY
 from tillsight.sources.scratch import materialize
 from tillsight.sources.store import Store
@@ -49,7 +49,10 @@ def _of_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 class RepurchaseLabels(StreamJob):
-    """Labels each repeat purchase once its outcome is known, and corrects it for late lines."""
+    """Labels each repeat purchase once its outcome is known, and corrects it for late lines.
+
+    Purchases are kept twice: by time, to find whose wait is over, and by customer, to look back.
+    """
 
     inputs = ("invoice_lines",)
 
@@ -57,6 +60,7 @@ class RepurchaseLabels(StreamJob):
         super().__init__(store)
         self.clock = SalesClock(store, "label_clock")
         self.purchase_parts = AppendTable(store, "purchase_parts", _PURCHASE, time="invoice_date")
+        self.histories = AppendTable(store, "purchase_histories", _PURCHASE, bucket_by="customer_id")
         self.labels = KeyedTable(
             store, "repurchase_labels", SETTLED_LABEL, PURCHASE_KEY, time="invoice_date"
         )
@@ -71,8 +75,9 @@ class RepurchaseLabels(StreamJob):
         waiting = self.purchase_parts.read(before=batch, after=horizon_of(clock.previous))
         run_out = waiting.where(F.col("invoice_date") <= horizon_of(clock.latest))
         affected = _customers_in(run_out.unionByName(arrived))
-        known = _of_customers(self.purchase_parts.read(before=batch + 1), affected)
-        recent = materialize(purchases_after(known, clock.horizon))
+        self.histories.add(arrived, batch)
+        known = self.histories.read(before=batch + 1, buckets=buckets_of(affected, "customer_id"))
+        recent = materialize(purchases_after(_of_customers(known, affected), clock.horizon))
         stored = _of_customers(self.labels.read(before=batch, after=clock.horizon), affected)
         self.labels.revise(stored, settled_labels(recent, clock.latest), batch)
 

@@ -171,6 +171,7 @@ def write_shop(folder, **replaced):
         "score_log": _with_copies(rng, _scores(rng)),
         "campaign_contacts": _with_copies(rng, _contacts(rng)),
         "campaigns": _campaigns(rng),
+        "campaign_holdouts": _with_copies(rng, _contacts(rng)[:150]),
         "feature_scaler": SCALER,
         "segment_centres": CENTRES,
         "playbook_actions": PLAYBOOK,
@@ -181,4 +182,5 @@ def write_shop(folder, **replaced):
 def write_empty_shop(folder):
     """A shop with a segment model, campaigns and a playbook, but nothing has happened yet."""
     activity = ("invoice_lines", "export_lines", "scoring_requests", "score_log")
-    return write_shop(folder, campaign_contacts=[], **dict.fromkeys(activity, []))
+    messages = ("campaign_contacts", "campaign_holdouts")
+    return write_shop(folder, **dict.fromkeys(activity + messages, []))

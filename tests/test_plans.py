@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
-from tests.support import settings
+from tests.support import rows_decoded, settings
 from tillsight.functions.dates import shop_time
 from tillsight.models.scaler import Scaler
 from tillsight.models.segments import SegmentModel
@@ -16,7 +16,7 @@ from tillsight.plans.inputs import Inputs
 from tillsight.sources import csv_files
 from tillsight.sources.batches import AppendTable
 from tillsight.sources.store import Store
-from tillsight.sources.tables import small_table
+from tillsight.sources.tables import read_input, small_table
 
 # The JVM interprets methods of more bytecode than this instead of compiling them.
 LONGEST_COMPILED_METHOD = 8000
@@ -90,6 +90,34 @@ def test_reading_recent_rows_does_not_decode_old_batches(spark):
         times = [(opening + timedelta(days=day, hours=hour),) for hour in range(24)]
         log.add(small_table(spark, times, layout), day)
     recent = log.read(after=shop_time(opening + timedelta(days=3, hours=20)))
-    assert len(recent.collect()) == 3
-    scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().get("numOutputRows").get().value() == 24
+    assert recent.count() == 3 and rows_decoded(recent) == 24
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "build_customer_features",
+        "export_stage_tables",
+        "publish_dashboard_charts",
+        "recommend_products",
+        "replenishment_reminders",
+        "segment_top_products",
+        "unusual_sale_lines",
+    ],
+)
+def test_a_job_of_many_steps_reads_each_raw_line_once(spark, tiny_dir, monkeypatch, name):
+    passed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passed.add(batch.num_rows)
+            yield batch
+
+    def read_counting(spark, data_dir, table):
+        rows = read_input(spark, data_dir, table)
+        return rows.mapInArrow(counted, rows.schema) if table == "invoice_lines" else rows
+
+    for module in ("inputs", "ingestion"):
+        monkeypatch.setattr(f"tillsight.plans.{module}.read_input", read_counting)
+    catalog.jobs()[name](spark, tiny_dir).collect()
+    assert passed.value == read_input(spark, tiny_dir, "invoice_lines").count()

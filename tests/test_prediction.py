@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_shop import write_shop
-from tests.support import rows, run_jobs, run_sql
-from tillsight.models import explanation, purchase, trees
+from tests.support import failing_at, line, rows, run_jobs, run_sql, settings
+from tillsight.models import explanation, purchase, release, trees
 from tillsight.plans import prediction, stages
+from tillsight.plans.inputs import Inputs
 from tillsight.sources.schemas import HISTORY_PREDICTORS, PREDICTORS, PURCHASE_KEY
 from tillsight.sources.scratch import materialize
-from tillsight.sources.store import Store
+from tillsight.sources.store import COMMITS, Store
 from tillsight.sources.tables import read_input, small_table
 
 KEY = list(PURCHASE_KEY)
@@ -31,6 +32,8 @@ LEARNING_JOBS = [
     "explain_customer_scores",
     "forecast_customer_spend",
     "train_test_split",
+    "permutation_importances",
+    "promote_repurchase_model",
 ]
 
 
@@ -261,3 +264,80 @@ def test_awkward_requests_are_scored_by_models_trained_on_awkward_sales(spark, t
     assert valid.probability.between(0, 1).all() and np.isfinite(valid.predicted_value).all()
     tables = (read_input(spark, data_dir, n) for n in ("scoring_requests", "playbook_actions"))
     assert rows(stages.score(Store(spark, out_dir), *tables)) == rows(scored)
+
+
+def test_shuffling_the_purchase_count_hurts_most_and_the_weekend_hardly(result):
+    increases = result("permutation_importances").set_index("feature").brier_increase
+    assert sorted(increases.index) == sorted(PREDICTORS)
+    assert increases.idxmax() == "purchase_count" and abs(increases["is_weekend"]) < 0.005
+
+
+def test_the_candidate_is_the_backtested_model_and_is_served_if_it_wins(result):
+    both = same_rows(result("promote_repurchase_model"), result("repurchase_backtest"), KEY)
+    assert (both.candidate_probability == both.probability).all()
+    rivals = both[["current_probability", "candidate_probability"]]
+    winner = (rivals.sub(both.label, axis=0) ** 2).mean().idxmin()
+    assert set(both.promoted) == {winner == "candidate_probability"}
+    assert (both.served_probability == both[winner]).all()
+
+
+def test_only_a_finished_winner_replaces_the_model_and_can_be_undone(spark, tiny_dir, planted):
+    store, events = Store(spark), Inputs(spark, tiny_dir).purchases()
+    always = trees.fit_forest_classifier(planted.where("label = 1"), "label", trees=1)
+    purchase.save_model(store, purchase.CLASSIFIER, always)
+    with failing_at(COMMITS):
+        release.promote(store, events)
+    assert purchase.load_classifier(store).getNumTrees == 1
+    assert release.promote(store, events).first().promoted
+    challenged = store.read("promotion_decision").first().challenged
+    assert not release.promote(store, events).first().promoted
+    assert purchase.load_classifier(store).getNumTrees == 100
+    purchase.restore_classifier(store, challenged)
+    assert purchase.load_classifier(store).getNumTrees == 1
+
+
+def test_only_depth_limits_the_trees_and_the_session_does_not_change_them(spark):
+    columns = (f"pmod(xxhash64(id, {n}), 100) AS {name}" for n, name in enumerate(PREDICTORS))
+    noise = materialize(spark.range(30_000).selectExpr(*columns, "pmod(hash(id), 2) AS label"))
+
+    def fitted(depth):
+        return trees.fit_forest_classifier(noise, "label", trees=2, max_depth=depth)
+
+    deep = fitted(15)
+    assert deep.totalNumNodes > 2 * 2000 > fitted(10).totalNumNodes
+    with settings(spark, {"spark.sql.shuffle.partitions": 4, "spark.sql.files.minPartitionNum": 1}):
+        again = fitted(15)
+    assert again.toDebugString.split("\n")[1:] == deep.toDebugString.split("\n")[1:]
+
+
+def test_scoring_uses_saved_models_and_fits_nothing(spark, tiny_dir, planted, monkeypatch):
+    store = Store(spark)
+    tuned = trees.fit_forest_classifier(planted, "label", trees=3, max_depth=2)
+    regressor = trees.fit_boosted_regressor(planted, "prev_total_price", stages=5)
+    purchase.save_model(store, purchase.CLASSIFIER, tuned)
+    purchase.save_model(store, purchase.REGRESSOR, regressor)
+    before = store.versions("*_model")
+    monkeypatch.setattr(trees, "_fit", lambda *_: pytest.fail("A model was fitted."))
+    prediction.score_requests(spark, tiny_dir, store.root)
+    scored = prediction.score_customers(spark, tiny_dir, store.root)
+    cases = scored.select("customer_id", *PREDICTORS)
+    unsaved = purchase.PurchaseModels(tuned, regressor).score(cases)
+    assert rows(scored) == rows(unsaved, *scored.columns)
+    assert not store.read("request_cards").where("expected_value_label LIKE '$%'").isEmpty()
+
+    monkeypatch.setattr(purchase, "fit_classifier", lambda *_: tuned)
+    monkeypatch.setattr(purchase, "fit_regressor", lambda *_: regressor)
+    with failing_at(purchase.REGRESSOR, after_commit=True):
+        prediction.train_purchase_models(spark, tiny_dir, store.root)
+    assert store.versions("*_model") == before
+
+
+def test_an_untrained_model_is_marked_and_supersedes_no_fitted_one(spark, tmp_path, planted, caplog):
+    data_dir, store = write_shop(tmp_path, invoice_lines=[line("1", 1, "2021-01-01")]), Store(spark)
+    forest = trees.fit_forest_classifier(planted, "label", trees=2)
+    purchase.save_model(store, purchase.CLASSIFIER, forest)
+    prediction.train_purchase_models(spark, data_dir, store.root)
+    models = purchase.PurchaseModels.load(store)
+    assert models.classifier.getNumTrees == 2 and models.regressor == trees.Untrained()
+    assert store.note(purchase.REGRESSOR) == "untrained"
+    assert "'next_value_model' is untrained" in caplog.text

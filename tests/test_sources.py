@@ -1,6 +1,7 @@
 """Input checks, CSV files, the store and scratch space."""
 
 import csv
+import gzip
 import random
 from decimal import Decimal
 from pathlib import Path
@@ -10,7 +11,7 @@ import pytest
 from tests.awkward_shop import HEADER
 from tests.support import at, line, rows, table, write_tables
 from tillsight.errors import MissingInputError, TillsightError
-from tillsight.plans import ingestion
+from tillsight.plans import ingestion, stages
 from tillsight.session import run_together
 from tillsight.sources import csv_files, filesystem, scratch
 from tillsight.sources.batches import AppendTable, KeyedTable
@@ -100,6 +101,52 @@ def test_exported_text_survives_spark_and_an_independent_reader(spark, tmp_path)
     assert sorted(found) == list(enumerate(texts))
 
 
+def test_every_delivered_file_is_read_or_named(spark, tmp_path, caplog):
+    content = f"{HEADER}\n7,A,mug,2,2021-03-28 01:30:00,1,1,UK\n".encode()
+    (tmp_path / "sub 1+1").mkdir()
+    for name in ("a.csv", "b.CSV", "sub 1+1/a.csv", "notes.txt", "_hidden.csv"):
+        (tmp_path / name).write_bytes(content)
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(content))
+    lines = csv_files.read_delivered_lines(spark, str(tmp_path))
+    names = ("a.csv", "b.CSV", "c.csv.gz", "sub 1+1/a.csv")
+    assert rows(lines, "file_name", "line_no") == [(name, n) for name in names for n in (1, 2)]
+    assert "notes.txt" in caplog.text and "_hidden.csv" in caplog.text
+
+
+def test_imported_lines_survive_export_and_a_second_import(spark, tiny_dir):
+    store, second = Store(spark), Store(spark)
+    raw = ingestion.ingest_invoice_files(spark, tiny_dir, store.root)
+    stages.export(store)
+    again = ingestion.ingest_invoice_files(spark, store.location("csv/raw_lines"), second.root)
+    assert rows(again) == rows(raw) and second.read("quarantine").isEmpty()
+
+
+def test_raw_lines_with_line_breaks_and_fractions_survive_the_hand_over(spark, tmp_path):
+    lines = [
+        line(text, -n, "2021-03-28 01:30:00.12", text, 0, "-0.001", description=text, country=text)
+        for n, text in enumerate([*troublesome_texts(1000), "InvoiceNo"])
+    ]
+    lines.append((*[None] * 8, at("2021-01-01")))
+    imported = ingestion.reimport_raw_csv(spark, write_tables(tmp_path, invoice_lines=lines))
+    assert rows(imported) == rows(table(spark, "invoice_lines", lines).drop("received_at"))
+
+
+def test_a_malformed_field_in_an_export_fails_its_import(spark, tmp_path):
+    # The faulty line is made up for the test.
+    (tmp_path / "part.csv").write_text(f"{HEADER}\n7,A,mug, 2,2021-03-28 01:30:00,1,1,UK\n")
+    with pytest.raises(Exception, match="Malformed quantity"):
+        csv_files.read_exported_lines(spark, str(tmp_path)).collect()
+
+
+def test_a_damaged_export_is_never_marked_complete(spark, monkeypatch):
+    store, write = Store(spark), csv_files.write_table
+    stages.export_table(store, "numbers", spark.range(2))
+    monkeypatch.setattr(csv_files, "write_table", lambda df, folder: write(df.limit(4), folder))
+    with pytest.raises(TillsightError, match="do not hold what was exported"):
+        stages.export_table(store, "numbers", spark.range(5))
+    assert store.versions("numbers") == {"numbers": "v000001"}
+
+
 def test_a_failed_write_leaves_the_earlier_table_in_force(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     store.write("numbers", spark.range(2))
@@ -130,13 +177,25 @@ def test_a_repeated_batch_replaces_itself(spark):
     assert rows(log.read(before=1)) == [(0,), (1,)]
 
 
-def test_a_range_of_batches_is_found_across_changing_digits(spark):
+def test_batches_are_found_across_gaps_in_their_numbers(spark):
     log = AppendTable(Store(spark), "log", {"id": "bigint"})
     for batch in (0, 98, 99, 100, 738_000):
         log.add(spark.range(batch, batch + 1), batch)
-    assert list(log.batches(before=101, since=99)) == [99, 100]
-    assert list(log.batches(since=100)) == [100, 738_000]
-    assert list(log.batches(before=1, since=-1)) == [0] and not log.batches(before=0)
+    assert log.batches() == [0, 98, 99, 100, 738_000]
+    assert [log.last_before(n) for n in (0, 1, 98, 100, 5000)] == [None, 0, 0, 99, 100]
+    assert rows(log.read(before=101)) == [(0,), (98,), (99,), (100,)]
+    assert rows(log.read_batch(99)) == [(99,)] and rows(log.read_batch(-1)) == []
+
+
+def test_snapshots_grow_in_tiers(spark, monkeypatch):
+    monkeypatch.setattr("tillsight.sources.batches.BATCHES_PER_SNAPSHOT", 3)
+    log = AppendTable(Store(spark), "log", {"id": "bigint"}, bucket_by="id")
+    folders = []
+    for batch in range(0, 26, 2):
+        log.add(spark.range(batch, batch + 2), batch)
+        folders.append(len({Path(file).parent for file in log.read().inputFiles()}))
+    assert folders == [1, 2, 3, 2, 3, 4, 3, 4, 5, 2, 3, 4, 3]
+    assert rows(log.read()) == [(number,) for number in range(26)]
 
 
 def test_a_keyed_table_follows_upserts_and_deletes_across_snapshots(spark, monkeypatch):

@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import assert_same_table, line, rows, run_sql, write_tables
 from tillsight import cli
-from tillsight.errors import MissingInputError
+from tillsight.errors import MissingInputError, TillsightError
 from tillsight.incremental.sales import SalesTable
 from tillsight.models.purchase import PurchaseModels
 from tillsight.models.segments import SegmentModel
@@ -64,6 +64,8 @@ def test_the_whole_run_stores_every_stage_and_agrees_with_sql(spark, small_dir,
         ("train", "'clean_sales'; run the preprocess stage"),
         ("score", "'repurchase_model', 'next_value_model'; run the train stage"),
         ("score_customers", "'next_value_model'; run the train stage"),
+        ("publish_charts", "'clustered_customers', 'rfm_results'; run the segment stage"),
+        ("import_export", "'csv/raw_lines'; run the export stage"),
         ("export", "no stage table; run the import stage"),
     ],
 )
@@ -94,6 +96,43 @@ def test_published_tables_equal_the_jobs_of_the_same_name(spark, tiny_dir):
         assert_same_table(store.read(name).toArrow(), run_sql(tiny_dir, name))
 
 
+def test_charts_show_the_published_figures_and_the_chosen_metrics(spark, tiny_dir):
+    store, chosen = Store(spark), ["total_items", "recency"]
+    points = segmentation.publish_dashboard_charts(spark, tiny_dir, store.root, chosen)
+
+    def chart(name, *columns):
+        return rows(points.where(points.chart == name), *columns)
+
+    def stated(name):
+        return run_sql(tiny_dir, name).to_pandas().itertuples()
+
+    segments = [(r.position, r.rfm_segment, r.customers) for r in stated("segment_distribution")]
+    assert chart("segments", "position", "item", "value") == sorted(segments)
+    assert chart("comparison", "series", "position", "value") == sorted(
+        (f"Cluster {r.cluster_id}", chosen.index(r.metric) + 1, pytest.approx(r.normalized))
+        for r in stated("cluster_comparison")
+        if r.metric in chosen
+    )
+    assert chart("segment_mix", "series", "position", "value") == sorted(
+        (f"Cluster {r.cluster_id}", position, pytest.approx(share))
+        for r in stated("cluster_segment_mix")
+        for position, share in enumerate(
+            (r.at_risk_pct, r.champions_pct, r.loyal_customers_pct, r.potential_loyalists_pct), 1
+        )
+    )
+    factors = chart("top_factors", "item", "importance", "position")
+    assert factors == rows(store.read("feature_importances")) and len(factors) == 8
+
+    folders = ["--data", tiny_dir, "--out", store.root]
+    assert cli.main(["stage", "publish", "--set", "metrics=monetary", *folders]) == 0
+    assert rows(store.read("top_factors")) == factors
+    assert set(rows(store.read("cluster_comparison"), "metric")) == {("monetary",)}
+    assert cli.main(["stage", "publish", "--set", "colour=red", *folders]) == 1
+    assert stages.publish_charts(store, []).where("chart = 'comparison'").isEmpty()
+    with pytest.raises(TillsightError, match="Unknown metrics"):
+        stages.publish_charts(store, ["loyalty"])
+
+
 def test_a_restart_redoes_only_what_was_unfinished(spark, tiny_dir, tmp_path):
     store, lines = Store(spark, str(tmp_path)), Inputs(spark, tiny_dir).table("invoice_lines")
     batch_run.build_missing_tables(store, lines, ["clean_sales", "return_lines"])

@@ -11,11 +11,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.errors import TillsightError
-from tillsight.models.purchase import PurchaseModels
+from tillsight.incremental.reconciliation import reconcile
+from tillsight.incremental.sales import SalesTable
+from tillsight.models.purchase import PurchaseModels, restore_classifier
+from tillsight.models.trees import FOREST_DEPTH
+from tillsight.operators.rfm import METRICS
 from tillsight.plans import catalog, stages, updates
 from tillsight.plans.inputs import Inputs
 from tillsight.session import build_session
 from tillsight.sources.csv_files import read_delivered_lines
+from tillsight.sources.schemas import FEATURES
 from tillsight.sources.store import Store
 from tillsight.streaming.ingestion import FileIngestion
 from tillsight.streaming.job import StreamJob
@@ -24,14 +29,18 @@ from tillsight.streaming.scores import BandMonitor, RequestScoring
 from tillsight.streaming.segments import CentreUpdates, CustomerClusters
 from tillsight.streaming.timelines import ActiveSpells, CampaignConversions, RepurchaseLabels
 
-STAGES: dict[str, Callable[[Store, Inputs], DataFrame | None]] = {
+STAGES: dict[str, Callable[..., DataFrame | None]] = {
     "import": lambda store, data: stages.import_lines(
         store, read_delivered_lines(data.spark, data.data_dir)
     ),
+    "import_export": lambda store, _: stages.import_export(store),
     "preprocess": lambda store, _: stages.preprocess(store),
     "segment": lambda store, _: stages.segment(store),
-    "train": lambda store, _: stages.train(store),
-    "publish": lambda store, data: stages.publish(store, data.table("playbook_actions")),
+    "train": lambda store, _, max_depth=FOREST_DEPTH: stages.train(store, max_depth),
+    "publish": lambda store, data, metrics=FEATURES: stages.publish(
+        store, data.table("playbook_actions"), metrics
+    ),
+    "publish_charts": lambda store, _, metrics=METRICS: stages.publish_charts(store, metrics),
     "score": lambda store, data: stages.score(
         store, data.table("scoring_requests"), data.table("playbook_actions")
     ),
@@ -52,17 +61,33 @@ STREAMS: dict[str, Callable[[Store, Inputs], StreamJob]] = {
 }
 
 
+def _settings(function: Callable, assignments: Sequence[str]) -> dict[str, int | list[str]]:
+    """``name=value`` texts as arguments for the function's whole-number and list parameters."""
+    defaults = {name: p.default for name, p in inspect.signature(function).parameters.items()}
+    settings: dict[str, int | list[str]] = {}
+    for name, _, value in (assignment.partition("=") for assignment in assignments):
+        if isinstance(defaults.get(name), tuple):
+            settings[name] = value.split(",") if value else []
+        elif isinstance(defaults.get(name), int) and value.isdecimal():
+            settings[name] = int(value)
+        else:
+            known = [name for name, default in defaults.items() if isinstance(default, int | tuple)]
+            raise TillsightError(f"Cannot set {name} to '{value}'; the settings are {known}.")
+    return settings
+
+
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = catalog.jobs()[options.name]
-    stores_tables = "out_dir" in inspect.signature(job).parameters
-    result = job(spark, options.data, options.out) if stores_tables else job(spark, options.data)
+    folders = [options.out] if "out_dir" in inspect.signature(job).parameters else []
+    result = job(spark, options.data, *folders, **_settings(job, options.set))
     if options.out:
         return Store(spark, options.out).write(f"results/{options.name}", result)
     return result
 
 
 def _run_stage(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
-    return STAGES[options.name](Store(spark, options.out), Inputs(spark, options.data))
+    stage, store = STAGES[options.name], Store(spark, options.out)
+    return stage(store, Inputs(spark, options.data), **_settings(stage, options.set))
 
 
 def _apply_upload(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -70,6 +95,15 @@ def _apply_upload(spark: SparkSession, options: argparse.Namespace) -> DataFrame
     return updates.apply_upload(Store(spark, options.out), lines, options.number)
 
 
+def _reconcile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    lines = Inputs(spark, options.data).table("invoice_lines")
+    return reconcile(SalesTable(Store(spark, options.out)), lines)
+
+
+def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
+    restore_classifier(Store(spark, options.out), options.version)
+
+
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     store = Store(spark, options.out)
     job = STREAMS[options.name](store, Inputs(spark, options.data))
@@ -100,6 +134,11 @@ def _parser() -> argparse.ArgumentParser:
     stage.add_argument("name", choices=list(STAGES))
     upload = add("upload", _apply_upload, "add new invoice lines to the stored sales and features")
     upload.add_argument("number", type=int, help="higher than that of any earlier upload")
+    for sub in (job, stage):
+        sub.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
+    add("reconcile", _reconcile, "repair the stored sales from the whole input")
+    restore = add("restore", _restore, "put an earlier repurchase classifier back in force")
+    restore.add_argument("version", help="its folder below OUT/repurchase_model, such as v000001")
     stream = add("stream", _run_stream, "process newly arrived files")
     stream.add_argument("name", choices=list(STREAMS))
     stream.add_argument("--inbox", help="folder in which files arrive (default: OUT/inbox)")

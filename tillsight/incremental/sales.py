@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.errors import TillsightError
 from tillsight.functions.dates import period_start
 from tillsight.operators import cleaning
+from tillsight.operators.inspection import signature
 from tillsight.sources import filesystem
 from tillsight.sources.schemas import SALE, ddl
 from tillsight.sources.store import Store
@@ -14,17 +18,24 @@ from tillsight.sources.store import Store
 _LAYOUT = {**SALE, "received_at": "timestamp_ntz", "batch": "string", "attempt": "string"}
 
 
+def month_number() -> Column:
+    """A sale's year and month as one number, such as 202403."""
+    return F.col("year") * 100 + F.col("month")
+
+
 class SalesTable:
     """Clean sales laid out by year and month of sale, with a ledger of the loaded batches.
 
     A load only adds files, under ``year=/month=/batch=/attempt=``, and enters the ledger last.
     Readers prune to the attempts in the ledger, so what an interrupted load wrote never counts.
+    A repair is written the same way, and its entry names the months and attempts that it replaces.
     """
 
     def __init__(self, store: Store, name: str = "sales") -> None:
         self.store = store
         self.path = store.path(name)
         self._ledger = f"{name}_loads"
+        self._repairs = f"{name}_repairs"
         filesystem.make_folder(store.spark, self.path)
 
     def loaded(self) -> dict[str, str]:
@@ -32,24 +43,43 @@ class SalesTable:
         entries = self.store.versions(f"{self._ledger}/*").items()
         return {entry.removeprefix(f"{self._ledger}/"): attempt for entry, attempt in entries}
 
+    def content_of(self, batch: str) -> str | None:
+        """The ``signature`` of the sales that were loaded as ``batch``."""
+        return self.store.note(f"{self._ledger}/{batch}")
+
     def load(self, lines: DataFrame, batch: str) -> bool:
-        """Add the sales among raw ``lines`` unless ``batch`` is already loaded; say if it did."""
-        entry = f"{self._ledger}/{batch}"
-        if self.store.has(entry):
+        """Add the sales among raw ``lines`` as ``batch``; say whether anything was written.
+
+        A batch that is offered again is recognised by its content. If it has grown, it replaces
+        its earlier self. If loaded sales are missing from it, it is refused.
+        """
+        sales = cleaning.sales(lines, "received_at")
+        content, entry = signature(sales), f"{self._ledger}/{batch}"
+        if self.content_of(batch) == content:
             return False
-        with self.store.replacing(entry) as claim:
-            filesystem.make_folder(self.store.spark, claim)
-            origin = {"batch": F.lit(batch), "attempt": F.lit(claim.rsplit("/", 1)[1])}
-            sales = cleaning.sales(lines, "received_at").withColumns(origin)
-            sales.write.partitionBy("year", "month", *origin).parquet(self.path, mode="append")
+        if self.store.has(entry) and not self._has_only_grown(batch, sales):
+            raise TillsightError(
+                f"Batch '{batch}' was loaded with other sales. Load new lines under a new name, "
+                "or reconcile the table with the whole input."
+            )
+        self._append(sales, entry, batch, content)
         return True
 
+    def replace_months(self, sales: DataFrame, months: list[int]) -> None:
+        """Let ``sales`` be all that the ``months`` hold, for all of them at once or for none."""
+        batch = f"repair-{len(self.store.versions(f'{self._repairs}/*')) + 1}"
+        replaced = json.dumps({"months": months, "origins": self._origins()})
+        chosen = sales.where(month_number().isin(months))
+        self._append(chosen, f"{self._repairs}/{batch}", batch, replaced)
+
     def read(self) -> DataFrame:
-        """The sales of all loaded batches."""
-        committed = [f"{batch}/{attempt}" for batch, attempt in self.loaded().items()]
+        """The sales of all loaded batches and repairs."""
+        origin = F.concat_ws("/", "batch", "attempt")
+        counts = origin.isin(self._origins())
+        for replaced in self._replaced():
+            counts &= ~(month_number().isin(replaced["months"]) & origin.isin(replaced["origins"]))
         stored = self.store.spark.read.schema(ddl(_LAYOUT)).parquet(self.path)
-        is_committed = F.concat_ws("/", "batch", "attempt").isin(committed)
-        return stored.where(is_committed).select(*_LAYOUT).drop("attempt")
+        return stored.where(counts).select(*_LAYOUT).drop("attempt")
 
     def monthly_summary(self) -> DataFrame:
         """What each month holds, how much of it came in a later month and in how many batches."""
@@ -65,3 +95,24 @@ class SalesTable:
                 F.count_distinct("batch").alias("n_batches"),
             )
         )
+
+    def _append(self, sales: DataFrame, entry: str, batch: str, note: str) -> None:
+        with self.store.replacing(entry, note) as claim:
+            filesystem.make_folder(self.store.spark, claim)
+            origin = {"batch": F.lit(batch), "attempt": F.lit(claim.rsplit("/", 1)[1])}
+            by_month = sales.hint("rebalance", "year", "month").withColumns(origin)
+            by_month.write.partitionBy("year", "month", *origin).parquet(self.path, mode="append")
+
+    def _origins(self) -> list[str]:
+        entries = self.store.versions(f"{{{self._ledger},{self._repairs}}}/*").items()
+        return [f"{entry.rsplit('/', 1)[1]}/{attempt}" for entry, attempt in entries]
+
+    def _replaced(self) -> list[dict[str, list]]:
+        entries = self.store.versions(f"{self._repairs}/*")
+        return [json.loads(self.store.note(entry)) for entry in entries]
+
+    def _has_only_grown(self, batch: str, sales: DataFrame) -> bool:
+        origin = f"{batch}/{self.loaded()[batch]}"
+        if any(origin in replaced["origins"] for replaced in self._replaced()):
+            return False
+        return self.read().where(F.col("batch") == batch).drop("batch").exceptAll(sales).isEmpty()

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from math import factorial
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +40,7 @@ def _probability_of(blend: int) -> Column:
     return F.max(F.when(F.col("blend") == blend, F.col("probability")))
 
 
-def explain(cases: DataFrame, classifier: RandomForestClassificationModel) -> DataFrame:
+def explain(cases: DataFrame, classifier: trees.Classifier) -> DataFrame:
     """One row per customer and factor with its exact Shapley contribution, strongest first.
 
     The typical customer has the median of each of the five history factors; the calendar is the
@@ -93,7 +92,7 @@ def explain(cases: DataFrame, classifier: RandomForestClassificationModel) -> Da
 
 
 def permutation_importances(
-    held_out: DataFrame, classifier: RandomForestClassificationModel, label: str
+    held_out: DataFrame, classifier: trees.Classifier, label: str
 ) -> DataFrame:
     """How much the Brier score on unseen rows worsens when one predictor is shuffled among them.
 

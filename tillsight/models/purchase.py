@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.ml.util import MLWritable
+from pyspark.ml.util import MLReadable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.columns import all_present
 from tillsight.functions.numbers import ratio
 from tillsight.models import trees
+from tillsight.models.trees import Classifier, Regressor, Untrained
 from tillsight.operators.evaluation import classification_metrics
 from tillsight.operators.marketing import with_propensity
 from tillsight.session import run_together
@@ -20,14 +22,18 @@ from tillsight.sources.schemas import PREDICTORS
 from tillsight.sources.store import Store
 from tillsight.sources.tables import small_table
 
+log = logging.getLogger(__name__)
+
 CLASSIFIER = "repurchase_model"
 REGRESSOR = "next_value_model"
+UNTRAINED = "untrained"
 
 LABEL = "will_purchase_next_month"
 TARGET = "next_purchase_value"
 
 _SCORES = ("probability", "predicted_value")
 
+IMPORTANCES = {"feature": "string", "importance": "double", "position": "int"}
 MEASURES = {
     "model": "string",
     "n_rows": "bigint",
@@ -42,41 +48,65 @@ MEASURES = {
 }
 
 
-def save_model(store: Store, name: str, model: MLWritable) -> None:
-    """Replace the saved model ``name``."""
-    with store.replacing(name) as folder:
-        model.save(folder)
+def is_trained(store: Store, name: str) -> bool:
+    """Whether the model ``name`` is saved and was fitted on real rows."""
+    return store.has(name) and store.note(name) != UNTRAINED
+
+
+def save_model(store: Store, name: str, model: Classifier | Regressor) -> bool:
+    """Replace the saved model ``name``, though never a fitted by an untrained one; say if it did."""
+    is_fitted = not isinstance(model, Untrained)
+    if not is_fitted and is_trained(store, name):
+        log.warning("Nothing was learned, so the saved '%s' stays in force.", name)
+        return False
+    with store.replacing(name, note=None if is_fitted else UNTRAINED) as folder:
+        if is_fitted:
+            model.save(folder)
+    return True
+
 
+def _load(store: Store, name: str, kind: type[MLReadable]) -> Classifier | Regressor:
+    store.require(name, stage="train")
+    if is_trained(store, name):
+        return kind.load(store.location(name))
+    log.warning("The saved '%s' is untrained and predicts 0 for every case.", name)
+    return Untrained()
 
-def load_classifier(store: Store) -> RandomForestClassificationModel:
+
+def load_classifier(store: Store) -> Classifier:
     """The saved repurchase classifier."""
-    store.require(CLASSIFIER, stage="train")
-    return RandomForestClassificationModel.load(store.location(CLASSIFIER))
+    return _load(store, CLASSIFIER, RandomForestClassificationModel)
 
 
-def load_regressor(store: Store) -> GBTRegressionModel:
+def load_regressor(store: Store) -> Regressor:
     """The saved next-value regressor."""
-    store.require(REGRESSOR, stage="train")
-    return GBTRegressionModel.load(store.location(REGRESSOR))
+    return _load(store, REGRESSOR, GBTRegressionModel)
+
+
+def restore_classifier(store: Store, version: str) -> None:
+    """Put an earlier version of the repurchase classifier, such as ``v000001``, back in force."""
+    earlier = RandomForestClassificationModel.load(f"{store.path(CLASSIFIER)}/{version}")
+    save_model(store, CLASSIFIER, earlier)
 
 
-def fit_classifier(rows: DataFrame) -> RandomForestClassificationModel:
+def fit_classifier(rows: DataFrame, max_depth: int = trees.FOREST_DEPTH) -> Classifier:
     """Fit the repurchase forest on the prediction rows that are not marked ``is_test``."""
-    return trees.fit_forest_classifier(rows.where("NOT is_test"), LABEL)
+    return trees.fit_forest_classifier(rows.where("NOT is_test"), LABEL, max_depth=max_depth)
 
 
-def fit_regressor(rows: DataFrame) -> GBTRegressionModel:
+def fit_regressor(rows: DataFrame) -> Regressor:
     """Fit the boosted next-value trees on the rows that are not marked ``is_test``."""
     return trees.fit_boosted_regressor(rows.where("NOT is_test"), TARGET)
 
 
-def importances(spark: SparkSession, classifier: RandomForestClassificationModel) -> DataFrame:
+def importances(spark: SparkSession, classifier: Classifier) -> DataFrame:
     """Each predictor's share of the forest's impurity decrease, largest first."""
-    shares = zip(PREDICTORS, classifier.featureImportances.toArray().tolist(), strict=True)
+    shares = dict.fromkeys(PREDICTORS, 0.0).items()
+    if not isinstance(classifier, Untrained):
+        shares = zip(PREDICTORS, classifier.featureImportances.toArray().tolist(), strict=True)
     ranked = sorted(shares, key=lambda share: (-share[1], share[0]))
     rows = ((*share, position) for position, share in enumerate(ranked, start=1))
-    layout = {"feature": "string", "importance": "double", "position": "int"}
-    return small_table(spark, rows, layout)
+    return small_table(spark, rows, IMPORTANCES)
 
 
 def _describe_split(rows: DataFrame, target: str) -> tuple[dict, float]:
@@ -91,7 +121,7 @@ def _describe_split(rows: DataFrame, target: str) -> tuple[dict, float]:
     return figures, figures.pop("training_mean") or 0.0
 
 
-def judge_classifier(classifier: RandomForestClassificationModel, rows: DataFrame) -> dict:
+def judge_classifier(classifier: Classifier, rows: DataFrame) -> dict:
     """Held-out measures, with always guessing the commoner training class as the baseline."""
     figures, training_mean = _describe_split(rows, LABEL)
     held_out = rows.where("is_test").withColumnRenamed(LABEL, "label")
@@ -102,7 +132,7 @@ def judge_classifier(classifier: RandomForestClassificationModel, rows: DataFram
     return {"model": "repurchase", **figures, **measures.first().asDict()}
 
 
-def judge_regressor(regressor: GBTRegressionModel, rows: DataFrame) -> dict:
+def judge_regressor(regressor: Regressor, rows: DataFrame) -> dict:
     """The held-out mean absolute error, with always guessing the training mean as the baseline."""
     figures, training_mean = _describe_split(rows, TARGET)
     errors = trees.with_estimate(rows.where("is_test"), regressor, "predicted_value").agg(
@@ -122,8 +152,8 @@ def measures_table(spark: SparkSession, *judgements: dict) -> DataFrame:
 class PurchaseModels:
     """Both models, ready to score."""
 
-    classifier: RandomForestClassificationModel
-    regressor: GBTRegressionModel
+    classifier: Classifier
+    regressor: Regressor
 
     @classmethod
     def load(cls, store: Store) -> PurchaseModels:

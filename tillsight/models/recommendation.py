@@ -15,9 +15,8 @@ from tillsight.sources.scratch import materialize
 
 PER_CUSTOMER = 10
 HOLDOUT_DAYS = 90
-
-_COMPANIONS = 10
-_MIN_TOGETHER = 3
+NEIGHBOURS = 10
+MIN_TOGETHER = 3
 
 # Imagined baskets without the partner; they temper the confidence of rarely sold products.
 _PRIOR_BASKETS = 10
@@ -25,9 +24,9 @@ _PRIOR_BASKETS = 10
 _ITEM = ["customer_id", "stock_code"]
 
 
-def _affinities(history: DataFrame) -> DataFrame:
+def _affinities(history: DataFrame, neighbours: int, min_together: int) -> DataFrame:
     """How strongly buying a product suggests each of its best companions."""
-    pairs = companions(Baskets.of(history, _MIN_TOGETHER), _COMPANIONS)
+    pairs = companions(Baskets.of(history, min_together), neighbours)
     baskets = F.col("together") / F.col("confidence")
     affinity = F.col("together") / (baskets + _PRIOR_BASKETS)
     return materialize(pairs.select("stock_code", "partner_code", affinity.alias("affinity")))
@@ -52,15 +51,23 @@ def _bestsellers_for(owned: DataFrame, count: int) -> DataFrame:
     )
 
 
-def recommend(history: DataFrame, count: int = PER_CUSTOMER) -> DataFrame:
+def recommend(
+    history: DataFrame,
+    count: int = PER_CUSTOMER,
+    neighbours: int = NEIGHBOURS,
+    min_together: int = MIN_TOGETHER,
+) -> DataFrame:
     """For every customer, the best ``count`` products in ``history`` that they have not bought.
 
-    A product scores by its affinity to each of the customer's own products, weighted by how often
-    they bought those. Bestsellers fill any places that remain.
+    This is the item-based nearest-neighbour method. Each product that the customer owns votes,
+    as often as they bought it, for its ``neighbours`` closest companions among those that share
+    ``min_together`` baskets with it. Bestsellers fill any places that remain.
     """
     times_bought = history.groupBy(*_ITEM).agg(F.count("*").alias("times"))
     owned, affinities = run_together(
-        history.sparkSession, lambda: materialize(times_bought), lambda: _affinities(history)
+        history.sparkSession,
+        lambda: materialize(times_bought),
+        lambda: _affinities(history, neighbours, min_together),
     )
     # Whole millionths add up to the same score in any order, so ties break alike on every run.
     suggested = lookup_join(owned, affinities, ["stock_code"]).select(
@@ -85,12 +92,12 @@ def recommend(history: DataFrame, count: int = PER_CUSTOMER) -> DataFrame:
 
 
 def recommend_and_check(
-    sales: DataFrame, count: int = PER_CUSTOMER, holdout_days: int = HOLDOUT_DAYS
+    sales: DataFrame, holdout_days: int = HOLDOUT_DAYS, **settings: int
 ) -> DataFrame:
     """Recommend from all but the last ``holdout_days`` and mark what was bought in them."""
     is_history = F.col("invoice_date") <= snapshot_of(sales, "invoice_date") - days(holdout_days)
     later = sales.where(~is_history).select(*_ITEM, F.lit(True).alias("bought_later")).distinct()
-    recommended = recommend(sales.where(is_history), count)
+    recommended = recommend(sales.where(is_history), **settings)
     return (
         recommended.join(later, _ITEM, "left")
         .fillna(False, "bought_later")

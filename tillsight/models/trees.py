@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -14,67 +17,70 @@ from pyspark.ml.regression import (
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.draws import SEED
-from tillsight.session import parallelism
 from tillsight.sources.schemas import PREDICTORS, PURCHASE_KEY
-from tillsight.sources.scratch import enable_checkpoints, materialize
-from tillsight.sources.tables import small_table
+from tillsight.sources.scratch import enable_checkpoints
+
+log = logging.getLogger(__name__)
 
 FOREST_TREES = 100
 FOREST_DEPTH = 10
 
-# Every leaf of a forest covers at least this share of the rows. However much data there is, a tree
-# then has at most 1,000 leaves, which bounds the model that is sent to the executors.
-MIN_LEAF_SHARE = 0.001
-
-# Rows that make a training task worth starting. A forest task builds statistics for every open node
-# of every tree however few rows it has, and boosting launches its tasks hundreds of times.
-_FOREST_TASK_ROWS = 5000
-_BOOSTING_TASK_ROWS = 25_000
+# A fit has as many tasks as the square root of its rows in these units, so both the number and the
+# size of tasks grow with the data. Boosting launches its tasks hundreds of times and takes fewer.
+_FOREST_UNIT = 1000
+_BOOSTING_UNIT = 25_000
 
 # Declaring both classes keeps the probability of class 1 defined when no row has that label.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
+@dataclass(frozen=True)
+class Untrained:
+    """Stands in for a model that had no rows to learn from; it predicts 0 for every case."""
+
+
+Classifier = RandomForestClassificationModel | Untrained
+Regressor = GBTRegressionModel | RandomForestRegressionModel | Untrained
+
+
 def _assembled(rows: DataFrame, predictors: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(predictors), outputCol="features").transform(rows)
 
 
-def _examples(
-    rows: DataFrame, predictors: Sequence[str], target: str, task_rows: int, fits: int = 1
-) -> DataFrame:
-    """Training input whose partitions and row order depend only on its values.
+def _fit(
+    estimator: Estimator, rows: DataFrame, predictors: Sequence[str], label: Column, unit: int
+) -> Classifier | Regressor:
+    """Fit on partitions whose number, content and order depend only on the rows' values.
 
-    MLlib seeds its bootstrap per partition, so this is what makes a fit repeatable, also after
-    the loss of an executor. Without rows, a single row of zeros gives a model that predicts 0.
+    MLlib seeds its bootstrap per partition, so this is what makes a fit the same on any cluster,
+    also after the loss of an executor. Pass a written table.
     """
-    spark = rows.sparkSession
-    enable_checkpoints(spark)
     count = rows.count()
     if not count:
-        layout = dict.fromkeys((*predictors, "label"), "double")
-        return _assembled(small_table(spark, [[0.0] * len(layout)], layout), predictors)
-    # A fit leaves its cores idle between passes, so each may ask for twice its share of them.
-    tasks = math.ceil(min(count / task_rows, parallelism(spark) * min(2 / fits, 1)))
+        log.warning("%s has no training rows and stays untrained.", type(estimator).__name__)
+        return Untrained()
+    enable_checkpoints(rows.sparkSession)
     key = [column for column in PURCHASE_KEY if column in rows.columns]
-    place = F.xxhash64(*key, *predictors, target)
-    spread = rows.repartition(tasks, place).sortWithinPartitions(place)
-    stored = materialize(spread.select(*predictors, F.col(target).cast("double").alias("label")))
-    return _assembled(stored, predictors)
+    place = F.xxhash64(*key, *predictors, "label")
+    examples = (
+        rows.select(*key, *predictors, label)
+        .repartition(math.ceil(math.sqrt(count / unit)), place)
+        .sortWithinPartitions(place)
+    )
+    return estimator.fit(_assembled(examples, predictors))
+
+
+def _label(target: str, metadata: dict | None = None) -> Column:
+    return F.col(target).cast("double").alias("label", metadata=metadata)
 
 
 def _forest_settings(trees: int, max_depth: int, seed: int) -> dict:
-    return {
-        "numTrees": trees,
-        "maxDepth": max_depth,
-        "seed": seed,
-        "minWeightFractionPerNode": MIN_LEAF_SHARE,
-        # Costs an integer per row and tree, but spares walking every tree anew at each level.
-        "cacheNodeIds": True,
-    }
+    # Node ids cost an integer per row and tree, but spare walking every tree anew at each level.
+    return {"numTrees": trees, "maxDepth": max_depth, "seed": seed, "cacheNodeIds": True}
 
 
 def fit_forest_classifier(
@@ -84,18 +90,16 @@ def fit_forest_classifier(
     trees: int = FOREST_TREES,
     max_depth: int = FOREST_DEPTH,
     seed: int = SEED,
-    fits: int = 1,
-) -> RandomForestClassificationModel:
+) -> Classifier:
     """A random forest for a 0/1 label that tries the square root of the predictors per split.
 
-    ``fits`` is the number of forests that are being fitted side by side and share the cores.
+    Only ``max_depth`` limits the trees, and with that the model that is sent to the executors.
     """
-    examples = _examples(rows, predictors, label, _FOREST_TASK_ROWS, fits)
     forest = RandomForestClassifier(
         featureSubsetStrategy=str(math.isqrt(len(predictors))),
         **_forest_settings(trees, max_depth, seed),
     )
-    return forest.fit(examples.withMetadata("label", _TWO_CLASSES))
+    return _fit(forest, rows, predictors, _label(label, _TWO_CLASSES), _FOREST_UNIT)
 
 
 def fit_forest_regressor(
@@ -105,10 +109,10 @@ def fit_forest_regressor(
     trees: int = FOREST_TREES,
     max_depth: int = FOREST_DEPTH,
     seed: int = SEED,
-) -> RandomForestRegressionModel:
+) -> Regressor:
     """A random forest for a number; its predictions stay within the range of the targets."""
-    examples = _examples(rows, predictors, target, _FOREST_TASK_ROWS)
-    return RandomForestRegressor(**_forest_settings(trees, max_depth, seed)).fit(examples)
+    forest = RandomForestRegressor(**_forest_settings(trees, max_depth, seed))
+    return _fit(forest, rows, predictors, _label(target), _FOREST_UNIT)
 
 
 def fit_boosted_regressor(
@@ -119,32 +123,31 @@ def fit_boosted_regressor(
     max_depth: int = 3,
     learning_rate: float = 0.1,
     seed: int = SEED,
-) -> GBTRegressionModel:
+) -> Regressor:
     """Gradient-boosted trees under squared loss."""
     # MLlib fits each stage to twice the residual, so its step is half the usual learning rate.
     boosting = GBTRegressor(
         maxIter=stages, maxDepth=max_depth, stepSize=learning_rate / 2, seed=seed
     )
-    return boosting.fit(_examples(rows, predictors, target, _BOOSTING_TASK_ROWS))
+    return _fit(boosting, rows, predictors, _label(target), _BOOSTING_UNIT)
 
 
 def with_probability(
-    rows: DataFrame,
-    classifier: RandomForestClassificationModel,
-    predictors: Sequence[str] = PREDICTORS,
+    rows: DataFrame, classifier: Classifier, predictors: Sequence[str] = PREDICTORS
 ) -> DataFrame:
     """Add ``probability``, that of class 1."""
+    if isinstance(classifier, Untrained):
+        return rows.withColumn("probability", F.lit(0.0))
     only_probability = {classifier.rawPredictionCol: "", classifier.predictionCol: ""}
     scored = classifier.transform(_assembled(rows, predictors), only_probability)
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
 
 
 def with_estimate(
-    rows: DataFrame,
-    regressor: GBTRegressionModel | RandomForestRegressionModel,
-    name: str,
-    predictors: Sequence[str] = PREDICTORS,
+    rows: DataFrame, regressor: Regressor, name: str, predictors: Sequence[str] = PREDICTORS
 ) -> DataFrame:
     """Add a regressor's prediction as the column ``name``."""
+    if isinstance(regressor, Untrained):
+        return rows.withColumn(name, F.lit(0.0))
     scored = regressor.transform(_assembled(rows, predictors))
     return scored.select(*rows.columns, F.col("prediction").alias(name))

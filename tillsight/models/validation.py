@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
-from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from tillsight.functions.draws import fold_of
 from tillsight.functions.rules import REPURCHASE_DAYS
 from tillsight.models import trees
 from tillsight.models.purchase import LABEL
+from tillsight.models.trees import FOREST_DEPTH, Classifier, Untrained
 from tillsight.operators.customers import snapshot_of
 from tillsight.operators.purchases import prediction_data
 from tillsight.session import run_together
@@ -26,26 +26,46 @@ DEPTHS = (5, 10, 15)
 FOLDS = 3
 
 
-def backtest(purchases: DataFrame, test_period_days: int = TEST_PERIOD_DAYS) -> DataFrame:
+def aged_rows(purchases: DataFrame) -> DataFrame:
+    """Prediction rows that count purchases only so far, with their ``age`` in days and ``label``.
+
+    Pass a written table.
+    """
+    age = elapsed_days("invoice_date", snapshot_of(purchases, "invoice_date")).alias("age")
+    rows = prediction_data(purchases, count_future=False)
+    return materialize(rows.select(*PURCHASE_KEY, *PREDICTORS, age, F.col(LABEL).alias("label")))
+
+
+def fit_as_of(rows: DataFrame, days_ago: int, max_depth: int = FOREST_DEPTH) -> Classifier:
+    """The classifier learned from the ``aged_rows`` whose labels were known ``days_ago``."""
+    past = rows.where(F.col("age") > days_ago + REPURCHASE_DAYS)
+    return trees.fit_forest_classifier(past, "label", max_depth=max_depth)
+
+
+def latest_settled(rows: DataFrame, period_days: int) -> DataFrame:
+    """The ``aged_rows`` of the last ``period_days`` whose outcome is already known."""
+    return rows.where((F.col("age") > REPURCHASE_DAYS) & (F.col("age") < period_days))
+
+
+def with_forecast(rows: DataFrame, classifier: Classifier, name: str) -> DataFrame:
+    """Add the classifier's probability as the column ``name``; null if it is untrained."""
+    if isinstance(classifier, Untrained):
+        return rows.withColumn(name, F.lit(None).cast("double"))
+    return trees.with_probability(rows, classifier).withColumnRenamed("probability", name)
+
+
+def backtest(
+    purchases: DataFrame, test_period_days: int = TEST_PERIOD_DAYS, max_depth: int = FOREST_DEPTH
+) -> DataFrame:
     """Train on the past and predict the latest purchases whose outcome is already known.
 
     Purchases are counted only up to each row, and training stops early enough for all its labels
     to have been known when the test period began. Pass a written table.
     """
-    age = elapsed_days("invoice_date", snapshot_of(purchases, "invoice_date"))
-    rows = prediction_data(purchases, count_future=False).select(*PURCHASE_KEY, *PREDICTORS, LABEL)
-    rows = materialize(rows)
-    past = rows.where(age > test_period_days + REPURCHASE_DAYS)
-    tested = rows.where((age > REPURCHASE_DAYS) & (age < test_period_days))
-    if past.isEmpty():
-        scored = tested.withColumn("probability", F.lit(None).cast("double"))
-    else:
-        scored = trees.with_probability(tested, trees.fit_forest_classifier(past, LABEL))
-    return scored.select(
-        *PURCHASE_KEY,
-        F.col("purchase_count").alias("purchases_so_far"),
-        F.col(LABEL).alias("label"),
-        "probability",
+    rows = aged_rows(purchases)
+    classifier = fit_as_of(rows, test_period_days, max_depth)
+    return with_forecast(latest_settled(rows, test_period_days), classifier, "probability").select(
+        *PURCHASE_KEY, F.col("purchase_count").alias("purchases_so_far"), "label", "probability"
     )
 
 
@@ -64,18 +84,19 @@ def cross_validate_depths(
             F.col(LABEL).alias("label"),
         )
     )
-    trials = list(product(depths, range(folds)))
 
     def predict_fold(depth: int, fold: int) -> DataFrame:
         is_held_out = F.col("fold") == fold
-        forest = trees.fit_forest_classifier(
-            rows.where(~is_held_out), "label", max_depth=depth, fits=len(trials)
-        )
+        forest = trees.fit_forest_classifier(rows.where(~is_held_out), "label", max_depth=depth)
         scored = trees.with_probability(rows.where(is_held_out), forest)
         columns = (*PURCHASE_KEY, "fold", "label", "probability")
         return materialize(scored.select(F.lit(depth).alias("max_depth"), *columns))
 
-    fits = (partial(predict_fold, *trial) for trial in trials)
+    def predict_all(depth: int) -> DataFrame:
+        return stacked([predict_fold(depth, fold) for fold in range(folds)])
+
+    # Folds follow one another, so that only one forest of each depth is in memory at a time.
+    fits = (partial(predict_all, depth) for depth in depths)
     predictions = stacked(run_together(rows.sparkSession, *fits))
     miss = F.col("probability") - F.col("label")
     brier = predictions.groupBy("max_depth").agg(F.avg(miss * miss).alias("brier"))

@@ -14,6 +14,7 @@ from tillsight.functions.numbers import (
     money_or_zero,
     percent,
     percent_label,
+    ratio,
 )
 from tillsight.operators.joins import as_of_join
 from tillsight.operators.ordered import RunningSum, Total, over_ordered_groups
@@ -228,3 +229,63 @@ def spend_before_and_after(
         )
         .withColumn("change_pct", percent(F.expr("spend_after - spend_before"), "spend_before"))
     )
+
+
+def _trial_members(contacts: DataFrame, holdouts: DataFrame) -> DataFrame:
+    """Per campaign and customer, their ``arm`` and ``since`` when they were in it."""
+    held = holdouts.where("customer_id IS NOT NULL AND held_at IS NOT NULL")
+    sent_at, held_at = F.min("sent_at"), F.min("held_at")
+    arm = F.when(held_at.isNull(), "treated").when(sent_at.isNull(), "control").otherwise("mixed")
+    return (
+        sent_contacts(contacts)
+        .unionByName(held, allowMissingColumns=True)
+        .groupBy("campaign_id", "customer_id")
+        .agg(arm.alias("arm"), F.least(sent_at, held_at).alias("since"))
+    )
+
+
+def uplift(purchases: DataFrame, contacts: DataFrame, holdouts: DataFrame) -> DataFrame:
+    """Per campaign, how much more its recipients bought than those who were held back.
+
+    A member's purchases are those within 30 complete days of their first message, sent or
+    withheld, found as the difference of two running totals. Customers in both arms are only
+    counted. Pass ``purchase_values`` as a written table.
+    """
+    last_moment = F.col("since") + days(rules.REPURCHASE_DAYS + 1) - F.expr("INTERVAL 1 MICROSECOND")
+    marks = (
+        _trial_members(contacts, holdouts)
+        .withColumn("step", F.explode(F.lit([0, 1])))
+        .withColumn("marked_at", F.when(F.col("step") == 1, last_moment).otherwise(F.col("since")))
+    )
+    running = along_history(purchases, bought=RunningSum(F.lit(1)), spent=RunningSum("total_price"))
+
+    def gained(total: str) -> Column:
+        return F.sum(F.when(F.col("step") == 1, F.col(total)).otherwise(-F.col(total))).alias(total)
+
+    def members(arm: str, condition: Column | bool = True) -> Column:
+        return F.count_if((F.col("arm") == arm) & condition)
+
+    def per_member(arm: str, total: str) -> Column:
+        summed = F.sum(F.when(F.col("arm") == arm, F.col(total)))
+        return ratio(F.zeroifnull(summed.cast("double")), members(arm))
+
+    def extra(total: str) -> Column:
+        return members("treated") * (per_member("treated", total) - per_member("control", total))
+
+    buyers = {arm: members(arm, F.col("bought") > 0) for arm in ("treated", "control")}
+    p, q = (ratio(count, members(arm)) for arm, count in buyers.items())
+    variance = ratio(p * (1 - p), members("treated")) + ratio(q * (1 - q), members("control"))
+    return (
+        as_of_join(marks, running, ["customer_id"], "marked_at", "invoice_date", "at_or_before")
+        .groupBy("campaign_id", "customer_id", "arm")
+        .agg(gained("bought"), gained("spent"))
+        .groupBy("campaign_id")
+        .agg(
+            *(members(arm).alias(f"n_{arm}") for arm in ("treated", "control", "mixed")),
+            *(count.alias(f"{arm}_buyers") for arm, count in buyers.items()),
+            (100 * (p - q)).alias("uplift_pct"),
+            (100 * F.sqrt(variance)).alias("std_error_pct"),
+            extra("bought").alias("extra_purchases"),
+            extra("spent").alias("extra_revenue"),
+        )
+    )

@@ -27,9 +27,10 @@ def line_outcome() -> Column:
     )
 
 
-def _clean(lines: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-    usable = all_present(INVOICE_LINE) & (F.col("quantity") > 0) & (F.col("unit_price") > 0)
-    return lines.where(usable).select(
+def usable(lines: DataFrame, *keep: str) -> DataFrame:
+    """The ``sales`` and the ``returns`` from a single scan, told apart by ``is_return``."""
+    is_usable = all_present(INVOICE_LINE) & (F.col("quantity") > 0) & (F.col("unit_price") > 0)
+    return lines.where(is_usable).select(
         *INVOICE_LINE,
         F.year("invoice_date").alias("year"),
         F.month("invoice_date").alias("month"),
@@ -48,7 +49,7 @@ def sales(lines: DataFrame, *keep: str) -> DataFrame:
     Adds calendar fields and the line total; ``keep`` names further columns to pass through.
     Repeated lines are real and all stay, and no text is trimmed or folded.
     """
-    return _clean(lines.where(~_is_cancellation()), keep)
+    return usable(lines.where(~_is_cancellation()), *keep)
 
 
 def returns(lines: DataFrame, *keep: str) -> DataFrame:
@@ -56,7 +57,7 @@ def returns(lines: DataFrame, *keep: str) -> DataFrame:
 
     Most cancellations carry a negative quantity and do not pass; ``cancellations`` has them all.
     """
-    return _clean(lines.where(_is_cancellation()), keep)
+    return usable(lines.where(_is_cancellation()), *keep)
 
 
 def cancellations(lines: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def cancellations(lines: DataFrame) -> DataFrame:
 def sales_and_cancellations(lines: DataFrame) -> DataFrame:
     """The ``sales`` and the ``cancellations`` from a single scan, told apart by ``is_return``."""
     quantity = F.when(_is_cancellation(), F.abs("quantity")).otherwise(F.col("quantity"))
-    return _clean(lines.withColumn("quantity", quantity), ())
+    return usable(lines.withColumn("quantity", quantity))
 
 
 def audit(lines: DataFrame) -> DataFrame:

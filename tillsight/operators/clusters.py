@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.errors import TillsightError
 from tillsight.functions import rules
 from tillsight.functions.numbers import money_label, number_label, percent, percent_label, ratio
 from tillsight.sources.schemas import FEATURES
@@ -47,6 +48,8 @@ def profiles(cluster_statistics: DataFrame) -> DataFrame:
 
 def comparison(clustered: DataFrame, metrics: Sequence[str] = FEATURES) -> DataFrame:
     """Each cluster's mean of each metric, raw and placed between the customers' extremes."""
+    if unknown := [metric for metric in metrics if metric not in FEATURES]:
+        raise TillsightError(f"Unknown metrics {unknown}; choose from {', '.join(FEATURES)}.")
     summaries = (
         F.struct(
             F.lit(metric).alias("metric"),

@@ -12,10 +12,7 @@ from tillsight.sources.scratch import materialize
 QUANTITY_FACTOR = 100
 PRICE_FACTOR = 10
 
-# With fewer lines than this, a product's median could itself be the typo.
-MIN_LINES = 5
-
-_LINE = ("invoice_no", "customer_id", "invoice_date", "stock_code", "quantity", "unit_price")
+LINE = ("invoice_no", "customer_id", "invoice_date", "stock_code", "quantity", "unit_price")
 
 
 def unusual_lines(
@@ -24,11 +21,13 @@ def unusual_lines(
     """Lines whose quantity is far above, or whose price is far from, their product's median.
 
     A single such line can make its customer a cluster of their own. ``excess_value`` is what the
-    line would lose if the figure named in ``fault`` were replaced by the median.
+    line would lose if the figure named in ``fault`` were replaced by the median. Every product is
+    judged; where ``product_lines`` is only two or three, the median may itself be the typo.
     """
     medians = quantiles_by_rank(sales, ["quantity", "unit_price"], [0.5], by=["stock_code"])
-    norms = medians.where(F.col("row_count") >= MIN_LINES).select(
+    norms = medians.select(
         "stock_code",
+        F.col("row_count").alias("product_lines"),
         F.col("quantity")[0].alias("usual_quantity"),
         F.col("unit_price")[0].alias("usual_price"),
     )
@@ -43,8 +42,8 @@ def unusual_lines(
         quantity * (price - usual_price)
     )
     return (
-        lookup_join(sales.select(*_LINE), materialize(norms), ["stock_code"])
-        .select(*_LINE, usual_quantity, usual_price, fault.alias("fault"))
+        lookup_join(sales.select(*LINE), materialize(norms), ["stock_code"])
+        .select(*LINE, "product_lines", usual_quantity, usual_price, fault.alias("fault"))
         .where("fault IS NOT NULL")
         .withColumn("excess_value", excess)
     )

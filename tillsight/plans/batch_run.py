@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.columns import stacked
 from tillsight.operators import cleaning, customers, purchases, rfm
+from tillsight.operators.inspection import files_signature
 from tillsight.plans import stages
 from tillsight.plans.inputs import Inputs
 from tillsight.session import run_together
-from tillsight.sources import csv_files
+from tillsight.sources import csv_files, scratch
+from tillsight.sources.schemas import INVOICE_LINE
 from tillsight.sources.scratch import materialize
 from tillsight.sources.store import Store
 from tillsight.sources.tables import read_input
@@ -35,11 +37,16 @@ RESUMABLE_TABLES: dict[str, Callable[[DataFrame, Store], DataFrame]] = {
 def build_missing_tables(
     store: Store, lines: DataFrame, names: Sequence[str] = tuple(RESUMABLE_TABLES)
 ) -> dict[str, bool]:
-    """Build in order the tables that are not complete; say for each whether it could be reused."""
-    reused = {name: store.has(name) for name in names}
+    """Build in order the tables that are not complete; say for each whether it could be reused.
+
+    Each table notes the input files that it was made from, and is reused only while they stay so.
+    """
+    source = files_signature(lines)
+    reused = {name: store.note(name) == source for name in names}
     for name in names:
         if not reused[name]:
-            store.write(name, RESUMABLE_TABLES[name](lines, store))
+            with scratch.step(store.spark):
+                store.write(name, RESUMABLE_TABLES[name](lines, store), source)
     return reused
 
 
@@ -58,7 +65,8 @@ def resume_stopped_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Finish a stopped run, keeping its complete tables, and report each table's control totals.
 
     A folder without any earlier attempt gets a rehearsal: a first attempt is abandoned with the
-    RFM scores written but not yet marked complete, and then resumed.
+    RFM scores written but not yet marked complete, and then resumed. Tables made from other input
+    files are rebuilt.
     """
     lines, store = read_input(spark, data_dir, "invoice_lines"), Store(spark, out_dir)
     if store.is_empty():
@@ -98,16 +106,21 @@ def run_all_stages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def export_stage_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Hand the sales, customer, cluster and prediction tables to other tools as checked CSV.
+    """Hand all ten stage tables, from raw lines to importances, to other tools as checked CSV.
 
-    Returns the manifest: each table's shape, and whether its files read back to the same values.
+    Returns the manifest with each table's shape. Files that do not read back to the same values
+    fail the job, and the earlier exports stay in force.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, out_dir)
-    features = stages.preprocess(store, inputs.table("invoice_lines"))
+    store.write("raw_lines", inputs.table("invoice_lines").select(*INVOICE_LINE))
+    features = stages.preprocess(store)
+
+    def rank_factors() -> None:
+        events = materialize(purchases.purchase_events(store.read("clean_sales")))
+        rows = store.write("prediction_data", purchases.prediction_data(events))
+        stages.rank_factors(store, lambda: rows)
+
     run_together(
-        spark,
-        lambda: store.write("rfm_results", rfm.rfm_results(features)),
-        lambda: stages.describe_clusters(store, inputs.segment_model().assign(features)),
-        lambda: store.write("prediction_data", inputs.prediction_data()),
+        spark, rank_factors, lambda: stages.segment_with(store, inputs.segment_model(), features)
     )
     return stages.export(store)

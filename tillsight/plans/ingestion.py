@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import cleaning, inspection, typos
 from tillsight.plans import stages
+from tillsight.plans.inputs import Inputs
 from tillsight.sources import csv_files
-from tillsight.sources.schemas import SALE
+from tillsight.sources.schemas import INVOICE_LINE, SALE
 from tillsight.sources.store import Store
 from tillsight.sources.tables import read_input
 
@@ -82,7 +83,7 @@ def unusual_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     A line is listed when its quantity is over 100 times the product's median, or its price is off
     by more than a factor of ten. Nothing is corrected.
     """
-    return typos.unusual_lines(clean_sales(spark, data_dir))
+    return typos.unusual_lines(Inputs(spark, data_dir).written_sales(*typos.LINE))
 
 
 def build_customer_features(
@@ -102,6 +103,17 @@ def export_sales_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Quotes, line breaks and outer spaces survive. Only text that spells a missing value, such as
     ``NA``, comes back as null.
     """
-    with Store(spark, out_dir).replacing("sales_csv") as folder:
-        csv_files.write_table(clean_sales(spark, data_dir), folder)
-    return csv_files.read_table(spark, folder, SALE)
+    store = Store(spark, out_dir)
+    stages.export_table(store, "sales_csv", clean_sales(spark, data_dir))
+    return csv_files.read_table(spark, store.location("sales_csv"), SALE)
+
+
+def reimport_raw_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the uncleaned invoice lines as checked CSV files and import them as the raw table.
+
+    This is the hand-over from collecting data to preprocessing. Every row and value survives,
+    except that text which spells a missing value, such as ``NA``, comes back as null.
+    """
+    store, lines = Store(spark, out_dir), read_input(spark, data_dir, "invoice_lines")
+    stages.export_table(store, "csv/raw_lines", lines.select(*INVOICE_LINE))
+    return stages.import_export(store)

@@ -26,6 +26,13 @@ class Inputs:
         """The clean sale lines."""
         return cleaning.sales(self.table("invoice_lines"))
 
+    def written_sales(self, *columns: str) -> DataFrame:
+        """Some columns of the clean sales as a written table, for jobs that read them repeatedly.
+
+        Cleaning needs every raw column, so this keeps a job to one scan of the raw lines.
+        """
+        return materialize(self.sales().select(*columns))
+
     def features(self) -> DataFrame:
         """The seven features of each customer."""
         return customers.customer_features(self.sales())

@@ -96,12 +96,13 @@ def stream_campaign_conversions(
 def stream_score_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Train and save the models, then answer each arriving request exactly once.
+    """Answer each arriving request exactly once with the saved models.
 
-    Invalid requests go to a quarantine. The scores are those that a batch run would give.
+    Invalid requests go to a quarantine. The scores are those that a batch run would give. Only a
+    model that has never been saved is fitted first.
     """
     store = Store(spark, out_dir)
-    stages.train_on(store, Inputs(spark, data_dir).purchases())
+    stages.fit_missing_models(store, Inputs(spark, data_dir).training_rows)
     return replay(RequestScoring(store, PurchaseModels.load(store)), data_dir)
 
 

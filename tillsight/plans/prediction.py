@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.models import explanation, forecast, purchase, trees, validation
+from tillsight.models import explanation, forecast, purchase, release, trees, validation
 from tillsight.models.purchase import LABEL, TARGET
+from tillsight.models.trees import FOREST_DEPTH
 from tillsight.operators import purchases, requests
 from tillsight.plans import stages
 from tillsight.plans.inputs import Inputs
@@ -58,7 +59,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_purchase_models(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_depth: int = FOREST_DEPTH
 ) -> DataFrame:
     """Train and save both purchase models and report how they do on held-out rows.
 
@@ -67,18 +68,18 @@ def train_purchase_models(
     """
     store = Store(spark, out_dir)
     store.write("clean_sales", Inputs(spark, data_dir).sales())
-    return stages.train(store)
+    return stages.train(store, max_depth)
 
 
 def repurchase_classifier(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_depth: int = FOREST_DEPTH
 ) -> DataFrame:
     """Learn whether a purchase is followed by another in 30 days, and predict every row.
 
     A random forest of 100 trees is fitted and saved. Only rows marked ``is_test`` were unseen.
     """
     rows = _split_prediction_data(spark, data_dir)
-    classifier = purchase.fit_classifier(rows)
+    classifier = purchase.fit_classifier(rows, max_depth)
     purchase.save_model(Store(spark, out_dir), purchase.CLASSIFIER, classifier)
     return trees.with_probability(rows, classifier).select(
         *PURCHASE_KEY,
@@ -90,25 +91,27 @@ def repurchase_classifier(
 
 
 def feature_importances(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_depth: int = FOREST_DEPTH
 ) -> DataFrame:
     """Rank the predictors by how much the repurchase classifier relies on them.
 
     The shares are those of the forest's decrease in impurity and add up to 1.
     """
     rows = _split_prediction_data(spark, data_dir)
-    ranking = purchase.importances(spark, purchase.fit_classifier(rows))
+    ranking = purchase.importances(spark, purchase.fit_classifier(rows, max_depth))
     return Store(spark, out_dir).write("feature_importances", ranking)
 
 
-def permutation_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+def permutation_importances(
+    spark: SparkSession, data_dir: str, max_depth: int = FOREST_DEPTH
+) -> DataFrame:
     """Rank the predictors by how much the classifier's held-out predictions suffer without them.
 
     A second opinion on ``feature_importances``, which flatters predictors with many values. An
     increase near 0 means that the predictor could be dropped.
     """
     rows = _split_prediction_data(spark, data_dir)
-    classifier = purchase.fit_classifier(rows)
+    classifier = purchase.fit_classifier(rows, max_depth)
     return explanation.permutation_importances(rows.where("is_test"), classifier, LABEL)
 
 
@@ -126,13 +129,15 @@ def next_value_regressor(
     return predicted.select(*PURCHASE_KEY, TARGET, "is_test", "predicted_value")
 
 
-def repurchase_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def repurchase_backtest(
+    spark: SparkSession, data_dir: str, max_depth: int = FOREST_DEPTH
+) -> DataFrame:
     """Test the repurchase classifier without hindsight: learn from the past, predict later.
 
     Returns the predictions for the last half year, less the final 31 days whose outcome is open.
     They show what to expect in use, which a split by row overstates.
     """
-    return validation.backtest(Inputs(spark, data_dir).purchases())
+    return validation.backtest(Inputs(spark, data_dir).purchases(), max_depth=max_depth)
 
 
 def tune_repurchase_classifier(
@@ -150,6 +155,17 @@ def tune_repurchase_classifier(
     return predictions
 
 
+def promote_repurchase_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Retrain the repurchase classifier and put it in force only if it beats the saved one.
+
+    Both are judged on the last half year, which the candidate has not seen. Without a saved model,
+    one trained a year earlier stands first. Returns both models' predictions and the served one.
+    """
+    return release.promote(Store(spark, out_dir), Inputs(spark, data_dir).purchases())
+
+
 def encode_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn scoring requests into the eight predictors and mark those that cannot be scored.
 
@@ -159,30 +175,30 @@ def encode_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train and save the models, then give each request a probability, value, band and actions.
+    """Give each request a probability, value, band and actions from the saved models.
 
-    Invalid requests keep their row, without scores. To score with models that are already saved,
-    run the ``score`` stage instead.
+    Invalid requests keep their row, without scores. Only a model that has never been saved is
+    fitted first.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, out_dir)
     scoring_requests, playbook = inputs.table("scoring_requests"), inputs.table("playbook_actions")
-    stages.train_on(store, inputs.purchases())
+    stages.fit_missing_models(store, inputs.training_rows)
     return stages.score(store, scoring_requests, playbook)
 
 
 def score_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train and save the models, then score every customer as of the latest sale.
+    """Score every customer as of the latest sale with the saved models.
 
-    Each customer's last purchase stands in as the previous basket. To score with models that are
-    already saved, run the ``score_customers`` stage instead.
+    Each customer's last purchase stands in as the previous basket. Only a model that has never
+    been saved is fitted first.
     """
     store, events = Store(spark, out_dir), Inputs(spark, data_dir).purchases()
-    stages.train_on(store, events)
+    stages.fit_missing_models(store, lambda: purchases.prediction_data(events))
     return stages.score_customers(store, events)
 
 
 def explain_customer_scores(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_depth: int = FOREST_DEPTH
 ) -> DataFrame:
     """Tell how far each factor raises or lowers each customer's repurchase probability.
 
@@ -192,7 +208,7 @@ def explain_customer_scores(
     events = Inputs(spark, data_dir).purchases()
     rows = materialize(purchases.with_split(purchases.prediction_data(events)))
     cases = purchases.current_predictors(events)
-    reasons = explanation.explain(cases, purchase.fit_classifier(rows))
+    reasons = explanation.explain(cases, purchase.fit_classifier(rows, max_depth))
     return Store(spark, out_dir).write("score_explanations", reasons)
 
 

@@ -5,19 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.models import recommendation
-from tillsight.operators import baskets, retention, revenue
+from tillsight.operators import baskets, customers, retention, revenue, rfm
 from tillsight.operators.baskets import Baskets
 from tillsight.plans.inputs import Inputs
 from tillsight.sources.store import Store
 
+_LINE = ("customer_id", "invoice_no", "invoice_date", "stock_code")
+
 
 def segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten products that reach the most customers in each RFM segment.
 
     A ``lift`` above 1 marks a product that the segment favours more than customers at large do.
     """
-    inputs = Inputs(spark, data_dir)
-    return revenue.top_products(inputs.sales(), inputs.rfm_results())
+    sales = Inputs(spark, data_dir).written_sales(*_LINE, "total_price", "description")
+    return revenue.top_products(sales, rfm.rfm_results(customers.rfm_features(sales)))
 
 
 def cross_sell_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,13 +45,25 @@ def replenishment_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A negative ``days_overdue`` means that the due day still lies ahead.
     """
-    return retention.replenishments_due(Inputs(spark, data_dir).sales())
+    sales = Inputs(spark, data_dir).written_sales("customer_id", "invoice_date", "stock_code")
+    return retention.replenishments_due(sales)
 
 
-def recommend_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def recommend_products(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    neighbours: int = recommendation.NEIGHBOURS,
+    min_together: int = recommendation.MIN_TOGETHER,
+) -> DataFrame:
     """Recommend ten new products to each customer and check them against later purchases.
 
-    The last 90 days are kept out of learning, so ``bought_later`` shows how well it works.
+    Each product that a customer owns votes for its ``neighbours`` closest companions among those
+    on at least ``min_together`` of its invoices. The last 90 days are kept out of learning, so
+    ``bought_later`` shows how well it works.
     """
-    recommended = recommendation.recommend_and_check(Inputs(spark, data_dir).sales())
+    sales = Inputs(spark, data_dir).written_sales(*_LINE)
+    recommended = recommendation.recommend_and_check(
+        sales, neighbours=neighbours, min_together=min_together
+    )
     return Store(spark, out_dir).write("recommendations", recommended)

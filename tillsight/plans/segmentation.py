@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.models import clustering
 from tillsight.models.scaler import Scaler
-from tillsight.operators import clusters, customers, rfm, rfm_history
+from tillsight.operators import clusters, customers, purchases, rfm, rfm_history
 from tillsight.plans import stages
 from tillsight.plans.inputs import Inputs
 from tillsight.session import run_together
-from tillsight.sources.schemas import SCALED_FEATURES
+from tillsight.sources.schemas import FEATURES, PURCHASE_KEY, SCALED_FEATURES
 from tillsight.sources.scratch import materialize
 from tillsight.sources.store import Store
 
@@ -197,13 +199,15 @@ def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.profiles(cluster_statistics(spark, data_dir))
 
 
-def cluster_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the clusters on every feature, raw and on a scale from 0 to 1.
+def cluster_comparison(
+    spark: SparkSession, data_dir: str, metrics: Sequence[str] = FEATURES
+) -> DataFrame:
+    """Compare the clusters on the chosen ``metrics``, by default all, raw and on a scale from 0 to 1.
 
     The scale runs from the lowest to the highest customer, so that features with different units
     fit on one chart.
     """
-    return clusters.comparison(Inputs(spark, data_dir).clustered())
+    return clusters.comparison(Inputs(spark, data_dir).clustered(), metrics)
 
 
 def cluster_segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,18 +221,45 @@ def cluster_segment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_dashboard_tables(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    metrics: Sequence[str] = FEATURES,
 ) -> DataFrame:
     """Publish the dashboard's tables under the segment model in use and return the overview.
 
     The pages are derived from the same stored customers and replaced together, so that they do not
-    contradict each other.
+    contradict each other. Clusters are compared on ``metrics``.
+    """
+    inputs = Inputs(spark, data_dir)
+    with Store(spark, out_dir).replacing_together() as store:
+        stages.segment_with(store, *run_together(spark, inputs.segment_model, inputs.features))
+        return stages.publish(store, inputs.table("playbook_actions"), metrics)
+
+
+def publish_dashboard_charts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    metrics: Sequence[str] = rfm.METRICS,
+) -> DataFrame:
+    """Publish the points behind the overview and segmentation charts as one table.
+
+    The charts are ``segments``, ``top_factors``, ``segment_mix`` and a ``comparison`` of the
+    clusters on the chosen ``metrics``, in that order; choosing none leaves it out.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, out_dir)
-    clustered = inputs.clustered()
-    run_together(
-        spark,
-        lambda: stages.describe_clusters(store, clustered),
-        lambda: store.write("rfm_results", rfm.rfm_results(clustered)),
-    )
-    return stages.publish(store, inputs.table("playbook_actions"))
+    sales = inputs.written_sales(*PURCHASE_KEY, "invoice_no", "stock_code", "quantity", "total_price")
+
+    def prediction_data() -> DataFrame:
+        return purchases.prediction_data(materialize(purchases.purchase_events(sales)))
+
+    def hand_over_factors() -> None:
+        ranking = stages.rank_factors(store, prediction_data)
+        stages.export_table(store, "csv/feature_importances", ranking)
+
+    def segment() -> None:
+        stages.segment_with(store, inputs.segment_model(), customers.customer_features(sales))
+
+    run_together(spark, hand_over_factors, segment)
+    return stages.publish_charts(store, metrics)

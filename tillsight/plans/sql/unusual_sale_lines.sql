@@ -5,6 +5,7 @@ SELECT
     stock_code,
     quantity,
     unit_price,
+    count(*) OVER product AS product_lines,
     median(quantity::DOUBLE) OVER product AS usual_quantity,
     median(unit_price::DOUBLE) OVER product AS usual_price,
     CASE
@@ -18,4 +19,4 @@ SELECT
     END AS excess_value
 FROM {clean_sales}
 WINDOW product AS (PARTITION BY stock_code)
-QUALIFY count(*) OVER product >= 5 AND fault IS NOT NULL
+QUALIFY fault IS NOT NULL

@@ -1,6 +1,6 @@
 """The stages of the batch run. Each reads stored results of earlier ones and stores its own.
 
-    import -> preprocess -+-> segment -> publish
+    import -> preprocess -+-> segment -> publish, publish_charts
                           +-> train   -> score, score_customers
 
 ``export`` can follow any of them and hands on whatever has been stored so far.
@@ -9,15 +9,20 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
+from collections.abc import Callable, Sequence
+from functools import partial, wraps
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.errors import MissingInputError
+from tillsight.errors import MissingInputError, TillsightError
 from tillsight.models import clustering, purchase
-from tillsight.models.purchase import PurchaseModels
+from tillsight.models.purchase import CLASSIFIER, REGRESSOR, PurchaseModels
+from tillsight.models.segments import SegmentModel
+from tillsight.models.trees import FOREST_DEPTH, Classifier
 from tillsight.operators import (
+    charts,
     cleaning,
     clusters,
     customers,
@@ -28,8 +33,8 @@ from tillsight.operators import (
     rfm,
 )
 from tillsight.session import run_together
-from tillsight.sources import csv_files
-from tillsight.sources.schemas import INVOICE_LINE, PREDICTORS
+from tillsight.sources import csv_files, scratch
+from tillsight.sources.schemas import FEATURES, INVOICE_LINE, PREDICTORS
 from tillsight.sources.scratch import materialize
 from tillsight.sources.store import Store
 from tillsight.sources.tables import require_columns, small_table
@@ -49,9 +54,21 @@ EXPORTED_TABLES = (
     "feature_importances",
 )
 
-_MANIFEST = {"table_name": "string", "n_columns": "int", "n_rows": "bigint", "is_intact": "boolean"}
+_MANIFEST = {"table_name": "string", "n_columns": "int", "n_rows": "bigint"}
 
 
+def stage(run: Callable[..., Any]) -> Callable[..., Any]:
+    """Let all that a stage stores come into force together, and free its working space after."""
+
+    @wraps(run)
+    def whole(store: Store, *arguments: Any, **options: Any) -> Any:
+        with scratch.step(store.spark), store.replacing_together() as together:
+            return run(together, *arguments, **options)
+
+    return whole
+
+
+@stage
 def import_lines(store: Store, lines: DataFrame) -> DataFrame:
     """Store delivered CSV lines as ``raw_lines``, ``quarantine`` and ``raw_profile``."""
     text_if_rejected = F.when(F.isnotnull("reason"), F.col("line_text"))
@@ -68,25 +85,30 @@ def import_lines(store: Store, lines: DataFrame) -> DataFrame:
     return stored["raw_lines"]
 
 
+@stage
+def import_export(store: Store) -> DataFrame:
+    """Store the exported ``csv/raw_lines`` as ``raw_lines`` again."""
+    store.require("csv/raw_lines", stage="export")
+    lines = csv_files.read_exported_lines(store.spark, store.location("csv/raw_lines"))
+    return store.write("raw_lines", lines)
+
+
+@stage
 def preprocess(store: Store, lines: DataFrame | None = None) -> DataFrame:
     """Store ``clean_sales``, ``return_lines`` and ``customer_features``; return the last.
 
-    Works on the imported ``raw_lines`` unless other raw ``lines`` are given.
+    Works on the imported ``raw_lines`` unless other raw ``lines`` are given, and reads them once.
     """
     if lines is None:
         store.require("raw_lines", stage="import")
         lines = store.read("raw_lines")
     require_columns(lines, INVOICE_LINE, "raw_lines")
-    sales = cleaning.sales(lines)
-    *_, features = run_together(
-        store.spark,
-        lambda: store.write("clean_sales", sales),
-        lambda: store.write("return_lines", cleaning.returns(lines)),
-        lambda: store.write("customer_features", customers.customer_features(sales)),
-    )
-    return features
+    table = F.when(F.col("is_return") == 0, "clean_sales").otherwise("return_lines")
+    sales, _ = store.write_split(cleaning.usable(lines), table, "clean_sales", "return_lines")
+    return store.write("customer_features", customers.customer_features(sales))
 
 
+@stage
 def describe_clusters(store: Store, clustered: DataFrame) -> None:
     """Store ``clustered_customers``, ``cluster_statistics`` and ``cluster_profiles``."""
     clustered = store.write("clustered_customers", clustered)
@@ -94,6 +116,7 @@ def describe_clusters(store: Store, clustered: DataFrame) -> None:
     store.write("cluster_profiles", clusters.profiles(statistics))
 
 
+@stage
 def segment(store: Store) -> None:
     """Store ``rfm_results``, every size's silhouette, the best model and its described clusters."""
     store.require("customer_features", stage="preprocess")
@@ -113,76 +136,134 @@ def segment(store: Store) -> None:
     )
 
 
-def train_classifier(store: Store, prediction_data: DataFrame) -> dict:
-    """Fit and save the repurchase model and its ``feature_importances``; return its measures."""
-    rows = purchases.with_split(prediction_data)
-    classifier = purchase.fit_classifier(rows)
-    *_, measures = run_together(
+@stage
+def segment_with(store: Store, model: SegmentModel, features: DataFrame) -> None:
+    """Store ``rfm_results`` and the described clusters under a model that is already fitted."""
+    run_together(
         store.spark,
-        lambda: purchase.save_model(store, purchase.CLASSIFIER, classifier),
-        lambda: store.write("feature_importances", purchase.importances(store.spark, classifier)),
-        lambda: purchase.judge_classifier(classifier, rows),
+        lambda: describe_clusters(store, model.assign(features)),
+        lambda: store.write("rfm_results", rfm.rfm_results(features)),
     )
-    return measures
 
 
-def train_regressor(store: Store, prediction_data: DataFrame) -> dict:
-    """Fit and save the next-value model; return its measures."""
-    rows = materialize(purchases.with_split(purchases.next_value_data(prediction_data)))
-    regressor = purchase.fit_regressor(rows)
-    _, measures = run_together(
-        store.spark,
-        lambda: purchase.save_model(store, purchase.REGRESSOR, regressor),
-        lambda: purchase.judge_regressor(regressor, rows),
-    )
-    return measures
+@stage
+def train_classifier(store: Store, rows: DataFrame, max_depth: int = FOREST_DEPTH) -> Classifier:
+    """Fit the repurchase model on split prediction rows; save it and ``feature_importances``."""
+    classifier = purchase.fit_classifier(rows, max_depth)
+    if purchase.save_model(store, CLASSIFIER, classifier):
+        store.write("feature_importances", purchase.importances(store.spark, classifier))
+    return classifier
 
 
-def train_on(store: Store, purchase_events: DataFrame) -> DataFrame:
-    """Store ``prediction_data``, both models and their held-out ``model_measures``."""
-    prediction_data = store.write("prediction_data", purchases.prediction_data(purchase_events))
-    measures = run_together(
-        store.spark,
-        lambda: train_classifier(store, prediction_data),
-        lambda: train_regressor(store, prediction_data),
-    )
+def _value_rows(prediction_data: DataFrame) -> DataFrame:
+    return materialize(purchases.with_split(purchases.next_value_data(prediction_data)))
+
+
+@stage
+def train(store: Store, max_depth: int = FOREST_DEPTH) -> DataFrame:
+    """Store ``prediction_data``, both models and their held-out ``model_measures``; return those."""
+    events = materialize(_stored_purchases(store))
+    prediction_data = store.write("prediction_data", purchases.prediction_data(events))
+
+    def classify() -> dict:
+        rows = purchases.with_split(prediction_data)
+        return purchase.judge_classifier(train_classifier(store, rows, max_depth), rows)
+
+    def regress() -> dict:
+        rows = _value_rows(prediction_data)
+        regressor = purchase.fit_regressor(rows)
+        _, measures = run_together(
+            store.spark,
+            lambda: purchase.save_model(store, REGRESSOR, regressor),
+            lambda: purchase.judge_regressor(regressor, rows),
+        )
+        return measures
+
+    measures = run_together(store.spark, classify, regress)
     log.info("Held-out measures: %s", measures)
     return store.write("model_measures", purchase.measures_table(store.spark, *measures))
 
 
+@stage
+def fit_missing_models(store: Store, prediction_data: Callable[[], DataFrame]) -> None:
+    """Fit and save whichever purchase model the store lacks; with both, nothing is even read."""
+    fits = {
+        CLASSIFIER: lambda rows: purchase.fit_classifier(purchases.with_split(rows)),
+        REGRESSOR: lambda rows: purchase.fit_regressor(_value_rows(rows)),
+    }
+
+    def fit(name: str, rows: DataFrame) -> None:
+        purchase.save_model(store, name, fits[name](rows))
+
+    if missing := [name for name in fits if not purchase.is_trained(store, name)]:
+        rows = materialize(prediction_data())
+        run_together(store.spark, *(partial(fit, name, rows) for name in missing))
+
+
+@stage
+def rank_factors(store: Store, prediction_data: Callable[[], DataFrame]) -> DataFrame:
+    """Store the ``feature_importances`` of the saved classifier, or else of a new one."""
+    if purchase.is_trained(store, CLASSIFIER):
+        classifier = purchase.load_classifier(store)
+    else:
+        classifier = purchase.fit_classifier(materialize(purchases.with_split(prediction_data())))
+    return store.write("feature_importances", purchase.importances(store.spark, classifier))
+
+
 def _stored_purchases(store: Store) -> DataFrame:
     store.require("clean_sales", stage="preprocess")
     return purchases.purchase_events(store.read("clean_sales"))
 
 
-def train(store: Store) -> DataFrame:
-    """Train both purchase models on the stored ``clean_sales``; return their measures."""
-    return train_on(store, materialize(_stored_purchases(store)))
+def _segmented_customers(store: Store) -> DataFrame:
+    segments = store.read("rfm_results").select("customer_id", "rfm_segment")
+    return store.read("clustered_customers").join(segments, "customer_id")
+
 
+@stage
+def publish(store: Store, playbook: DataFrame, metrics: Sequence[str] = FEATURES) -> DataFrame:
+    """Store the table behind each dashboard page and return the overview.
 
-def publish(store: Store, playbook: DataFrame) -> DataFrame:
-    """Store the table behind each dashboard page and return the overview."""
+    Clusters are compared on ``metrics``. ``top_factors`` is among the tables once a classifier has
+    been trained.
+    """
     sources = ("clustered_customers", "rfm_results", "cluster_profiles")
     store.require(*sources, stage="segment")
     clustered, rfm_results, profiles = map(store.read, sources)
-    both = clustered.join(rfm_results.select("customer_id", "rfm_segment"), "customer_id")
     pages = {
         "overview": clusters.overview(clustered),
         "segment_distribution": rfm.segment_distribution(rfm_results),
-        "cluster_comparison": clusters.comparison(clustered),
-        "cluster_segment_mix": clusters.segment_mix(both),
+        "cluster_comparison": clusters.comparison(clustered, metrics),
+        "cluster_segment_mix": clusters.segment_mix(_segmented_customers(store)),
         "cluster_strategies": marketing.cluster_strategies(profiles, playbook),
     }
+    if store.has("feature_importances"):
+        pages["top_factors"] = charts.top_factors(store.read("feature_importances"))
     return store.write_all(pages)["overview"]
 
 
+@stage
+def publish_charts(store: Store, metrics: Sequence[str] = rfm.METRICS) -> DataFrame:
+    """Store the points of all charts as ``dashboard_charts``, comparing clusters on ``metrics``."""
+    store.require("clustered_customers", "rfm_results", stage="segment")
+    store.require("csv/feature_importances", stage="export")
+    folder = store.location("csv/feature_importances")
+    importances = csv_files.read_table(store.spark, folder, purchase.IMPORTANCES)
+    points = charts.points(materialize(_segmented_customers(store)), importances, metrics)
+    return store.write("dashboard_charts", points)
+
+
+@stage
 def score(store: Store, scoring_requests: DataFrame, playbook: DataFrame) -> DataFrame:
-    """Answer requests with the saved models and store them as ``scored_requests``."""
+    """Answer requests with the saved models as ``scored_requests``, worded in ``request_cards``."""
     scored = PurchaseModels.load(store).score(requests.encode(scoring_requests))
     answers = marketing.with_actions(scored.drop(*PREDICTORS), playbook)
-    return store.write("scored_requests", answers)
+    answers = store.write("scored_requests", answers)
+    store.write("request_cards", marketing.score_cards(answers, "request_id"))
+    return answers
 
 
+@stage
 def score_customers(store: Store, purchase_events: DataFrame | None = None) -> DataFrame:
     """Score every customer with the saved models and store them as ``customer_scores``.
 
@@ -195,22 +276,31 @@ def score_customers(store: Store, purchase_events: DataFrame | None = None) -> D
     return store.write("customer_scores", scored.drop("band"))
 
 
-def _export_table(store: Store, name: str) -> tuple[str, int, int, bool]:
-    table = store.read(name)
-    with store.replacing(f"csv/{name}") as folder:
+def export_table(store: Store, name: str, table: DataFrame) -> int:
+    """Replace the CSV folder ``name`` if its files read back to the same values; count its rows."""
+    with store.replacing(name) as folder:
         csv_files.write_table(table, folder)
-    exported, stored = run_together(
-        store.spark,
-        inspection.fingerprint(csv_files.read_table(store.spark, folder, dict(table.dtypes))).first,
-        inspection.fingerprint(csv_files.without_null_words(table)).first,
-    )
-    return name, len(table.columns), exported.n_rows, exported == stored
-
-
+        read_back = csv_files.read_table(store.spark, folder, dict(table.dtypes))
+        exported, stored = run_together(
+            store.spark,
+            inspection.fingerprint(read_back).first,
+            inspection.fingerprint(csv_files.without_null_words(table)).first,
+        )
+        if exported != stored:
+            raise TillsightError(f"The files in {folder} do not hold what was exported.")
+    return exported.n_rows
+
+
+@stage
 def export(store: Store) -> DataFrame:
     """Write the stored stage tables to ``csv/<table>``, check them and store ``csv_manifest``."""
-    exports = [partial(_export_table, store, name) for name in EXPORTED_TABLES if store.has(name)]
+
+    def entry(name: str) -> tuple[str, int, int]:
+        table = store.read(name)
+        return name, len(table.columns), export_table(store, f"csv/{name}", table)
+
+    exports = [partial(entry, name) for name in EXPORTED_TABLES if store.has(name)]
     if not exports:
         raise MissingInputError(f"{store.root} holds no stage table; run the import stage first.")
     manifest = small_table(store.spark, run_together(store.spark, *exports), _MANIFEST)
-    return store.write("csv_manifest", manifest)
+    return store.write("csv_manifest", manifest.withColumn("is_intact", F.lit(True)))

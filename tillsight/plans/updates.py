@@ -11,30 +11,37 @@ from tillsight.incremental.features import CustomerLedger
 from tillsight.incremental.sales import SalesTable
 from tillsight.incremental.segment_history import SegmentHistory
 from tillsight.operators import cleaning, customers, rfm_history
+from tillsight.operators.inspection import signature
 from tillsight.plans.inputs import Inputs
 from tillsight.sources import scratch
 from tillsight.sources.store import Store
 
 INCREMENT_DAYS = 30
 
+_REBUILT = "part of a whole input"
+
 
 def apply_upload(store: Store, lines: DataFrame, number: int) -> DataFrame:
     """Add one upload of raw lines to the ``sales`` table and update ``customer_features``.
 
     Uploads are numbered upwards. Offering one again only finishes what a failure left undone, and
-    no later one is taken until that has happened.
+    no later one is taken until that has happened. A number that stands for other sales is refused.
     """
     sales, ledger = SalesTable(store), CustomerLedger(store)
     merged = set(ledger.totals.batches())
+    content = signature(cleaning.sales(lines, "received_at"))
+    if number in merged and ledger.totals.changes.note(number) != content:
+        raise TillsightError(f"Number {number} was used for other sales; give a higher one.")
     unfinished = {int(name) for name in sales.loaded() if name.isdigit()} - merged - {number}
     if unfinished:
         raise TillsightError(f"Upload {min(unfinished)} is unfinished; offer it again first.")
     if number not in merged and number < max(merged, default=0):
         raise TillsightError(f"Upload {number} is out of order; give it a higher number.")
     sales.load(lines, str(number))
-    if number not in merged:
-        ledger.merge(cleaning.sales(lines), number)
-    return store.write("customer_features", ledger.features())
+    with scratch.step(store.spark):
+        if number not in merged:
+            ledger.merge(cleaning.sales(lines), number, content)
+        return store.write("customer_features", ledger.features())
 
 
 def load_sales_increments(
@@ -42,7 +49,8 @@ def load_sales_increments(
 ) -> DataFrame:
     """Load the uploads quarter by quarter into the sales table and summarise its months.
 
-    The newest quarter is offered twice, as after a lost acknowledgement, and is recognised.
+    The newest quarter is offered twice, as after a lost acknowledgement, and is recognised. On a
+    rerun, a quarter that has gained lines is loaded anew, and one that has lost any is an error.
     """
     lines = Inputs(spark, data_dir).table("invoice_lines")
     quarter = F.concat_ws("-Q", F.year("received_at"), F.quarter("received_at"))
@@ -60,14 +68,16 @@ def upsert_customer_features(
     """Store customer features without the last 30 days of uploads, then merge those in.
 
     The result equals a full rebuild, and ``change`` says whether the merge inserted, updated or
-    merely carried each customer.
+    merely carried each customer. A folder that has taken uploads or a stream is refused.
     """
     lines, store = Inputs(spark, data_dir).table("invoice_lines"), Store(spark, out_dir)
     cut = customers.snapshot_of(lines, "received_at") - days(INCREMENT_DAYS)
     ledger = CustomerLedger(store)
-    ledger.merge(cleaning.sales(lines.where(F.col("received_at") <= cut)), batch=0)
+    if any(ledger.totals.changes.note(batch) != _REBUILT for batch in ledger.totals.batches()):
+        raise TillsightError(f"{store.root} holds other batches, which this job would overwrite.")
+    ledger.merge(cleaning.sales(lines.where(F.col("received_at") <= cut)), 0, _REBUILT)
     store.write("customer_features", ledger.features(before=1))
-    ledger.merge(cleaning.sales(lines.where(F.col("received_at") > cut)), batch=1)
+    ledger.merge(cleaning.sales(lines.where(F.col("received_at") > cut)), 1, _REBUILT)
     return ledger.with_changes(store.write("customer_features", ledger.features()), batch=1)
 
 

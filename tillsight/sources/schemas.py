@@ -79,6 +79,12 @@ INPUT_TABLES = {
         "customer_id": "bigint",
         "sent_at": "timestamp_ntz",
     },
+    "campaign_holdouts": {
+        "holdout_id": "bigint",
+        "campaign_id": "bigint",
+        "customer_id": "bigint",
+        "held_at": "timestamp_ntz",
+    },
     "campaigns": {
         "campaign_id": "bigint",
         "cluster_id": "bigint",

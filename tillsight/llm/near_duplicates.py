@@ -5,6 +5,9 @@ and all that remains is to find the exact groups within each canopy. Pairs are n
 task compares one block of sets and returns one link per node. A canopy larger than a block is
 compared block by block first, which joins up a mass of near copies in linear time. Only nodes
 that may still link two different groups are then compared across blocks.
+
+A crowded bucket, canopy or shingle is summed within tasks before any shuffle. Its summary is
+written before it is joined back, which lets Spark's skew handling split that join.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ BLOCK_SETS = 512
 
 # Sets larger than this count as several towards a block, which bounds a task's memory.
 _SHINGLES_PER_SET = 1024
+_MEMBERS_PER_BRIDGE = 8
 
 
 def duplicate_groups(
@@ -111,27 +115,34 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
     return groups.numbered(distinct.agg(F.min("doc_id").alias("doc_id"), *shared), "node")
 
 
+def _load() -> Column:
+    return F.greatest(F.col("n_shingles") / _SHINGLES_PER_SET, F.lit(1.0))
+
+
 def _canopies(nodes: DataFrame, block_sets: int) -> DataFrame:
-    """Rows of ``canopy``, ``node``, its ``load`` and the canopy's number of ``blocks``.
+    """Rows of ``canopy``, ``node`` and ``n_shingles``, with the canopy's ``blocks`` and ``hub``.
 
     A bucket's leader is its smallest node. Similar nodes meet in many buckets under different
     leaders, so each bucket goes to the canopy of its leader's own smallest leader. Any two nodes
-    with a common key then share a canopy, and most nodes are in only one.
+    with a common key then share a canopy, and most nodes are in only one. The hub is the member
+    with the most company in its buckets; among near copies, that is the least edited.
     """
-    load = F.greatest(F.col("n_shingles") / _SHINGLES_PER_SET, F.lit(1.0))
     entries = nodes.select("node", F.explode("keys").alias("key"))
     buckets = entries.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-    leaders = materialize(buckets.where("n > 1").drop("n"))
-    followers = materialize(entries.join(leaders, "key").select("leader", "node").distinct())
+    company = F.sum("n").alias("n")
+    shared = entries.join(materialize(buckets.where("n > 1")), "key")
+    followers = materialize(shared.groupBy("leader", "node").agg(company))
     onward = materialize(followers.groupBy("node").agg(F.min("leader")).toDF("leader", "canopy"))
     members = materialize(
         followers.join(onward, "leader")
-        .select("canopy", "node")
-        .distinct()
-        .join(nodes.select("node", load.alias("load")), "node")
+        .groupBy("canopy", "node")
+        .agg(company)
+        .join(nodes.select("node", "n_shingles"), "node")
     )
-    sizes = members.groupBy("canopy").agg(F.ceil(F.sum("load") / block_sets).alias("blocks"))
-    return materialize(groups.salted_join(members, sizes, ["canopy"], ["node"]))
+    summaries = members.groupBy("canopy").agg(
+        F.ceil(F.sum(_load()) / block_sets).alias("blocks"), F.max_by("node", "n").alias("hub")
+    )
+    return materialize(members.join(materialize(summaries), "canopy").drop("n"))
 
 
 def _full_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -152,10 +163,15 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
 
 
 def _blocks(members: DataFrame) -> DataFrame:
-    """Deal each canopy into blocks, every one of which also holds the node it is named after."""
-    block = F.pmod(F.xxhash64("node"), "blocks").alias("block")
-    node = F.explode(F.array("node", "canopy")).alias("node")
-    return members.select("canopy", block, node).distinct()
+    """Deal each canopy into blocks that overlap, so that groups join up across them.
+
+    Every block holds the hub, and some members are dealt to a second block.
+    """
+    own, second = (F.pmod(F.xxhash64(F.lit(deal), "node"), "blocks") for deal in (0, 1))
+    is_bridge = F.pmod(F.xxhash64("node"), F.lit(_MEMBERS_PER_BRIDGE)) == 0
+    places = [(own, "node"), (own, "hub"), (F.when(is_bridge, second).otherwise(own), "node")]
+    dealt = (F.struct(block.alias("block"), F.col(node).alias("node")) for block, node in places)
+    return members.select("canopy", F.inline(F.array(*dealt))).distinct()
 
 
 def _links(blocks: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -175,25 +191,26 @@ def _undecided(
 ) -> DataFrame:
     """The members, with their ``root``, that could still link with a member of another group.
 
-    That takes the share ``threshold`` of a set's shingles to occur in other groups too, which
-    rules out the many texts that share a canopy only because of boilerplate.
+    At best, a set has all its shingles that occur in other groups in common with a partner that
+    is as small as the canopy's smallest. That rules out texts that share a canopy only because of
+    boilerplate, and copies with too many edits of their own.
     """
     rooted = materialize(_with_roots(members, roots))
-    held = (
-        rooted.select("node", "root")
-        .distinct()
-        .join(sets, "node")
-        .select("node", "root", F.size("shingles").alias("size"), F.explode("shingles"))
-        .withColumnRenamed("col", "shingle")
-    )
+    if rooted.isEmpty():
+        return rooted
+    held = rooted.select("node", "root").distinct().join(sets, "node")
+    held = held.select("node", "root", F.explode("shingles").alias("shingle"))
     spread = held.groupBy("shingle").agg((F.min("root") != F.max("root")).alias("is_shared"))
-    able = (
-        held.join(materialize(spread.where("is_shared")), "shingle", "semi")
-        .groupBy("node", F.col("size").cast("long").alias("size"))
-        .count()
-        .where(threshold.denominator * F.col("count") >= threshold.numerator * F.col("size"))
-    )
-    return materialize(rooted.join(able, "node", "semi"))
+    shared = held.join(materialize(spread.where("is_shared")), "shingle", "semi")
+    common = F.col("count")
+
+    def could_reach(partner_size: Column) -> Column:
+        union = F.col("n_shingles") + F.greatest(partner_size, common) - common
+        return threshold.denominator * common >= threshold.numerator * union
+
+    able = materialize(rooted.join(shared.groupBy("node").count(), "node").where(could_reach(common)))
+    smallest = materialize(able.groupBy("canopy").agg(F.min("n_shingles").alias("smallest")))
+    return materialize(able.join(smallest, "canopy").where(could_reach(F.col("smallest"))))
 
 
 def _block_pairs(members: DataFrame, block_sets: int) -> DataFrame:
@@ -202,7 +219,7 @@ def _block_pairs(members: DataFrame, block_sets: int) -> DataFrame:
     The strays fill a canopy's first parts and the main group the others. A block is two parts,
     at least one of them of strays, so a canopy of one group needs none.
     """
-    by_group = members.groupBy("canopy", "root").agg(F.sum("load").alias("load"))
+    by_group = members.groupBy("canopy", "root").agg(F.sum(_load()).alias("load"))
     layout = by_group.groupBy("canopy").agg(
         F.max_by("root", F.struct("load", "root")).alias("main"),
         F.ceil((F.sum("load") - F.max("load")) / block_sets).alias("stray_parts"),
@@ -215,7 +232,7 @@ def _block_pairs(members: DataFrame, block_sets: int) -> DataFrame:
     partners = F.sequence(F.lit(0), F.when(is_stray, strays + mains).otherwise(strays) - 1)
     block = F.least(own, "partner") * (strays + mains) + F.greatest(own, "partner")
     return (
-        groups.salted_join(members, mixed, ["canopy"], ["node"])
+        members.join(mixed, "canopy")
         .withColumn("partner", F.explode(partners))
         .select("canopy", block.alias("block"), "node")
     )

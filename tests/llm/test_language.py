@@ -5,7 +5,6 @@ import re
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.corpus import TEXTS, frame, prose, with_clashing_columns
 from tests.support import rows
@@ -110,5 +109,5 @@ def test_without_labelled_rows_no_text_with_letters_is_rejected(spark):
 def test_held_out_documents_of_the_sample_corpus(spark, small_dir):
     truth = queries.read_table(spark, small_dir, "documents")
     found = queries.identified_languages(spark, small_dir).where("held_out").join(truth, "doc_id")
-    right, rejected = found.select(F.expr("avg(int(lang = lang_pred))"), F.expr("avg(int(rejected))")).first()
+    right, rejected = found.selectExpr("avg(int(lang = lang_pred))", "avg(int(rejected))").first()
     assert right > 0.97 and rejected < 0.02

@@ -65,7 +65,7 @@ def test_files_take_their_own_notice_or_the_nearest_licence_file(spark):
         ("a", None, code): (None, None),
         ("a", None, "// SPDX-License-Identifier: GPL-2.0"): ("GPL-2.0", None),
         ("b", "main.py", code): (None, None),
-        ("b", "n", "Copyright 2020 B. All rights reserved."): ("LicenseRef-All-Rights-Reserved", "n"),
+        ("b", "n", "Copyright 2020 All rights reserved."): ("LicenseRef-All-Rights-Reserved", "n"),
         (None, "LICENSE-MIT", "Released under the MIT License."): ("MIT", "LICENSE-MIT"),
         (None, "LICENSE-APACHE", APACHE_HEADER): ("Apache-2.0", "LICENSE-APACHE"),
         (None, "main.py", code): ("Apache-2.0", "LICENSE-APACHE"),

@@ -44,8 +44,8 @@ def test_sources_fill_equal_blocks_up_to_their_capped_targets(spark, either_size
         assert span.offset == sum(earlier.length for earlier in slots[span.slot])
         assert 0 <= span.start < span.start + span.length <= span.size
         slots[span.slot].append(span)
-    blocks = Counter((*{s.source for s in own}, sum(s.length for s in own)) for own in slots.values())
-    assert blocks == {
+    blocks = [(*{s.source for s in own}, sum(s.length for s in own)) for own in slots.values()]
+    assert Counter(blocks) == {
         **{("big", 16): 21, ("big", 14): 1, ("mid", 16): 43, ("mid", 12): 1},
         **{("tiny", 6): 1, (None, 16): 27, (None, 12): 1},
     }

@@ -17,14 +17,16 @@ def digits(match):
     return [int(character) for character in match if character.isdigit()]
 
 
-def passes_luhn(values):
-    return (sum(values[::-2]) + sum(sum(divmod(2 * v, 10)) for v in values[-2::-2])) % 10 == 0
+def is_card(match):
+    values = digits(match)
+    total = sum(values[::-2]) + sum(sum(divmod(2 * value, 10)) for value in values[-2::-2])
+    return 12 <= len(values) <= 19 and total % 10 == 0
 
 
 PLAIN_RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda m: max(map(int, m.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and passes_luhn(digits(m))),
+    "card": (r"[0-9]([ -]?[0-9])+", is_card),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
 }
 FRAGMENTS = [
@@ -90,7 +92,7 @@ def test_checksums_and_context_decide_what_is_masked(spark):
 
 
 def test_nearby_words_move_the_score(spark):
-    texts = ["at 192.0.2.1", "host 192.0.2.1", "version 192.0.2.1", f"host{' ' * 40}192.0.2.1", None]
+    texts = [f"{word} 192.0.2.1" for word in ("at", "host", "version", "host" + " " * 40)] + [None]
     assert each(spark, texts, find_spans("text")["score"]) == [[0.7], [1.0], [0.55], [0.7], []]
 
 

@@ -88,8 +88,8 @@ def test_the_multi_index_returns_all_of_too_few_candidates(spark, records):
     assert rows(found) == ([(1, 1, 2, -1.0), (2, 1, 1, -1.0)] if len(records) == 2 else [])
 
 
-def test_neighbours_of_the_sample_embeddings(spark, small_dir):
-    larger_dir = str(Path(small_dir).with_name("sf0.1"))
+def test_neighbours_of_the_sample_embeddings(spark, samples_dir):
+    larger_dir = f"{samples_dir}/sf0.1"
     ids, matrix = sample_vectors(larger_dir)
     scores, found = cosines(matrix), rows(queries.nearest_neighbours(spark, larger_dir))
     assert recall(found, ranked(ids, scores, np.flatnonzero(ids % 50 == 0), 5)) >= 0.9

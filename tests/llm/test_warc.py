@@ -39,7 +39,7 @@ def members(path):
 def test_the_smallest_id_of_equal_payloads_is_the_response(spark, tmp_path):
     long_page = prose(1, 900_000)
     records = [
-        *[(9, "http://a.example/9", "same"), (2, "http://a.example/2", "same"), (None, "x", "same")],
+        *[(page_id, f"http://a.example/{page_id}", "same") for page_id in (9, 2, None)],
         *[(3, None, None), (4, "", ""), (5, "http://a.example/a b\r\nX: 1", LOOKS_LIKE_A_RECORD)],
         *[(6, "http://a.example/6", long_page)] * 2,
     ]

@@ -30,7 +30,7 @@ FALSE_REJECTIONS = 0.002
 
 # A limit lies at least this far above the median, however few texts there are to calibrate on.
 _LEAST_LIMIT_FACTOR = 1.5
-# The mean over n characters varies by chance; this many bits, divided by the root of n, are forgiven.
+# The mean over n characters varies by chance; this many bits over the root of n are forgiven.
 _CHANCE_BITS = 6.0
 # Bits are added up as integers in this unit, so a result does not depend on the rows around it.
 _BIT_UNIT = 1 << 16

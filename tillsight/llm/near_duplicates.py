@@ -208,7 +208,8 @@ def _undecided(
         union = F.col("n_shingles") + F.greatest(partner_size, common) - common
         return threshold.denominator * common >= threshold.numerator * union
 
-    able = materialize(rooted.join(shared.groupBy("node").count(), "node").where(could_reach(common)))
+    counted = rooted.join(shared.groupBy("node").count(), "node")
+    able = materialize(counted.where(could_reach(common)))
     smallest = materialize(able.groupBy("canopy").agg(F.min("n_shingles").alias("smallest")))
     return materialize(able.join(smallest, "canopy").where(could_reach(F.col("smallest"))))
 

@@ -23,7 +23,9 @@ from tillsight.llm.arrays import bounds_of
 BLOCK = 128
 PERCENTILE = 90
 
-_HEADER = np.dtype([("minimum", "<u4"), ("width", "u1"), ("exceptions", "u1"), ("high_bytes", "u1")])
+_HEADER = np.dtype(
+    [("minimum", "<u4"), ("width", "u1"), ("exceptions", "u1"), ("high_bytes", "u1")]
+)
 
 
 def encode(values: np.ndarray, percentile: float = PERCENTILE) -> tuple[np.ndarray, np.ndarray]:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from importlib import resources
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm import (
@@ -29,6 +31,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(input_path(data_dir, name))
 
 
+def sql_statement(name: str) -> str:
+    """The DuckDB query in ``sql/<name>.sql``, which states a result without regard for scale."""
+    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def packing_encoder(spark: SparkSession) -> Encoder:
     """The byte-level vocabulary of training sequences, in which id 0 ends a document."""
     return Encoder(spark, vocabulary_file("byte_bpe_50k.json"), end_id=0)
@@ -84,11 +91,11 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, counts and a digest of the four base kinds of personal data, and all spans."""
 
-    def listed(spans: str):
+    def listed(spans: str) -> Column:
         labels = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(labels, ",")
 
-    def count(kind: str):
+    def count(kind: str) -> Column:
         return F.size(F.filter("base", lambda span: span.kind == kind)).cast("long")
 
     return (

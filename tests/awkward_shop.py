@@ -48,6 +48,7 @@ CENTRES = [
     (12, 0.0, 0.0, 2.0, 0.2, 0.0, 0.0, 0.0),
     (5, 0.0, 0.0, 60.0, 10.0, 2.0, 1.0, 0.0),
     (9, -900.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0),
+    (-2, 900.0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0),
 ]
 PLAYBOOK = [(name, n, f"{name} step {n}") for name in (*STRATEGIES[1:-1], "x") for n in (10, 2)]
 
@@ -93,7 +94,8 @@ def _invoice_lines(rng):
             if rng.random() < 0.02:
                 record[rng.randrange(8)] = None
             lines.append(tuple(record))
-    lines.append(line("typo", 99, OPENING, quantity=10**15, price="987654.321"))
+    mistyped_at = OPENING + timedelta(days=999)
+    lines.append(line("typo", 99, mistyped_at, quantity=10**15, price="987654.321"))
     return _with_copies(rng, lines)
 
 

@@ -332,7 +332,7 @@ def test_scoring_uses_saved_models_and_fits_nothing(spark, tiny_dir, planted, mo
     assert store.versions("*_model") == before
 
 
-def test_an_untrained_model_is_marked_and_supersedes_no_fitted_one(spark, tmp_path, planted, caplog):
+def test_an_untrained_model_is_marked_and_replaces_no_fitted_one(spark, tmp_path, planted, caplog):
     data_dir, store = write_shop(tmp_path, invoice_lines=[line("1", 1, "2021-01-01")]), Store(spark)
     forest = trees.fit_forest_classifier(planted, "label", trees=2)
     purchase.save_model(store, purchase.CLASSIFIER, forest)

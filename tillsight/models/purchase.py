@@ -54,7 +54,7 @@ def is_trained(store: Store, name: str) -> bool:
 
 
 def save_model(store: Store, name: str, model: Classifier | Regressor) -> bool:
-    """Replace the saved model ``name``, though never a fitted by an untrained one; say if it did."""
+    """Replace the model ``name``, though never a fitted by an untrained one; say if it did."""
     is_fitted = not isinstance(model, Untrained)
     if not is_fitted and is_trained(store, name):
         log.warning("Nothing was learned, so the saved '%s' stays in force.", name)

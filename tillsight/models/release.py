@@ -39,7 +39,9 @@ def promote(store: Store, purchases: DataFrame, period_days: int = TEST_PERIOD_D
             return purchase.load_classifier(store)
         return trained(CLASSIFIER, period_days + FIRST_MODEL_AGE_DAYS)
 
-    current, candidate = run_together(store.spark, in_force, lambda: trained(CANDIDATE, period_days))
+    current, candidate = run_together(
+        store.spark, in_force, lambda: trained(CANDIDATE, period_days)
+    )
     tested = validation.latest_settled(rows, period_days)
     tested = with_forecast(tested, current, "current_probability")
     tested = materialize(with_forecast(tested, candidate, "candidate_probability"))

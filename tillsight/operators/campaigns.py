@@ -251,7 +251,7 @@ def uplift(purchases: DataFrame, contacts: DataFrame, holdouts: DataFrame) -> Da
     withheld, found as the difference of two running totals. Customers in both arms are only
     counted. Pass ``purchase_values`` as a written table.
     """
-    last_moment = F.col("since") + days(rules.REPURCHASE_DAYS + 1) - F.expr("INTERVAL 1 MICROSECOND")
+    last_moment = F.expr("since - INTERVAL 1 MICROSECOND") + days(rules.REPURCHASE_DAYS + 1)
     marks = (
         _trial_members(contacts, holdouts)
         .withColumn("step", F.explode(F.lit([0, 1])))

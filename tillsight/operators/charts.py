@@ -25,9 +25,10 @@ def points(customers: DataFrame, importances: DataFrame, metrics: Sequence[str])
     Clusters are compared on ``metrics`` in that order; without any, that chart is left out.
     """
     whole, cluster = F.lit("all"), F.concat(F.lit("Cluster "), F.col("cluster_id").cast("string"))
+    factors = top_factors(importances)
     charts = [
         _chart("segments", rfm.segment_distribution(customers), whole, "rfm_segment", "customers"),
-        _chart("top_factors", top_factors(importances), whole, "feature", F.lit(None), "importance"),
+        _chart("top_factors", factors, whole, "feature", F.lit(None), "importance"),
         _chart("segment_mix", _segment_shares(customers), cluster, "rfm_segment", "share"),
     ]
     if metrics := list(dict.fromkeys(metrics)):

@@ -10,6 +10,16 @@ from tillsight.functions.dates import elapsed_days, shop_time, since_epoch
 from tillsight.functions.numbers import MONEY, ratio
 from tillsight.sources.scratch import materialize
 
+# The columns of a sale that features and purchases are made from.
+SALE_COLUMNS = (
+    "customer_id",
+    "invoice_no",
+    "stock_code",
+    "invoice_date",
+    "quantity",
+    "total_price",
+)
+
 # Everything about a customer that can be brought up to date by adding newer figures to it.
 TOTALS = {
     "customer_id": "bigint",

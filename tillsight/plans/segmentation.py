@@ -13,7 +13,7 @@ from tillsight.operators import clusters, customers, purchases, rfm, rfm_history
 from tillsight.plans import stages
 from tillsight.plans.inputs import Inputs
 from tillsight.session import run_together
-from tillsight.sources.schemas import FEATURES, PURCHASE_KEY, SCALED_FEATURES
+from tillsight.sources.schemas import FEATURES, SCALED_FEATURES
 from tillsight.sources.scratch import materialize
 from tillsight.sources.store import Store
 
@@ -202,7 +202,7 @@ def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_comparison(
     spark: SparkSession, data_dir: str, metrics: Sequence[str] = FEATURES
 ) -> DataFrame:
-    """Compare the clusters on the chosen ``metrics``, by default all, raw and on a scale from 0 to 1.
+    """Compare the clusters on all features or the chosen ``metrics``, raw and scaled from 0 to 1.
 
     The scale runs from the lowest to the highest customer, so that features with different units
     fit on one chart.
@@ -249,7 +249,7 @@ def publish_dashboard_charts(
     clusters on the chosen ``metrics``, in that order; choosing none leaves it out.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, out_dir)
-    sales = inputs.written_sales(*PURCHASE_KEY, "invoice_no", "stock_code", "quantity", "total_price")
+    sales = inputs.written_sales(*customers.SALE_COLUMNS)
 
     def prediction_data() -> DataFrame:
         return purchases.prediction_data(materialize(purchases.purchase_events(sales)))

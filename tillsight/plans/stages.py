@@ -161,7 +161,7 @@ def _value_rows(prediction_data: DataFrame) -> DataFrame:
 
 @stage
 def train(store: Store, max_depth: int = FOREST_DEPTH) -> DataFrame:
-    """Store ``prediction_data``, both models and their held-out ``model_measures``; return those."""
+    """Store ``prediction_data``, both models and the held-out ``model_measures`` it returns."""
     events = materialize(_stored_purchases(store))
     prediction_data = store.write("prediction_data", purchases.prediction_data(events))
 

@@ -67,7 +67,9 @@ class AppendTable:
         """The numbers of all complete batches, which takes a listing of the table's folder."""
         return [int(name[-10:]) for name in self.store.versions(f"{self.name}/batch-*")]
 
-    def last_before(self, before: float, listed: Callable[[], list[int]] | None = None) -> int | None:
+    def last_before(
+        self, before: float, listed: Callable[[], list[int]] | None = None
+    ) -> int | None:
         """The newest complete batch below a number; only a gap in the numbers takes a listing."""
         if before <= 0:
             return None
@@ -96,7 +98,7 @@ class AppendTable:
         after: Column | None = None,
         buckets: Sequence[int] | None = None,
     ) -> DataFrame:
-        """The rows of the batches below ``before``; optionally ``after`` a time or in ``buckets``."""
+        """The rows of batches below ``before``; optionally ``after`` a time or in ``buckets``."""
         return self._rows([entry for entry, _ in self._parts(before)], after, buckets)
 
     def _entry(self, batch: int, kind: str = "batch") -> str:
@@ -137,8 +139,8 @@ class AppendTable:
         if not entries:
             nulls = (f"CAST(NULL AS {kind}) AS {column}" for column, kind in self.layout.items())
             return self.store.spark.range(1).selectExpr(*nulls).limit(0)
-        reader = self.store.spark.read.schema(ddl({**self.layout, "_day": "date", "_bucket": "int"}))
-        rows = reader.parquet(*map(self.store.location, entries))
+        schema = ddl({**self.layout, "_day": "date", "_bucket": "int"})
+        rows = self.store.spark.read.schema(schema).parquet(*map(self.store.location, entries))
         if after is not None:
             rows = rows.where((F.col("_day") >= day_of(after)) & (F.expr(self.time) > after))
         if buckets is not None and len(buckets) < BUCKETS:
@@ -190,7 +192,8 @@ class KeyedTable:
             .where("old IS DISTINCT FROM new")
             .select(F.coalesce("new", "old").alias("row"), F.isnull("new").alias("_is_deleted"))
         )
-        self.changes.add(changes.select("row.*", F.lit(batch).alias("_batch"), "_is_deleted"), batch)
+        numbered = changes.select("row.*", F.lit(batch).alias("_batch"), "_is_deleted")
+        self.changes.add(numbered, batch)
 
     def changed_by(self, batch: int) -> DataFrame:
         """The rows that one batch inserted or replaced."""

@@ -121,7 +121,8 @@ class Store:
 
     def note(self, name: str) -> str | None:
         """What was noted with the version in force, such as the input that it was made from."""
-        if self.has(name) and filesystem.exists(self.spark, path := f"{self.location(name)}/{NOTE}"):
+        version = self.versions(name).get(name)
+        if version and filesystem.exists(self.spark, path := self.path(f"{name}/{version}/{NOTE}")):
             return filesystem.read_text(self.spark, path)
         return None
 

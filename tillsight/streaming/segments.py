@@ -13,21 +13,13 @@ from tillsight.incremental.features import CustomerLedger
 from tillsight.models import kmeans
 from tillsight.models.segments import SegmentModel
 from tillsight.operators import cleaning
+from tillsight.operators.customers import SALE_COLUMNS
 from tillsight.sources.batches import AppendTable
 from tillsight.sources.schemas import INPUT_TABLES, SCALED_FEATURES
 from tillsight.sources.store import Store
 from tillsight.sources.tables import small_table
 from tillsight.streaming.job import Flow, StreamJob
 
-_SALE_COLUMNS = (
-    "customer_id",
-    "invoice_no",
-    "stock_code",
-    "invoice_date",
-    "quantity",
-    "total_price",
-)
-
 _VERSION = {
     "version": "bigint",
     **INPUT_TABLES["segment_centres"],
@@ -51,7 +43,7 @@ class CustomerClusters(StreamJob):
         self.ledger = CustomerLedger(store)
 
     def flows(self, lines: DataFrame) -> list[Flow]:
-        sales = cleaning.sales(lines).select(*_SALE_COLUMNS)
+        sales = cleaning.sales(lines).select(*SALE_COLUMNS)
         return [Flow("customer_clusters", sales, self.ledger.merge)]
 
     def result(self) -> DataFrame:
@@ -76,7 +68,7 @@ class CentreUpdates(StreamJob):
         self.versions = AppendTable(store, "centre_versions", _VERSION)
 
     def flows(self, lines: DataFrame) -> list[Flow]:
-        sales = cleaning.sales(lines).select(*_SALE_COLUMNS)
+        sales = cleaning.sales(lines).select(*SALE_COLUMNS)
         return [Flow("centre_updates", sales, self.store_batch)]
 
     def model(self, version: float = math.inf) -> SegmentModel:

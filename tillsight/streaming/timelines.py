@@ -60,7 +60,9 @@ class RepurchaseLabels(StreamJob):
         super().__init__(store)
         self.clock = SalesClock(store, "label_clock")
         self.purchase_parts = AppendTable(store, "purchase_parts", _PURCHASE, time="invoice_date")
-        self.histories = AppendTable(store, "purchase_histories", _PURCHASE, bucket_by="customer_id")
+        self.histories = AppendTable(
+            store, "purchase_histories", _PURCHASE, bucket_by="customer_id"
+        )
         self.labels = KeyedTable(
             store, "repurchase_labels", SETTLED_LABEL, PURCHASE_KEY, time="invoice_date"
         )

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from tillsight.session import parallelism
 from tillsight.sources.scratch import materialize
 
-STRETCHES_PER_TASK = 4
-
 
 def numbered(df: DataFrame, name: str) -> DataFrame:
     """Write a table with a unique number per row, which tells repeated rows apart from then on."""
@@ -25,11 +23,6 @@ def unpacked(df: DataFrame, row: str, **new: Column) -> DataFrame:
     return df.select(*(fields | {name: new[name].alias(name) for name in new}).values())
 
 
-def stretch_count(df: DataFrame) -> int:
-    """Into how many stretches ``running_total`` should cut a group."""
-    return STRETCHES_PER_TASK * parallelism(df.sparkSession)
-
-
 def running_total(
     df: DataFrame,
     name: str,

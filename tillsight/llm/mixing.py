@@ -100,7 +100,7 @@ def schedule(targets: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
         step, cells = cells, step + cells
 
     def stretch(position: str) -> Column:
-        return F.floor(F.col(position) / cells * groups.stretch_count(targets))
+        return F.floor(F.col(position) / cells * parallelism(spark))
 
     point = (F.col("id").cast("decimal(19,0)") * step % cells).cast("long")
     tasks = min(cells // _SLOTS_PER_TASK + 1, parallelism(spark))
@@ -133,7 +133,7 @@ def mix(
         .withColumn("epoch", F.explode(F.expr("sequence(0, (quota - 1) DIV source_size)")))
         .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "row_key"))
     )
-    stretches = groups.stretch_count(entries)
+    stretches = parallelism(entries.sparkSession)
     stretch = F.col("epoch") * stretches + F.pmod("draw", F.lit(stretches))
     laid_out = groups.running_total(
         visits, "begin", F.col("size"), ["source_key"], stretch, ["draw", "entry"]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillsight.llm import arrays, groups
 from tillsight.llm.tokens import Encoder
+from tillsight.session import parallelism
 from tillsight.sources.scratch import materialize
 from tillsight.sources.tables import small_table
 
@@ -77,7 +78,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         raise ValueError(f"{counts[None]} pieces do not have a length from 1 to {capacity}.")
     places = small_table(pieces.sparkSession, _places(counts, capacity), _PLACES)
 
-    stretch = F.pmod("draw", F.lit(groups.stretch_count(rows)))
+    stretch = F.pmod("draw", F.lit(parallelism(pieces.sparkSession)))
     ranked = groups.running_total(rows, "rank", F.lit(1), ["length"], stretch, ["draw"])
     placed = (
         ranked.join(F.broadcast(places), "length")

@@ -20,6 +20,8 @@ def text_slices(
         ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64)
         for first, end in pairwise(run_bounds(ends // size)):
             yield batch.slice(first, end - first)
+            # Workers outlive their tasks, and Arrow would hold on to what a slice has used.
+            pa.default_memory_pool().release_unused()
 
 
 def run_bounds(values: np.ndarray) -> np.ndarray:

@@ -18,11 +18,11 @@ from tillsight.llm import arrays
 
 TOKEN = np.dtype("<u4")
 
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 3 << 20
 _REMEMBERED_BYTES = 16 << 20
 _WORDS_PER_CALL = 2048
 
-# The split pattern of vocabularies with word-end marks; byte-level ones have a similar one built in.
+# The split pattern of vocabularies with word-end marks; byte-level ones have theirs built in.
 _WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORDWISE_NORMALIZERS = (
     {"type": "NFC"},

@@ -37,7 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise TillsightError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillsight-"))
+    context.setCheckpointDir(filesystem.make_session_folder(spark, tempfile.gettempdir()))
     return context.getCheckpointDir()
 
 

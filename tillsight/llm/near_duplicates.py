@@ -130,7 +130,7 @@ def _canopies(nodes: DataFrame, block_sets: int) -> DataFrame:
     entries = nodes.select("node", F.explode("keys").alias("key"))
     buckets = entries.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
     company = F.sum("n").alias("n")
-    shared = entries.join(materialize(buckets.where("n > 1")), "key")
+    shared = entries.join(materialize(buckets.where("n > 1")).hint("merge"), "key")
     followers = materialize(shared.groupBy("leader", "node").agg(company))
     onward = materialize(followers.groupBy("node").agg(F.min("leader")).toDF("leader", "canopy"))
     members = materialize(
@@ -182,7 +182,7 @@ def _links(blocks: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame
         others = nodes[shingles.similar_groups(block["shingles"], threshold)]
         return pa.table({"node": nodes, "other": others}).filter(nodes != others)
 
-    filled = blocks.join(sets, "node").groupBy("canopy", "block")
+    filled = blocks.join(sets.hint("merge"), "node").groupBy("canopy", "block")
     return filled.applyInArrow(compare, "node long, other long")
 
 

@@ -16,26 +16,33 @@ def roots(links: DataFrame) -> DataFrame:
     neighbours (Liu and Tarjan, 2019). Chains halve, the links never multiply, and every pass is a
     written table. Both sides of its joins are scans, so Spark can split a popular root's rows.
     """
-    current = _downwards(links.select("node", "other", F.lit(True).alias("moved")))
-    while True:
+    current = _downwards(links)
+    while not _are_stars(current):
         parents = materialize(current.groupBy("node").agg(F.min("other").alias("parent")))
-        onward = F.coalesce("grandparent", "other")
         hangs = F.col("other") == F.col("parent")
         current = _downwards(
             current.join(parents, "node")
             .join(parents.toDF("other", "grandparent"), "other", "left")
             .select(
                 F.when(hangs, F.col("node")).otherwise(F.col("parent")).alias("node"),
-                onward.alias("other"),
-                (~hangs | F.isnotnull("grandparent")).alias("moved"),
+                F.coalesce("grandparent", "other").alias("other"),
             )
         )
-        if current.where("moved").isEmpty():
-            return current.select("node", F.col("other").alias("root"))
+    return current.toDF("node", "root")
 
 
 def _downwards(links: DataFrame) -> DataFrame:
     """Each link once, from its larger ``node`` to the smaller ``other``."""
     ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
-    distinct = links.where("node <> other").groupBy(*ends).agg(F.max("moved").alias("moved"))
-    return materialize(distinct)
+    return materialize(links.where("node <> other").select(*ends).distinct())
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that links to a smaller one has no other link at all."""
+    return (
+        links.select(F.posexplode(F.array("other", "node")).alias("is_larger", "end"))
+        .groupBy("end")
+        .agg(F.max("is_larger").alias("is_larger"), F.count("*").alias("links"))
+        .where("is_larger = 1 AND links > 1")
+        .count()
+    ) == 0

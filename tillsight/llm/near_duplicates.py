@@ -41,7 +41,7 @@ def duplicate_groups(
     miss_rate: float = MISS_RATE,
     block_sets: int = BLOCK_SETS,
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``text_key``.
+    """Per row: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``, ``group`` and ``text_key``.
 
     Texts link when the Jaccard similarity of their shingle sets is at least ``threshold``; a link
     right at the threshold is overlooked with a chance of ``miss_rate``, stronger ones less often.
@@ -175,9 +175,10 @@ def _blocks(members: DataFrame) -> DataFrame:
 
 
 def _links(blocks: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Link each ``node`` with the first ``other`` that it reaches within a block."""
+    """Link each ``node`` with the smallest ``other`` that it reaches within a block."""
 
     def compare(block: pa.Table) -> pa.Table:
+        block = block.sort_by("node")
         nodes = block["node"].to_numpy()
         others = nodes[shingles.similar_groups(block["shingles"], threshold)]
         return pa.table({"node": nodes, "other": others}).filter(nodes != others)

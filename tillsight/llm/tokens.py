@@ -20,7 +20,7 @@ TOKEN = np.dtype("<u4")
 
 _SLICE_BYTES = 3 << 20
 _REMEMBERED_BYTES = 16 << 20
-_WORDS_PER_CALL = 2048
+_WORDS_PER_CALL = 256
 
 # The split pattern of vocabularies with word-end marks; byte-level ones have theirs built in.
 _WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -56,7 +56,7 @@ class Encoder:
         self.end_id = end_id
         self.is_wordwise = _keeps_words_apart(rules)
         self._specials = "|".join(re.escape(token["content"]) for token in rules["added_tokens"])
-        memory = {"words": pa.array([], pa.binary()), "ids": pa.array([], pa.binary())}
+        memory = {"words": pa.array([], pa.string()), "ids": pa.array([], pa.binary())}
         self._worker = spark.sparkContext.broadcast((tokenizer, memory))
 
     def encode(
@@ -68,7 +68,7 @@ class Encoder:
             data, text_bounds = arrays.bytes_and_bounds(rows["text"])
             cuts = self._cuts(rows["text"], data, text_bounds)
             words = arrays.binary_column(data, cuts).dictionary_encode()
-            encoded = self._ids_of(words.dictionary).take(words.indices)
+            encoded = self._ids_of(words.dictionary.cast(pa.string())).take(words.indices)
             ids, word_bounds = arrays.bytes_and_bounds(encoded)
             bounds = word_bounds[np.searchsorted(cuts, text_bounds)] // TOKEN.itemsize
             ended = np.insert(ids.view(TOKEN), bounds[1:], self.end_id)
@@ -97,21 +97,29 @@ class Encoder:
         met = pc.index_in(memory["words"], words).fill_null(len(words)).to_numpy()
         places[met] = np.arange(len(met))
         unknown = np.flatnonzero(places[:-1] < 0)
-        places[unknown] = len(met) + np.arange(len(unknown))
-        new_words = words.take(unknown)
-        ids = pa.concat_arrays([memory["ids"], *self._encoded(tokenizer, new_words)])
-        if self.is_wordwise and memory["words"].nbytes + new_words.nbytes <= _REMEMBERED_BYTES:
-            memory.update(words=pa.concat_arrays([memory["words"], new_words]), ids=ids)
+        is_plain = np.asarray(pc.match_substring_regex(words.take(unknown), r"^ \pL+$"))
+        plain, others = unknown[is_plain], unknown[~is_plain]
+        places[np.concatenate([plain, others])] = len(met) + np.arange(len(unknown))
+        plain, others = words.take(plain), words.take(others)
+        new_ids = [*_encoded(tokenizer, plain, self.is_wordwise), *_encoded(tokenizer, others)]
+        ids = pa.concat_arrays([memory["ids"], *new_ids])
+        known = pa.concat_arrays([memory["words"], plain, others])
+        if self.is_wordwise and known.nbytes <= _REMEMBERED_BYTES:
+            memory.update(words=known, ids=ids)
         return ids.take(places[:-1])
 
-    def _encoded(self, tokenizer: Tokenizer, words: pa.Array) -> Iterator[pa.Array]:
-        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        step = _WORDS_PER_CALL if self.is_wordwise else 1
-        for first in range(0, len(texts), step):
-            part = texts[first : first + step]
+
+def _encoded(tokenizer: Tokenizer, words: pa.Array, joined: bool = False) -> Iterator[pa.Array]:
+    """The ids of each word; as one ``joined`` text is faster, if that splits into just them."""
+    texts = words.to_numpy(zero_copy_only=False).tolist()
+    for first in range(0, len(texts), _WORDS_PER_CALL):
+        part = texts[first : first + _WORDS_PER_CALL]
+        if joined:
+            encoding = tokenizer.encode("".join(part), add_special_tokens=False)
+        if not joined or encoding.word_ids[-1:] != [len(part) - 1]:
             encoding = tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoding.word_ids, int), minlength=len(part))
-            yield arrays.binary_column(np.array(encoding.ids, TOKEN), arrays.bounds_of(lengths))
+        bounds = np.searchsorted(encoding.word_ids, np.arange(len(part) + 1))
+        yield arrays.binary_column(np.array(encoding.ids, TOKEN), bounds)
 
 
 def _keeps_words_apart(rules: dict) -> bool:

@@ -57,6 +57,7 @@ def test_files_take_their_own_notice_or_the_nearest_licence_file(spark):
         ("a", "src/license.py", code): ("MIT", "LICENSE"),
         ("a", "src/y.py", f"{commented(APACHE_HEADER, '#')}\n{code}"): ("Apache-2.0", "src/y.py"),
         ("a", "y.c", f"/*\n{commented(APACHE_HEADER, '')} */ int y;"): ("Apache-2.0", "y.c"),
+        ("a", "y.txt", f"Notes\n\n{commented(MIT_TEXT, '')}\n\n{prose(1, 900)}"): ("MIT", "y.txt"),
         ("a", "lib/COPYING.md", "Licensed under CC BY-SA 4.0."): ("CC-BY-SA-4.0", "lib/COPYING.md"),
         ("a", "lib/sub/z.py", "# check the license plate"): ("CC-BY-SA-4.0", "lib/COPYING.md"),
         ("a", "library/z.py", ""): ("MIT", "LICENSE"),
@@ -73,7 +74,7 @@ def test_files_take_their_own_notice_or_the_nearest_licence_file(spark):
     result = scanned(spark, files)
     found = rows(result, "doc_id", "licence", "licence_path", "origin")
     assert [row[1:3] for row in found] == list(files.values())
-    assert [found[n][3] for n in (0, 1, 4, 13)] == ["licence_file", "inherited", "notice", "none"]
+    assert [found[n][3] for n in (0, 1, 4, 14)] == ["licence_file", "inherited", "notice", "none"]
     assert not runs_python(result)
 
 

@@ -1,10 +1,10 @@
 """Licence scans with built-in functions only: TF-IDF cosine to templates, then inheritance.
 
-A *notice* is the whole text of a licence file, or any comment block or single line of any file
-that holds a legal word. Its terms are words and word pairs, weighted by ``1 + ln(count)`` and by
-their rarity among the templates; terms that no template has weigh most and so dilute a match.
-Equal notices are scored once. A file without a match of its own inherits from the nearest
-directory above it that has a licence file.
+A *notice* is the whole text of a licence file, or any comment block, paragraph or single line
+of any file that holds a legal word. Its terms are words and word pairs, weighted by
+``1 + ln(count)`` and by their rarity among the templates; terms that no template has weigh most
+and so dilute a match. Equal notices are scored once. A file without a match of its own inherits
+from the nearest directory above it that has a licence file.
 """
 
 from __future__ import annotations
@@ -22,18 +22,13 @@ from tillsight.sources.tables import small_table
 MIN_COSINE = 0.5
 UNRECOGNISED = "NOASSERTION"
 
+# A pattern of lower-case words, at least one of which occurs in every template.
+LEGAL_WORDS = "licen[cs]e|copyright|rights reserved|public domain"
+
 _LICENCE_FILE = (
     r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][\w.-]*?|\.(lesser|lib))?(\.(txt|md|rst))?"
     r"(?<!\.(c|cc|cpp|go|h|java|js|json|py|rb|rs|sh|ts))$"
 )
-_LEGAL_WORDS = (
-    "licence",
-    "license",
-    "copyright",
-    "rights reserved",
-    "public domain",
-    "redistribution",
-)
 _COMMENT_LINE = r"[ \t]*+(?:#|//|--|;|%|\*)[^\n]*+"
 _PASSAGE = (
     r"(?m)^[ \t]*+/\*(?:[^*]++|\*(?!/))*+"
@@ -41,6 +36,7 @@ _PASSAGE = (
     rf"|^{_COMMENT_LINE}(?:\n{_COMMENT_LINE})*+"
     r"|[^\n]++"
 )
+_PARAGRAPH_BREAK = r"\n[ \t\r]*+\n"
 # Years and holders differ from file to file and say nothing about the licence.
 _HOLDER = r"copyright[ \t]*+(?:\(c\)|©|[0-9]{4})[^\n]*?(?=all rights|licen[cs]ed|released|\n|$)"
 
@@ -49,6 +45,7 @@ def scan(
     files: DataFrame,
     templates: Sequence[tuple[str, str]] = TEMPLATES,
     min_cosine: float = MIN_COSINE,
+    legal_words: str = LEGAL_WORDS,
 ) -> DataFrame:
     """The licence of every row of ``doc_id``, ``repository``, ``path`` and ``text``.
 
@@ -67,7 +64,7 @@ def scan(
         "repository",
         "path",
         is_licence_file.alias("is_licence_file"),
-        _notices(F.col("text"), is_licence_file).alias("notices"),
+        _notices(F.col("text"), is_licence_file, legal_words).alias("notices"),
     )
     listed = groups.numbered(listed, "file")
     notices = listed.select("file", F.explode("notices").alias("text"))
@@ -151,18 +148,19 @@ def best_templates(notices: DataFrame, templates: Sequence[tuple[str, str]]) ->
     )
 
 
-def _notices(text: Column, is_licence_file: Column) -> Column:
+def _notices(text: Column, is_licence_file: Column, legal_words: str) -> Column:
     """The distinct notices of a text, each as lower-case words between single blanks."""
 
     def is_legal(passage: Column) -> Column:
-        return passage.rlike("|".join(_LEGAL_WORDS))
+        return passage.rlike(legal_words)
 
     def normalised(passage: Column) -> Column:
         without_holders = F.regexp_replace(passage, _HOLDER, " ")
         return F.trim(F.regexp_replace(without_holders, r"[^\p{L}\p{N}]++", " "))
 
     lowered = F.lower(text)
-    passages = F.filter(F.regexp_extract_all(lowered, F.lit(_PASSAGE), 0), is_legal)
+    blocks_and_lines = F.regexp_extract_all(lowered, F.lit(_PASSAGE), 0)
+    passages = F.filter(F.concat(blocks_and_lines, F.split(lowered, _PARAGRAPH_BREAK)), is_legal)
     found = F.concat(
         F.when(is_legal(lowered), passages).otherwise(F.array()),
         F.when(is_licence_file & F.isnotnull(text), F.array(lowered)).otherwise(F.array()),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from typing import Literal
 
@@ -17,6 +18,12 @@ def numbered(df: DataFrame, name: str) -> DataFrame:
     return materialize(df.withColumn(name, F.monotonically_increasing_id()))
 
 
+def row_hash(df: DataFrame) -> Column:
+    """A hash of all columns; those of types that Spark will not hash go in as JSON."""
+    columns = ((F.col(f"`{name.replace('`', '``')}`"), kind) for name, kind in df.dtypes)
+    return F.xxhash64(*(F.to_json(c) if re.search("map<|variant", k) else c for c, k in columns))
+
+
 def unpacked(df: DataFrame, row: str, **new: Column) -> DataFrame:
     """The fields of the struct ``row`` and the ``new`` columns, which replace any namesakes."""
     fields = {name.lower(): F.col(row)[name].alias(name) for name in df.schema[row].dataType.names}

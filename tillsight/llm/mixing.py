@@ -42,7 +42,7 @@ def measure(docs: DataFrame, size: Column) -> DataFrame:
         "doc_id",
         "source",
         F.coalesce(size.cast("long"), F.lit(0)).alias("size"),
-        _row_key().alias("row_key"),
+        _row_key(docs),
     )
     return groups.numbered(entries, "entry")
 
@@ -179,7 +179,7 @@ def mixed_documents(docs: DataFrame, spans: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("times"))
     )
     return (
-        docs.select(_row_key().alias("row_key"), F.struct("*").alias("row"))
+        docs.select(_row_key(docs), F.struct("*").alias("row"))
         .dropDuplicates(["row_key"])
         .join(times, "row_key")
         .select("row", F.explode(F.sequence(F.lit(1), "times")))
@@ -192,5 +192,5 @@ def _source_key() -> Column:
     return F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1")).alias("source_key")
 
 
-def _row_key() -> Column:
-    return F.struct("doc_id", F.xxhash64("*").alias("content"))
+def _row_key(docs: DataFrame) -> Column:
+    return F.concat_ws(":", "doc_id", F.hex(groups.row_hash(docs))).alias("row_key")

@@ -16,6 +16,11 @@ def document(doc_id, text, lang="north", source="a"):
     return doc_id, text, lang, source, text and len(text) or None
 
 
+def with_extra_columns(spark, records):
+    docs = with_clashing_columns(frame(spark, records, DOCUMENTS))
+    return docs.selectExpr("*", "map('server', 'a') AS `http.headers`")
+
+
 ODD_ROWS = [
     document(200, None),
     document(201, "", None, None),
@@ -60,7 +65,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 )
 def test_a_stage_takes_odd_rows_and_extra_columns(spark, name, expected):
     records = [document(1, prose(1, 100_000)), *ODD_ROWS]
-    docs = with_clashing_columns(frame(spark, records, DOCUMENTS))
+    docs = with_extra_columns(spark, records)
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
     if name == "packing":
         result = result.where("piece = 0")
@@ -70,7 +75,7 @@ def test_a_stage_takes_odd_rows_and_extra_columns(spark, name, expected):
 
 
 def test_the_mixing_stage_takes_odd_rows_and_extra_columns(spark):
-    docs = with_clashing_columns(frame(spark, ODD_ROWS, DOCUMENTS))
+    docs = with_extra_columns(spark, ODD_ROWS)
     mixed = corpus_pipeline.mix_sources(spark, docs, "")
     assert mixed.dtypes == docs.dtypes
     assert rows(mixed, "doc_id") == [(203,), (None,), (None,)]

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from tillsight.llm import arrays, groups
 from tillsight.llm.tokens import Encoder
 from tillsight.session import parallelism
-from tillsight.sources.scratch import materialize
 from tillsight.sources.tables import small_table
 
 CAPACITY = 2048
@@ -65,13 +64,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     namesakes of the new ones replaced. Pieces of equal length take their places in the order of a
     hash of their row, so reruns agree; repeated rows each get a place. No rows give no rows.
     """
-    rows = materialize(
-        pieces.select(
-            F.col("length").cast("long").alias("length"),
-            F.xxhash64("*").alias("draw"),
-            F.struct("*").alias("row"),
-        )
-    )
+    length, draw = F.col("length").cast("long").alias("length"), groups.row_hash(pieces)
+    rows = pieces.select(length, draw.alias("draw"), F.struct("*").alias("row"))
+    rows = groups.numbered(rows, "number")
     length_if_valid = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(rows.groupBy(length_if_valid).count().collect())
     if None in counts:
@@ -79,18 +74,18 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     places = small_table(pieces.sparkSession, _places(counts, capacity), _PLACES)
 
     stretch = F.pmod("draw", F.lit(parallelism(pieces.sparkSession)))
-    ranked = groups.running_total(rows, "rank", F.lit(1), ["length"], stretch, ["draw"])
+    ranked = groups.running_total(rows.drop("row"), "rank", F.lit(1), ["length"], stretch, ["draw"])
     placed = (
         ranked.join(F.broadcast(places), "length")
         .where("rank BETWEEN first_rank AND last_rank")
-        .withColumn("turn", F.col("rank") - F.col("first_rank"))
-    )
-    return groups.unpacked(
-        placed,
-        "row",
-        sequence_id=F.expr("first_sequence + turn DIV per_sequence"),
-        offset=F.expr("first_offset + turn % per_sequence * length"),
+        .selectExpr(
+            "number",
+            "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id",
+            "first_offset + (rank - first_rank) % per_sequence * length AS offset",
+        )
+        .join(rows, "number")
     )
+    return groups.unpacked(placed, "row", sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
 def sequences(packed: DataFrame) -> DataFrame:

@@ -72,6 +72,11 @@ def test_the_threshold_itself_links_and_short_texts_are_one_shingle(spark):
     assert found(spark, records, 0.85) == expected
 
 
+def test_a_threshold_that_is_no_short_decimal_is_met_exactly(spark):
+    records = [(n, " ".join(f"w{word}" for word in range(n + 4))) for n in (2000, 3000)]
+    assert found(spark, records, 2 / 3) == [(2000, 2000, 2000, True), (3000, 3000, 2000, False)]
+
+
 def test_one_row_of_each_group_stays_despite_repeated_and_null_ids(spark):
     a, b, c = (prose(seed, 100) for seed in range(3))
     records = [(5, a), (5, a), (7, a + " more"), (None, a), (7, b), (None, c), (8, None), (9, "")]

@@ -50,7 +50,7 @@ def duplicate_groups(
     ids are judged by their own texts, and a null id ranks last. Other columns are ignored, and no
     rows give no rows.
     """
-    exact = Fraction(str(threshold))
+    exact = Fraction(threshold).limit_denominator(1_000_000)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", _text_key())
 
     def build() -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.errors import MissingInputError, TillsightError
 from tillsight.sources import filesystem
+from tillsight.sources.store import COMPLETE
 
 MANIFEST = "manifest"
 
@@ -30,12 +31,13 @@ def claim_folder(spark: SparkSession, folder: str) -> str:
 def commit(files: DataFrame, folder: str) -> DataFrame:
     """Store the list of the files that make up ``folder``, which completes it, and return it."""
     files.write.parquet(f"{folder}/{MANIFEST}")
+    filesystem.touch(files.sparkSession, f"{folder}/{COMPLETE}")
     return manifest(files.sparkSession, folder)
 
 
 def manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The list of files of a complete folder; leftovers of failed tasks are not on it."""
-    if not filesystem.exists(spark, f"{folder}/{MANIFEST}/_SUCCESS"):
+    if not filesystem.exists(spark, f"{folder}/{COMPLETE}"):
         raise MissingInputError(f"{folder} has not been written to the end.")
     return spark.read.parquet(f"{folder}/{MANIFEST}")
 

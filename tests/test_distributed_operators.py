@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows, settings
+from tillsight.operators import ordered
 from tillsight.operators.joins import as_of_join, lookup_join
 from tillsight.operators.ordered import Following, Previous, RunningSum, Total, over_ordered_groups
 from tillsight.operators.quantiles import exact_quantiles
-from tillsight.session import BROADCAST_ROWS, TASK_ROWS
+from tillsight.session import BROADCAST_ROWS, SHUFFLE_PARTITIONS, TASK_ROWS
 from tillsight.sources.scratch import materialize
 from tillsight.sources.tables import small_table
 
@@ -67,6 +68,14 @@ def test_a_group_with_most_rows_is_windowed_by_many_tasks(spark):
         assert largest_task_share(ranked.where("rank > 0")) < 0.3
 
 
+def test_a_large_cluster_gets_several_slices_for_every_task(spark):
+    frame = spark.range(300_000)
+    with settings(spark, {TASK_ROWS: "16", SHUFFLE_PARTITIONS: "3000"}):
+        assert ordered._find_cuts(frame, [], F.struct("id")).count > 3 * 3000
+        ranked = over_ordered_groups(frame, [], ["id"], rank=RunningSum(F.lit(1)))
+        assert ranked.where("rank = id + 1").count() == 300_000
+
+
 def test_quantiles_match_numpy_with_heavy_ties_and_tiny_groups(spark, either_size):
     rng = random.Random(4)
     records = [
@@ -93,6 +102,12 @@ def test_lookup_join_matches_a_plain_join(spark, either_size, how):
     assert rows(lookup_join(facts, lookup, ["key"], how)) == rows(facts.join(lookup, "key", how))
 
 
+def test_more_hot_keys_than_are_salted_lose_no_row(spark, as_if_huge):
+    facts = spark.range(20_000).withColumn("key", F.col("id") % 500)
+    lookup = spark.range(500).toDF("key")
+    assert rows(lookup_join(facts, lookup, ["key"])) == rows(facts.join(lookup, "key"))
+
+
 def test_a_hot_key_is_joined_by_many_tasks(spark):
     facts = spark.range(40_000).withColumn("key", F.greatest(F.col("id"), F.lit(36_000)))
     lookup = spark.range(40_000).toDF("key")

@@ -15,8 +15,8 @@ from tillsight.sources.scratch import materialize
 
 BROADCAST_TEXT_BYTES = 64 * 2**20
 
-# Any key beyond the heaviest so many holds less than a ten-thousandth of the rows.
-MAX_HOT_KEYS = 10_000
+# Any key beyond the heaviest so many holds less than a quarter of one task's share of the rows.
+HOT_KEYS_PER_TASK = 4
 SAMPLES_PER_SALT = 32
 
 
@@ -59,7 +59,7 @@ def _is_small(lookup: DataFrame) -> bool:
 
 
 def _salts_of_hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    """Estimate how many tasks each of the ``MAX_HOT_KEYS`` heaviest keys needs."""
+    """Estimate how many tasks each of the heaviest keys needs, for a few keys per task."""
     spark = facts.sparkSession
     samples_per_salt = min(SAMPLES_PER_SALT, task_rows(spark))
     needed = F.ceil(F.count("*") / samples_per_salt)
@@ -70,7 +70,7 @@ def _salts_of_hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
         .agg(F.least(needed, F.lit(parallelism(spark))).alias("_salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"))
-        .limit(MAX_HOT_KEYS)
+        .limit(HOT_KEYS_PER_TASK * parallelism(spark))
     )
 
 

@@ -21,7 +21,6 @@ from tillsight.functions.columns import as_column
 from tillsight.functions.draws import SEED
 from tillsight.session import parallelism, task_rows
 
-MAX_CUTS = 8192
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 32
 
@@ -126,7 +125,7 @@ def over_ordered_groups(
         .select(*slice_key, *(m.across(n, slices).alias(f"_{n}") for n, m in measures.items()))
     )
     one_slice = Window.partitionBy(*slice_key).orderBy(*order)
-    # There are at most two carried rows per cut, hence at most 2 * MAX_CUTS.
+    # There are at most two carried rows per cut, hence at most 4 * SLICES_PER_TASK per task.
     return (
         rows.withColumns({name: m.within(name, one_slice) for name, m in measures.items()})
         .join(F.broadcast(carried), slice_key, "left")
@@ -159,12 +158,15 @@ class _Cuts:
 
 
 def _find_cuts(df: DataFrame, keys: Sequence[str], position: Column) -> _Cuts | None:
-    """Choose cuts from a sample of bounded size; none if every group fits into a task."""
+    """Choose cuts from a sample; none if every group fits into a task.
+
+    As in range partitioning, the sample and the cuts are bounded by the session's number of tasks.
+    """
     spark = df.sparkSession
     row_count = df.count()
     if row_count <= task_rows(spark):
         return None
-    most_slices = min(SLICES_PER_TASK * parallelism(spark), MAX_CUTS // 2)
+    most_slices = SLICES_PER_TASK * parallelism(spark)
     slice_rows = max(task_rows(spark) // (2 * SLICES_PER_TASK), row_count // most_slices, 1)
     step = min(SAMPLES_PER_SLICE, slice_rows)
     group = F.xxhash64(F.lit(SEED), *keys)
@@ -174,7 +176,7 @@ def _find_cuts(df: DataFrame, keys: Sequence[str], position: Column) -> _Cuts |
         sample.withColumn("rank", F.row_number().over(in_order))
         .where(F.col("rank") % step == 0)
         .select(F.to_json("position", _JSON_OPTIONS).alias("json"), group.alias("group"))
-        .take(MAX_CUTS)
+        .take(2 * most_slices)
     )
     if not cuts:
         return None

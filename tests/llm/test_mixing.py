@@ -96,6 +96,14 @@ def test_mixed_documents_are_whole_rows(spark):
     assert words == pytest.approx(350, abs=10)
 
 
+def test_rows_that_differ_only_in_where_a_null_is_stay_apart(spark):
+    records = [(1, "a", "w w", 7, None), (1, "a", "w w", None, 7)]
+    docs = frame(spark, records, {**DOCS, "views": "long", "likes": "long"})
+    entries = mixing.measure(docs, mixing.word_count("text"))
+    targets = mixing.source_targets(entries, mixing.cyclic_weights(entries, (1,)))
+    assert rows(mixing.mixed_documents(docs, mixing.mix(entries, targets))) == rows(docs)
+
+
 def test_no_documents_give_an_empty_mix(spark):
     docs, entries, targets, spans = prepared(spark, [])
     assert mixing.usage(entries, targets, spans).count() == 0

@@ -19,9 +19,14 @@ def numbered(df: DataFrame, name: str) -> DataFrame:
 
 
 def row_hash(df: DataFrame) -> Column:
-    """A hash of all columns; those of types that Spark will not hash go in as JSON."""
+    """A hash of all columns; those of types that Spark will not hash go in as JSON.
+
+    Spark's hash skips nulls, so their places go in too and tell ``(1, null)`` from ``(null, 1)``.
+    """
     columns = ((F.col(f"`{name.replace('`', '``')}`"), kind) for name, kind in df.dtypes)
-    return F.xxhash64(*(F.to_json(c) if re.search("map<|variant", k) else c for c, k in columns))
+    values = [F.to_json(c) if re.search("map<|variant", k) else c for c, k in columns]
+    gaps = (F.when(F.isnull(value), f"null {place}") for place, value in enumerate(values))
+    return F.xxhash64(*values, *gaps)
 
 
 def unpacked(df: DataFrame, row: str, **new: Column) -> DataFrame:

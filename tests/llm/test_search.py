@@ -5,6 +5,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import VECTORS, frame, with_clashing_columns
 from tests.support import rows
@@ -133,3 +134,22 @@ def test_inner_products_of_the_sample_embeddings(spark, small_dir):
     steps = np.floor(64 * matrix).astype(np.int64)
     expected = ranked(ids, steps @ steps.T, np.flatnonzero(ids % 20 == 0), 20)
     assert rows(queries.top_inner_products(spark, small_dir)) == expected
+
+
+def test_a_large_table_gets_more_cells_and_keeps_its_recall(spark):
+    def component(dimension):
+        centre = F.hash(F.col("id") % 3000, F.lit(dimension)) / 2**31
+        return centre + F.hash("id", F.lit(dimension), F.lit("noise")) / 2**36
+
+    table = spark.range(300_000).select("id", F.array(*map(component, range(8))))
+    table = table.toDF("vec_id", "embedding")
+    index = multi_index.build(table)
+    assert index.codebooks.size == 68 and sum(index.cell_rows) == 300_000
+    candidates = multi_index.candidates_for_recall(index, k=5)
+    assert candidates < 3000
+
+    found = multi_index.neighbours(index, table.where("vec_id % 2999 = 0"), 5, candidates).collect()
+    units = np.stack(table.toArrow().sort_by("vec_id")["embedding"].to_numpy())
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    nearest = {n: np.argsort(-(units @ units[n]))[1:6] for n in range(0, 300_000, 2999)}
+    assert sum(row.vec_id in nearest[row.query_id] for row in found) >= 0.9 * 5 * len(nearest)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 import logging
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -26,7 +27,10 @@ from tillsight.llm import arrays, search
 from tillsight.sources.scratch import materialize
 from tillsight.sources.tables import small_table
 
-CENTROIDS = 48
+ROWS_PER_CELL = 64
+MIN_CENTROIDS = 48
+# Bounds the table of cells, which every task holds. Fuller cells are split over shards.
+MAX_CENTROIDS = 512
 SAMPLE_ROWS = 20_000
 TRIAL_QUERIES = 256
 RECALL = 0.98
@@ -79,17 +83,22 @@ class MultiIndex:
 
 
 def build(
-    vectors: DataFrame, centroids: int = CENTROIDS, sample_rows: int = SAMPLE_ROWS
+    vectors: DataFrame, centroids: int | None = None, sample_rows: int = SAMPLE_ROWS
 ) -> MultiIndex:
     """Index every usable row of ``vec_id`` and ``embedding`` in ``centroids`` squared cells.
 
-    The codebooks are fitted on at most ``sample_rows`` rows. Rows with a null id, or a vector that
-    is null, zero or holds a null or non-finite component, take no part. Short vectors count as
-    padded with zeros, repeated rows are entries of their own, and other columns are ignored.
+    The codebooks are fitted on at most ``sample_rows`` rows. By default they grow with the table,
+    from ``MIN_CENTROIDS`` to ``MAX_CENTROIDS``, so that a cell holds about ``ROWS_PER_CELL`` rows.
+
+    Rows with a null id, or a vector that is null, zero or holds a null or non-finite component,
+    take no part. Short vectors count as padded with zeros, repeated rows are entries of their own,
+    and other columns are ignored.
     """
     rows = _usable(vectors)
     count, longest = rows.agg(F.count("*"), F.max(F.size("embedding"))).first()
     width = 2 * math.ceil((longest or 1) / 2)
+    if centroids is None:
+        centroids = min(max(math.isqrt(count // ROWS_PER_CELL), MIN_CENTROIDS), MAX_CENTROIDS)
     sample = _unit(_matrix(_sample(rows, count, sample_rows, SEED).toArrow()["embedding"], width))
     codebooks = Codebooks(np.stack([_lloyd(half, centroids) for half in np.hsplit(sample, 2)]))
 
@@ -117,9 +126,11 @@ def candidates_for_recall(
     asked = trials.toArrow()
     depths = []
     for query, cells in zip(asked["vec_id"], index.codebooks.traversals(asked["embedding"])):
-        order = np.fromiter(cells, int)
-        seen_before = arrays.bounds_of(np.take(index.cell_rows, order))[np.argsort(order)]
-        depths.extend(seen_before[cells_of.get(query.as_py(), [])] + 1)
+        missing, seen = Counter(cells_of.get(query.as_py(), [])), 0
+        while missing:
+            cell = next(cells)
+            depths += [seen + 1] * missing.pop(cell, 0)
+            seen += index.cell_rows[cell]
     needed = max(math.ceil(np.quantile(depths or [0], recall)), MIN_CANDIDATES)
     _log.info("Recall %.2f takes %d of %d rows per query.", recall, needed, sum(index.cell_rows))
     return needed

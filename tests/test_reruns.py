@@ -13,6 +13,7 @@ from tests.support import (
     rows,
     run_sql,
     table,
+    write_rows,
     write_tables,
 )
 from tillsight.errors import TillsightError
@@ -109,3 +110,11 @@ def test_a_repair_replaces_only_the_months_that_differ(spark):
     assert reconcile(sales, source).where("repaired").isEmpty()
     sales.load(table(spark, "invoice_lines", [LATE]), "later")
     assert sales.read().where("month = 3").count() == 2
+
+
+def test_input_files_are_recognised_whatever_their_names(spark, tmp_path):
+    folder = tmp_path / "my shop 100%"
+    write_rows(folder / "lines [1].parquet", "invoice_lines", [line("1", 1, "2023-01-05")])
+    lines, store = spark.read.parquet(str(folder)), Store(spark, tmp_path / "my results")
+    runs = [batch_run.build_missing_tables(store, lines, ["clean_sales"]) for _ in range(2)]
+    assert [run["clean_sales"] for run in runs] == [False, True]

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.sources import filesystem
+
 
 def profile(table: DataFrame) -> DataFrame:
     """One row per column with its type and number of nulls, and the table's shape; one scan."""
@@ -41,5 +45,6 @@ def signature(table: DataFrame) -> str:
 
 def files_signature(table: DataFrame) -> str:
     """A signature of the names, sizes and times of a table's files, none of which is opened."""
-    files = table.sparkSession.read.format("binaryFile").load(table.inputFiles())
+    paths = [filesystem.literal(unquote(address)) for address in table.inputFiles()]
+    files = table.sparkSession.read.format("binaryFile").load(paths)
     return signature(files.drop("content"))

@@ -27,10 +27,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def literal(path: str) -> str:
+    """The glob pattern that matches only this path."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob pattern, relative to it and sorted."""
-    literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
-    system, location = _resolve(spark, f"{literal_folder}/{pattern}")
+    system, location = _resolve(spark, f"{literal(folder)}/{pattern}")
     depth = pattern.count("/") + 1
     matches = (status.getPath().toString() for status in system.globStatus(location) or [])
     return sorted("/".join(match.split("/")[-depth:]) for match in matches)

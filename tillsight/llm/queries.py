@@ -1,4 +1,4 @@
-"""The operators applied to the tables ``documents``, ``pages`` and ``embeddings`` of a folder."""
+"""The operators applied to a folder's ``documents``, ``files``, ``pages`` and ``embeddings``."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.errors import MissingInputError
 from tillsight.llm import (
     language,
+    licences,
     max_score,
     mixing,
     multi_index,
@@ -19,7 +21,7 @@ from tillsight.llm import (
     warc,
 )
 from tillsight.llm.tokens import Encoder, vocabulary_file
-from tillsight.sources import scratch
+from tillsight.sources import filesystem, scratch
 from tillsight.sources.tables import input_path
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -28,7 +30,10 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the folder's tables, with all its columns."""
-    return spark.read.parquet(input_path(data_dir, name))
+    path = input_path(data_dir, name)
+    if not filesystem.exists(spark, path):
+        raise MissingInputError(f"Input table '{name}' was not found at {path}.")
+    return spark.read.parquet(path)
 
 
 def sql_statement(name: str) -> str:
@@ -64,6 +69,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def file_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence of every row of ``files``: its own notice, or the nearest licence file's."""
+    return licences.scan(read_table(spark, data_dir, "files"))
+
+
 def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by models that never saw the held-out quarter of the labels."""
     remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4

@@ -7,11 +7,16 @@ for in the folder that TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm import groups, language, mixing, near_duplicates, packing, personal_data
 from tillsight.llm.queries import SOURCE_WEIGHTS, packing_encoder, read_table
+from tillsight.operators.inspection import files_signature
+from tillsight.session import build_session
 from tillsight.sources import scratch
 from tillsight.sources.store import Store
 
@@ -70,11 +75,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result as Parquet."""
+def run(
+    spark: SparkSession, sf_dir: str, out_dir: str | None = None, resume: bool = False
+) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, storing each result as Parquet.
+
+    Each result notes the files that it was made from. With ``resume``, a stage that is complete in
+    ``out_dir`` is kept while those files are unchanged, so a stopped run goes on where it stopped.
+    A change of code or vocabulary is not noticed; run without ``resume`` after one.
+    """
     store = Store(spark, out_dir)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with scratch.step(spark):
-            docs = store.write(name, stage(spark, docs, sf_dir))
+        source = files_signature(docs)
+        if not resume or store.note(name) != source:
+            with scratch.step(spark):
+                store.write(name, stage(spark, docs, sf_dir), source)
+        docs = store.read(name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line or under ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", default=".", help="folder that holds documents.parquet")
+    parser.add_argument("--out", required=True, help="folder of the stages' results")
+    parser.add_argument("--resume", action="store_true", help="keep stages that are up to date")
+    options = parser.parse_args(arguments)
+    run(build_session("corpus pipeline"), options.data, options.out, options.resume)
+
+
+if __name__ == "__main__":
+    main()

@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, frame, library_ids, prose, with_clashing_columns
-from tests.support import rows
+from tests.support import failing_at, rows
 from tillsight.sources.store import Store
 
 NAMES = [name for name, _ in corpus_pipeline.STAGES]
@@ -84,3 +84,34 @@ def test_the_mixing_stage_takes_odd_rows_and_extra_columns(spark):
 def test_no_documents_give_no_sequences(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_resuming_redoes_only_unfinished_and_stale_stages(spark, tmp_path, monkeypatch):
+    done = []
+
+    def noting(name):
+        def stage(_spark, docs, _sf_dir):
+            done.append(name)
+            return docs
+
+        return name, stage
+
+    def stages_run(*options):
+        done.clear()
+        corpus_pipeline.main(["--data", str(tmp_path), "--out", str(tmp_path / "out"), *options])
+        return done
+
+    def deliver(doc_id):
+        docs = frame(spark, [document(doc_id, prose(doc_id, 5))], DOCUMENTS)
+        docs.write.mode("append").parquet(str(tmp_path / "documents.parquet"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [noting(name) for name in "abc"])
+    deliver(1)
+    with failing_at("out/b"):
+        stages_run()
+    assert stages_run("--resume") == ["b", "c"]
+    assert stages_run("--resume") == []
+    deliver(2)
+    assert stages_run("--resume") == ["a", "b", "c"]
+    assert rows(Store(spark, tmp_path / "out").read("c"), "doc_id") == [(1,), (2,)]
+    assert stages_run() == ["a", "b", "c"]

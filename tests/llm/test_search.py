@@ -81,6 +81,18 @@ def test_a_full_traversal_is_exact_across_split_cells_and_query_blocks(spark):
     assert rows(multi_index.exact_neighbours(index, vectors, 4)) == expected
 
 
+def test_a_mass_of_copies_gives_exact_ties_and_uses_up_no_candidates(spark):
+    matrix = np.random.default_rng(3).normal(size=(1000, 6))
+    matrix[100:] = matrix[0]
+    ids = np.array([*range(992), *[0] * 6, 101, 101])
+    vectors = frame(spark, list(zip(ids.tolist(), matrix.tolist())), VECTORS)
+    index = multi_index.build(vectors, centroids=4)
+    assert sum(index.cell_rows) == 1000
+    assert all(len(np.unique(half, axis=0)) == 4 for half in index.codebooks.centroids)
+    found = multi_index.neighbours(index, vectors, 4, candidates=120)
+    assert rows(found) == ranked(ids, cosines(matrix), range(992), 4)
+
+
 @pytest.mark.parametrize("records", [[], UNUSABLE, [(1, [1e200])], [(1, [1e200]), (2, [-1e-200])]])
 def test_the_multi_index_returns_all_of_too_few_candidates(spark, records):
     vectors = frame(spark, records, VECTORS)

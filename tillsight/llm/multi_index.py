@@ -19,7 +19,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.draws import SEED
@@ -36,6 +36,8 @@ TRIAL_QUERIES = 256
 RECALL = 0.98
 MIN_CANDIDATES = 400
 
+# A cell with this many times the usual rows is looked through for copies of one vector.
+_CROWDING = 4
 _LLOYD_STEPS = 15
 _QUERIES_PER_STEP = 512
 # Single-precision scores this close to a query's k-th best are computed again exactly.
@@ -75,7 +77,7 @@ class Codebooks:
 
 @dataclass(frozen=True, eq=False)
 class MultiIndex:
-    """A written table of ``vec_id``, ``embedding`` and ``cell``, and the rows in each cell."""
+    """Written rows of ``vec_id``, ``embedding`` and ``cell``, and how many each cell holds."""
 
     codebooks: Codebooks
     entries: DataFrame
@@ -100,15 +102,15 @@ def build(
     if centroids is None:
         centroids = min(max(math.isqrt(count // ROWS_PER_CELL), MIN_CENTROIDS), MAX_CENTROIDS)
     sample = _unit(_matrix(_sample(rows, count, sample_rows, SEED).toArrow()["embedding"], width))
+    # Copies would start several centroids in one place, of which only the first attracts rows.
+    sample = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
     codebooks = Codebooks(np.stack([_lloyd(half, centroids) for half in np.hsplit(sample, 2)]))
 
     @F.arrow_udf("int")
     def cell_of(embedding: pa.Array) -> pa.Array:
         return pa.array(codebooks.cells(embedding))
 
-    entries = materialize(rows.withColumn("cell", cell_of("embedding")))
-    counts = dict(entries.groupBy("cell").count().collect())
-    return MultiIndex(codebooks, entries, [counts.get(cell, 0) for cell in range(centroids**2)])
+    return _counted(codebooks, materialize(rows.withColumn("cell", cell_of("embedding"))))
 
 
 def candidates_for_recall(
@@ -119,6 +121,7 @@ def candidates_for_recall(
     ``trial_queries`` indexed rows are searched exactly against all rows, and each true neighbour
     is looked up in its query's traversal. The answer is at least ``MIN_CANDIDATES``.
     """
+    index = _contenders(index, k)
     trials = materialize(_sample(index.entries, sum(index.cell_rows), trial_queries, SEED + 1))
     truth = F.broadcast(exact_neighbours(index, trials, k).select("query_id", "vec_id"))
     wanted = index.entries.join(truth, "vec_id").select("query_id", "vec_id", "cell").distinct()
@@ -152,7 +155,9 @@ def neighbours(
 
     Cells are laid end to end and cut into shards, so a crowded cell spans several. A query goes
     only to the shards of its cells, and a shard is copied once per block of the queries it gets.
+    Copies of a vector that are sure to lose their tie are neither scored nor counted as seen.
     """
+    index = _contenders(index, k)
     spark, codebooks, cell_rows = queries.sparkSession, index.codebooks, index.cell_rows
     first_shard = arrays.bounds_of(cell_rows)[:-1] // shard_rows
     shard_count = np.maximum(np.array(cell_rows) // shard_rows, 1)
@@ -221,6 +226,37 @@ def cells_by_distance(first: np.ndarray, second: np.ndarray) -> Iterator[int]:
             heapq.heappush(frontier, (down[i + 1] + across[0], i + 1, 0))
 
 
+def _counted(codebooks: Codebooks, entries: DataFrame) -> MultiIndex:
+    counts = Counter(dict(entries.groupBy("cell").count().collect()))
+    return MultiIndex(codebooks, entries, [counts[cell] for cell in range(codebooks.size**2)])
+
+
+def _contenders(index: MultiIndex, k: int) -> MultiIndex:
+    """The part of the index that holds the exact ``k`` nearest of every possible query.
+
+    Copies of a vector always tie, and ties go to the smaller id. As one id may be the query's own,
+    only the ``k + 1`` smallest can ever be returned, each at most ``k`` times. Without this, a mass
+    of copies would be scored by all the queries among them, and use up other queries' candidates.
+    """
+    usual = max(sum(index.cell_rows) / len(index.cell_rows), ROWS_PER_CELL)
+    crowded = [(cell,) for cell, rows in enumerate(index.cell_rows) if rows > _CROWDING * usual]
+    if not crowded:
+        return index
+    cells = F.broadcast(small_table(index.entries.sparkSession, crowded, {"cell": "int"}))
+    # Spark applies a limit on the row number within each task before it shuffles the copies.
+    place = F.row_number().over(Window.partitionBy("cell", "embedding").orderBy("vec_id"))
+    leading = materialize(
+        index.entries.join(cells, "cell", "semi")
+        .groupBy(*index.entries.columns)
+        .count()
+        .withColumn("place", place)
+        .where(F.col("place") <= k + 1)
+        .withColumn("repeat", F.explode(F.sequence(F.lit(1), F.least("count", F.lit(k)))))
+        .select(*index.entries.columns)
+    )
+    return _counted(index.codebooks, leading.unionByName(index.entries.join(cells, "cell", "anti")))
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     has_direction = F.exists("embedding", lambda x: x != 0)

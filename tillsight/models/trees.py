@@ -1,10 +1,10 @@
-"""Fitting MLlib's tree ensembles with the settings that all jobs share."""
+"""Fitting tree ensembles with the settings that all jobs share."""
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.draws import SEED
+from tillsight.models import ensembles, histograms
+from tillsight.session import task_rows
 from tillsight.sources.schemas import PREDICTORS, PURCHASE_KEY
 from tillsight.sources.scratch import enable_checkpoints
 
@@ -33,6 +35,10 @@ FOREST_DEPTH = 10
 # size of tasks grow with the data. Boosting launches its tasks hundreds of times and takes fewer.
 _FOREST_UNIT = 1000
 _BOOSTING_UNIT = 25_000
+_HISTOGRAM_UNIT = 10_000
+
+# The most rows that a task bins and holds as one block.
+_BLOCK_ROWS = 1_000_000
 
 # Declaring both classes keeps the probability of class 1 defined when no row has that label.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -43,7 +49,7 @@ class Untrained:
     """Stands in for a model that had no rows to learn from; it predicts 0 for every case."""
 
 
-Classifier = RandomForestClassificationModel | Untrained
+Classifier = RandomForestClassificationModel | ensembles.Forest | Untrained
 Regressor = GBTRegressionModel | RandomForestRegressionModel | Untrained
 
 
@@ -52,12 +58,18 @@ def _assembled(rows: DataFrame, predictors: Sequence[str]) -> DataFrame:
 
 
 def _fit(
-    estimator: Estimator, rows: DataFrame, predictors: Sequence[str], label: Column, unit: int
+    estimator: Estimator,
+    rows: DataFrame,
+    predictors: Sequence[str],
+    label: Column,
+    unit: int,
+    from_histograms: Callable[..., Classifier | Regressor] | None = None,
 ) -> Classifier | Regressor:
     """Fit on partitions whose number, content and order depend only on the rows' values.
 
-    MLlib seeds its bootstrap per partition, so this is what makes a fit the same on any cluster,
-    also after the loss of an executor. Pass a written table.
+    The bootstrap is seeded per partition, so this is what makes a fit the same on any cluster,
+    also after the loss of an executor. More rows than a task's share are fitted
+    ``from_histograms``, with the estimator's settings. Pass a written table.
     """
     count = rows.count()
     if not count:
@@ -66,12 +78,16 @@ def _fit(
     enable_checkpoints(rows.sparkSession)
     key = [column for column in PURCHASE_KEY if column in rows.columns]
     place = F.xxhash64(*key, *predictors, "label")
-    examples = (
-        rows.select(*key, *predictors, label)
-        .repartition(math.ceil(math.sqrt(count / unit)), place)
-        .sortWithinPartitions(place)
-    )
-    return estimator.fit(_assembled(examples, predictors))
+    examples = rows.select(*key, *predictors, label)
+
+    def dealt(tasks: float) -> DataFrame:
+        return examples.repartition(math.ceil(tasks), place).sortWithinPartitions(place)
+
+    if from_histograms and estimator.getMaxDepth() and count > task_rows(rows.sparkSession):
+        tasks = max(math.sqrt(count / max(unit, _HISTOGRAM_UNIT)), count / _BLOCK_ROWS)
+        edges = histograms.bin_edges(examples, predictors, place)
+        return from_histograms(estimator, dealt(tasks).select(*predictors, "label"), edges)
+    return estimator.fit(_assembled(dealt(math.sqrt(count / unit)), predictors))
 
 
 def _label(target: str, metadata: dict | None = None) -> Column:
@@ -99,7 +115,8 @@ def fit_forest_classifier(
         featureSubsetStrategy=str(math.isqrt(len(predictors))),
         **_forest_settings(trees, max_depth, seed),
     )
-    return _fit(forest, rows, predictors, _label(label, _TWO_CLASSES), _FOREST_UNIT)
+    classes = _label(label, _TWO_CLASSES)
+    return _fit(forest, rows, predictors, classes, _FOREST_UNIT, ensembles.forest)
 
 
 def fit_forest_regressor(
@@ -138,6 +155,8 @@ def with_probability(
     """Add ``probability``, that of class 1."""
     if isinstance(classifier, Untrained):
         return rows.withColumn("probability", F.lit(0.0))
+    if isinstance(classifier, ensembles.Forest):
+        return rows.withColumn("probability", classifier.probability(predictors))
     only_probability = {classifier.rawPredictionCol: "", classifier.predictionCol: ""}
     scored = classifier.transform(_assembled(rows, predictors), only_probability)
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))

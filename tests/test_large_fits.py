@@ -53,3 +53,10 @@ def test_a_large_forest_is_as_good_as_mllibs_and_ignores_the_layout(spark, cases
     shuffled = materialize(seen.repartition(7))
     again = as_large(trees.fit_forest_classifier, shuffled, "label", max_depth=6)
     np.testing.assert_array_equal(scored(again), scored(grown))
+
+
+def test_large_boosting_predicts_what_mllib_predicts_from_the_same_bins(cases):
+    grown = as_large(trees.fit_boosted_regressor, cases, "amount", stages=22)
+    usual = trees.fit_boosted_regressor(cases, "amount", stages=22)
+    found, expected = (rows(trees.with_estimate(cases, m, "estimate")) for m in (grown, usual))
+    np.testing.assert_allclose(found, expected, rtol=1e-9, atol=1e-9)

@@ -11,12 +11,13 @@ import pyarrow as pa
 from pyspark.ml import Estimator
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.linalg import DenseVector
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.models import histograms
 from tillsight.models.histograms import Tree, bins_of, vote
-from tillsight.sources import filesystem
+from tillsight.sources import filesystem, scratch
 from tillsight.sources.tables import small_table
 
 _TREES = {"treeID": "int", "metadata": "string", "weights": "double"}
@@ -80,6 +81,24 @@ def forest(
     return Forest(examples.sparkSession, settings, edges, trees)
 
 
+def boosted(
+    settings: GBTRegressor, examples: DataFrame, edges: list[np.ndarray]
+) -> GBTRegressionModel:
+    """The boosted trees that ``settings`` describe, fitted on predictors and a final target."""
+    shape = settings.getMaxIter(), settings.getMaxDepth(), settings.getStepSize()
+    with histograms.binned(examples, edges) as blocks:
+        grown, weights = zip(*histograms.grow_boosted(blocks, len(edges), *shape), strict=True)
+    nodes = []
+    for tree in grown:
+        count, total, _ = moments = tree.stats.T
+        nodes.append(_nodes(tree, edges, total / count, count, histograms.variance(moments)))
+    kinds = (f"regression.{kind}RegressionModel" for kind in ("GBT", "DecisionTree"))
+    with scratch.step(spark := examples.sparkSession):
+        folder = scratch.new_path(spark, "model")
+        _save(spark, folder, settings, *kinds, nodes, weights, len(edges))
+        return GBTRegressionModel.load(folder)
+
+
 def _pruned(tree: Tree, guess: np.ndarray) -> Tree:
     """The tree with sister leaves that guess alike merged, as MLlib merges them."""
     is_split = tree.left != np.arange(len(tree.left))

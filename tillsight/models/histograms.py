@@ -30,6 +30,9 @@ _EDGE_ROWS = 10_000
 # Rows that go down a tree together, few enough to stay in the processor's cache.
 _CHUNK_ROWS = 16_384
 
+# Boosting keeps its residuals anew after so many stages, so that a pass applies only a few trees.
+_STAGES_PER_CACHE = 10
+
 # The Poisson count with mean 1 that each 16-bit draw stands for.
 _POISSON = np.searchsorted(
     np.cumsum([math.exp(-1) / math.factorial(n) for n in range(12)]),
@@ -241,3 +244,61 @@ def grow_forest(
             forest[number], widths[number] = _split(forest[number], splits)
         growing.destroy()
     return forest
+
+
+def _reached(tree: Tree, bins: np.ndarray) -> np.ndarray:
+    """The node at which each row ends; in a small tree, comparing whole lines beats walking."""
+    node = np.zeros(bins.shape[1], np.min_scalar_type(len(tree.left)))
+    for parent, left in enumerate(tree.left.tolist()):
+        if left != parent:
+            is_above = bins[tree.feature[parent]] > tree.cut[parent]
+            node += (node == parent) * (is_above + node.dtype.type(left - parent))
+    return node
+
+
+def _residuals(stages: list[tuple[Tree, float]], block: Block) -> Block:
+    """The block with the predictions of some weighted trees taken off its labels."""
+    labels = block.labels.copy()
+    for tree, weight in stages:
+        labels -= (weight * tree.stats[:, 1] / tree.stats[:, 0]).take(_reached(tree, block.bins))
+    return block._replace(labels=labels)
+
+
+def _sum_moments(tree: Tree, width: int, scale: float, block: Block) -> np.ndarray:
+    """The histogram of count, sum and sum of squares of the scaled labels over the last level."""
+    target, nodes = scale * block.labels, len(tree.left)
+    cell, powers = _reached(tree, block.bins).astype(np.intp) * BINS, (None, target, target**2)
+    moments = np.empty((len(powers), nodes, len(block.bins), BINS))
+    for place, bins in enumerate(block.bins):
+        cells = cell + bins
+        for moment, power in zip(moments, powers, strict=True):
+            moment[:, place] = np.bincount(cells, power, nodes * BINS).reshape(nodes, BINS)
+    return moments[:, -width:]
+
+
+def grow_boosted(
+    blocks: RDD, predictors: int, stages: int, max_depth: int, step: float
+) -> list[tuple[Tree, float]]:
+    """Weighted regression trees: one for the labels, then each for twice the residuals."""
+    grown, settled, kept = [], 0, []
+    try:
+        for stage in range(stages):
+            if stage - settled == _STAGES_PER_CACHE:
+                blocks, settled = blocks.map(partial(_residuals, grown[settled:])), stage
+                kept.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+            residuals = blocks.map(partial(_residuals, grown[settled:]))
+            tree, width = _leaves(0, 1), 1
+            for _ in range(max_depth):
+                summed = residuals.map(partial(_sum_moments, tree, width, 2 if stage else 1))
+                tried = np.tile(np.arange(predictors), (width, 1))
+                splits = _best_splits(summed.reduce(np.add), tried, variance, lambda m: m[0])
+                tree, width = _split(tree, splits)
+                if not width:
+                    break
+            grown.append((tree, step if stage else 1.0))
+            if len(kept) > 1:
+                kept.pop(0).unpersist()
+    finally:
+        for cache in kept:
+            cache.unpersist()
+    return grown

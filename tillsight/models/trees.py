@@ -146,7 +146,7 @@ def fit_boosted_regressor(
     boosting = GBTRegressor(
         maxIter=stages, maxDepth=max_depth, stepSize=learning_rate / 2, seed=seed
     )
-    return _fit(boosting, rows, predictors, _label(target), _BOOSTING_UNIT)
+    return _fit(boosting, rows, predictors, _label(target), _BOOSTING_UNIT, ensembles.boosted)
 
 
 def with_probability(

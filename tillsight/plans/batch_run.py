@@ -104,12 +104,16 @@ def run_all_stages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def export_stage_tables(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    plain_rows: int = stages.PLAIN_EXPORT_ROWS,
 ) -> DataFrame:
     """Hand all ten stage tables, from raw lines to importances, to other tools as checked CSV.
 
     Returns the manifest with each table's shape. Files that do not read back to the same values
-    fail the job, and the earlier exports stay in force.
+    fail the job, and the earlier exports stay in force. Tables of more than ``plain_rows`` rows are
+    written as ``.csv.gz``.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, out_dir)
     store.write("raw_lines", inputs.table("invoice_lines").select(*INVOICE_LINE))
@@ -123,4 +127,4 @@ def export_stage_tables(
     run_together(
         spark, rank_factors, lambda: stages.segment_with(store, inputs.segment_model(), features)
     )
-    return stages.export(store)
+    return stages.export(store, plain_rows)

@@ -54,6 +54,9 @@ EXPORTED_TABLES = (
     "feature_importances",
 )
 
+# As plain text a table takes about ten times its stored size, so larger ones are exported gzipped.
+PLAIN_EXPORT_ROWS = csv_files.ROWS_PER_FILE
+
 _MANIFEST = {"table_name": "string", "n_columns": "int", "n_rows": "bigint"}
 
 
@@ -276,10 +279,10 @@ def score_customers(store: Store, purchase_events: DataFrame | None = None) -> D
     return store.write("customer_scores", scored.drop("band"))
 
 
-def export_table(store: Store, name: str, table: DataFrame) -> int:
+def export_table(store: Store, name: str, table: DataFrame, compression: str = "none") -> int:
     """Replace the CSV folder ``name`` if its files read back to the same values; count its rows."""
     with store.replacing(name) as folder:
-        csv_files.write_table(table, folder)
+        csv_files.write_table(table, folder, compression)
         read_back = csv_files.read_table(store.spark, folder, dict(table.dtypes))
         exported, stored = run_together(
             store.spark,
@@ -292,12 +295,16 @@ def export_table(store: Store, name: str, table: DataFrame) -> int:
 
 
 @stage
-def export(store: Store) -> DataFrame:
-    """Write the stored stage tables to ``csv/<table>``, check them and store ``csv_manifest``."""
+def export(store: Store, plain_rows: float = PLAIN_EXPORT_ROWS) -> DataFrame:
+    """Write the stored stage tables to ``csv/<table>``, check them and store ``csv_manifest``.
+
+    Tables of more than ``plain_rows`` rows are written as ``.csv.gz``.
+    """
 
     def entry(name: str) -> tuple[str, int, int]:
         table = store.read(name)
-        return name, len(table.columns), export_table(store, f"csv/{name}", table)
+        compression = "gzip" if table.count() > plain_rows else "none"
+        return name, len(table.columns), export_table(store, f"csv/{name}", table, compression)
 
     exports = [partial(entry, name) for name in EXPORTED_TABLES if store.has(name)]
     if not exports:

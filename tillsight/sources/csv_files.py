@@ -189,14 +189,15 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select("file_name", "line_no", "line_text", "reason")
 
 
-def write_table(table: DataFrame, folder: str) -> None:
+def write_table(table: DataFrame, folder: str, compression: str = "none") -> None:
     """Write a table into a new folder of UTF-8 CSV files, each with a header.
 
     Times carry a fraction of a second only where it is not zero.
     """
     times = {n: F.col(n).cast("string") for n, kind in table.dtypes if kind == "timestamp_ntz"}
     titled = table.withColumns(times).toDF(*map(title_of, table.columns))
-    titled.write.options(**DIALECT, header=True, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
+    writer = titled.write.options(**DIALECT, header=True, maxRecordsPerFile=ROWS_PER_FILE)
+    writer.csv(folder, compression=compression)
 
 
 def read_table(spark: SparkSession, folder: str, layout: Mapping[str, str]) -> DataFrame:

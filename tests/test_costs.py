@@ -1,12 +1,44 @@
 """What keeps the disk use and the memory of single tasks low as the tables grow."""
 
+import re
 from pathlib import Path
 
-from tests.support import line, rows, table
+import pytest
+
+from tests.support import line, rows, settings, table
+from tillsight import session
+from tillsight.models import recommendation
+from tillsight.operators import cleaning
 from tillsight.plans import stages
+from tillsight.sources.scratch import materialize
 from tillsight.sources.store import Store
 
 
+@pytest.fixture(scope="module")
+def sales(spark):
+    """120 lines on 40 invoices of 10 customers."""
+    lines = [
+        line(str(n // 3), n // 12, f"2021-01-{n // 3 % 28 + 1:02}", f"P{n % 3 + n // 24}")
+        for n in range(120)
+    ]
+    return materialize(cleaning.sales(table(spark, "invoice_lines", lines)))
+
+
+@pytest.fixture
+def shuffles_of(spark, capsys, monkeypatch):
+    """The keys and tasks of a plan's shuffles, were a task to group only ten rows."""
+    monkeypatch.setattr(session, "GROUPED_ROWS", 10, raising=False)
+
+    def shuffles(df):
+        capsys.readouterr()
+        with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            df.select("*").explain()
+        plan = re.sub(r"#\d+L?", "", capsys.readouterr().out)
+        return re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)
+
+    return shuffles
+
+
 def test_only_large_stage_tables_are_exported_compressed(spark):
     store = Store(spark)
     lines = table(spark, "invoice_lines", [line(str(n), n, "2021-01-01") for n in range(9)])
@@ -17,3 +49,7 @@ def test_only_large_stage_tables_are_exported_compressed(spark):
     for name, suffix in (("raw_lines", ".gz"), ("return_lines", ".csv")):
         files = Path(store.location(f"csv/{name}")).glob("part-*")
         assert {file.suffix for file in files} == {suffix}
+
+
+def test_recommending_shuffles_owned_products_but_not_their_votes(sales, shuffles_of):
+    assert shuffles_of(recommendation.recommend(sales)) == ["customer_id, 36"]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import days
@@ -10,7 +10,7 @@ from tillsight.operators.baskets import Baskets, companions
 from tillsight.operators.customers import snapshot_of
 from tillsight.operators.joins import lookup_join
 from tillsight.operators.ordered import RunningSum, over_ordered_groups
-from tillsight.session import run_together
+from tillsight.session import run_together, spread
 from tillsight.sources.scratch import materialize
 
 PER_CUSTOMER = 10
@@ -24,31 +24,36 @@ _PRIOR_BASKETS = 10
 _ITEM = ["customer_id", "stock_code"]
 
 
+def _offer(code: str, affinity: Column | None = None, place: Column | None = None) -> Column:
+    """A product as a companion, with its affinity, or as a bestseller, with its place."""
+    return F.struct(
+        F.col(code).alias("stock_code"),
+        F.lit(affinity).cast("double").alias("affinity"),
+        F.lit(place).cast("long").alias("place"),
+    )
+
+
 def _affinities(history: DataFrame, neighbours: int, min_together: int) -> DataFrame:
-    """How strongly buying a product suggests each of its best companions."""
+    """Per product, its best ``companions`` and how strongly buying it suggests each."""
     pairs = companions(Baskets.of(history, min_together), neighbours)
     baskets = F.col("together") / F.col("confidence")
-    affinity = F.col("together") / (baskets + _PRIOR_BASKETS)
-    return materialize(pairs.select("stock_code", "partner_code", affinity.alias("affinity")))
+    offer = _offer("partner_code", affinity=F.col("together") / (baskets + _PRIOR_BASKETS))
+    return materialize(pairs.groupBy("stock_code").agg(F.collect_list(offer).alias("companions")))
 
 
-def _bestsellers_for(owned: DataFrame, count: int) -> DataFrame:
-    """For each customer enough of the bestseller list to hold ``count`` products new to them.
+def _chart(owned: DataFrame, count: int) -> DataFrame:
+    """The ``bestsellers`` that a customer's ``nth`` product brings into play.
 
-    One who owns n products needs the first ``count + n`` places, so there are about as many rows
-    as owned products. Scores are negative, which ranks them after every personal suggestion.
+    One who owns n products needs the first ``count + n`` places to find ``count`` new ones, so the
+    first product brings ``count + 1`` places and every other product one more.
     """
     buyers = materialize(owned.groupBy("stock_code").count())
     chart = over_ordered_groups(
         buyers, [], [-F.col("count"), "stock_code"], place=RunningSum(F.lit(1))
     )
-    beyond = over_ordered_groups(owned, ["customer_id"], ["stock_code"], nth=RunningSum(F.lit(1)))
-    last = F.col("nth") + count
-    first = F.when(F.col("nth") == 1, 1).otherwise(last)
-    places = beyond.select("customer_id", F.explode(F.sequence(first, last)).alias("place"))
-    return lookup_join(places, materialize(chart.drop("count")), ["place"]).select(
-        *_ITEM, (-F.col("place")).cast("double").alias("chart_score")
-    )
+    nth = F.greatest(F.col("place") - count, F.lit(1)).alias("nth")
+    offer = _offer("stock_code", place=F.col("place"))
+    return materialize(chart.groupBy(nth).agg(F.collect_list(offer).alias("bestsellers")))
 
 
 def recommend(
@@ -69,22 +74,29 @@ def recommend(
         lambda: materialize(times_bought),
         lambda: _affinities(history, neighbours, min_together),
     )
-    # Whole millionths add up to the same score in any order, so ties break alike on every run.
-    suggested = lookup_join(owned, affinities, ["stock_code"]).select(
-        "customer_id",
-        F.col("partner_code").alias("stock_code"),
-        (F.col("times") * F.col("affinity") * 1e6).cast("long").alias("millionths"),
+    # Products are dealt by customer before they fan out, so their many votes are never shuffled.
+    # No customer has more of them than the catalogue.
+    nth = F.row_number().over(Window.partitionBy("customer_id").orderBy("stock_code"))
+    voters = spread(owned, owned.count() * (neighbours + 2), "customer_id").withColumn("nth", nth)
+    voters = lookup_join(voters, _chart(owned, count), ["nth"], "left", costly_facts=True)
+    voters = lookup_join(voters, affinities, ["stock_code"], "left", costly_facts=True)
+    offers = F.concat(
+        F.array(_offer("stock_code")),
+        *(F.coalesce(name, F.array()) for name in ("companions", "bestsellers")),
     )
+    # Whole millionths add up to the same score in any order, so ties break alike on every run.
+    millionths = (F.col("times") * F.col("affinity") * 1e6).cast("long")
+    # Bestsellers score below zero, which ranks them after every personal suggestion.
+    chart_score = (-F.max("place")).cast("double")
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "stock_code")
     return (
-        suggested.unionByName(_bestsellers_for(owned, count), allowMissingColumns=True)
-        .unionByName(owned, allowMissingColumns=True)
+        voters.select("customer_id", "times", F.inline(offers))
         .groupBy(*_ITEM)
         .agg(
-            F.coalesce(F.sum("millionths") / 1e6, F.max("chart_score")).alias("score"),
-            F.max("times").alias("times"),
+            F.coalesce(F.sum(millionths) / 1e6, chart_score).alias("score"),
+            F.bool_or(F.isnull("affinity") & F.isnull("place")).alias("is_owned"),
         )
-        .where("times IS NULL")
+        .where("NOT is_owned")
         .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= count)
         .select("customer_id", "position", "stock_code", "score")

@@ -22,7 +22,7 @@ from tillsight.functions.numbers import ratio
 from tillsight.operators import bitmaps
 from tillsight.operators.joins import lookup_join
 from tillsight.operators.ordered import RunningSum, over_ordered_groups
-from tillsight.session import parallelism, run_together, task_rows
+from tillsight.session import run_together, spread, task_rows
 from tillsight.sources.scratch import materialize
 
 LARGEST_BUNDLE = 4
@@ -35,7 +35,8 @@ class Baskets:
     """The baskets of some sales, reduced to the products that occur often enough to matter.
 
     ``products`` has ``product`` (its number), ``stock_code``, ``baskets`` and ``large_baskets``;
-    ``entries`` has ``basket``, ``product`` and ``is_large``.
+    ``entries`` has ``basket``, ``product`` and ``is_large``. The ordinary baskets hold at most
+    ``pairs`` pairs in all.
     """
 
     products: DataFrame
@@ -43,6 +44,7 @@ class Baskets:
     count: int
     has_large: bool
     min_together: int
+    pairs: int
 
     @classmethod
     def of(
@@ -58,13 +60,20 @@ class Baskets:
         items = materialize(
             sales.select(F.col("invoice_no").alias("basket"), "stock_code").distinct()
         )
+        size = F.count("*")
         sizes = materialize(
-            items.groupBy("basket").agg((F.count("*") > ordinary_size).alias("is_large"))
+            items.groupBy("basket").agg(
+                (size > ordinary_size).alias("is_large"),
+                F.when(size <= ordinary_size, size * (size - 1) / 2).alias("pairs"),
+            )
         )
-        count, large_count = sizes.agg(F.count("*"), F.count_if("is_large")).first()
+        count, large_count, pairs = sizes.agg(
+            F.count("*"), F.count_if("is_large"), F.zeroifnull(F.sum("pairs")).cast("long")
+        ).first()
         min_together = max(min_together, math.ceil(round(count * min_share, 6)))
         if large_count:
-            items = lookup_join(items, sizes.where("is_large"), ["basket"], "left").fillna(False)
+            large = sizes.where("is_large").drop("pairs")
+            items = lookup_join(items, large, ["basket"], "left").fillna(False)
         else:
             items = items.withColumn("is_large", F.lit(False))
         frequent = materialize(
@@ -77,7 +86,8 @@ class Baskets:
             over_ordered_groups(frequent, [], rarest_first, product=RunningSum(F.lit(1)))
         )
         entries = lookup_join(items, products.select("stock_code", "product"), ["stock_code"])
-        return cls(products, entries.drop("stock_code"), count, large_count > 0, min_together)
+        entries = entries.drop("stock_code")
+        return cls(products, entries, count, large_count > 0, min_together, pairs)
 
     def describe(self, rows: DataFrame, product: str, **details: str) -> DataFrame:
         """Add columns of ``products``, under new names, for the numbers in column ``product``."""
@@ -105,15 +115,23 @@ def _leaders(rows: DataFrame, group: str, order: list[Column | str], count: int)
 
 
 def _ordinary_pairs(baskets: Baskets) -> DataFrame:
-    """How many ordinary baskets hold each pair, smaller product number first."""
+    """How many ordinary baskets hold each pair, smaller product number first.
+
+    A product's partners in a basket travel as one list, far smaller than a row per pair. Only the
+    commoner partners are on it, so the lists of a bestseller are short.
+    """
     later_products = F.slice("products", F.col("place") + 2, F.size("products"))
-    return (
-        baskets.entries.where("NOT is_large")
-        .repartition(parallelism(baskets.entries.sparkSession), "basket")
+    partners = (
+        spread(baskets.entries.where("NOT is_large"), baskets.pairs, "basket")
         .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("product")).alias("products"))
+        .agg(F.sort_array(F.collect_list(F.col("product").cast("int"))).alias("products"))
         .select("products", F.posexplode("products").alias("place", "product"))
-        .select("product", F.explode(later_products).alias("partner"))
+        .where(F.col("place") + 1 < F.size("products"))
+        .select(F.col("product").cast("long"), later_products.alias("partners"))
+    )
+    return (
+        spread(partners, baskets.pairs, "product")
+        .select("product", F.explode(F.col("partners").cast("array<long>")).alias("partner"))
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("together"))
     )

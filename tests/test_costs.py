@@ -8,7 +8,7 @@ import pytest
 from tests.support import line, rows, settings, table
 from tillsight import session
 from tillsight.models import recommendation
-from tillsight.operators import cleaning
+from tillsight.operators import cleaning, retention
 from tillsight.plans import stages
 from tillsight.sources.scratch import materialize
 from tillsight.sources.store import Store
@@ -53,3 +53,7 @@ def test_only_large_stage_tables_are_exported_compressed(spark):
 
 def test_recommending_shuffles_owned_products_but_not_their_votes(sales, shuffles_of):
     assert shuffles_of(recommendation.recommend(sales)) == ["customer_id, 36"]
+
+
+def test_reminders_take_one_shuffle_whose_tasks_follow_the_rows(sales, shuffles_of):
+    assert shuffles_of(retention.replenishments_due(sales)) == ["customer_id, stock_code, 12"]

@@ -10,6 +10,7 @@ from tillsight.functions.numbers import money_or_zero, percent, ratio
 from tillsight.functions.rules import REPURCHASE_DAYS
 from tillsight.operators.customers import snapshot_of
 from tillsight.operators.purchases import purchase_times, with_neighbour_times
+from tillsight.session import spread
 from tillsight.sources.scratch import materialize
 
 ACTIVE_DAYS = 30
@@ -147,11 +148,13 @@ def replenishments_due(sales: DataFrame, lead_days: int = REMINDER_LEAD_DAYS) ->
 
     Regular means on three days or more, and the cycle is the mean number of days between those.
     A reminder runs from ``lead_days`` before the due day until a whole further cycle has passed.
+    Pass a written table.
     """
     today = day_of(snapshot_of(sales, "invoice_date"))
     cycle = ratio(F.datediff("last_day", "first_day"), F.col("days_bought") - 1)
+    bought = sales.select("customer_id", "stock_code", day_of("invoice_date").alias("sale_day"))
     return (
-        sales.select("customer_id", "stock_code", day_of("invoice_date").alias("sale_day"))
+        spread(bought, sales.count(), "customer_id", "stock_code")
         .groupBy("customer_id", "stock_code")
         .agg(
             F.count_distinct("sale_day").alias("days_bought"),

@@ -4,13 +4,15 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import line, rows, settings, table
 from tillsight import session
+from tillsight.incremental.sales import SalesTable
 from tillsight.models import recommendation
 from tillsight.operators import cleaning, retention
 from tillsight.plans import stages
-from tillsight.sources.scratch import materialize
+from tillsight.sources.scratch import materialize, new_path, split_into_folders
 from tillsight.sources.store import Store
 
 
@@ -39,6 +41,25 @@ def shuffles_of(spark, capsys, monkeypatch):
     return shuffles
 
 
+@pytest.fixture
+def plans_run(spark):
+    """The plans of all statements that an action runs."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def statements():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = history.executionsList().takeRight(50)
+        return {run.executionId(): run for run in map(latest.apply, range(latest.size()))}
+
+    def plans(action):
+        before = statements()
+        action()
+        new = (run for number, run in statements().items() if number not in before)
+        return re.sub(r"#\d+L?", "", "".join(run.physicalPlanDescription() for run in new))
+
+    return plans
+
+
 def test_only_large_stage_tables_are_exported_compressed(spark):
     store = Store(spark)
     lines = table(spark, "invoice_lines", [line(str(n), n, "2021-01-01") for n in range(9)])
@@ -57,3 +78,14 @@ def test_recommending_shuffles_owned_products_but_not_their_votes(sales, shuffle
 
 def test_reminders_take_one_shuffle_whose_tasks_follow_the_rows(sales, shuffles_of):
     assert shuffles_of(retention.replenishments_due(sales)) == ["customer_id, stock_code, 12"]
+
+
+def test_uploads_are_split_and_loaded_without_a_sort(spark, sales, plans_run):
+    lines = sales.withColumn("received_at", F.col("invoice_date"))
+    for write in (
+        lambda: split_into_folders(lines, F.col("day") % 13, new_path(spark, "uploads")),
+        lambda: SalesTable(Store(spark)).load(lines, "first"),
+    ):
+        plans = plans_run(write)
+        assert "WriteFiles" in plans and not re.search(r"\bSort\b", plans)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None

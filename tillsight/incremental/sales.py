@@ -12,6 +12,7 @@ from tillsight.functions.dates import period_start
 from tillsight.operators import cleaning
 from tillsight.operators.inspection import signature
 from tillsight.sources import filesystem
+from tillsight.sources.folders import unsorted_writes
 from tillsight.sources.schemas import SALE, ddl
 from tillsight.sources.store import Store
 
@@ -97,7 +98,7 @@ class SalesTable:
         )
 
     def _append(self, sales: DataFrame, entry: str, batch: str, note: str) -> None:
-        with self.store.replacing(entry, note) as claim:
+        with self.store.replacing(entry, note) as claim, unsorted_writes(self.store.spark):
             filesystem.make_folder(self.store.spark, claim)
             origin = {"batch": F.lit(batch), "attempt": F.lit(claim.rsplit("/", 1)[1])}
             by_month = sales.hint("rebalance", "year", "month").withColumns(origin)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.support import line, rows, settings, table
 from tillsight import session
+from tillsight.incremental.features import CustomerLedger
 from tillsight.incremental.sales import SalesTable
 from tillsight.models import recommendation
-from tillsight.operators import cleaning, retention
+from tillsight.operators import cleaning, customers, retention
 from tillsight.plans import stages
 from tillsight.sources.scratch import materialize, new_path, split_into_folders
 from tillsight.sources.store import Store
@@ -89,3 +90,15 @@ def test_uploads_are_split_and_loaded_without_a_sort(spark, sales, plans_run):
         plans = plans_run(write)
         assert "WriteFiles" in plans and not re.search(r"\bSort\b", plans)
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_a_large_batch_meets_the_known_codes_in_one_shuffle(spark, sales, plans_run, monkeypatch):
+    ledger, is_early = CustomerLedger(Store(spark)), F.hash("invoice_no", "stock_code") % 2 == 0
+    ledger.merge(sales.where(is_early), 0)
+    monkeypatch.setattr(session, "GROUPED_ROWS", 10, raising=False)
+    no_broadcasts = {session.BROADCAST_ROWS: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, {**no_broadcasts, "spark.sql.adaptive.enabled": "false"}):
+        plans = plans_run(lambda: ledger.merge(sales.where(~is_early), 1))
+    (tasks,) = re.findall(r"hashpartitioning\(customer_id, is_invoice, code, (\d+)\)", plans)
+    assert int(tasks) > session.parallelism(spark)
+    assert rows(ledger.features()) == rows(customers.customer_features(sales))

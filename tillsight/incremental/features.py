@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators import customers
-from tillsight.operators.customers import CODE_KEY, CUSTOMER_CODE, TOTALS
-from tillsight.sources.batches import AppendTable, KeyedTable, buckets_of
+from tillsight.operators.customers import CUSTOMER_CODE, TOTALS
+from tillsight.session import broadcast_rows, spread
+from tillsight.sources.batches import AppendTable, KeyedTable, bucket_sizes
 from tillsight.sources.scratch import materialize
 from tillsight.sources.store import Store
 
@@ -29,22 +30,38 @@ class CustomerLedger:
 
     def merge(self, sales: DataFrame, batch: int, note: str | None = None) -> None:
         """Add a batch of sales, however old; merging the same batch again changes nothing."""
-        codes = customers.customer_codes(sales)
-        if self.counted.last_before(batch) is None:
-            self.totals.upsert(customers.totals_of(self.counted.add(codes, batch)), batch, note)
-            return
-        codes, key = materialize(codes), list(CODE_KEY)
-        touched = buckets_of(codes, "customer_id")
-        # In this direction, a small batch is broadcast and its buckets are only scanned.
-        seen = self.counted.read(before=batch, buckets=touched).join(codes, key, "semi")
-        new = self.counted.add(codes.join(seen, key, "anti"), batch)
-        buyers = codes.where("is_invoice").select("customer_id").distinct()
-        parts = (
-            self.totals.read(before=batch, buckets=touched).join(buyers, "customer_id", "semi"),
-            codes.where("is_invoice").drop("is_invoice", "code"),
-            customers.totals_of(new).select("customer_id", "frequency", "unique_products"),
+        sizes = bucket_sizes(sales, "customer_id")
+        touched = sorted(sizes)
+        codes = materialize(self._codes(sales, sum(sizes.values()), touched, batch))
+        self.counted.add(codes.where("is_new"), batch)
+        totals = codes.groupBy("customer_id").agg(
+            F.count_if(F.expr("is_new AND is_invoice")).alias("frequency"),
+            F.count_if(F.expr("is_new AND NOT is_invoice")).alias("unique_products"),
+            *customers.code_sums(),
         )
-        self.totals.upsert(customers.add_totals(*parts), batch, note)
+        if self.counted.last_before(batch) is not None:
+            buyers = codes.where("is_invoice").select("customer_id").distinct()
+            stored = self.totals.read(before=batch, buckets=touched)
+            totals = customers.add_totals(stored.join(buyers, "customer_id", "semi"), totals)
+        self.totals.upsert(totals, batch, note)
+
+    def _codes(self, sales: DataFrame, count: int, touched: list[int], batch: int) -> DataFrame:
+        """The ``customer_codes`` of ``count`` sales, with ``is_new`` if no earlier batch had them.
+
+        Known codes join the lines in the one shuffle that groups those, so nothing is sorted.
+        """
+        key, rows = list(CUSTOMER_CODE), 2 * count
+        lines = customers.code_lines(sales).withColumn("arrived", F.lit(True))
+        known = self.counted.read(before=batch, buckets=touched)
+        if rows <= broadcast_rows(sales.sparkSession):
+            # A small batch is broadcast, so that its buckets are only scanned.
+            known = known.join(F.broadcast(lines.select(*key)), key, "semi")
+        else:
+            rows += known.count()
+        both = lines.unionByName(known.withColumn("arrived", F.lit(False)), True)
+        arrived = F.bool_or("arrived").alias("arrived"), F.bool_and("arrived").alias("is_new")
+        codes = spread(both, rows, *key).groupBy(*key).agg(*customers.code_sums(), *arrived)
+        return codes.where("arrived").drop("arrived")
 
     def features(self, before: float = math.inf) -> DataFrame:
         """Everybody's features as of the latest sale merged so far."""

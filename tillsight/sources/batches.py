@@ -31,6 +31,11 @@ def _bucket(column: str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(BUCKETS)).cast("int")
 
 
+def bucket_sizes(rows: DataFrame, column: str) -> dict[int, int]:
+    """How many of the ``rows`` fall into each of their ``buckets_of`` a column."""
+    return dict(rows.groupBy(_bucket(column)).count().collect())
+
+
 def buckets_of(rows: DataFrame, column: str) -> list[int]:
     """The buckets, at most ``BUCKETS``, in which tables keep the values of a column of ``rows``."""
     return [bucket for (bucket,) in rows.select(_bucket(column)).distinct().collect()]

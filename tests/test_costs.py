@@ -102,3 +102,10 @@ def test_a_large_batch_meets_the_known_codes_in_one_shuffle(spark, sales, plans_
     (tasks,) = re.findall(r"hashpartitioning\(customer_id, is_invoice, code, (\d+)\)", plans)
     assert int(tasks) > session.parallelism(spark)
     assert rows(ledger.features()) == rows(customers.customer_features(sales))
+
+
+def test_preprocessing_sorts_nothing_and_sizes_its_tasks(spark, sales, plans_run, monkeypatch):
+    monkeypatch.setattr(session, "GROUPED_ROWS", 10, raising=False)
+    plans = plans_run(lambda: stages.preprocess(Store(spark), sales))
+    assert "hashpartitioning(customer_id, stock_code, 12)" in plans
+    assert not re.search(r"\bSort\b", plans)

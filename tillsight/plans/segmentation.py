@@ -259,7 +259,8 @@ def publish_dashboard_charts(
         stages.export_table(store, "csv/feature_importances", ranking)
 
     def segment() -> None:
-        stages.segment_with(store, inputs.segment_model(), customers.customer_features(sales))
+        features = customers.customer_features(sales, is_written=True)
+        stages.segment_with(store, inputs.segment_model(), features)
 
     run_together(spark, hand_over_factors, segment)
     return stages.publish_charts(store, metrics)

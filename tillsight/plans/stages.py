@@ -108,7 +108,7 @@ def preprocess(store: Store, lines: DataFrame | None = None) -> DataFrame:
     require_columns(lines, INVOICE_LINE, "raw_lines")
     table = F.when(F.col("is_return") == 0, "clean_sales").otherwise("return_lines")
     sales, _ = store.write_split(cleaning.usable(lines), table, "clean_sales", "return_lines")
-    return store.write("customer_features", customers.customer_features(sales))
+    return store.write("customer_features", customers.customer_features(sales, is_written=True))
 
 
 @stage

@@ -279,10 +279,10 @@ def score_customers(store: Store, purchase_events: DataFrame | None = None) -> D
     return store.write("customer_scores", scored.drop("band"))
 
 
-def export_table(store: Store, name: str, table: DataFrame, compression: str = "none") -> int:
+def export_table(store: Store, name: str, table: DataFrame, **options: str) -> int:
     """Replace the CSV folder ``name`` if its files read back to the same values; count its rows."""
     with store.replacing(name) as folder:
-        csv_files.write_table(table, folder, compression)
+        csv_files.write_table(table, folder, **options)
         read_back = csv_files.read_table(store.spark, folder, dict(table.dtypes))
         exported, stored = run_together(
             store.spark,
@@ -295,7 +295,7 @@ def export_table(store: Store, name: str, table: DataFrame, compression: str = "
 
 
 @stage
-def export(store: Store, plain_rows: float = PLAIN_EXPORT_ROWS) -> DataFrame:
+def export(store: Store, plain_rows: int = PLAIN_EXPORT_ROWS) -> DataFrame:
     """Write the stored stage tables to ``csv/<table>``, check them and store ``csv_manifest``.
 
     Tables of more than ``plain_rows`` rows are written as ``.csv.gz``.
@@ -303,8 +303,8 @@ def export(store: Store, plain_rows: float = PLAIN_EXPORT_ROWS) -> DataFrame:
 
     def entry(name: str) -> tuple[str, int, int]:
         table = store.read(name)
-        compression = "gzip" if table.count() > plain_rows else "none"
-        return name, len(table.columns), export_table(store, f"csv/{name}", table, compression)
+        options = {"compression": "gzip"} if table.count() > plain_rows else {}
+        return name, len(table.columns), export_table(store, f"csv/{name}", table, **options)
 
     exports = [partial(entry, name) for name in EXPORTED_TABLES if store.has(name)]
     if not exports:

@@ -3,6 +3,9 @@
 import numpy as np
 import pytest
 from pyspark.ml import Estimator
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
 
 from tests.support import rows, settings
 from tillsight.models import purchase, trees
@@ -44,6 +47,8 @@ def test_a_large_forest_is_as_good_as_mllibs_and_ignores_the_layout(spark, cases
     purchase.save_model(store := Store(spark), purchase.CLASSIFIER, grown)
     loaded = purchase.load_classifier(store)
     np.testing.assert_array_equal(scored(loaded), scored(grown))
+    plain = RandomForestClassificationModel.load(store.location(purchase.CLASSIFIER))
+    np.testing.assert_array_equal(scored(plain), scored(grown))
     assert loaded.getNumTrees == 100 and max(tree.depth for tree in loaded.trees) == 6
     assert brier(grown) == pytest.approx(brier(usual), abs=0.003)
     assert loaded.totalNumNodes == pytest.approx(usual.totalNumNodes, rel=0.1)
@@ -60,3 +65,25 @@ def test_large_boosting_predicts_what_mllib_predicts_from_the_same_bins(cases):
     usual = trees.fit_boosted_regressor(cases, "amount", stages=22)
     found, expected = (rows(trees.with_estimate(cases, m, "estimate")) for m in (grown, usual))
     np.testing.assert_allclose(found, expected, rtol=1e-9, atol=1e-9)
+
+
+def reloaded(spark, forest):
+    purchase.save_model(store := Store(spark), purchase.CLASSIFIER, forest)
+    return purchase.load_classifier(store)
+
+
+@pytest.mark.parametrize("depth", [0, 11])
+def test_a_saved_forest_scores_from_arrays_exactly_as_mllib_does(spark, cases, monkeypatch, depth):
+    usual = trees.fit_forest_classifier(cases, "label", trees=5, max_depth=depth)
+    on_thresholds = cases.union(cases.withColumns({p: F.col(p) + 0.5 for p in PREDICTORS}))
+    expected = rows(trees.with_probability(on_thresholds, usual))
+    monkeypatch.setattr(type(usual), "transform", lambda *_: pytest.fail("Scored row by row."))
+    assert rows(trees.with_probability(on_thresholds, reloaded(spark, usual))) == expected
+
+
+def test_a_saved_forest_with_finer_bins_keeps_its_scores(spark, cases):
+    fine = cases.withColumn(PREDICTORS[0], F.col("amount"))
+    examples = VectorAssembler(inputCols=list(PREDICTORS), outputCol="features").transform(fine)
+    usual = RandomForestClassifier(numTrees=5, maxDepth=8, maxBins=500, seed=1).fit(examples)
+    found, expected = (trees.with_probability(fine, f) for f in (reloaded(spark, usual), usual))
+    assert rows(found) == rows(expected)

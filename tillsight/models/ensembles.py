@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.linalg import DenseVector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,20 @@ from tillsight.sources.tables import small_table
 
 _TREES = {"treeID": "int", "metadata": "string", "weights": "double"}
 
+Scorer = Callable[[Sequence[str]], Column]
+
+
+def _scorer(spark: SparkSession, edges: list[np.ndarray], trees: list[Tree], depth: int) -> Scorer:
+    """Send two-class trees to the executors, to give the probability of class 1 from predictors."""
+    votes = [(*tree[:3], tree.stats / tree.stats.sum(axis=1)[:, None]) for tree in trees]
+    shared = spark.sparkContext.broadcast(votes)
+
+    def score(*columns: pa.Array) -> pa.Array:
+        return pa.array(vote(shared.value, depth, bins_of(columns, edges)))
+
+    scored = F.arrow_udf(score, "double")
+    return lambda predictors: scored(*(F.col(name).cast("double") for name in predictors))
+
 
 @dataclass(frozen=True, eq=False)
 class Forest:
@@ -34,14 +49,7 @@ class Forest:
 
     def probability(self, predictors: Sequence[str]) -> Column:
         """The probability of class 1, to the last bit that of the saved and reloaded forest."""
-        votes = [(*tree[:3], tree.stats / tree.stats.sum(axis=1)[:, None]) for tree in self.trees]
-        shared = self.spark.sparkContext.broadcast(votes)
-        edges, depth = self.edges, self.settings.getMaxDepth()
-
-        def score(*columns: pa.Array) -> pa.Array:
-            return pa.array(vote(shared.value, depth, bins_of(columns, edges)))
-
-        return F.arrow_udf(score, "double")(*(F.col(name).cast("double") for name in predictors))
+        return _scorer(self.spark, self.edges, self.trees, self.settings.getMaxDepth())(predictors)
 
     @property
     def featureImportances(self) -> DenseVector:
@@ -64,6 +72,61 @@ class Forest:
         _save(self.spark, folder, self.settings, *kinds, nodes, [1.0] * len(nodes), len(self.edges))
 
 
+@dataclass(frozen=True, eq=False)
+class SavedForest:
+    """A loaded MLlib forest that scores from flat arrays; all else is left to the ``model``."""
+
+    spark: SparkSession
+    model: RandomForestClassificationModel
+    edges: list[np.ndarray]
+    flat_trees: list[Tree]
+
+    def __getattr__(self, name: str) -> Any:
+        return getattr(object.__getattribute__(self, "model"), name)
+
+    def probability(self, predictors: Sequence[str]) -> Column:
+        """The probability of class 1, to the last bit that of the ``model``."""
+        return _scorer(self.spark, self.edges, self.flat_trees, self.getMaxDepth())(predictors)
+
+
+def load_forest(spark: SparkSession, folder: str) -> SavedForest | RandomForestClassificationModel:
+    """A saved forest; one that bins and two classes cannot express stays a plain MLlib model."""
+    model = RandomForestClassificationModel.load(folder)
+    if model.numClasses != 2:
+        return model
+    stored = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    columns = stored.selectExpr(
+        "treeID",
+        "id",
+        "leftChild",
+        "rightChild",
+        "split.featureIndex",
+        "split.numCategories",
+        "get(split.leftCategoriesOrThreshold, 0)",
+        "impurityStats[0]",
+        "impurityStats[1]",
+    )
+    nodes = columns.toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
+    tree, _, left, right, feature, categories, threshold, *counts = map(np.asarray, nodes.columns)
+    stats, cut = np.column_stack(counts), np.full(len(tree), histograms.BINS, np.uint8)
+    edges = [np.unique(threshold[feature == place]) for place in range(model.numFeatures)]
+    if categories.max() >= 0 or max(map(len, edges)) >= histograms.BINS or not sum(counts).all():
+        return model
+    for place, known in enumerate(edges):
+        cut[feature == place] = np.searchsorted(known, threshold[feature == place])
+
+    def flat(own: np.ndarray) -> Tree:
+        # MLlib numbers nodes depth first, whereas a ``Tree`` has sisters side by side.
+        parents = own[left[own] >= 0]
+        order = np.r_[0, np.c_[left[parents], right[parents]].ravel()]
+        own = own[order]
+        lower = np.argsort(order)[np.where(left[own] >= 0, left[own], order)].astype(np.int32)
+        return Tree(feature[own].clip(0).astype(np.int16), cut[own], lower, stats=stats[own])
+
+    members = np.split(np.arange(len(tree)), np.flatnonzero(np.diff(tree)) + 1)
+    return SavedForest(spark, model, edges, list(map(flat, members)))
+
+
 def forest(
     settings: RandomForestClassifier, examples: DataFrame, edges: list[np.ndarray]
 ) -> Forest:

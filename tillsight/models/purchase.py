@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.ml.util import MLReadable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.columns import all_present
 from tillsight.functions.numbers import ratio
-from tillsight.models import trees
+from tillsight.models import ensembles, trees
 from tillsight.models.trees import Classifier, Regressor, Untrained
 from tillsight.operators.evaluation import classification_metrics
 from tillsight.operators.marketing import with_propensity
@@ -65,22 +66,22 @@ def save_model(store: Store, name: str, model: Classifier | Regressor) -> bool:
     return True
 
 
-def _load(store: Store, name: str, kind: type[MLReadable]) -> Classifier | Regressor:
+def _load(store: Store, name: str, load: Callable) -> Classifier | Regressor:
     store.require(name, stage="train")
     if is_trained(store, name):
-        return kind.load(store.location(name))
+        return load(store.location(name))
     log.warning("The saved '%s' is untrained and predicts 0 for every case.", name)
     return Untrained()
 
 
 def load_classifier(store: Store) -> Classifier:
     """The saved repurchase classifier."""
-    return _load(store, CLASSIFIER, RandomForestClassificationModel)
+    return _load(store, CLASSIFIER, partial(ensembles.load_forest, store.spark))
 
 
 def load_regressor(store: Store) -> Regressor:
     """The saved next-value regressor."""
-    return _load(store, REGRESSOR, GBTRegressionModel)
+    return _load(store, REGRESSOR, GBTRegressionModel.load)
 
 
 def restore_classifier(store: Store, version: str) -> None:

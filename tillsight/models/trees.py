@@ -49,7 +49,7 @@ class Untrained:
     """Stands in for a model that had no rows to learn from; it predicts 0 for every case."""
 
 
-Classifier = RandomForestClassificationModel | ensembles.Forest | Untrained
+Classifier = RandomForestClassificationModel | ensembles.Forest | ensembles.SavedForest | Untrained
 Regressor = GBTRegressionModel | RandomForestRegressionModel | Untrained
 
 
@@ -155,7 +155,7 @@ def with_probability(
     """Add ``probability``, that of class 1."""
     if isinstance(classifier, Untrained):
         return rows.withColumn("probability", F.lit(0.0))
-    if isinstance(classifier, ensembles.Forest):
+    if isinstance(classifier, ensembles.Forest | ensembles.SavedForest):
         return rows.withColumn("probability", classifier.probability(predictors))
     only_probability = {classifier.rawPredictionCol: "", classifier.predictionCol: ""}
     scored = classifier.transform(_assembled(rows, predictors), only_probability)

@@ -163,7 +163,7 @@ def promote_repurchase_model(
     Both are judged on the last half year, which the candidate has not seen. Without a saved model,
     one trained a year earlier stands first. Returns both models' predictions and the served one.
     """
-    return release.promote(Store(spark, out_dir), Inputs(spark, data_dir).purchases())
+    return release.promote(Store(spark, out_dir), Inputs(spark, data_dir).model_purchases())
 
 
 def encode_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:

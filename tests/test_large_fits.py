@@ -8,7 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from tests.support import rows, settings
-from tillsight.models import purchase, trees
+from tillsight.models import histograms, purchase, trees
 from tillsight.session import TASK_ROWS
 from tillsight.sources.schemas import PREDICTORS
 from tillsight.sources.scratch import materialize
@@ -87,3 +87,47 @@ def test_a_saved_forest_with_finer_bins_keeps_its_scores(spark, cases):
     usual = RandomForestClassifier(numTrees=5, maxDepth=8, maxBins=500, seed=1).fit(examples)
     found, expected = (trees.with_probability(fine, f) for f in (reloaded(spark, usual), usual))
     assert rows(found) == rows(expected)
+
+
+@pytest.fixture
+def only_bitmaps(monkeypatch):
+    """Take away the bins of single rows, so that only their bitmaps can lead them down a tree."""
+
+    class Bitmaps(histograms._Rows):
+        def __init__(self, bins):
+            super().__init__(bins)
+            del self.flat
+
+    monkeypatch.setattr(histograms, "_Rows", Bitmaps)
+
+
+def random_tree(random, depth):
+    """The feature, cut and left of a tree in which some branches end early, and its last level."""
+    left, level = [0], [0]
+    for _ in range(depth):
+        parents, level = [n for n in level if n == level[0] or random.random() < 0.9], []
+        for parent in parents:
+            left[parent], sisters = len(left), [len(left), len(left) + 1]
+            left, level = left + sisters, level + sisters
+    is_leaf = np.array(left) == np.arange(len(left))
+    cut = np.where(is_leaf, histograms.BINS, random.integers(0, 31, len(left))).astype(np.uint8)
+    return (random.integers(0, 8, len(left)), cut, np.array(left)), level
+
+
+def walked(tree, depth, bins):
+    (feature, cut, left), node = tree, np.zeros(bins.shape[1], int)
+    for _ in range(depth):
+        node = left[node] + (bins[feature[node], np.arange(len(node))] > cut[node])
+    return node
+
+
+@pytest.mark.parametrize("depth", [0, 3, 8, 12])
+@pytest.mark.parametrize("count", [0, 1, 65, 40_001])
+def test_votes_pass_the_upper_levels_as_bitmaps_and_reach_the_same_leaves(request, depth, count):
+    if depth <= 8:
+        request.getfixturevalue("only_bitmaps")
+    random = np.random.default_rng(depth)
+    (tree, _), bins = random_tree(random, depth), random.integers(0, 32, (8, count), np.uint8)
+    share = np.arange(len(tree[0])) / 2**14
+    found = histograms.vote([(*tree, np.c_[1 - share, share])], depth, bins)
+    np.testing.assert_array_equal(found, share[walked(tree, depth, bins)])

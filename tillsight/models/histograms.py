@@ -28,7 +28,10 @@ BINS = 32
 _EDGE_ROWS = 10_000
 
 # Rows that go down a tree together, few enough to stay in the processor's cache.
-_CHUNK_ROWS = 16_384
+_CHUNK_ROWS = 32_768
+
+# The first levels of a tree have so few nodes that rows pass them faster as bitmaps, 64 at a time.
+_BITMAP_LEVELS = 8
 
 # Boosting keeps its residuals anew after so many stages, so that a pass applies only a few trees.
 _STAGES_PER_CACHE = 10
@@ -168,13 +171,63 @@ def _walk(tree: Tree, steps: int, bins: np.ndarray, rows: np.ndarray) -> np.ndar
     return node
 
 
+class _Rows:
+    """Binned rows, laid out once for going down many trees."""
+
+    def __init__(self, bins: np.ndarray) -> None:
+        self.predictors, self.count = bins.shape
+        self.flat = bins.T.ravel()
+        padded = np.pad(bins, ((0, 0), (0, -self.count % 64)))
+        above = [np.packbits(padded > cut, axis=1) for cut in range(BINS + 1)]
+        self.above = np.ascontiguousarray(np.vstack(above)).view(np.uint64)
+
+
+class _Descent:
+    """The first ``steps`` levels of a tree, laid out once for taking many rows down them."""
+
+    def __init__(self, tree: Tree, steps: int, predictors: int) -> None:
+        self.tree = tree = Tree(tree.feature.astype(np.intp), tree.cut, tree.left.astype(np.intp))
+        self.single_steps = max(steps - _BITMAP_LEVELS, 0)
+        # Bit n of a place in ``ends`` says whether its path takes the upper side at level n.
+        self.questions, ends = [], np.zeros(1, np.intp)
+        for _ in range(steps - self.single_steps):
+            self.questions.append(tree.cut[ends].astype(np.intp) * predictors + tree.feature[ends])
+            lower = tree.left[ends]
+            ends = np.concatenate([lower, lower + (lower != ends)])
+        self.ends = ends
+
+    def nodes(self, rows: _Rows, chosen: np.ndarray) -> np.ndarray:
+        """The node that each of the ``chosen`` rows reaches."""
+        members = np.empty((len(self.ends), rows.above.shape[1]), np.uint64)
+        members[0], path = ~np.uint64(0), np.zeros(rows.count, np.uint8)
+        for questions in self.questions:
+            width = len(questions)
+            lower, upper = members[:width], members[width : 2 * width]
+            rows.above.take(questions, axis=0, out=upper, mode="clip")
+            upper &= lower
+            lower ^= upper
+            is_above = np.unpackbits(np.bitwise_or.reduce(upper).view(np.uint8), count=rows.count)
+            path += is_above * width
+        tree, node = self.tree, self.ends.take(path.take(chosen))
+        for _ in range(self.single_steps):
+            found = rows.flat.take(chosen * rows.predictors + tree.feature.take(node))
+            node = tree.left.take(node) + (found > tree.cut.take(node))
+        return node
+
+
+def _chunks(bins: np.ndarray) -> list[tuple[slice, _Rows]]:
+    places = (slice(start, start + _CHUNK_ROWS) for start in range(0, bins.shape[1], _CHUNK_ROWS))
+    return [(place, _Rows(bins[:, place])) for place in places]
+
+
 def vote(forest: list[tuple[np.ndarray, ...]], depth: int, bins: np.ndarray) -> np.ndarray:
     """The share of class 1, given each tree's feature, cut, left and shares of both classes."""
-    flat, rows = bins.T.ravel(), np.arange(bins.shape[1]) * len(bins)
-    votes = np.zeros((len(rows), 2))
-    for feature, cut, left, shares in forest:
-        tree = Tree(feature.astype(np.intp), cut, left.astype(np.intp))
-        votes += shares.take(_walk(tree, depth, flat, rows), axis=0)
+    chunks, votes = _chunks(bins), np.zeros((bins.shape[1], 2))
+    everyone = np.arange(_CHUNK_ROWS)
+    for *tree, shares in forest:
+        descent = _Descent(Tree(*tree), depth, len(bins))
+        for place, rows in chunks:
+            votes[place] += shares.take(descent.nodes(rows, everyone[: rows.count]), axis=0)
     return votes[:, 1] / votes.sum(axis=1)
 
 

@@ -131,3 +131,18 @@ def test_votes_pass_the_upper_levels_as_bitmaps_and_reach_the_same_leaves(reques
     share = np.arange(len(tree[0])) / 2**14
     found = histograms.vote([(*tree, np.c_[1 - share, share])], depth, bins)
     np.testing.assert_array_equal(found, share[walked(tree, depth, bins)])
+
+
+@pytest.mark.parametrize("predictors", [7, 8])
+def test_boosting_counts_two_predictors_in_one_go(monkeypatch, predictors):
+    random, counted, bincount = np.random.default_rng(0), [], np.bincount
+    (feature, *rest), level = random_tree(random, 2)
+    tree = histograms.Tree(feature % predictors, *rest)
+    bins, labels = random.integers(0, 32, (predictors, 5000), np.uint8), random.random(5000)
+    expected, node = np.zeros((3, len(tree.left), predictors, 32)), walked(tree[:3], 2, bins)
+    for power, place in np.ndindex(3, predictors):
+        np.add.at(expected[power, :, place], (node, bins[place]), (2 * labels) ** power)
+    monkeypatch.setattr(np, "bincount", lambda *call: counted.append(1) or bincount(*call))
+    found = histograms._sum_moments(tree, len(level), 2, histograms.Block(0, bins, labels))
+    np.testing.assert_allclose(found, expected[:, level], rtol=1e-12)
+    assert len(counted) == 3 * 4

@@ -318,14 +318,20 @@ def _residuals(stages: list[tuple[Tree, float]], block: Block) -> Block:
 
 
 def _sum_moments(tree: Tree, width: int, scale: float, block: Block) -> np.ndarray:
-    """The histogram of count, sum and sum of squares of the scaled labels over the last level."""
+    """The histogram of count, sum and sum of squares of the scaled labels over the last level.
+
+    Predictors are counted two at a time, as the margins of their joint histogram.
+    """
     target, nodes = scale * block.labels, len(tree.left)
-    cell, powers = _reached(tree, block.bins).astype(np.intp) * BINS, (None, target, target**2)
+    narrow, powers = np.min_scalar_type(nodes * BINS**2), (None, target, target**2)
+    cell = _reached(tree, block.bins).astype(narrow) * BINS
     moments = np.empty((len(powers), nodes, len(block.bins), BINS))
-    for place, bins in enumerate(block.bins):
-        cells = cell + bins
+    for first in range(0, len(block.bins), 2):
+        second = min(first + 1, len(block.bins) - 1)
+        cells = ((cell + block.bins[first]) * BINS + block.bins[second]).astype(np.intp)
         for moment, power in zip(moments, powers, strict=True):
-            moment[:, place] = np.bincount(cells, power, nodes * BINS).reshape(nodes, BINS)
+            joint = np.bincount(cells, power, nodes * BINS**2).reshape(nodes, BINS, BINS)
+            moment[:, first], moment[:, second] = joint.sum(axis=2), joint.sum(axis=1)
     return moments[:, -width:]
 
 

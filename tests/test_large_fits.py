@@ -146,3 +146,14 @@ def test_boosting_counts_two_predictors_in_one_go(monkeypatch, predictors):
     found = histograms._sum_moments(tree, len(level), 2, histograms.Block(0, bins, labels))
     np.testing.assert_allclose(found, expected[:, level], rtol=1e-12)
     assert len(counted) == 3 * 4
+
+
+def test_a_forest_is_sent_once_however_many_batches_it_scores(spark, cases, monkeypatch):
+    forest = reloaded(spark, trees.fit_forest_classifier(cases, "label", trees=2, max_depth=2))
+    context, sent = spark.sparkContext, []
+    broadcast = context.broadcast
+    monkeypatch.setattr(context, "broadcast", lambda value: sent.append(1) or broadcast(value))
+    models = purchase.PurchaseModels(forest, trees.Untrained())
+    batches = [rows(models.score(cases.where(f"month = {month}"))) for month in range(3)]
+    assert sorted(sum(batches, [])) == sorted(rows(models.score(cases.where("month < 3"))))
+    assert len(sent) == 1

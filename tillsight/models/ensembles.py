@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 import numpy as np
@@ -47,9 +48,10 @@ class Forest:
     edges: list[np.ndarray]
     trees: list[Tree]
 
-    def probability(self, predictors: Sequence[str]) -> Column:
+    @cached_property
+    def probability(self) -> Scorer:
         """The probability of class 1, to the last bit that of the saved and reloaded forest."""
-        return _scorer(self.spark, self.edges, self.trees, self.settings.getMaxDepth())(predictors)
+        return _scorer(self.spark, self.edges, self.trees, self.settings.getMaxDepth())
 
     @property
     def featureImportances(self) -> DenseVector:
@@ -84,9 +86,10 @@ class SavedForest:
     def __getattr__(self, name: str) -> Any:
         return getattr(object.__getattribute__(self, "model"), name)
 
-    def probability(self, predictors: Sequence[str]) -> Column:
+    @cached_property
+    def probability(self) -> Scorer:
         """The probability of class 1, to the last bit that of the ``model``."""
-        return _scorer(self.spark, self.edges, self.flat_trees, self.getMaxDepth())(predictors)
+        return _scorer(self.spark, self.edges, self.flat_trees, self.model.getMaxDepth())
 
 
 def load_forest(spark: SparkSession, folder: str) -> SavedForest | RandomForestClassificationModel:

@@ -10,9 +10,10 @@ from tests.support import line, rows, settings, table
 from tillsight import session
 from tillsight.incremental.features import CustomerLedger
 from tillsight.incremental.sales import SalesTable
-from tillsight.models import recommendation
+from tillsight.models import recommendation, trees
 from tillsight.operators import cleaning, customers, retention
-from tillsight.plans import stages
+from tillsight.plans import catalog, stages
+from tillsight.plans.inputs import Inputs
 from tillsight.sources.scratch import materialize, new_path, split_into_folders
 from tillsight.sources.store import Store
 
@@ -109,3 +110,22 @@ def test_preprocessing_sorts_nothing_and_sizes_its_tasks(spark, sales, plans_run
     plans = plans_run(lambda: stages.preprocess(Store(spark), sales))
     assert "hashpartitioning(customer_id, stock_code, 12)" in plans
     assert not re.search(r"\bSort\b", plans)
+
+
+@pytest.fixture
+def without_fits(sales, monkeypatch):
+    """Let jobs work on the ``sales`` and leave their models untrained."""
+    monkeypatch.setattr(Inputs, "sales", lambda _: sales)
+    monkeypatch.setattr(trees, "_fit", lambda *_: trees.Untrained())
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "promote_repurchase_model",
+        "score_customers",
+    ],
+)
+def test_a_model_job_groups_its_purchases_without_sorting(spark, without_fits, plans_run, name):
+    plans = plans_run(lambda: catalog.jobs()[name](spark, "unused").collect())
+    assert "is_invoice" in plans and "SortAggregate" not in plans

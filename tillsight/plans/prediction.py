@@ -192,7 +192,7 @@ def score_customers(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Each customer's last purchase stands in as the previous basket. Only a model that has never
     been saved is fitted first.
     """
-    store, events = Store(spark, out_dir), Inputs(spark, data_dir).purchases()
+    store, events = Store(spark, out_dir), Inputs(spark, data_dir).model_purchases()
     stages.fit_missing_models(store, lambda: purchases.prediction_data(events))
     return stages.score_customers(store, events)
 

@@ -129,3 +129,12 @@ def without_fits(sales, monkeypatch):
 def test_a_model_job_groups_its_purchases_without_sorting(spark, without_fits, plans_run, name):
     plans = plans_run(lambda: catalog.jobs()[name](spark, "unused").collect())
     assert "is_invoice" in plans and "SortAggregate" not in plans
+
+
+def test_a_batch_shuffles_its_codes_without_their_amounts(spark, sales, plans_run):
+    ledger = CustomerLedger(Store(spark))
+    with settings(spark, {session.BROADCAST_ROWS: "0", "spark.sql.adaptive.enabled": "false"}):
+        plans = plans_run(lambda: ledger.merge(sales, 0))
+    by_code = r"Input \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(customer_id, is_invoice, code"
+    assert re.findall(by_code, plans) == ["customer_id, is_invoice, code"]
+    assert rows(ledger.features()) == rows(customers.customer_features(sales))

@@ -15,6 +15,11 @@ from tillsight.sources.scratch import materialize
 from tillsight.sources.store import Store
 
 
+def _codes(rows: DataFrame, column: str) -> DataFrame:
+    is_invoice = F.lit(column == "invoice_no").alias("is_invoice")
+    return rows.select("customer_id", is_invoice, F.col(column).alias("code"))
+
+
 class CustomerLedger:
     """Running totals per customer, and the invoices and products already counted in them.
 
@@ -30,38 +35,41 @@ class CustomerLedger:
 
     def merge(self, sales: DataFrame, batch: int, note: str | None = None) -> None:
         """Add a batch of sales, however old; merging the same batch again changes nothing."""
-        sizes = bucket_sizes(sales, "customer_id")
+        invoices = materialize(customers.invoice_amounts(sales))
+        sizes = bucket_sizes(invoices, "customer_id", F.col("n_lines") + 1)
         touched = sorted(sizes)
-        codes = materialize(self._codes(sales, sum(sizes.values()), touched, batch))
-        self.counted.add(codes.where("is_new"), batch)
-        totals = codes.groupBy("customer_id").agg(
-            F.count_if(F.expr("is_new AND is_invoice")).alias("frequency"),
-            F.count_if(F.expr("is_new AND NOT is_invoice")).alias("unique_products"),
-            *customers.code_sums(),
+        codes = _codes(invoices, "invoice_no").unionByName(_codes(sales, "stock_code"))
+        new = self.counted.add(self._uncounted(codes, sum(sizes.values()), touched, batch), batch)
+        # As stored, a customer's codes lie together, so they are counted before the shuffle.
+        counts = new.select(
+            "customer_id",
+            F.col("is_invoice").cast("int").alias("frequency"),
+            (~F.col("is_invoice")).cast("int").alias("unique_products"),
         )
+        parts = [invoices, counts]
         if self.counted.last_before(batch) is not None:
-            buyers = codes.where("is_invoice").select("customer_id").distinct()
             stored = self.totals.read(before=batch, buckets=touched)
-            totals = customers.add_totals(stored.join(buyers, "customer_id", "semi"), totals)
-        self.totals.upsert(totals, batch, note)
+            buyers = invoices.select("customer_id").distinct()
+            parts.append(stored.join(buyers, "customer_id", "semi"))
+        self.totals.upsert(customers.add_totals(*parts), batch, note)
 
-    def _codes(self, sales: DataFrame, count: int, touched: list[int], batch: int) -> DataFrame:
-        """The ``customer_codes`` of ``count`` sales, with ``is_new`` if no earlier batch had them.
+    def _uncounted(self, codes: DataFrame, rows: int, touched: list[int], batch: int) -> DataFrame:
+        """Once each, those of so many ``rows`` of codes that no earlier batch had.
 
-        Known codes join the lines in the one shuffle that groups those, so nothing is sorted.
+        Known codes join them in the one shuffle that groups them, so nothing is sorted.
         """
-        key, rows = list(CUSTOMER_CODE), 2 * count
-        lines = customers.code_lines(sales).withColumn("arrived", F.lit(True))
+        key = list(CUSTOMER_CODE)
         known = self.counted.read(before=batch, buckets=touched)
-        if rows <= broadcast_rows(sales.sparkSession):
+        if rows <= broadcast_rows(codes.sparkSession):
             # A small batch is broadcast, so that its buckets are only scanned.
-            known = known.join(F.broadcast(lines.select(*key)), key, "semi")
+            known = known.join(F.broadcast(codes), key, "semi")
         else:
             rows += known.count()
-        both = lines.unionByName(known.withColumn("arrived", F.lit(False)), True)
-        arrived = F.bool_or("arrived").alias("arrived"), F.bool_and("arrived").alias("is_new")
-        codes = spread(both, rows, *key).groupBy(*key).agg(*customers.code_sums(), *arrived)
-        return codes.where("arrived").drop("arrived")
+        both = codes.withColumn("is_new", F.lit(True)).unionByName(
+            known.withColumn("is_new", F.lit(False))
+        )
+        grouped = spread(both, rows, *key).groupBy(*key).agg(F.bool_and("is_new").alias("is_new"))
+        return grouped.where("is_new").select(*key)
 
     def features(self, before: float = math.inf) -> DataFrame:
         """Everybody's features as of the latest sale merged so far."""

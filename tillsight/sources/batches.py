@@ -31,9 +31,9 @@ def _bucket(column: str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(BUCKETS)).cast("int")
 
 
-def bucket_sizes(rows: DataFrame, column: str) -> dict[int, int]:
-    """How many of the ``rows`` fall into each of their ``buckets_of`` a column."""
-    return dict(rows.groupBy(_bucket(column)).count().collect())
+def bucket_sizes(rows: DataFrame, column: str, size: Column) -> dict[int, int]:
+    """The total ``size`` of the ``rows`` in each of their ``buckets_of`` a column."""
+    return dict(rows.groupBy(_bucket(column)).agg(F.sum(size)).collect())
 
 
 def buckets_of(rows: DataFrame, column: str) -> list[int]:

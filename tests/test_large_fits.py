@@ -1,6 +1,9 @@
 """Ensembles that are grown from histograms, held against those that MLlib grows."""
 
+from types import SimpleNamespace
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import Estimator
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -157,3 +160,22 @@ def test_a_forest_is_sent_once_however_many_batches_it_scores(spark, cases, monk
     batches = [rows(models.score(cases.where(f"month = {month}"))) for month in range(3)]
     assert sorted(sum(batches, [])) == sorted(rows(models.score(cases.where("month < 3"))))
     assert len(sent) == 1
+
+
+@pytest.mark.parametrize("depth", [0, 5, 9])
+def test_growing_trees_share_one_set_of_bitmaps_and_count_every_drawn_row(monkeypatch, depth):
+    random, count, made, bitmaps = np.random.default_rng(depth), 40_001, [], histograms._Rows
+    monkeypatch.setattr(histograms, "_Rows", lambda bins: made.append(bins) or bitmaps(bins))
+    (tree, level), labels = random_tree(random, depth), random.integers(0, 2, count)
+    bins = random.integers(0, 32, (8, count), np.uint8)
+    tried, node = random.integers(0, 8, (len(level), 2)), walked(tree, depth, bins) - level[0]
+    growing = SimpleNamespace(value=dict.fromkeys(range(3), (*tree, tried)))
+    counted = dict(histograms._count_classes(growing, depth, 7, histograms.Block(0, bins, labels)))
+    assert len(counted) == 3 and sum(part.shape[1] for part in made) == count
+    for number, packed in counted.items():
+        draws = np.random.default_rng([7, 1, number, 0]).integers(2**16, size=count, dtype="uint16")
+        expected, at = np.zeros((2, len(level), 2, 32), np.uint32), np.flatnonzero(node >= 0)
+        for place in range(2):
+            cells = labels[at], node[at], place, bins[tried[node[at], place], at]
+            np.add.at(expected, cells, histograms._POISSON[draws[at]])
+        assert pa.decompress(packed, expected.nbytes, "zstd", asbytes=True) == expected.tobytes()

@@ -162,15 +162,6 @@ def _split(tree: Tree, splits: tuple[np.ndarray, ...]) -> tuple[Tree, int]:
     return grown, 2 * len(chosen)
 
 
-def _walk(tree: Tree, steps: int, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The node that each row reaches; ``rows`` are the places where their ``bins`` begin."""
-    node = np.zeros_like(rows)
-    for _ in range(steps):
-        is_above = bins.take(rows + tree.feature.take(node)) > tree.cut.take(node)
-        node = tree.left.take(node) + is_above
-    return node
-
-
 class _Rows:
     """Binned rows, laid out once for going down many trees."""
 
@@ -235,26 +226,27 @@ def _count_classes(
     growing: Broadcast, level: int, seed: int, block: Block
 ) -> Iterator[tuple[int, bytes]]:
     """Per tree, the compressed histogram of the block's bootstrap sample over the last level."""
-    bins, labels = block.bins.T.ravel(), block.labels.astype(np.intp)
+    chunks, labels = _chunks(block.bins), block.labels.astype(np.intp)
     if ((labels != block.labels) | (labels < 0) | (labels > 1)).any():
         raise ValueError("Labels must be 0 or 1.")
     for number, (feature, cut, left, tried) in growing.value.items():
         random = np.random.default_rng([seed, 1, number, block.number])
         weights = _POISSON.take(random.integers(2**16, size=len(labels), dtype=np.uint16))
-        drawn = np.flatnonzero(weights > 0)
-        tree = Tree(feature.astype(np.intp), cut, left.astype(np.intp))
+        descent = _Descent(Tree(feature, cut, left), level, len(block.bins))
         # Rows that ended in an earlier leaf are counted in a spare first node.
         spare, width, tries = len(left) - len(tried) - 1, len(tried) + 1, tried.shape[1]
-        offsets = np.vstack([tried[:1], tried]).T.astype(np.intp, order="C")
-        cells = np.empty((tries, len(drawn)), np.intp)
-        for start in range(0, len(drawn), _CHUNK_ROWS):
-            chunk = slice(start, start + _CHUNK_ROWS)
-            rows = drawn[chunk] * len(block.bins)
-            node = np.maximum(_walk(tree, level, bins, rows) - spare, 0)
-            cell = (labels.take(drawn[chunk]) * width + node) * BINS
-            for place in range(tries):
-                cells[place, chunk] = cell + bins.take(rows + offsets[place].take(node))
-        times = weights.take(drawn).astype(float)
+        slot = np.maximum(np.arange(len(left)) - spare, 0)
+        offsets = np.vstack([tried[:1], tried])[slot].T.astype(np.intp, order="C")
+        times, done = np.empty(np.count_nonzero(weights)), 0
+        cells = np.empty((tries, len(times)), np.intp)
+        for chunk, rows in chunks:
+            drawn = np.flatnonzero(weights[chunk] > 0)
+            node, starts = descent.nodes(rows, drawn), drawn * rows.predictors
+            cell = (labels[chunk].take(drawn) * width + slot.take(node)) * BINS
+            filled, done = slice(done, done + len(drawn)), done + len(drawn)
+            times[filled] = weights[chunk].take(drawn)
+            for offset, line in zip(offsets, cells, strict=True):
+                np.add(cell, rows.flat.take(starts + offset.take(node)), out=line[filled])
         counts = np.empty((2, len(tried), tries, BINS), np.uint32)
         for place in range(tries):
             counted = np.bincount(cells[place], times, 2 * width * BINS)

@@ -3,6 +3,7 @@
 import re
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,8 @@ from tillsight import session
 from tillsight.incremental.features import CustomerLedger
 from tillsight.incremental.sales import SalesTable
 from tillsight.models import recommendation, trees
+from tillsight.models.scaler import Scaler
+from tillsight.models.segments import SegmentModel
 from tillsight.operators import cleaning, customers, retention
 from tillsight.plans import catalog, stages
 from tillsight.plans.inputs import Inputs
@@ -138,3 +141,10 @@ def test_a_batch_shuffles_its_codes_without_their_amounts(spark, sales, plans_ru
     by_code = r"Input \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(customer_id, is_invoice, code"
     assert re.findall(by_code, plans) == ["customer_id, is_invoice, code"]
     assert rows(ledger.features()) == rows(customers.customer_features(sales))
+
+
+def test_charts_look_for_no_first_invoices(spark, sales, without_fits, plans_run, monkeypatch):
+    model = SegmentModel.numbered(Scaler.fit(customers.customer_features(sales)), np.eye(2, 7))
+    monkeypatch.setattr(Inputs, "segment_model", lambda _: model)
+    plans = plans_run(lambda: catalog.jobs()["publish_dashboard_charts"](spark, "unused"))
+    assert "is_invoice" in plans and "min(CASE WHEN is_invoice" not in plans

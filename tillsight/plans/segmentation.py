@@ -252,7 +252,8 @@ def publish_dashboard_charts(
     sales = inputs.written_sales(*customers.SALE_COLUMNS)
 
     def prediction_data() -> DataFrame:
-        return purchases.prediction_data(materialize(purchases.purchase_events(sales)))
+        events = purchases.purchase_events(sales).drop("invoice_no")
+        return purchases.prediction_data(materialize(events))
 
     def hand_over_factors() -> None:
         ranking = stages.rank_factors(store, prediction_data)

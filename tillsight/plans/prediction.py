@@ -137,7 +137,7 @@ def repurchase_backtest(
     Returns the predictions for the last half year, less the final 31 days whose outcome is open.
     They show what to expect in use, which a split by row overstates.
     """
-    return validation.backtest(Inputs(spark, data_dir).purchases(), max_depth=max_depth)
+    return validation.backtest(Inputs(spark, data_dir).model_purchases(), max_depth=max_depth)
 
 
 def tune_repurchase_classifier(

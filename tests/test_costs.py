@@ -140,7 +140,7 @@ def test_a_batch_shuffles_its_codes_without_their_amounts(spark, sales, plans_ru
     with settings(spark, {session.BROADCAST_ROWS: "0", "spark.sql.adaptive.enabled": "false"}):
         plans = plans_run(lambda: ledger.merge(sales, 0))
     by_code = r"Input \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(customer_id, is_invoice, code"
-    assert re.findall(by_code, plans) == ["customer_id, is_invoice, code"]
+    assert re.findall(by_code, plans) == ["customer_id, is_invoice, code, is_new"]
     assert rows(ledger.features()) == rows(customers.customer_features(sales))
 
 

@@ -7,14 +7,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import line, rows, settings, table
+from tests.support import line, rows, settings, table, write_tables
 from tillsight import session
 from tillsight.incremental.features import CustomerLedger
 from tillsight.incremental.sales import SalesTable
 from tillsight.models import recommendation, trees
 from tillsight.models.scaler import Scaler
 from tillsight.models.segments import SegmentModel
-from tillsight.operators import cleaning, customers, retention
+from tillsight.operators import cleaning, customers, purchases, retention
 from tillsight.plans import catalog, stages
 from tillsight.plans.inputs import Inputs
 from tillsight.sources.scratch import materialize, new_path, split_into_folders
@@ -149,3 +149,33 @@ def test_charts_look_for_no_first_invoices(spark, sales, without_fits, plans_run
     monkeypatch.setattr(Inputs, "segment_model", lambda _: model)
     plans = plans_run(lambda: catalog.jobs()["publish_dashboard_charts"](spark, "unused"))
     assert "is_invoice" in plans and "min(CASE WHEN is_invoice" not in plans
+
+
+def mixed_lines():
+    """60 lines with repeated products and several invoices per purchase; some are no sales."""
+    return [
+        line(str(n % 7), n % 3, f"2021-01-0{n % 4 + 1}", f"P{n % 8}", n % 9, f"{n + 1}.125")
+        for n in range(60)
+    ]
+
+
+@pytest.fixture
+def tasks_of_ten_rows(spark, monkeypatch):
+    """Let a task group only ten rows, and keep plans as they were first made."""
+    monkeypatch.setattr(session, "GROUPED_ROWS", 10)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", session.BROADCAST_ROWS: "0"}):
+        yield
+
+
+def shuffles_in(plans):
+    return re.findall(r"Arguments: hashpartitioning\((.*), (\d+)\)", plans)
+
+
+def test_model_purchases_take_one_shuffle_whose_tasks_follow_the_lines(
+    spark, tmp_path, plans_run, tasks_of_ten_rows
+):
+    inputs = Inputs(spark, write_tables(tmp_path / "shop 1+1", invoice_lines=mixed_lines() * 2))
+    assert shuffles_in(plans_run(inputs.model_purchases)) == [
+        ("customer_id, invoice_date", str(max(12, session.parallelism(spark))))
+    ]
+    assert rows(inputs.model_purchases()) == rows(inputs.purchases().drop("invoice_no"))

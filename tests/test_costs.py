@@ -179,3 +179,18 @@ def test_model_purchases_take_one_shuffle_whose_tasks_follow_the_lines(
         ("customer_id, invoice_date", str(max(12, session.parallelism(spark))))
     ]
     assert rows(inputs.model_purchases()) == rows(inputs.purchases().drop("invoice_no"))
+
+
+def test_training_shuffles_the_stored_products_once_and_without_amounts(
+    spark, without_fits, plans_run, tasks_of_ten_rows
+):
+    store, lines = Store(spark), table(spark, "invoice_lines", mixed_lines() * 2)
+    stored = store.write("clean_sales", cleaning.sales(lines))
+    plans = plans_run(lambda: stages.train(store))
+    with_products = r"Input \[\d+\]: \[(.*code.*)\]\nArguments: hashpartitioning\((.*), \d+\)"
+    assert re.findall(with_products, plans) == [
+        ("customer_id, invoice_date, stock_code", "customer_id, invoice_date")
+    ]
+    expected = purchases.prediction_data(materialize(purchases.purchase_events(stored)))
+    assert store.read("prediction_data").dtypes == expected.dtypes
+    assert rows(store.read("prediction_data")) == rows(expected)

@@ -29,7 +29,7 @@ RESUMABLE_TABLES: dict[str, Callable[[DataFrame, Store], DataFrame]] = {
     ),
     "rfm_scores": lambda _, store: rfm.rfm_results(store.read("build_customer_features")),
     "repurchase_training_set": lambda _, store: purchases.prediction_data(
-        materialize(purchases.purchase_events(store.read("clean_sales")))
+        materialize(purchases.purchases_of_written(store.read("clean_sales")))
     ),
 }
 
@@ -120,7 +120,7 @@ def export_stage_tables(
     features = stages.preprocess(store)
 
     def rank_factors() -> None:
-        events = materialize(purchases.purchase_events(store.read("clean_sales")))
+        events = materialize(purchases.purchases_of_written(store.read("clean_sales")))
         rows = store.write("prediction_data", purchases.prediction_data(events))
         stages.rank_factors(store, lambda: rows)
 

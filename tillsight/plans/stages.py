@@ -215,7 +215,7 @@ def rank_factors(store: Store, prediction_data: Callable[[], DataFrame]) -> Data
 
 def _stored_purchases(store: Store) -> DataFrame:
     store.require("clean_sales", stage="preprocess")
-    return purchases.purchase_events(store.read("clean_sales"))
+    return purchases.purchases_of_written(store.read("clean_sales"))
 
 
 def _segmented_customers(store: Store) -> DataFrame:

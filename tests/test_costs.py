@@ -194,3 +194,23 @@ def test_training_shuffles_the_stored_products_once_and_without_amounts(
     expected = purchases.prediction_data(materialize(purchases.purchase_events(stored)))
     assert store.read("prediction_data").dtypes == expected.dtypes
     assert rows(store.read("prediction_data")) == rows(expected)
+
+
+@pytest.mark.parametrize("has_large_account", [False, True])
+def test_only_the_codes_of_crowded_buckets_are_shuffled_twice(
+    spark, sales, plans_run, has_large_account
+):
+    copies = sales.withColumn("copy", F.expr("explode(sequence(0, 199))"))
+    buyer = F.when(F.lit(has_large_account) & (F.col("copy") < 50), -1)
+    many = copies.withColumn("customer_id", buyer.otherwise(F.expr("customer_id + 10 * copy")))
+    many, is_early = materialize(many), F.hash("invoice_no", "stock_code", "copy") % 2 == 0
+    ledger = CustomerLedger(Store(spark))
+    with settings(spark, {session.BROADCAST_ROWS: "0"}):
+        ledger.merge(many.where(is_early), 0)
+        plans = plans_run(lambda: ledger.merge(many.where(~is_early), 1))
+    with_codes = r"Input .*\bcode\b.*\nArguments: hashpartitioning\((?:cast\()?(\w+)"
+    keys = set(re.findall(with_codes, plans))
+    assert keys == ({"pmod", "customer_id", "bucket"} if has_large_account else {"pmod"})
+    assert rows(ledger.features()) == rows(customers.customer_features(many))
+    files = ledger.counted.read_batch(1).select("customer_id", F.input_file_name()).distinct()
+    assert files.count() == files.select("customer_id").distinct().count()

@@ -3,23 +3,52 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.columns import stacked
 from tillsight.operators import customers
 from tillsight.operators.customers import CUSTOMER_CODE, TOTALS
-from tillsight.session import broadcast_rows, spread
-from tillsight.sources.batches import AppendTable, KeyedTable, bucket_sizes
+from tillsight.session import broadcast_rows, grouping_tasks, spread
+from tillsight.sources.batches import AppendTable, KeyedTable, bucket_of, bucket_sizes
 from tillsight.sources.scratch import materialize
 from tillsight.sources.store import Store
 
+# A bucket is crowded if so many of its size exceed one task's share of the rows.
+_BUCKETS_PER_TASK = 4
+
 
 def _codes(rows: DataFrame, column: str) -> DataFrame:
     is_invoice = F.lit(column == "invoice_no").alias("is_invoice")
     return rows.select("customer_id", is_invoice, F.col(column).alias("code"))
 
 
+def _marked(codes: DataFrame, known: DataFrame) -> DataFrame:
+    return codes.withColumn("is_new", F.lit(True)).unionByName(
+        known.withColumn("is_new", F.lit(False))
+    )
+
+
+def _only_new(marked: DataFrame, *by: Column) -> DataFrame:
+    grouped = marked.groupBy(*by, *CUSTOMER_CODE).agg(F.bool_and("is_new").alias("is_new"))
+    return grouped.where("is_new").select(*CUSTOMER_CODE)
+
+
+def _new_by_code(marked: DataFrame, rows: int) -> DataFrame:
+    """Find the new codes in a shuffle that splits any account, and gather them in a second."""
+    new = _only_new(spread(marked, rows, *CUSTOMER_CODE))
+    gathered = new.withColumn("bucket", bucket_of("customer_id")).hint("rebalance", "bucket")
+    return gathered.drop("bucket")
+
+
+def _new_by_bucket(marked: DataFrame, rows: int) -> DataFrame:
+    """Find the new codes in the very shuffle that gathers their buckets."""
+    bucket = bucket_of("customer_id")
+    return _only_new(spread(marked, rows, bucket), bucket)
+
+
 class CustomerLedger:
     """Running totals per customer, and the invoices and products already counted in them.
 
@@ -39,7 +68,7 @@ class CustomerLedger:
         sizes = bucket_sizes(invoices, "customer_id", F.col("n_lines") + 1)
         touched = sorted(sizes)
         codes = _codes(invoices, "invoice_no").unionByName(_codes(sales, "stock_code"))
-        new = self.counted.add(self._uncounted(codes, sum(sizes.values()), touched, batch), batch)
+        new = self.counted.add(self._uncounted(codes, sizes, batch), batch, is_gathered=True)
         # As stored, a customer's codes lie together, so they are counted before the shuffle.
         counts = new.select(
             "customer_id",
@@ -53,23 +82,28 @@ class CustomerLedger:
             parts.append(stored.join(buyers, "customer_id", "semi"))
         self.totals.upsert(customers.add_totals(*parts), batch, note)
 
-    def _uncounted(self, codes: DataFrame, rows: int, touched: list[int], batch: int) -> DataFrame:
-        """Once each, those of so many ``rows`` of codes that no earlier batch had.
+    def _uncounted(self, codes: DataFrame, sizes: dict[int, int], batch: int) -> DataFrame:
+        """Once each and gathered by bucket, the codes that no earlier batch had.
 
-        Known codes join them in the one shuffle that groups them, so nothing is sorted.
+        ``sizes`` are their rows per bucket. Known codes join them in the one shuffle that groups
+        them, so nothing is sorted.
         """
-        key = list(CUSTOMER_CODE)
-        known = self.counted.read(before=batch, buckets=touched)
-        if rows <= broadcast_rows(codes.sparkSession):
+        spark, rows = codes.sparkSession, sum(sizes.values())
+        known = self.counted.read(before=batch, buckets=sorted(sizes))
+        if rows <= broadcast_rows(spark):
             # A small batch is broadcast, so that its buckets are only scanned.
-            known = known.join(F.broadcast(codes), key, "semi")
-        else:
-            rows += known.count()
-        both = codes.withColumn("is_new", F.lit(True)).unionByName(
-            known.withColumn("is_new", F.lit(False))
+            known = known.join(F.broadcast(codes), list(CUSTOMER_CODE), "semi")
+            return _new_by_code(_marked(codes, known), rows)
+
+        both = Counter(sizes) + Counter(bucket_sizes(known, "customer_id", F.lit(1)))
+        most = both.total() / (_BUCKETS_PER_TASK * grouping_tasks(spark, both.total()))
+        crowded = Counter({bucket: size for bucket, size in both.items() if size > most})
+        marked, is_crowded = _marked(codes, known), bucket_of("customer_id").isin(list(crowded))
+        parts = (
+            (_new_by_bucket, ~is_crowded, both.total() - crowded.total()),
+            (_new_by_code, is_crowded, crowded.total()),
         )
-        grouped = spread(both, rows, *key).groupBy(*key).agg(F.bool_and("is_new").alias("is_new"))
-        return grouped.where("is_new").select(*key)
+        return stacked(find(marked.where(is_own), size) for find, is_own, size in parts if size)
 
     def features(self, before: float = math.inf) -> DataFrame:
         """Everybody's features as of the latest sale merged so far."""

@@ -27,18 +27,19 @@ def _in_layout(rows: DataFrame, layout: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in layout.items()))
 
 
-def _bucket(column: str) -> Column:
+def bucket_of(column: str) -> Column:
+    """The bucket in which tables that are laid out by a column keep a row."""
     return F.pmod(F.xxhash64(column), F.lit(BUCKETS)).cast("int")
 
 
 def bucket_sizes(rows: DataFrame, column: str, size: Column) -> dict[int, int]:
     """The total ``size`` of the ``rows`` in each of their ``buckets_of`` a column."""
-    return dict(rows.groupBy(_bucket(column)).agg(F.sum(size)).collect())
+    return dict(rows.groupBy(bucket_of(column)).agg(F.sum(size)).collect())
 
 
 def buckets_of(rows: DataFrame, column: str) -> list[int]:
     """The buckets, at most ``BUCKETS``, in which tables keep the values of a column of ``rows``."""
-    return [bucket for (bucket,) in rows.select(_bucket(column)).distinct().collect()]
+    return [bucket for (bucket,) in rows.select(bucket_of(column)).distinct().collect()]
 
 
 class AppendTable:
@@ -86,11 +87,16 @@ class AppendTable:
         """What was noted with a batch."""
         return self.store.note(self._entry(batch))
 
-    def add(self, rows: DataFrame, batch: int, note: str | None = None) -> DataFrame:
-        """Make ``rows`` the content of a batch and return them as stored."""
+    def add(
+        self, rows: DataFrame, batch: int, note: str | None = None, is_gathered: bool = False
+    ) -> DataFrame:
+        """Make ``rows`` the content of a batch and return them as stored.
+
+        A batch that ``is_gathered`` by ``bucket_of`` already is not shuffled again.
+        """
         if self.time or self.bucket_by or self.condense:
             self._snapshot_if_due(batch)
-        return self._write(self._entry(batch), rows, note)
+        return self._write(self._entry(batch), rows, note, is_gathered)
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows of one batch; none if it is not complete."""
@@ -129,13 +135,16 @@ class AppendTable:
             entries, note = due
             self._write(self._entry(self.last_before(batch), "snapshot"), self._rows(entries), note)
 
-    def _write(self, entry: str, rows: DataFrame, note: str | None) -> DataFrame:
+    def _write(
+        self, entry: str, rows: DataFrame, note: str | None, is_gathered: bool = False
+    ) -> DataFrame:
         rows = _in_layout(rows, self.layout)
         if self.time:
             rows = rows.withColumn("_day", day_of(F.expr(self.time))).sortWithinPartitions("_day")
         if self.bucket_by:
-            rows = rows.withColumn("_bucket", _bucket(self.bucket_by))
-            rows = rows.hint("rebalance", "_bucket").sortWithinPartitions("_bucket")
+            rows = rows.withColumn("_bucket", bucket_of(self.bucket_by))
+            rows = rows if is_gathered else rows.hint("rebalance", "_bucket")
+            rows = rows.sortWithinPartitions("_bucket")
         return self.store.write(entry, rows, note).select(*self.layout)
 
     def _rows(

@@ -19,6 +19,8 @@ from tillsight.plans import catalog, stages
 from tillsight.plans.inputs import Inputs
 from tillsight.sources.scratch import materialize, new_path, split_into_folders
 from tillsight.sources.store import Store
+from tillsight.streaming.replay import replay
+from tillsight.streaming.segments import CustomerClusters
 
 
 @pytest.fixture(scope="module")
@@ -214,3 +216,13 @@ def test_only_the_codes_of_crowded_buckets_are_shuffled_twice(
     assert rows(ledger.features()) == rows(customers.customer_features(many))
     files = ledger.counted.read_batch(1).select("customer_id", F.input_file_name()).distinct()
     assert files.count() == files.select("customer_id").distinct().count()
+
+
+def test_replayed_deliveries_are_whole_and_tightly_compressed(spark, sales, tmp_path):
+    inputs, store = Inputs(spark, write_tables(tmp_path, invoice_lines=mixed_lines())), Store(spark)
+    model = SegmentModel.numbered(Scaler.fit(customers.customer_features(sales)), np.eye(2, 7))
+    clustered = replay(CustomerClusters(store, model), inputs.data_dir, deliveries=2)
+    files = [str(file) for file in Path(store.path("inbox").removeprefix("file:")).rglob("part-*")]
+    assert files and all(file.endswith(".zstd.parquet") for file in files)
+    assert rows(spark.read.parquet(*files)) == rows(inputs.table("invoice_lines"))
+    assert rows(clustered) == rows(model.assign(inputs.features()).drop("distance"))

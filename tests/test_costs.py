@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import line, rows, settings, table, write_tables
+from tests.support import assert_same_table, at, line, rows, run_sql, settings, table, write_tables
 from tillsight import session
 from tillsight.incremental.features import CustomerLedger
 from tillsight.incremental.sales import SalesTable
@@ -21,6 +21,7 @@ from tillsight.sources.scratch import materialize, new_path, split_into_folders
 from tillsight.sources.store import Store
 from tillsight.streaming.replay import replay
 from tillsight.streaming.segments import CustomerClusters
+from tillsight.streaming.timelines import CampaignConversions
 
 
 @pytest.fixture(scope="module")
@@ -226,3 +227,29 @@ def test_replayed_deliveries_are_whole_and_tightly_compressed(spark, sales, tmp_
     assert files and all(file.endswith(".zstd.parquet") for file in files)
     assert rows(spark.read.parquet(*files)) == rows(inputs.table("invoice_lines"))
     assert rows(clustered) == rows(model.assign(inputs.features()).drop("distance"))
+
+
+@pytest.mark.parametrize("task_rows", ["16", "200000"])
+def test_conversions_are_matched_in_tasks_that_follow_the_history(
+    spark, tmp_path, plans_run, tasks_of_ten_rows, task_rows
+):
+    lines = [line(str(n), n % 7, f"2021-02-{n % 23 + 1:02}") for n in range(140)]
+    contacts = [(n, 1, n % 8, at(f"2021-01-{n % 29 + 1:02}")) for n in range(140)]
+    late, job = [line("0", 1, "2021-01-15")], CampaignConversions(Store(spark))
+
+    def store_batch(sold, sent, batch):
+        amounts = cleaning.sales(table(spark, "invoice_lines", sold))
+        both = table(spark, "campaign_contacts", sent).unionByName(amounts, True)
+        job.store_batch(both, batch)
+
+    with settings(spark, {session.TASK_ROWS: task_rows, session.SHUFFLE_PARTITIONS: "2"}):
+        store_batch(lines, contacts, 0)
+        plans = plans_run(lambda: (store_batch(late, contacts[:2], 1), job.result().collect()))
+    # Only the batch's own sums and the sampled cuts take the session's fixed number of tasks.
+    assert {keys for keys, tasks in shuffles_in(plans) if int(tasks) < 14} == {
+        "contact_id, campaign_id, customer_id, sent_at, invoice_date",
+        *(("customer_id", "customer_id, _slice") if task_rows == "16" else ()),
+    }
+    assert max(int(tasks) for _, tasks in shuffles_in(plans)) >= 29
+    whole = write_tables(tmp_path, invoice_lines=lines + late, campaign_contacts=contacts)
+    assert_same_table(job.result().toArrow(), run_sql(whole, "stream_campaign_conversions"))

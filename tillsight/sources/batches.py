@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import day_of
+from tillsight.session import spread_if_large
 from tillsight.sources.schemas import ddl
 from tillsight.sources.store import Store
 
@@ -193,12 +194,16 @@ class KeyedTable:
         marks = {"_batch": F.lit(batch), "_is_deleted": F.lit(False)}
         self.changes.add(rows.withColumns(marks), batch, note)
 
-    def revise(self, stored: DataFrame, revised: DataFrame, batch: int) -> None:
-        """Replace some ``stored`` rows with ``revised`` ones, writing only what differs."""
+    def revise(self, stored: DataFrame, revised: DataFrame, batch: int, size: int = 0) -> None:
+        """Replace some ``stored`` rows with ``revised`` ones, writing only what differs.
+
+        Given the ``size`` of the larger side in rows, they are compared in tasks of bounded memory.
+        """
 
         def as_side(rows: DataFrame, name: str) -> DataFrame:
             whole_row = F.struct(*self.layout).alias(name)
-            return _in_layout(rows, self.layout).select(*self.key, whole_row)
+            by_key = spread_if_large(_in_layout(rows, self.layout), size, *self.key)
+            return by_key.select(*self.key, whole_row)
 
         changes = (
             as_side(stored, "old")
@@ -225,4 +230,5 @@ class KeyedTable:
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_batch")))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+        by_key = spread_if_large(rows, rows.count(), *self.key)
+        return by_key.withColumn("_age", age).where("_age = 1").drop("_age")

@@ -24,6 +24,7 @@ from tillsight.operators.purchases import (
     purchases_after,
     settled_labels,
 )
+from tillsight.session import broadcast_rows, spread_if_large
 from tillsight.sources.batches import AppendTable, KeyedTable, buckets_of
 from tillsight.sources.schemas import PURCHASE_KEY
 from tillsight.sources.scratch import materialize
@@ -132,18 +133,30 @@ class CampaignConversions(StreamJob):
         return [Flow("campaign_conversions", both, self.store_batch)]
 
     def store_batch(self, both: DataFrame, batch: int) -> None:
-        """Match the recent messages of every customer who was contacted or bought in this batch."""
+        """Match the recent messages of every customer who was contacted or bought in this batch.
+
+        Picking out more customers than can be broadcast would sort all recent rows several times.
+        Everybody's are then matched, which changes nothing for the others.
+        """
         reduced = both.groupBy(*_CONTACT, "invoice_date").agg(
             F.sum("total_price").alias("total_price")
         )
         arrived = self.activity.add(reduced, batch)
-        horizon = horizon_of(shop_time(arrived.agg(F.min(F.expr(_ACTIVITY_TIME))).first()[0]))
-        affected = _customers_in(arrived)
-        known = _of_customers(self.activity.read(before=batch + 1, after=horizon), affected)
-        contacts = known.where("contact_id IS NOT NULL").select(*_CONTACT).distinct()
-        purchases = purchase_values(known.where("contact_id IS NULL"))
-        stored = _of_customers(self.conversions.read(before=batch, after=horizon), affected)
-        self.conversions.revise(stored, conversions(contacts, purchases), batch)
+        oldest, customers = arrived.agg(
+            F.min(F.expr(_ACTIVITY_TIME)), F.approx_count_distinct("customer_id")
+        ).first()
+        horizon = horizon_of(shop_time(oldest))
+        known = self.activity.read(before=batch + 1, after=horizon)
+        stored = self.conversions.read(before=batch, after=horizon)
+        if customers <= broadcast_rows(self.spark):
+            affected = _customers_in(arrived)
+            known, stored = _of_customers(known, affected), _of_customers(stored, affected)
+        n_rows, n_sent = known.agg(F.count("*"), F.count("contact_id")).first()
+        sent = known.where("contact_id IS NOT NULL").select(*_CONTACT)
+        bought = known.where("contact_id IS NULL")
+        contacts = spread_if_large(sent, n_sent, *_CONTACT).distinct()
+        purchases = purchase_values(spread_if_large(bought, n_rows - n_sent, *PURCHASE_KEY))
+        self.conversions.revise(stored, conversions(contacts, purchases), batch, n_sent)
 
     def result(self) -> DataFrame:
         return self.conversions.read()

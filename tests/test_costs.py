@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_table, at, line, rows, run_sql, settings, table, write_tables
 from tillsight import session
 from tillsight.incremental.features import CustomerLedger
+from tillsight.incremental.reconciliation import reconcile
 from tillsight.incremental.sales import SalesTable
 from tillsight.models import recommendation, trees
 from tillsight.models.scaler import Scaler
@@ -19,6 +20,7 @@ from tillsight.plans import catalog, stages
 from tillsight.plans.inputs import Inputs
 from tillsight.sources.scratch import materialize, new_path, split_into_folders
 from tillsight.sources.store import Store
+from tillsight.sources.tables import read_input
 from tillsight.streaming.replay import replay
 from tillsight.streaming.segments import CustomerClusters
 from tillsight.streaming.timelines import CampaignConversions
@@ -68,6 +70,27 @@ def plans_run(spark):
     return plans
 
 
+@pytest.fixture
+def shop_dir(spark, tmp_path):
+    """An input folder with one line in each of three months."""
+    lines = [line(str(n), n, f"2021-0{n}-05") for n in (1, 2, 3)]
+    return write_tables(tmp_path, invoice_lines=lines)
+
+
+def scans_of(folder, plans):
+    """How often the plans scan a folder whose path ends in this pattern."""
+    return len(re.findall(rf"^Location: .*/{folder}\]$", plans, re.MULTILINE))
+
+
+def test_a_repair_reads_its_source_only_to_compare_and_to_rebuild(spark, shop_dir, plans_run):
+    lines, stored = read_input(spark, shop_dir, "invoice_lines"), SalesTable(Store(spark))
+    stored.load(lines.where("customer_id > 1"), "faulty")
+    plans = plans_run(lambda: reconcile(stored, lines))
+    assert scans_of("invoice_lines.parquet", plans) == 2
+    plans = plans_run(lambda: reconcile(stored, lines))
+    assert (scans_of("invoice_lines.parquet", plans), scans_of("sales", plans)) == (1, 1)
+
+
 def test_only_large_stage_tables_are_exported_compressed(spark):
     store = Store(spark)
     lines = table(spark, "invoice_lines", [line(str(n), n, "2021-01-01") for n in range(9)])

@@ -1,5 +1,6 @@
 """Jobs that run again into the same folder, on changed input or after a stop."""
 
+from collections import Counter
 from decimal import Decimal
 from pathlib import Path
 
@@ -27,6 +28,16 @@ from tillsight.sources.store import COMMITS, Store
 FIRST = [line("1", 1, "2021-01-05"), line("2", 2, "2021-04-05"), line("3", 1, "2021-07-05")]
 LATE = line("4", 3, "2021-03-05", price="7")
 
+# Lines made up for the tests: gaps, empty text, repeats and a total of 34 digits.
+ODD = [
+    line(None, 1, "2021-01-05"),
+    line("5", None, "2021-01-05"),
+    line("5", 1, None, received="2021-01-05"),
+    line("5", 1, "2021-01-05", description=None),
+    *[line("5", 1, "2021-01-05", description="", price="0.001")] * 3,
+    *[line("6", 1, "2021-02-05", quantity=10**17 + 1, price="99999999999999.999")] * 2,
+]
+
 
 @pytest.mark.parametrize("name", ["load_sales_increments", "upsert_customer_features"])
 def test_a_line_added_to_an_old_quarter_is_taken_in(spark, tmp_path, name):
@@ -112,6 +123,35 @@ def test_a_repair_replaces_only_the_months_that_differ(spark):
     assert sales.read().where("month = 3").count() == 2
 
 
+def test_a_repair_counts_only_once_its_differences_are_stored(spark):
+    sales, source = SalesTable(Store(spark)), table(spark, "invoice_lines", [LATE])
+    with failing_at("sales_differences"):
+        reconcile(sales, source)
+    assert sales.read().isEmpty()
+    assert rows(reconcile(sales, source), "missing_lines", "revenue_after") == [(1, Decimal(7))]
+
+
+@pytest.mark.parametrize(
+    ("loaded", "offered"),
+    [([], []), ([], ODD), (ODD, []), (ODD[:5] + ODD[7:] * 2, ODD)],
+    ids=["both empty", "table empty", "source empty", "other repeats"],
+)
+def test_a_repair_of_odd_lines_reports_what_the_table_holds(spark, loaded, offered):
+    sales, lines = SalesTable(Store(spark)), table(spark, "invoice_lines", offered)
+    sales.load(table(spark, "invoice_lines", loaded), "faulty")
+    stored, source = Counter(rows(sales.read(), *SALE)), Counter(rows(cleaning.sales(lines)))
+    report = reconcile(sales, lines)
+
+    missing = [(*sale, copies, 0) for sale, copies in (source - stored).items()]
+    surplus = [(*sale, 0, copies) for sale, copies in (stored - source).items()]
+    assert rows(sales.store.read("sales_differences")) == sorted(missing + surplus)
+    assert Counter(rows(sales.read(), *SALE)) == source
+    held = dict(rows(sales.monthly_summary(), "month", "revenue"))
+    months = (1, 2) if loaded or offered else ()
+    assert rows(report, "month", "revenue_after") == [(n, held.get(n, 0)) for n in months]
+    assert dict(report.dtypes)["revenue_after"] == "decimal(38,3)"
+
+
 def test_input_files_are_recognised_whatever_their_names(spark, tmp_path):
     folder = tmp_path / "my shop 100%"
     write_rows(folder / "lines [1].parquet", "invoice_lines", [line("1", 1, "2023-01-05")])

reconcile_stored_sales: take differences from the rebuilt months

Symptom: A repair scanned all raw lines three times and the whole sales table twice, however few months differed.
Evidence: On 6.0 million lines the job read 59.3 million rows. The month filter is on a derived column, so listing the differences read all 6.0 million lines again, and revenue_after read 5.4 million stored rows.
Fix: Write the rebuilt months first, compare their files with the old ones, and let the repair count only once the differences are stored. revenue_after is the earlier revenue plus those exact differences.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1018 -> 846 s, shuffle 4.34 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 5.17 -> 3.31 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 570 -> 369 MB; at 6 GB of input CPU 4706 -> 3676 s, shuffle 25.98 -> 25.98 GB, spill 0.50 -> 0.00 GB, read 30.97 -> 19.78 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 940 -> 705 MB; with hot keys, at 1 GB of input CPU 1012 -> 704 s, shuffle 4.46 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 3.45 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 570 -> 336 MB.

@@ -14,15 +14,33 @@ from tillsight.sources.scratch import materialize
 _MONTH = ["year", "month"]
 
 
+def _signed(source: DataFrame, stored: DataFrame) -> DataFrame:
+    """The lines of both sides, with a ``sign`` of 1 in the source and -1 in the table."""
+    return source.select(*SALE, F.lit(1).alias("sign")).union(stored.select(*SALE, F.lit(-1)))
+
+
+def _differences(signed: DataFrame) -> DataFrame:
+    """Each line that the table holds too seldom or too often, and by how many copies."""
+    return (
+        signed.groupBy(*SALE)
+        .agg(
+            F.greatest(F.sum("sign"), F.lit(0)).alias("missing"),
+            F.greatest(-F.sum("sign"), F.lit(0)).alias("surplus"),
+        )
+        .where("missing + surplus > 0")
+    )
+
+
 def reconcile(table: SalesTable, lines: DataFrame) -> DataFrame:
     """Make the table hold exactly the sales among all raw ``lines``; report on every month.
 
     Months are first compared by 128-bit checksums of their lines, so only those that differ are
-    shuffled. Their missing and surplus lines are stored as ``sales_differences``, and the report
-    as ``sales_reconciliation``.
+    shuffled. Their new files are compared with the old ones before they replace them, which spares
+    a scan of the source. The missing and surplus lines are stored as ``sales_differences``, and
+    the report as ``sales_reconciliation``.
     """
-    source = cleaning.sales(lines, "received_at")
-    both = source.select(*SALE, F.lit(1).alias("sign")).union(table.read().select(*SALE, F.lit(-1)))
+    source, stored = cleaning.sales(lines, "received_at"), table.read()
+    both = _signed(source, stored)
     is_stored = F.col("sign") < 0
     first, second = (
         F.sum(F.xxhash64(F.lit(half), *SALE).cast("decimal(19,0)") * F.col("sign"))
@@ -37,25 +55,22 @@ def reconcile(table: SalesTable, lines: DataFrame) -> DataFrame:
         )
     )
     faulty = [month for (month,) in months.where("repaired").select(month_number()).collect()]
-    differences = table.store.write(
-        "sales_differences",
-        both.where(month_number().isin(faulty))
-        .groupBy(*SALE)
-        .agg(
-            F.greatest(F.sum("sign"), F.lit(0)).alias("missing"),
-            F.greatest(-F.sum("sign"), F.lit(0)).alias("surplus"),
-        )
-        .where("missing + surplus > 0"),
-    )
+
+    def store_differences(sales: DataFrame) -> DataFrame:
+        compared = _signed(sales, stored).where(month_number().isin(faulty))
+        return table.store.write("sales_differences", _differences(compared))
+
     if faulty:
-        table.replace_months(source, faulty)
+        differences = table.replace_months(source, faulty, inspect=store_differences)
+    else:
+        differences = store_differences(source)
 
     counted = (F.sum(fault).alias(f"{fault}_lines") for fault in ("missing", "surplus"))
-    after = table.read().groupBy(*_MONTH).agg(F.sum("total_price").alias("revenue_after"))
+    change = F.sum((F.col("missing") - F.col("surplus")) * F.col("total_price")).alias("change")
     report = (
-        months.join(differences.groupBy(*_MONTH).agg(*counted), _MONTH, "left")
-        .join(after, _MONTH, "left")
-        .fillna(0, ["missing_lines", "surplus_lines", "revenue_after"])
+        months.join(differences.groupBy(*_MONTH).agg(*counted, change), _MONTH, "left")
+        .fillna(0, ["missing_lines", "surplus_lines"])
+        .withColumn("revenue_after", F.col("revenue_before") + money_or_zero("change"))
     )
     figures = (f"{kind}_lines" for kind in ("source", "stored", "missing", "surplus"))
     report = report.select(*_MONTH, *figures, "repaired", "revenue_before", "revenue_after")

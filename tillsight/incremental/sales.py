@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,10 @@ def month_number() -> Column:
     return F.col("year") * 100 + F.col("month")
 
 
+def _attempt_of(claim: str) -> str:
+    return claim.rsplit("/", 1)[1]
+
+
 class SalesTable:
     """Clean sales laid out by year and month of sale, with a ledger of the loaded batches.
 
@@ -63,15 +69,24 @@ class SalesTable:
                 f"Batch '{batch}' was loaded with other sales. Load new lines under a new name, "
                 "or reconcile the table with the whole input."
             )
-        self._append(sales, entry, batch, content)
+        with self.store.replacing(entry, content) as claim:
+            self._append(sales, batch, claim)
         return True
 
-    def replace_months(self, sales: DataFrame, months: list[int]) -> None:
-        """Let ``sales`` be all that the ``months`` hold, for all of them at once or for none."""
+    def replace_months(
+        self, sales: DataFrame, months: list[int], inspect: Callable[[DataFrame], Any] | None = None
+    ) -> Any:
+        """Let ``sales`` be all that the ``months`` hold, for all of them at once or for none.
+
+        ``inspect`` is given the new rows as written, before they count; its result is returned.
+        If it fails, the months stay as they were.
+        """
         batch = f"repair-{len(self.store.versions(f'{self._repairs}/*')) + 1}"
         replaced = json.dumps({"months": months, "origins": self._origins()})
-        chosen = sales.where(month_number().isin(months))
-        self._append(chosen, f"{self._repairs}/{batch}", batch, replaced)
+        with self.store.replacing(f"{self._repairs}/{batch}", replaced) as claim:
+            self._append(sales.where(month_number().isin(months)), batch, claim)
+            is_new = (F.col("batch") == batch) & (F.col("attempt") == _attempt_of(claim))
+            return inspect(self._rows(is_new)) if inspect else None
 
     def read(self) -> DataFrame:
         """The sales of all loaded batches and repairs."""
@@ -79,8 +94,7 @@ class SalesTable:
         counts = origin.isin(self._origins())
         for replaced in self._replaced():
             counts &= ~(month_number().isin(replaced["months"]) & origin.isin(replaced["origins"]))
-        stored = self.store.spark.read.schema(ddl(_LAYOUT)).parquet(self.path)
-        return stored.where(counts).select(*_LAYOUT).drop("attempt")
+        return self._rows(counts)
 
     def monthly_summary(self) -> DataFrame:
         """What each month holds, how much of it came in a later month and in how many batches."""
@@ -97,10 +111,14 @@ class SalesTable:
             )
         )
 
-    def _append(self, sales: DataFrame, entry: str, batch: str, note: str) -> None:
-        with self.store.replacing(entry, note) as claim, unsorted_writes(self.store.spark):
+    def _rows(self, condition: Column) -> DataFrame:
+        stored = self.store.spark.read.schema(ddl(_LAYOUT)).parquet(self.path)
+        return stored.where(condition).select(*_LAYOUT).drop("attempt")
+
+    def _append(self, sales: DataFrame, batch: str, claim: str) -> None:
+        with unsorted_writes(self.store.spark):
             filesystem.make_folder(self.store.spark, claim)
-            origin = {"batch": F.lit(batch), "attempt": F.lit(claim.rsplit("/", 1)[1])}
+            origin = {"batch": F.lit(batch), "attempt": F.lit(_attempt_of(claim))}
             by_month = sales.hint("rebalance", "year", "month").withColumns(origin)
             by_month.write.partitionBy("year", "month", *origin).parquet(self.path, mode="append")
 

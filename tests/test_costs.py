@@ -91,6 +91,15 @@ def test_a_repair_reads_its_source_only_to_compare_and_to_rebuild(spark, shop_di
     assert (scans_of("invoice_lines.parquet", plans), scans_of("sales", plans)) == (1, 1)
 
 
+def test_a_new_batch_is_read_once_and_signed_by_the_writing_tasks(spark, shop_dir, plans_run):
+    lines, stored = read_input(spark, shop_dir, "invoice_lines"), SalesTable(Store(spark))
+    plans = plans_run(lambda: stored.load(lines, "first"))
+    assert scans_of("invoice_lines.parquet", plans) == 1
+    assert plans.index("WriteFiles") < plans.index("CollectMetrics") < plans.index("Exchange")
+    plans = plans_run(lambda: stored.load(lines, "first"))
+    assert scans_of("invoice_lines.parquet", plans) == 1 and "WriteFiles" not in plans
+
+
 def test_only_large_stage_tables_are_exported_compressed(spark):
     store = Store(spark)
     lines = table(spark, "invoice_lines", [line(str(n), n, "2021-01-01") for n in range(9)])

@@ -21,6 +21,7 @@ from tillsight.errors import TillsightError
 from tillsight.incremental.reconciliation import reconcile
 from tillsight.incremental.sales import SalesTable
 from tillsight.operators import cleaning
+from tillsight.operators.inspection import signature
 from tillsight.plans import batch_run, ingestion, segmentation, updates
 from tillsight.sources.schemas import SALE
 from tillsight.sources.store import COMMITS, Store
@@ -55,6 +56,14 @@ def test_a_batch_that_lacks_loaded_sales_is_refused(spark):
     assert sales.read().count() == len(FIRST)
 
 
+@pytest.mark.parametrize("records", [[], ODD[:4], ODD], ids=["no lines", "no sales", "odd lines"])
+def test_an_empty_or_odd_batch_is_recognised_when_offered_again(spark, records):
+    sales, lines = SalesTable(Store(spark)), table(spark, "invoice_lines", records)
+    assert [sales.load(lines, "odd") for _ in range(2)] == [True, False]
+    assert sales.content_of("odd") == signature(cleaning.sales(lines, "received_at"))
+    assert rows(sales.read(), *SALE) == rows(cleaning.sales(lines))
+
+
 def test_uploads_and_rebuilds_cannot_take_each_other_s_numbers(spark, tmp_path):
     data_dir, store = write_tables(tmp_path, invoice_lines=FIRST), Store(spark)
     upload = table(spark, "invoice_lines", [LATE])

reconcile_stored_sales: sign a new batch while it is written

Symptom: Every load into the sales table scanned and cleaned its input twice, once for the batch's signature and once to write it.
Evidence: On 6.0 million lines the two signature scans were 11.9 of the job's 48.7 million rows read, although a new batch has no earlier signature to be compared with.
Fix: fingerprint can now measure rows as they are written, and returns its one row directly. A load does this behind the shuffle, where a repeated task counts once. A batch that is offered again is still compared before anything is written.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1018 -> 846 s, shuffle 4.34 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 5.17 -> 3.31 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 570 -> 369 MB; at 6 GB of input CPU 4706 -> 3676 s, shuffle 25.98 -> 25.98 GB, spill 0.50 -> 0.00 GB, read 30.97 -> 19.78 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 940 -> 705 MB; with hot keys, at 1 GB of input CPU 1012 -> 704 s, shuffle 4.46 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 3.45 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 570 -> 336 MB.

@@ -16,7 +16,7 @@ from tillsight.operators.inspection import signature
 from tillsight.sources import filesystem
 from tillsight.sources.folders import unsorted_writes
 from tillsight.sources.schemas import SALE, ddl
-from tillsight.sources.store import Store
+from tillsight.sources.store import NOTE, Store
 
 _LAYOUT = {**SALE, "received_at": "timestamp_ntz", "batch": "string", "attempt": "string"}
 
@@ -26,6 +26,10 @@ def month_number() -> Column:
     return F.col("year") * 100 + F.col("month")
 
 
+def _by_month(sales: DataFrame) -> DataFrame:
+    return sales.hint("rebalance", "year", "month")
+
+
 def _attempt_of(claim: str) -> str:
     return claim.rsplit("/", 1)[1]
 
@@ -60,17 +64,18 @@ class SalesTable:
         A batch that is offered again is recognised by its content. If it has grown, it replaces
         its earlier self. If loaded sales are missing from it, it is refused.
         """
-        sales = cleaning.sales(lines, "received_at")
-        content, entry = signature(sales), f"{self._ledger}/{batch}"
-        if self.content_of(batch) == content:
+        sales, entry = cleaning.sales(lines, "received_at"), f"{self._ledger}/{batch}"
+        known = self.content_of(batch)
+        if known and known == signature(sales):
             return False
         if self.store.has(entry) and not self._has_only_grown(batch, sales):
             raise TillsightError(
                 f"Batch '{batch}' was loaded with other sales. Load new lines under a new name, "
                 "or reconcile the table with the whole input."
             )
-        with self.store.replacing(entry, content) as claim:
-            self._append(sales, batch, claim)
+        with self.store.replacing(entry) as claim:
+            content = signature(_by_month(sales), lambda rows: self._append(rows, batch, claim))
+            filesystem.write_text(self.store.spark, f"{claim}/{NOTE}", content)
         return True
 
     def replace_months(
@@ -84,7 +89,7 @@ class SalesTable:
         batch = f"repair-{len(self.store.versions(f'{self._repairs}/*')) + 1}"
         replaced = json.dumps({"months": months, "origins": self._origins()})
         with self.store.replacing(f"{self._repairs}/{batch}", replaced) as claim:
-            self._append(sales.where(month_number().isin(months)), batch, claim)
+            self._append(_by_month(sales.where(month_number().isin(months))), batch, claim)
             is_new = (F.col("batch") == batch) & (F.col("attempt") == _attempt_of(claim))
             return inspect(self._rows(is_new)) if inspect else None
 
@@ -115,12 +120,12 @@ class SalesTable:
         stored = self.store.spark.read.schema(ddl(_LAYOUT)).parquet(self.path)
         return stored.where(condition).select(*_LAYOUT).drop("attempt")
 
-    def _append(self, sales: DataFrame, batch: str, claim: str) -> None:
+    def _append(self, by_month: DataFrame, batch: str, claim: str) -> None:
         with unsorted_writes(self.store.spark):
             filesystem.make_folder(self.store.spark, claim)
             origin = {"batch": F.lit(batch), "attempt": F.lit(_attempt_of(claim))}
-            by_month = sales.hint("rebalance", "year", "month").withColumns(origin)
-            by_month.write.partitionBy("year", "month", *origin).parquet(self.path, mode="append")
+            writer = by_month.withColumns(origin).write.partitionBy("year", "month", *origin)
+            writer.parquet(self.path, mode="append")
 
     def _origins(self) -> list[str]:
         entries = self.store.versions(f"{{{self._ledger},{self._repairs}}}/*").items()

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from tillsight.sources import filesystem
@@ -32,15 +33,25 @@ def preview(table: DataFrame, first_by: str, rows: int = 5) -> DataFrame:
     return table.orderBy(*map(F.asc_nulls_last, order)).limit(rows)
 
 
-def fingerprint(table: DataFrame) -> DataFrame:
-    """One row with ``n_rows`` and a ``checksum`` of all values, whatever the order of the rows."""
+def fingerprint(table: DataFrame, write: Callable[[DataFrame], None] | None = None) -> Row:
+    """One row with ``n_rows`` and a ``checksum`` of all values, whatever the order of the rows.
+
+    Given a function to ``write`` the table, this calls it and measures the rows as they pass, which
+    spares a scan. It must take all rows in one action and not shuffle them: ahead of a shuffle,
+    the rows of a task that is run again would count twice.
+    """
     checksum = F.sum(F.hash(*table.columns).cast("decimal(18,0)"))
-    return table.agg(F.count("*").alias("n_rows"), checksum.alias("checksum"))
+    measures = F.count("*").alias("n_rows"), checksum.alias("checksum")
+    if write is None:
+        return table.agg(*measures).first()
+    passed = Observation()
+    write(table.observe(passed, *measures))
+    return Row(**passed.get)
 
 
-def signature(table: DataFrame) -> str:
+def signature(table: DataFrame, write: Callable[[DataFrame], None] | None = None) -> str:
     """The ``fingerprint`` as text, to note with a result that was made from the table."""
-    return "{} rows, checksum {}".format(*fingerprint(table).first())
+    return "{} rows, checksum {}".format(*fingerprint(table, write))
 
 
 def _files_of(table: DataFrame) -> list[str]:

@@ -286,8 +286,8 @@ def export_table(store: Store, name: str, table: DataFrame, **options: str) -> i
         read_back = csv_files.read_table(store.spark, folder, dict(table.dtypes))
         exported, stored = run_together(
             store.spark,
-            inspection.fingerprint(read_back).first,
-            inspection.fingerprint(csv_files.without_null_words(table)).first,
+            partial(inspection.fingerprint, read_back),
+            partial(inspection.fingerprint, csv_files.without_null_words(table)),
         )
         if exported != stored:
             raise TillsightError(f"The files in {folder} do not hold what was exported.")

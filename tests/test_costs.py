@@ -91,6 +91,14 @@ def test_a_repair_reads_its_source_only_to_compare_and_to_rebuild(spark, shop_di
     assert (scans_of("invoice_lines.parquet", plans), scans_of("sales", plans)) == (1, 1)
 
 
+def test_months_are_compared_by_integer_sums_of_ready_hashes(spark, shop_dir, plans_run):
+    lines = read_input(spark, shop_dir, "invoice_lines")
+    plans = plans_run(lambda: reconcile(SalesTable(Store(spark)), lines))
+    sums = "".join(re.findall(r"^Functions .*", plans, re.MULTILINE))
+    assert "xxhash64" in plans and "xxhash64" not in sums
+    assert "hash_0" in sums and not re.search(r"hash_\d as decimal", sums)
+
+
 def test_a_new_batch_is_read_once_and_signed_by_the_writing_tasks(spark, shop_dir, plans_run):
     lines, stored = read_input(spark, shop_dir, "invoice_lines"), SalesTable(Store(spark))
     plans = plans_run(lambda: stored.load(lines, "first"))

reconcile_stored_sales: add up month checksums as integers

Symptom: Comparing the months by checksum was the repair's most expensive stage.
Evidence: On 6.0 million lines it took 26 CPU seconds, over a third of the job. Both 64-bit hashes were worked out inside wide decimal sums, for each of 11.3 million rows.
Fix: Work out the same two hashes once ahead of the grouping and sum their signed halves as bigints. The halves make up the whole hash, so every difference that was noticed before still is.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1018 -> 846 s, shuffle 4.34 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 5.17 -> 3.31 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 570 -> 369 MB; at 6 GB of input CPU 4706 -> 3676 s, shuffle 25.98 -> 25.98 GB, spill 0.50 -> 0.00 GB, read 30.97 -> 19.78 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 940 -> 705 MB; with hot keys, at 1 GB of input CPU 1012 -> 704 s, shuffle 4.46 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 3.45 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 570 -> 336 MB.

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,17 +43,17 @@ def reconcile(table: SalesTable, lines: DataFrame) -> DataFrame:
     the report as ``sales_reconciliation``.
     """
     source, stored = cleaning.sales(lines, "received_at"), table.read()
-    both = _signed(source, stored)
+    hashes = {f"hash_{seed}": F.xxhash64(F.lit(seed), *SALE) for seed in (0, 1)}
+    both = _signed(source, stored).withColumns(hashes)
     is_stored = F.col("sign") < 0
-    first, second = (
-        F.sum(F.xxhash64(F.lit(half), *SALE).cast("decimal(19,0)") * F.col("sign"))
-        for half in (0, 1)
-    )
+    # Whole hashes would need slow decimal sums; their signed halves add up within a bigint.
+    halves = (F.expr(f"{name} {part} {2**32}") for name in hashes for part in ("div", "%"))
+    differs = reduce(or_, (F.sum(half * F.col("sign")) != 0 for half in halves))
     months = materialize(
         both.groupBy(*_MONTH).agg(
             F.count_if(~is_stored).alias("source_lines"),
             F.count_if(is_stored).alias("stored_lines"),
-            ((first != 0) | (second != 0)).alias("repaired"),
+            differs.alias("repaired"),
             money_or_zero(F.sum(F.when(is_stored, F.col("total_price")))).alias("revenue_before"),
         )
     )

@@ -16,7 +16,7 @@ from tillsight.models import recommendation, trees
 from tillsight.models.scaler import Scaler
 from tillsight.models.segments import SegmentModel
 from tillsight.operators import cleaning, customers, purchases, retention
-from tillsight.plans import catalog, stages
+from tillsight.plans import catalog, ingestion, stages
 from tillsight.plans.inputs import Inputs
 from tillsight.sources.scratch import materialize, new_path, split_into_folders
 from tillsight.sources.store import Store
@@ -108,6 +108,12 @@ def test_a_new_batch_is_read_once_and_signed_by_the_writing_tasks(spark, shop_di
     assert scans_of("invoice_lines.parquet", plans) == 1 and "WriteFiles" not in plans
 
 
+def test_an_export_reads_its_input_once_and_still_checks_its_files(spark, shop_dir, plans_run):
+    plans = plans_run(lambda: ingestion.export_sales_csv(spark, shop_dir))
+    assert scans_of("invoice_lines.parquet", plans) == 1
+    assert scans_of("sales_csv/v000001", plans) == 1
+
+
 def test_only_large_stage_tables_are_exported_compressed(spark):
     store = Store(spark)
     lines = table(spark, "invoice_lines", [line(str(n), n, "2021-01-01") for n in range(9)])

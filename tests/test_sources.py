@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_shop import HEADER
-from tests.support import at, line, rows, table, write_tables
+from tests.support import assert_same_table, at, line, rows, run_sql, table, write_tables
 from tillsight.errors import MissingInputError, TillsightError
 from tillsight.plans import ingestion, stages
 from tillsight.session import run_together
@@ -147,6 +147,38 @@ def test_a_damaged_export_is_never_marked_complete(spark, monkeypatch):
     assert store.versions("numbers") == {"numbers": "v000001"}
 
 
+@pytest.mark.parametrize("name", ["export_sales_csv", "reimport_raw_csv"])
+@pytest.mark.parametrize("copies", [0, 2])
+def test_empty_missing_and_repeated_values_pass_an_export(spark, tmp_path, name, copies):
+    texts = [None, "mug", *csv_files.NULL_WORDS] * copies
+    lines = [line("1", 1, "2021-01-01", description=text) for text in texts]
+    data_dir = write_tables(tmp_path / "in", invoice_lines=lines)
+    result = getattr(ingestion, name)(spark, data_dir, f"{tmp_path}/out")
+    assert_same_table(result.toArrow(), run_sql(data_dir, name))
+
+    files = (path.read_text().splitlines() for path in tmp_path.rglob("part-*.csv"))
+    written = [row["Description"] for file in files for row in csv.DictReader(file)]
+    kept = texts if name == "reimport_raw_csv" else [text for text in texts if text is not None]
+    assert sorted(written) == sorted(text or "" for text in kept)
+
+
+@pytest.mark.parametrize("job", [ingestion.export_sales_csv, ingestion.reimport_raw_csv])
+def test_a_value_that_changes_in_the_files_fails_the_job(spark, tmp_path, monkeypatch, job):
+    data_dir = write_tables(tmp_path, invoice_lines=[line("1", 1, "2021-01-01")])
+    store, write = Store(spark), csv_files.write_table
+    job(spark, data_dir, store.root)
+    before = store.versions("*"), store.versions("csv/*")
+
+    def write_damaged(df, folder):
+        # The damage is made up for the test.
+        write(df.replace("mug", "jug"), folder)
+
+    monkeypatch.setattr(csv_files, "write_table", write_damaged)
+    with pytest.raises(TillsightError, match="do not hold what was exported"):
+        job(spark, data_dir, store.root)
+    assert (store.versions("*"), store.versions("csv/*")) == before
+
+
 def test_a_failed_write_leaves_the_earlier_table_in_force(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     store.write("numbers", spark.range(2))

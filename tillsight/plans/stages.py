@@ -282,14 +282,10 @@ def score_customers(store: Store, purchase_events: DataFrame | None = None) -> D
 def export_table(store: Store, name: str, table: DataFrame, **options: str) -> int:
     """Replace the CSV folder ``name`` if its files read back to the same values; count its rows."""
     with store.replacing(name) as folder:
-        csv_files.write_table(table, folder, **options)
+        write = partial(csv_files.write_table, folder=folder, **options)
+        exported = inspection.fingerprint(table, write, csv_files.values_read_back(table))
         read_back = csv_files.read_table(store.spark, folder, dict(table.dtypes))
-        exported, stored = run_together(
-            store.spark,
-            partial(inspection.fingerprint, read_back),
-            partial(inspection.fingerprint, csv_files.without_null_words(table)),
-        )
-        if exported != stored:
+        if inspection.fingerprint(read_back) != exported:
             raise TillsightError(f"The files in {folder} do not hold what was exported.")
     return exported.n_rows
 

@@ -230,5 +230,12 @@ def read_exported_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_null_words(table: DataFrame) -> DataFrame:
     """Turn text that spells a missing value into null, as CSV cannot tell the two apart."""
-    texts = [name for name, kind in table.dtypes if kind == "string"]
-    return table.withColumns({name: _unless_missing(F.col(name)) for name in texts})
+    return table.select(values_read_back(table))
+
+
+def values_read_back(table: DataFrame) -> list[Column]:
+    """Each column of a table as it should come back from an export."""
+    return [
+        _unless_missing(F.col(name)).alias(name) if kind == "string" else F.col(name)
+        for name, kind in table.dtypes
+    ]

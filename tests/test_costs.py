@@ -114,6 +114,12 @@ def test_an_export_reads_its_input_once_and_still_checks_its_files(spark, shop_d
     assert scans_of("sales_csv/v000001", plans) == 1
 
 
+def test_the_hand_over_reads_its_input_and_its_files_once_each(spark, shop_dir, plans_run):
+    plans = plans_run(lambda: ingestion.reimport_raw_csv(spark, shop_dir).collect())
+    assert scans_of("invoice_lines.parquet", plans) == 1
+    assert scans_of("csv/raw_lines/v000001", plans) == 1
+
+
 def test_only_large_stage_tables_are_exported_compressed(spark):
     store = Store(spark)
     lines = table(spark, "invoice_lines", [line(str(n), n, "2021-01-01") for n in range(9)])

@@ -179,6 +179,20 @@ def test_a_value_that_changes_in_the_files_fails_the_job(spark, tmp_path, monkey
     assert (store.versions("*"), store.versions("csv/*")) == before
 
 
+def test_raw_files_that_cannot_be_imported_are_never_marked_complete(spark, tmp_path, monkeypatch):
+    data_dir = write_tables(tmp_path, invoice_lines=[line("1", 1, "2021-01-01")])
+    store, write = Store(spark), csv_files.write_table
+
+    def write_damaged(df, folder):
+        # The malformed quantity is made up for the test.
+        write(df.withColumn("quantity", df.description), folder)
+
+    monkeypatch.setattr(csv_files, "write_table", write_damaged)
+    with pytest.raises(Exception, match="Malformed quantity"):
+        ingestion.reimport_raw_csv(spark, data_dir, store.root)
+    assert not store.has("csv/raw_lines") and not store.has("raw_lines")
+
+
 def test_a_failed_write_leaves_the_earlier_table_in_force(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     store.write("numbers", spark.range(2))

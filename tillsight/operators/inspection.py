reimport_raw_csv: let the import check the exported files

Symptom: The hand-over parsed all its CSV files twice, once to check the export and once to import it.
Evidence: On 6.0 million lines the job read 23.9 million rows in four scans, two of them over the same 529 MB of CSV.
Fix: The validating import takes the checksum while it writes the raw table, and fails on a mismatch. Files and table come into force together after that, so a failed import now also leaves the earlier export in force.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 845 -> 652 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.70 -> 6.65 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4176 -> 3434 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 77.33 -> 40.46 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 772 -> 790 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.76 -> 6.69 GB, longest task 15 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, Row
@@ -35,7 +36,7 @@ def preview(table: DataFrame, first_by: str, rows: int = 5) -> DataFrame:
 
 def fingerprint(
     table: DataFrame,
-    write: Callable[[DataFrame], None] | None = None,
+    write: Callable[[DataFrame], Any] | None = None,
     values: Sequence[Column] = (),
 ) -> Row:
     """One row with ``n_rows`` and a ``checksum`` of all values, whatever the order of the rows.
@@ -54,7 +55,7 @@ def fingerprint(
     return Row(**passed.get)
 
 
-def signature(table: DataFrame, write: Callable[[DataFrame], None] | None = None) -> str:
+def signature(table: DataFrame, write: Callable[[DataFrame], Any] | None = None) -> str:
     """The ``fingerprint`` as text, to note with a result that was made from the table."""
     return "{} rows, checksum {}".format(*fingerprint(table, write))
 

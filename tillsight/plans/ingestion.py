@@ -112,8 +112,11 @@ def reimport_raw_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Store the uncleaned invoice lines as checked CSV files and import them as the raw table.
 
     This is the hand-over from collecting data to preprocessing. Every row and value survives,
-    except that text which spells a missing value, such as ``NA``, comes back as null.
+    except that text which spells a missing value, such as ``NA``, comes back as null. The import
+    checks the files as it reads them; until it has, the earlier files and table stay in force.
     """
     store, lines = Store(spark, out_dir), read_input(spark, data_dir, "invoice_lines")
-    stages.export_table(store, "csv/raw_lines", lines.select(*INVOICE_LINE))
-    return stages.import_export(store)
+    stages.export_table(
+        store, "csv/raw_lines", lines.select(*INVOICE_LINE), checked_by=stages.import_export
+    )
+    return store.read_as("raw_lines", INVOICE_LINE)

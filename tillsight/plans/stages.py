@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from functools import partial, wraps
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillsight.errors import MissingInputError, TillsightError
@@ -88,12 +88,25 @@ def import_lines(store: Store, lines: DataFrame) -> DataFrame:
     return stored["raw_lines"]
 
 
+def _require_intact(folder: str, found: Row, exported: Row) -> None:
+    if found != exported:
+        raise TillsightError(f"The files in {folder} do not hold what was exported.")
+
+
 @stage
-def import_export(store: Store) -> DataFrame:
-    """Store the exported ``csv/raw_lines`` as ``raw_lines`` again."""
+def import_export(store: Store, exported: Row | None = None) -> DataFrame:
+    """Store the exported ``csv/raw_lines`` as ``raw_lines`` again.
+
+    Given the fingerprint of what was ``exported``, it fails unless the imported lines match it.
+    """
     store.require("csv/raw_lines", stage="export")
-    lines = csv_files.read_exported_lines(store.spark, store.location("csv/raw_lines"))
-    return store.write("raw_lines", lines)
+    folder = store.location("csv/raw_lines")
+    lines = csv_files.read_exported_lines(store.spark, folder)
+    write = partial(store.write, "raw_lines")
+    if exported is None:
+        return write(lines)
+    _require_intact(folder, inspection.fingerprint(lines, write), exported)
+    return store.read_as("raw_lines", INVOICE_LINE)
 
 
 @stage
@@ -279,14 +292,27 @@ def score_customers(store: Store, purchase_events: DataFrame | None = None) -> D
     return store.write("customer_scores", scored.drop("band"))
 
 
-def export_table(store: Store, name: str, table: DataFrame, **options: str) -> int:
-    """Replace the CSV folder ``name`` if its files read back to the same values; count its rows."""
-    with store.replacing(name) as folder:
-        write = partial(csv_files.write_table, folder=folder, **options)
-        exported = inspection.fingerprint(table, write, csv_files.values_read_back(table))
-        read_back = csv_files.read_table(store.spark, folder, dict(table.dtypes))
-        if inspection.fingerprint(read_back) != exported:
-            raise TillsightError(f"The files in {folder} do not hold what was exported.")
+def export_table(
+    store: Store,
+    name: str,
+    table: DataFrame,
+    checked_by: Callable[[Store, Row], Any] | None = None,
+    **options: str,
+) -> int:
+    """Replace the CSV folder ``name`` if its files read back to the same values; count its rows.
+
+    The files can be ``checked_by`` a stage that reads them anyway. It is given the fingerprint that
+    they must match, and what it stores comes into force together with them.
+    """
+    with store.replacing_together() as together:
+        with together.replacing(name) as folder:
+            write = partial(csv_files.write_table, folder=folder, **options)
+            exported = inspection.fingerprint(table, write, csv_files.values_read_back(table))
+        if checked_by:
+            checked_by(together, exported)
+        else:
+            read_back = csv_files.read_table(store.spark, folder, dict(table.dtypes))
+            _require_intact(folder, inspection.fingerprint(read_back), exported)
     return exported.n_rows
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 from uuid import uuid4
@@ -13,6 +13,7 @@ from tillsight.errors import MissingInputError
 from tillsight.session import run_together
 from tillsight.sources import filesystem, scratch
 from tillsight.sources.folders import unsorted_writes
+from tillsight.sources.schemas import ddl
 
 COMPLETE = "_COMPLETE"
 COMMITS = "_commits"
@@ -132,6 +133,10 @@ class Store:
         """The table ``name`` as last written to the end."""
         return self.spark.read.parquet(self.location(name))
 
+    def read_as(self, name: str, layout: Mapping[str, str]) -> DataFrame:
+        """``read`` a table whose layout is known, which spares the job that looks it up."""
+        return self.spark.read.schema(ddl(layout)).parquet(self.location(name))
+
     def _as_stored(self, df: DataFrame, folder: str) -> DataFrame:
         return self.spark.read.schema(df.schema).parquet(folder)
 

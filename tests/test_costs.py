@@ -91,6 +91,21 @@ def test_a_repair_reads_its_source_only_to_compare_and_to_rebuild(spark, shop_di
     assert (scans_of("invoice_lines.parquet", plans), scans_of("sales", plans)) == (1, 1)
 
 
+def test_the_tasks_that_find_differences_follow_the_rows(spark, monkeypatch):
+    store, tasks = Store(spark), spark.sparkContext.defaultParallelism + 1
+    lines = table(spark, "invoice_lines", [line("1", 1, "2021-01-01")] * 2 * tasks)
+    write, asked = store.write, {}
+
+    def watched(name, df):
+        asked[name] = spark.conf.get("spark.sql.files.minPartitionNum", None)
+        return write(name, df)
+
+    monkeypatch.setattr(store, "write", watched)
+    with settings(spark, {session.TASK_ROWS: "2"}):
+        reconcile(SalesTable(store), lines)
+    assert asked == {"sales_differences": str(tasks), "sales_reconciliation": None}
+
+
 def test_months_are_compared_by_integer_sums_of_ready_hashes(spark, shop_dir, plans_run):
     lines = read_input(spark, shop_dir, "invoice_lines")
     plans = plans_run(lambda: reconcile(SalesTable(Store(spark)), lines))

reconcile_stored_sales: size the comparing tasks by their rows

Symptom: On larger tables, a task that compares rebuilt months with stored ones took several dense files at once, and its hash table grew with them.
Evidence: On a copy of 17.9 million lines, Spark's event log showed 117 MB for the largest task, against 101 MB when the raw lines were compared.
Fix: Read both sides in tasks of about taskRows rows, from the month counts that are already known. Equal lines are still combined ahead of the shuffle.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1018 -> 846 s, shuffle 4.34 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 5.17 -> 3.31 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 570 -> 369 MB; at 6 GB of input CPU 4706 -> 3676 s, shuffle 25.98 -> 25.98 GB, spill 0.50 -> 0.00 GB, read 30.97 -> 19.78 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 940 -> 705 MB; with hot keys, at 1 GB of input CPU 1012 -> 704 s, shuffle 4.46 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 3.45 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 570 -> 336 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.numbers import money_or_zero
 from tillsight.incremental.sales import SalesTable, month_number
 from tillsight.operators import cleaning
+from tillsight.session import bounded_scans
 from tillsight.sources.schemas import SALE
 from tillsight.sources.scratch import materialize
 
@@ -57,11 +58,14 @@ def reconcile(table: SalesTable, lines: DataFrame) -> DataFrame:
             money_or_zero(F.sum(F.when(is_stored, F.col("total_price")))).alias("revenue_before"),
         )
     )
-    faulty = [month for (month,) in months.where("repaired").select(month_number()).collect()]
+    size = F.greatest("source_lines", "stored_lines")
+    sizes = dict(months.where("repaired").select(month_number(), size).collect())
+    faulty = list(sizes)
 
     def store_differences(sales: DataFrame) -> DataFrame:
         compared = _signed(sales, stored).where(month_number().isin(faulty))
-        return table.store.write("sales_differences", _differences(compared))
+        with bounded_scans(table.store.spark, sum(sizes.values())):
+            return table.store.write("sales_differences", _differences(compared))
 
     if faulty:
         differences = table.replace_months(source, faulty, inspect=store_differences)

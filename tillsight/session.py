@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 TASK_ROWS = "spark.tillsight.taskRows"
 BROADCAST_ROWS = "spark.tillsight.broadcastRows"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SCAN_TASKS = "spark.sql.files.minPartitionNum"
 
 # The rows that one task is given to group, which bounds its hash table.
 GROUPED_ROWS = 1_000_000
@@ -68,6 +69,24 @@ def spread_if_large(df: DataFrame, rows: int, *keys: Column | str) -> DataFrame:
     return spread(df, rows, *keys) if keys and rows > GROUPED_ROWS else df
 
 
+@contextmanager
+def bounded_scans(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Read tables of so many ``rows`` in tasks of about ``task_rows``, as far as their files allow.
+
+    That bounds the hash table in which a task combines its rows ahead of a shuffle. If the session
+    has chosen a number of tasks, it stays.
+    """
+    tasks = math.ceil(rows / task_rows(spark))
+    is_ours = tasks > spark.sparkContext.defaultParallelism and not spark.conf.get(SCAN_TASKS, None)
+    if is_ours:
+        spark.conf.set(SCAN_TASKS, tasks)
+    try:
+        yield
+    finally:
+        if is_ours:
+            spark.conf.unset(SCAN_TASKS)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with tasks, so executors need not have it installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
